@@ -1,24 +1,30 @@
 """What each report returns, stated in plain SQL.
 
 The ``sql`` folder of each package defines its results in DuckDB's dialect, as directly as possible
-and with no thought for scale, for the default ``as_of``. The tests hold the Spark code to these
-definitions. One definition uses another by writing ``$name`` where a table would stand.
+and with no thought for scale. The tests hold the Spark code to these definitions. They expect the
+tables as views and the time zone set to UTC. In a file, ``$as_of`` is the time of the run, and any
+other ``$name`` stands for that definition as a subquery.
 
 A quotient to k places is written ``((n * 10^(k+1))::HUGEINT // d * 10^-(k+1))::DECIMAL(18, k)``,
 because DuckDB would otherwise divide in floating point.
 """
 
+from datetime import datetime
 from pathlib import Path
 from string import Template
 
+from subtally.functions.dates import DEFAULT_AS_OF, in_utc
 
-def sql_definitions() -> dict[str, str]:
+
+def sql_definitions(as_of: datetime = DEFAULT_AS_OF) -> dict[str, str]:
     """Every definition by name, each as one self-contained SELECT."""
     files = sorted(Path(__file__).parent.glob("*/sql/*.sql"))
     templates = {file.stem: Template(file.read_text(encoding="utf-8")) for file in files}
 
     def expanded(name: str) -> str:
+        if name == "as_of":
+            return f"TIMESTAMPTZ '{in_utc(as_of).isoformat()}'"
         used = templates[name].get_identifiers()
-        return templates[name].safe_substitute({other: f"(\n{expanded(other)})" for other in used})
+        return templates[name].substitute({other: f"({expanded(other)})" for other in used})
 
     return {name: expanded(name) for name in templates}

@@ -121,7 +121,7 @@ def stream_live_mrr(
         stored = Books.open(spark, source)
         records = accepted(subscription_records(feed, stored.customers, stored.plans, as_of))
         arrived = checkpoint(merge_changes(records))
-        known = books.read_or_empty(SUBSCRIPTION_CHANGES).join(arrived, "id", "left_semi")
+        known = arrived.select("id").join(books.read_or_empty(SUBSCRIPTION_CHANGES), "id", "left")
         merged = merge_changes(stack([known, arrived]))
         moves = [
             apply_changes(books.subscriptions, changes, "right").withColumn("subscriptions", F.lit(n))
