@@ -41,7 +41,7 @@ def mrr_forecast(
         .groupBy("plan")
         .agg(
             *named(
-                mean=(F.sum(mrr) / HISTORY_MONTHS).cast("double"),
+                mean=F.sum(mrr).cast("double") / HISTORY_MONTHS,
                 slope=F.sum(mrr * offset).cast("double") / spread,
             )
         )
