@@ -1,5 +1,7 @@
 """Strict reading of JSON held in text columns."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 
 def is_json(text: ColumnOrName) -> Column:
     """Whether the text is exactly one JSON value of any kind."""
-    return F.coalesce(F.array_size(_bracketed(text, "string")) == 2, F.lit(False))
+    return F.coalesce(_parse(text, "string", lambda _: F.lit(True)), F.lit(False))
 
 
 def json_object(text: ColumnOrName) -> Column:
@@ -18,33 +20,37 @@ def json_object(text: ColumnOrName) -> Column:
 
     A field sent as null is in the map, an omitted one is not.
     """
-    return _parse(text, "map<string,string>")
+    return _parse(text, "map<string,string>", lambda fields: fields)
 
 
 def json_string_field(text: ColumnOrName, field: str) -> Column:
     """A top-level string field of a JSON object; null if absent or of another type."""
-    value = _field(text, field)
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return _field(text, field, "STRING", "string")
 
 
 def json_number_field(text: ColumnOrName, field: str, as_type: str) -> Column:
     """A top-level number of a JSON object; null if absent, of another type or too large."""
-    value = _field(text, field)
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, F.try_variant_get(value, "$", as_type))
+    return _field(text, field, "BIGINT|DECIMAL|DOUBLE", as_type)
 
 
-def _field(text: ColumnOrName, field: str) -> Column:
-    return _parse(text, f"struct<`{field}`:variant>")[field]
+def _field(text: ColumnOrName, field: str, json_types: str, as_type: str) -> Column:
+    def typed(fields: Column) -> Column:
+        has_type = F.schema_of_variant(fields[field]).rlike(f"^({json_types})")
+        return F.when(has_type, F.try_variant_get(fields[field], "$", as_type))
 
+    return _parse(text, f"struct<`{field}`:variant>", typed)
 
-def _parse(text: ColumnOrName, as_type: str) -> Column:
-    values = _bracketed(text, as_type)
-    return F.when(F.array_size(values) == 2, F.get(values, 0))
 
+def _parse(text: ColumnOrName, as_type: str, then: Callable[[Column], Column]) -> Column:
+    """``then`` of the text's one JSON value, parsed a single time; null if there is no such value.
 
-def _bracketed(text: ColumnOrName, as_type: str) -> Column:
-    # Spark stops at the end of the first value and would accept '{} junk'. As the first of two
-    # array elements, the text has to be read to its end.
+    Spark stops at the end of the first value and would accept '{} junk'. Put into an array ahead
+    of a null, the text has to be read to its end.
+    """
     wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    return F.from_json(wrapped, f"array<{as_type}>", _STANDARD_JSON)
+    parsed = F.from_json(wrapped, f"array<{as_type}>", _STANDARD_JSON)
+
+    def unwrapped(pair: Column) -> Column:
+        return F.when((F.array_size(pair) == 2) & F.get(pair, 1).isNull(), then(F.get(pair, 0)))
+
+    return F.get(F.transform(F.array(parsed), unwrapped), 0)

@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subtally.functions.columns import named
 from subtally.ingest.records import (
     QUARANTINE_COLUMNS,
     delivered_once,
@@ -88,14 +89,39 @@ def apply_changes(subscriptions: DataFrame, changes: DataFrame, how: str = "full
     )
 
 
-def reject_ineffective(records: DataFrame, merged: DataFrame) -> DataFrame:
-    """Reject the updates that found no subscription and the inserts that created none.
+def merge_records(subscriptions: DataFrame, records: DataFrame, applied: DataFrame) -> DataFrame:
+    """``apply_changes`` for sound records, less what earlier runs have ``applied`` already.
 
-    ``merged`` is the result of ``apply_changes``, with the record id of the ``first_insert``.
+    Leaving that out keeps a redelivered record from undoing what happened to its subscription
+    since. The result counts each row's ``updates``, and holds what to remember as ``applied``.
     """
-    creator = F.when(F.col("inserted"), F.col("first_insert"))
-    outcomes = merged.select("id", creator.alias("_creator"), F.lit(True).alias("_exists"))
-    records = lookup(records, outcomes, "id", "left")
-    records = reject(records, F.col("_exists").isNull(), "unmatched")
+    changes = merge_changes(records, F.count_if(F.col("op") == "update").alias("updates"))
+    before = applied.select("id", F.struct(*applied.columns).alias("before"))
+    is_first_change = F.col("before").isNull()
+    assignments = [f"set_{column}" for column in _MUTABLE]
+    latest = {name: F.greatest(name, f"before.{name}") for name in assignments}
+    news = changes.join(before, "id", "left").select(
+        "id",
+        "updates",
+        F.when(is_first_change, F.col("created")).alias("created"),
+        *(F.nullif(latest[name], F.col("before")[name]).alias(name) for name in assignments),
+        *named(offered="created", creator="before.created", latest=F.struct(*named(**latest))),
+    )
+    creator = F.when(F.col("inserted"), F.col("offered")).otherwise(F.col("creator"))
+    to_remember = F.struct("id", creator.alias("created"), "latest.*")
+    return apply_changes(subscriptions, news).select(
+        *SUBSCRIPTIONS.columns,
+        "inserted",
+        *named(
+            updates=F.coalesce("updates", F.lit(0)),
+            applied=F.when(F.col("latest").isNotNull(), to_remember),
+        ),
+    )
+
+
+def reject_ineffective(records: DataFrame, applied: DataFrame) -> DataFrame:
+    """Reject the updates that found no subscription and the inserts that created none."""
+    outcomes = applied.select("id", *named(_creator="created.record_id", _exists=F.lit(True)))
     is_surplus = (F.col("op") == "insert") & ~F.col("record_id").eqNullSafe(F.col("_creator"))
-    return reject(records, is_surplus, "duplicate").drop("_creator", "_exists")
+    records = reject(lookup(records, outcomes, "id", "left"), is_surplus, "duplicate")
+    return reject(records, F.col("_exists").isNull(), "unmatched").drop("_creator", "_exists")

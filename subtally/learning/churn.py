@@ -49,7 +49,7 @@ def churn_risk_scores(
             )
         )
     )
-    running = snapshots.spread(with_plan(subscriptions, plans)).where(covers(snapshot))
+    running = snapshots.spread(with_plan(subscriptions, plans, how="left")).where(covers(snapshot))
     churned = F.coalesce(F.col("cancelled_at") <= horizon_end(), F.lit(False))
     features = _risk_features()
     examples = lookup(running, track_record, ["customer_id", "snapshot"], "left").select(
@@ -130,7 +130,7 @@ def _risk_features() -> dict[str, Column]:
         "is_annual": is_annual,
         "annual_renewal_due": is_annual & renews,
         "log_price": F.log1p(F.greatest("price_monthly", F.lit(0))),
-        "is_free": F.col("price_monthly") <= 0,
+        "is_free": F.zeroifnull("price_monthly") <= 0,
         "log_tenure": F.log1p(whole_days_between("started_at", snapshot)),
         "in_trial": F.coalesce(F.col("trial_ends_at") > snapshot, F.lit(False)),
         "failure_rate": failure_rate("failures", "attempts"),

@@ -30,10 +30,10 @@ def customer_segments(payments: DataFrame, as_of: datetime, segments: int = 5) -
             "customer_id", recency, "total_payments", "lifetime_revenue"
         )
     )
-    if payers.isEmpty():
+    point = _standardised_point(payers)
+    if point is None:
         return payers.withColumn("segment", F.lit(0))
 
-    point = _standardised_point(payers).alias("features")
     # Customers on the same plan for as long are one point; it is clustered once, with a weight.
     points = checkpoint(payers.groupBy(*_MEASURES).count().select(point, "count"))
 
@@ -48,11 +48,14 @@ def customer_segments(payments: DataFrame, as_of: datetime, segments: int = 5) -
     return best.transform(payers.select("*", point)).select(*payers.columns, segment.alias("segment"))
 
 
-def _standardised_point(payers: DataFrame) -> Column:
+def _standardised_point(payers: DataFrame) -> Column | None:
+    """A payer's coordinates as ``features``, or None if no two payers differ."""
     logs = [F.log1p(F.greatest(F.col(measure).cast("double"), F.lit(0))) for measure in _MEASURES]
     moments = payers.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    if not any(deviation for _, deviation in moments):
+        return None
     scaled = (
-        (log - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
+        (log - mean) / deviation if deviation else F.lit(0.0)
         for log, (mean, deviation) in zip(logs, moments)
     )
-    return array_to_vector(F.array(*scaled))
+    return array_to_vector(F.array(*scaled)).alias("features")

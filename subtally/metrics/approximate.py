@@ -82,16 +82,17 @@ def payers_between(sketches: DataFrame, first_day: date, last_day: date) -> Data
 
 def trailing_payers(sketches: DataFrame) -> DataFrame:
     """For every day the sketches span, the payers of the last 30 and 365 days."""
-    stored = sketches.select(
-        "*", *named(point=F.unix_date("day"), last=F.unix_date(F.max("day").over(Window.orderBy())))
+    all_days = Window.partitionBy()
+    day_number = F.datediff("day", "first_day")
+    stored = sketches.withColumn("first_day", F.min("day").over(all_days)).withColumns(
+        {"point": day_number, "last": F.max(day_number).over(all_days)}
     )
-    has_payments = F.unix_date("day") == F.col("point")
-    days = every_point(stored, [], F.col("last")).select(
-        "point", *(F.when(has_payments, F.col(c)).alias(c) for c in ("payments", "payers"))
+    days = every_point(stored, [], F.col("last")).withColumns(
+        {name: F.when(F.col("point") == day_number, F.col(name)) for name in ("payments", "payers")}
     )
     last_30_days = Window.orderBy("point").rowsBetween(-29, 0)
     return _with_trailing_payers(_with_trailing_payers(days, 30), 365).select(
-        F.date_from_unix_date("point").alias("day"),
+        F.date_add("first_day", "point").alias("day"),
         F.coalesce(F.sum("payments").over(last_30_days), F.lit(0)).alias("payments_30d"),
         "payers_30d",
         "payers_365d",
@@ -99,7 +100,7 @@ def trailing_payers(sketches: DataFrame) -> DataFrame:
 
 
 def _with_trailing_payers(days: DataFrame, span: int) -> DataFrame:
-    """Add ``payers_<span>d`` to one row per calendar day, merging three sketches a day.
+    """Add ``payers_<span>d`` to consecutive days numbered from 0, merging three sketches a day.
 
     Cut the calendar into blocks as long as the span. Any span is then the rest of one block plus
     the beginning of the next, and both are running unions.

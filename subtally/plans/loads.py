@@ -1,5 +1,6 @@
 """The jobs that apply the inbound feed to the books."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,8 @@ from subtally.ingest.records import (
     screened,
 )
 from subtally.ingest.subscriptions import (
-    apply_changes,
-    merge_changes,
+    SUBSCRIPTION_CHANGES,
+    merge_records,
     reject_ineffective,
     subscription_records,
 )
@@ -38,6 +39,7 @@ LOAD_OUTCOMES = plain_table(
 )
 LOAD_QUARANTINE = quarantine_table("load_quarantine")
 MERGE_QUARANTINE = quarantine_table("merge_quarantine")
+APPLIED_CHANGES = replace(SUBSCRIPTION_CHANGES, name="applied_subscription_changes")
 
 
 def load_inbound_records(
@@ -79,14 +81,13 @@ def merge_subscription_changes(
     books = origin.clone_into(target)
     feed = origin.read(INBOUND_RECORDS)
     records = stage(subscription_records(feed, books.customers, books.plans, as_of))
-    changes = merge_changes(
-        accepted(records),
-        F.count_if(F.col("op") == "update").alias("updates"),
-        F.min("created.record_id").alias("first_insert"),
+    merged = stage(
+        merge_records(books.subscriptions, accepted(records), books.read_or_empty(APPLIED_CHANGES))
     )
-    merged = stage(apply_changes(books.subscriptions, changes))
+    applied = merged.where(F.col("applied").isNotNull()).select("applied.*")
     books.commit(
         Replace(SUBSCRIPTIONS, merged),
-        Upsert(MERGE_QUARANTINE, rejected(reject_ineffective(records, merged))),
+        Upsert(APPLIED_CHANGES, applied),
+        Upsert(MERGE_QUARANTINE, rejected(reject_ineffective(records, applied))),
     )
-    return merged.drop("first_insert").fillna(0, ["updates"])
+    return merged.drop("applied")

@@ -1,5 +1,6 @@
 """Building small books, and comparing results."""
 
+import json
 import math
 from collections import Counter
 from contextlib import contextmanager
@@ -27,6 +28,17 @@ _TYPES = {
     schema.TIMESTAMP: (pa.timestamp("us", "UTC"), lambda text: at(text)),
 }
 
+STANDARD_PLANS = [
+    ("basic", "Basic", 199, 1990, 3),
+    ("pro", "Pro", 499, 4990, 10),
+    ("business", "Business", 999, 9990, 50),
+]
+
+
+def inbound(number: int, table: str, op: str = "insert", **fields: str | None) -> tuple:
+    """A row of the inbound feed."""
+    return number, table, op, json.dumps(fields), "2025-12-01"
+
 
 def at(text: str) -> datetime:
     """A UTC time from ISO text."""
