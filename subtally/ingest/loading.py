@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from subtally.functions.columns import named
 from subtally.ingest.records import accepted, reject, reject_orphans, typed_columns
-from subtally.operators.joins import lookup, stack
+from subtally.operators.joins import lookup, mentioned_in, stack
 from subtally.schema import STORED_TABLES, Table
-from subtally.session import checkpoint, concurrently
+from subtally.session import concurrently, stage
 
 
 def judge_inserts(
@@ -20,25 +20,30 @@ def judge_inserts(
     """Per table, its sound ``screened`` inserts as typed rows, orphans and duplicates rejected.
 
     Parents are decided before their children, so a row may point to one that arrives later in the
-    feed, but not to one that is rejected. The results are checkpointed.
+    feed, but not to one that is rejected. The results are staged.
     """
-    parents, verdicts = dict(stored), {}
+    spark, parents, verdicts = records.sparkSession, dict(stored), {}
 
-    def judge(table: Table) -> DataFrame:
+    def typed(table: Table) -> DataFrame:
         offered = accepted(records).where(F.col("table_name") == table.name)
-        rows = offered.select("record_id", "reason", *typed_columns(table, as_of))
-        rows = reject_orphans(rows, table, parents)
-        return checkpoint(_reject_duplicates(rows, table, stored[table.name]))
+        return stage(offered.select("record_id", "reason", *typed_columns(table, as_of)))
+
+    offers = dict(zip(STORED_TABLES, concurrently(spark, typed, [*STORED_TABLES.values()])))
+
+    def judge(name: str) -> DataFrame:
+        table = STORED_TABLES[name]
+        rows = reject_orphans(offers[name], table, parents)
+        return stage(_reject_duplicates(rows, offers[name], table, stored[name]))
 
     for generation in _parents_first():
-        for table, verdict in zip(generation, concurrently(records.sparkSession, judge, generation)):
-            verdicts[table.name] = verdict
-            parents[table.name] = stored[table.name].select("id").union(accepted(verdict).select("id"))
+        verdicts.update(zip(generation, concurrently(spark, judge, generation)))
+        for name in generation:
+            parents[name] = stack([stored[name], accepted(verdicts[name])])
     return verdicts
 
 
-def _parents_first() -> Iterator[list[Table]]:
-    """The stored tables in groups that depend only on earlier groups."""
+def _parents_first() -> Iterator[tuple[str, ...]]:
+    """The stored tables' names, in groups that depend only on earlier groups."""
     sorter = TopologicalSorter(
         {
             name: {field.parent for field in table.fields if field.parent}
@@ -47,18 +52,21 @@ def _parents_first() -> Iterator[list[Table]]:
     )
     sorter.prepare()
     while ready := sorter.get_ready():
-        yield [STORED_TABLES[name] for name in ready]
+        yield ready
         sorter.done(*ready)
 
 
-def _reject_duplicates(rows: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
+def _reject_duplicates(
+    rows: DataFrame, offers: DataFrame, table: Table, stored: DataFrame
+) -> DataFrame:
     """A unique value belongs to its stored row, or else to the first sound record to claim it."""
     claimants = accepted(rows)
     for column in (field.name for field in table.fields if field.unique):
-        claims = stack([stored.select(column), claimants.select(column, "record_id")])
+        taken = mentioned_in(stored.select(column), offers, column)
         is_free = F.every(F.col("record_id").isNotNull())
         contested = (
-            claims.groupBy(column)
+            stack([taken, claimants.select(column, "record_id")])
+            .groupBy(column)
             .agg(*named(_claims=F.count("*"), _winner=F.when(is_free, F.min("record_id"))))
             .where(F.col("_claims") > 1)
         )

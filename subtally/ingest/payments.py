@@ -14,8 +14,9 @@ from subtally.ingest.records import (
     screened,
     typed_columns,
 )
-from subtally.operators.joins import flag_matches
+from subtally.operators.joins import flag_matches, mentioned_in
 from subtally.schema import PAYMENTS
+from subtally.session import stage
 
 
 def offered_payments(
@@ -30,11 +31,11 @@ def offered_payments(
     ``sent_id`` is the id in the payload, and ``id`` the one to store. Records are not yet compared
     with one another; see ``first_claims``.
     """
-    records = screened(delivered_once(inserts(feed, PAYMENTS))).select(
-        *QUARANTINE_COLUMNS, F.col("fields.id").alias("sent_id"), *typed_columns(PAYMENTS, as_of)
-    )
-    records = reject_orphans(records, PAYMENTS, {"invoices": invoices, "customers": customers})
-    records = flag_matches(records, payments.select("id"), "_is_stored")
+    columns = *QUARANTINE_COLUMNS, F.col("fields.id").alias("sent_id")
+    raw = screened(delivered_once(inserts(feed, PAYMENTS)))
+    typed = stage(raw.select(*columns, *typed_columns(PAYMENTS, as_of)))
+    records = reject_orphans(typed, PAYMENTS, {"invoices": invoices, "customers": customers})
+    records = flag_matches(records, mentioned_in(payments.select("id"), typed, "id"), "_is_stored")
     return reject(records, F.col("_is_stored"), "duplicate").drop("_is_stored")
 
 

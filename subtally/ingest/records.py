@@ -14,7 +14,7 @@ from subtally.functions.columns import evaluated_once
 from subtally.functions.ids import derived_id
 from subtally.functions.json_text import json_object
 from subtally.ingest.rules import read_as, record_defect
-from subtally.operators.joins import flag_matches
+from subtally.operators.joins import flag_matches, mentioned_in
 from subtally.operators.writes import default_value
 from subtally.schema import BIGINT, TEXT, Table, plain_table
 
@@ -88,14 +88,15 @@ def reject(records: DataFrame, condition: Column, reason: str) -> DataFrame:
 
 
 def reject_orphans(records: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Reject typed records that point to a row which ``parents``, by table name, do not hold."""
+    """Reject staged, typed records that point to a row which ``parents``, by name, do not hold."""
+    checked = records
     for field in table.fields:
         if field.parent:
-            known = parents[field.parent].select(F.col("id").alias(field.name))
+            ids = parents[field.parent].select(F.col("id").alias(field.name))
+            checked = flag_matches(checked, mentioned_in(ids, records, field.name), "_is_known")
             dangles = F.col(field.name).isNotNull() & ~F.col("_is_known")
-            records = reject(flag_matches(records, known, "_is_known"), dangles, "orphan")
-            records = records.drop("_is_known")
-    return records
+            checked = reject(checked, dangles, "orphan").drop("_is_known")
+    return checked
 
 
 def accepted(records: DataFrame) -> DataFrame:

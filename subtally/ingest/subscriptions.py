@@ -22,6 +22,7 @@ from subtally.ingest.records import (
 )
 from subtally.operators.joins import lookup
 from subtally.schema import SUBSCRIPTIONS, TEXT, plain_table
+from subtally.session import stage
 
 _MUTABLE = {field.name: field.type for field in SUBSCRIPTIONS.fields if field.name != "id"}
 
@@ -47,7 +48,8 @@ def subscription_records(
         *typed_columns(SUBSCRIPTIONS, as_of),
         *((is_update & was_sent(column)).alias(f"sets_{column}") for column in _MUTABLE),
     )
-    records = reject_orphans(records, SUBSCRIPTIONS, {"customers": customers, "plans": plans})
+    parents = {"customers": customers, "plans": plans}
+    records = reject_orphans(stage(records), SUBSCRIPTIONS, parents)
 
     def assignment(column: str) -> Column:
         stamped = F.struct("record_id", F.col(column).alias("value"))
@@ -63,11 +65,11 @@ def merge_changes(changes: DataFrame, *also: Column) -> DataFrame:
     return changes.groupBy("id").agg(F.min("created").alias("created"), *assignments, *also)
 
 
-def apply_changes(subscriptions: DataFrame, changes: DataFrame, how: str = "full") -> DataFrame:
+def apply_changes(subscriptions: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply changes to subscriptions and flag the rows that they created as ``inserted``.
 
-    A stored row wins over an insert, and a change with neither gives no row. With ``how`` as
-    'right' the result has only changed rows. Other columns of ``changes`` are kept.
+    A stored row wins over an insert, and a change with neither gives no row. Further columns of
+    ``changes`` are kept.
     """
     stored = subscriptions.select("id", F.struct(*_MUTABLE).alias("stored"))
     inserted = F.col("stored").isNull()
@@ -83,7 +85,7 @@ def apply_changes(subscriptions: DataFrame, changes: DataFrame, how: str = "full
 
     others = [column for column in changes.columns if column not in SUBSCRIPTION_CHANGES.columns]
     return (
-        stored.join(changes, "id", how)
+        stored.join(changes, "id", "full")
         .where(~inserted | F.col("created").isNotNull())
         .select("id", *map(final_value, _MUTABLE), inserted.alias("inserted"), *others)
     )

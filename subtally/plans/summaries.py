@@ -36,6 +36,7 @@ def refresh_monthly_revenue(
 
     The first run summarises the stored payments. After that only the months that gain payments
     are written, however old they are, and the ids counted are noted so that none counts twice.
+    A payment that is stored already is no longer new, so refresh before loading the feed.
     """
     origin = Books.open(spark, source)
     books = Books.open_target(spark, target)

@@ -49,7 +49,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: for wide rows of which later steps read only parts."""
+    """Like ``checkpoint``, but as Parquet.
+
+    Later steps read only the columns they need, and Spark plans their joins from the real size.
+    """
     folder = scratch_folder(rows.sparkSession, "staged")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -173,6 +173,18 @@ class Books:
         written = concurrently(self.spark, self._write, changes)
         return self._publish(dict(zip(names, written)), progress)
 
+    def superseded_folders(self) -> list[str]:
+        """The written folders that this version does not use, nor a job that is writing now."""
+        files = Files(self.spark)
+        in_use = {path for table in self.tables.values() for path in (*table.folders, *table.upserts)}
+        folders = (
+            f"{_OWN_FOLDER}{table}/{name}"
+            for table in files.names(self._path(_OWN_FOLDER))
+            for name in files.names(self._path(_OWN_FOLDER + table))
+            if int(name.partition("-")[0]) <= self.version
+        )
+        return [self._path(folder) for folder in folders if folder not in in_use]
+
     def _files(self, table: Table) -> TableFiles:
         return self.tables.get(table.name, TableFiles(linked=self.plain_path(table)))
 

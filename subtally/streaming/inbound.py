@@ -9,14 +9,7 @@ from subtally.functions.columns import named
 from subtally.functions.dates import DEFAULT_AS_OF
 from subtally.functions.money import per_month
 from subtally.ingest.payments import first_claims, offered_payments
-from subtally.ingest.records import (
-    QUARANTINE_COLUMNS,
-    accepted,
-    inserts,
-    quarantine_table,
-    reject,
-    rejected,
-)
+from subtally.ingest.records import accepted, inserts, quarantine_table, rejected
 from subtally.ingest.subscriptions import (
     SUBSCRIPTION_CHANGES,
     apply_changes,
@@ -24,7 +17,7 @@ from subtally.ingest.subscriptions import (
     subscription_records,
 )
 from subtally.metrics.pricing import priced
-from subtally.operators.joins import lookup, stack
+from subtally.operators.joins import mentioned_in, stack
 from subtally.schema import (
     BIGINT,
     INBOUND_RECORDS,
@@ -34,7 +27,7 @@ from subtally.schema import (
     TEXT,
     plain_table,
 )
-from subtally.session import checkpoint
+from subtally.session import checkpoint, stage
 from subtally.sources.books import Books, Change, Replace, Upsert
 from subtally.streaming.runner import Pace, read_stream, run_stream
 
@@ -81,21 +74,21 @@ def stream_ingest_payments(
 
     def changes_for(feed: DataFrame, books: Books) -> list[Change]:
         stored = Books.open(spark, source)
-        offered = checkpoint(
+        offered = stage(
             offered_payments(feed, stored.payments, stored.invoices, stored.customers, as_of)
         )
         newcomers = accepted(offered).select(INGESTED_PAYMENTS.columns)
-        holders = books.read_or_empty(INGESTED_PAYMENTS).join(
-            newcomers.select("id").distinct(), "id", "left_semi"
-        )
+        holders = mentioned_in(books.read_or_empty(INGESTED_PAYMENTS), newcomers, "id")
         contenders = stack([holders.join(newcomers, "record_id", "left_anti"), newcomers])
-        winners = checkpoint(first_claims(contenders))
-        displaced = contenders.join(winners, "record_id", "left_anti").withColumns(
-            {"table_name": F.lit(PAYMENTS.name), "op": F.lit("insert"), "reason": F.lit("duplicate")}
+        winners = stage(first_claims(contenders))
+        losers = contenders.join(winners, "record_id", "left_anti").select(
+            "record_id",
+            "payload",
+            *named(table_name=F.lit(PAYMENTS.name), op=F.lit("insert"), reason=F.lit("duplicate")),
         )
         return [
             Upsert(INGESTED_PAYMENTS, winners),
-            Upsert(PAYMENT_QUARANTINE, stack([rejected(offered), displaced])),
+            Upsert(PAYMENT_QUARANTINE, stack([rejected(offered), losers])),
         ]
 
     feed = inserts(read_stream(Books.open(spark, source), INBOUND_RECORDS, pace), PAYMENTS)
@@ -120,15 +113,16 @@ def stream_live_mrr(
     def changes_for(feed: DataFrame, books: Books) -> list[Change]:
         stored = Books.open(spark, source)
         records = accepted(subscription_records(feed, stored.customers, stored.plans, as_of))
-        arrived = checkpoint(merge_changes(records))
-        known = arrived.select("id").join(books.read_or_empty(SUBSCRIPTION_CHANGES), "id", "left")
+        arrived = stage(merge_changes(records))
+        known = mentioned_in(books.read_or_empty(SUBSCRIPTION_CHANGES), arrived, "id")
         merged = merge_changes(stack([known, arrived]))
-        moves = [
-            apply_changes(books.subscriptions, changes, "right").withColumn("subscriptions", F.lit(n))
-            for changes, n in ((known, -1), (merged, 1))
+        touched = mentioned_in(books.subscriptions, arrived, "id")
+        entries = [
+            books.read(BOOK_COUNTS),
+            apply_changes(touched, known).withColumn("subscriptions", F.lit(-1)),
+            apply_changes(touched, merged).withColumn("subscriptions", F.lit(1)),
         ]
-        counted = _recounted(stack([books.read(BOOK_COUNTS), *moves]), stored.plans)
-        return [Upsert(SUBSCRIPTION_CHANGES, merged), *counted]
+        return [Upsert(SUBSCRIPTION_CHANGES, merged), *_recounted(stack(entries), stored.plans)]
 
     origin = Books.open(spark, source)
     books = origin.clone_into(target, [SUBSCRIPTIONS])

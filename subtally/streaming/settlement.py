@@ -14,7 +14,7 @@ from subtally.functions.columns import named
 from subtally.functions.dates import DEFAULT_AS_OF, instant, plus_days
 from subtally.functions.money import money_sum
 from subtally.metrics.revenue import has_failed, has_succeeded
-from subtally.operators.joins import lookup, stack
+from subtally.operators.joins import lookup, mentioned_in, stack
 from subtally.schema import (
     BIGINT,
     INVOICES,
@@ -23,10 +23,11 @@ from subtally.schema import (
     PAYMENTS,
     TEXT,
     TIMESTAMP,
+    Table,
     plain_table,
 )
-from subtally.session import checkpoint
-from subtally.sources.books import Append, Books, Change, Replace, Upsert
+from subtally.session import stage
+from subtally.sources.books import Books, Change, Replace, Upsert
 from subtally.streaming.runner import Pace, read_stream, run_stream
 
 # Collection is retried for this many days after an invoice is raised.
@@ -87,24 +88,31 @@ def _moved_to(books: Books, as_of: datetime) -> Books:
     return books.commit(Upsert(SETTLEMENTS, lapsed.withColumn("state", _state(as_of))))
 
 
-def _settle(arrivals: DataFrame, books: Books, as_of: datetime) -> list[Change]:
-    is_invoice = F.col("deadline").isNotNull()
+def _settle(batch: DataFrame, books: Books, as_of: datetime) -> list[Change]:
+    arrivals, is_invoice = stage(batch), F.col("deadline").isNotNull()
     is_claim = (F.col("amount") > 0) & (F.col("status") != "void")
-    new_claims = arrivals.where(is_invoice & is_claim).withColumn("is_new", F.lit(True))
+    attempts = stack([books.read_or_empty(EARLY_PAYMENTS), arrivals.where(~is_invoice)]).select(
+        EARLY_PAYMENTS.columns
+    )
+
+    def attempted(table: Table) -> DataFrame:
+        return mentioned_in(books.read_or_empty(table), attempts, "invoice_id")
+
+    claims = stack([attempted(SETTLEMENTS), arrivals.where(is_invoice & is_claim)])
     no_claims = arrivals.where(is_invoice & ~is_claim).select("invoice_id")
-    claims = stack([books.read_or_empty(SETTLEMENTS), new_claims])
-
-    known = stack([claims, books.read_or_empty(NOTHING_TO_COLLECT), no_claims])
-    attempts = checkpoint(
-        lookup(
-            stack([books.read_or_empty(EARLY_PAYMENTS), arrivals.where(~is_invoice)]).select(
-                EARLY_PAYMENTS.columns
-            ),
-            known.select("invoice_id", "deadline", F.lit(True).alias("has_invoice")),
-            "invoice_id",
-            "left",
-        )
+    invoices = stack([claims, no_claims, attempted(NOTHING_TO_COLLECT)]).select(
+        "invoice_id", "deadline", F.lit(True).alias("has_invoice")
     )
+    matched = stage(lookup(attempts, invoices, "invoice_id", "left"))
+    return [
+        Upsert(SETTLEMENTS, _with_attempts(claims, matched).withColumn("state", _state(as_of))),
+        Upsert(NOTHING_TO_COLLECT, no_claims),
+        Replace(EARLY_PAYMENTS, matched.where(F.col("has_invoice").isNull())),
+    ]
+
+
+def _with_attempts(claims: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Add the attempts that were made in time to their invoices' figures."""
     gains = (
         attempts.where(F.col("processed_at") <= F.col("deadline"))
         .groupBy("invoice_id")
@@ -115,19 +123,12 @@ def _settle(arrivals: DataFrame, books: Books, as_of: datetime) -> list[Change]:
             )
         )
     )
-    changed = (
+    return (
         claims.join(gains, "invoice_id", "left")
-        .where(F.col("is_new") | F.col("newly_failed").isNotNull())
         .fillna(0, ["collected", "newly_collected", "failed_attempts", "newly_failed"])
         .withColumn("collected", F.col("collected") + F.col("newly_collected"))
         .withColumn("failed_attempts", F.col("failed_attempts") + F.col("newly_failed"))
-        .withColumn("state", _state(as_of))
     )
-    return [
-        Upsert(SETTLEMENTS, changed),
-        Append(NOTHING_TO_COLLECT, no_claims),
-        Replace(EARLY_PAYMENTS, attempts.where(F.col("has_invoice").isNull())),
-    ]
 
 
 def _state(as_of: datetime) -> Column:

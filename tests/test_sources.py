@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from subtally.plans.setup import import_database, superseded_folders
 from subtally.schema import BIGINT, INVOICES, PLANS, TEXT, plain_table
 from subtally.sources import books as store
 from subtally.sources.books import Append, Books, Clear, ConcurrentCommitError, Replace, Upsert
@@ -91,6 +92,13 @@ def test_upserts_behave_like_a_dict(spark, tally, tmp_path, monkeypatch, size):
         assert sorted(shown(books.read(TALLY))) == sorted(f"{k} {v}" for k, v in expected.items())
 
 
+def test_only_folders_out_of_use_are_listed_as_superseded(spark, tally, tmp_path):
+    old, kept = Append(TALLY, tally({"old": 1})), Append(OTHER, tally({"kept": 1}))
+    Books.open(spark, tmp_path).commit(old, kept).commit(Replace(TALLY, tally({"new": 1})))
+    (folder,) = shown(superseded_folders(spark, str(tmp_path)))
+    assert shown(spark.read.parquet(folder)) == ["old 1"]
+
+
 def test_a_clone_leaves_its_source_alone(spark, tmp_path):
     source = Books.open(spark, write_books(tmp_path / "source", plans=STANDARD_PLANS))
     files = sorted((tmp_path / "source").rglob("*"))
@@ -118,13 +126,14 @@ def test_json_export_spells_out_nulls(tally, tmp_path):
 
 @pytest.fixture(scope="module")
 def database(spark, awkward_books, tmp_path_factory):
-    """The URL of an embedded, in-memory database with the awkward invoices and an empty table."""
+    """The URL of an embedded, in-memory database with the awkward books and an empty table."""
     log = tmp_path_factory.mktemp("derby") / "derby.log"
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(log))
     url = "jdbc:derby:memory:books;create=true"
-    invoices = Books.open(spark, awkward_books).invoices
-    invoices.write.jdbc(url, "invoices")
-    invoices.limit(0).write.jdbc(url, "no_invoices")
+    tables = Books.open(spark, awkward_books).stored_tables()
+    for name, rows in tables.items():
+        rows.write.jdbc(url, name.removeprefix("customer_"))
+    tables["invoices"].limit(0).write.jdbc(url, "no_invoices")
     return url
 
 
@@ -150,3 +159,10 @@ def test_an_extract_is_whole_whatever_its_ranges(
 
 def test_an_empty_database_table_extracts_to_no_rows(spark, database):
     assert read_jdbc(spark, database, INVOICES, "paid_at", 4, name_in_database="no_invoices").isEmpty()
+
+
+def test_a_whole_database_becomes_books(spark, awkward_books, database, tmp_path):
+    import_database(spark, database, str(tmp_path), ranges=3)
+    imported = Books.open(spark, tmp_path).stored_tables()
+    for name, rows in Books.open(spark, awkward_books).stored_tables().items():
+        assert_same_rows(imported[name], rows)
