@@ -28,7 +28,9 @@ def erasure_outcomes(
             requests.select("customer_id", yes.alias("requested")).dropna(),
             customers.select(*named(customer_id="id", exists=yes)),
             held.select("customer_id", "blocks", yes.alias("is_subscription")),
-            *(rows.select("customer_id", yes.alias("blocks")) for rows in (invoices, payments, events)),
+            invoices.select("customer_id", yes.alias("blocks")),
+            payments.select("customer_id", yes.alias("blocks")),
+            events.select("customer_id", yes.alias("blocks")),
         ]
     )
     outcome = (

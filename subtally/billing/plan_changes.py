@@ -187,7 +187,8 @@ def _judged(
     subscriptions: DataFrame, plans: DataFrame, requests: DataFrame, as_of: datetime
 ) -> DataFrame:
     steps = F.col("new_tier") - F.col("old_tier")
-    known = with_old_and_new_plan(_with_subscription(requests, subscriptions, "left"), tiered(plans))
+    matched = _with_subscription(requests, subscriptions, "left")
+    known = with_old_and_new_plan(matched, tiered(plans))
     return known.withColumns(
         {
             "tier_steps": steps,

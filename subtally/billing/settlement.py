@@ -1,6 +1,6 @@
 """Collecting invoices: which are paid, and how much retries win back."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtally.functions.columns import named
@@ -48,7 +48,8 @@ def settle_periods(periods: DataFrame, invoices: DataFrame, payments: DataFrame)
         .agg(F.min("processed_at").alias("collected_at"))
     )
     period = ["subscription_id", "period_start"]
-    paid = invoices.join(collected, "id").groupBy(period).agg(F.min("collected_at").alias("paid_at"))
+    paid_at = F.min("collected_at").alias("paid_at")
+    paid = invoices.join(collected, "id").groupBy(period).agg(paid_at)
     status = F.when(F.col("paid_at").isNull(), "unpaid").otherwise("paid")
     return periods.join(paid, period, "left").withColumn("status", status)
 
@@ -68,12 +69,6 @@ def payments_from_invoices(invoices: DataFrame, method: str = "card") -> DataFra
     )
 
 
-def earliest_attempt(*columns: str, where: Column | None = None) -> Column:
-    """Aggregate payments to a struct of the first one, by time and then id."""
-    attempt = F.struct("processed_at", "id", *columns)
-    return F.min(attempt if where is None else F.when(where, attempt))
-
-
 def retry_recovery(payments: DataFrame) -> DataFrame:
     """Invoices by the month and method of their first attempt: how many failed it, how many of
     those a retry collected, for how much and after how many attempts.

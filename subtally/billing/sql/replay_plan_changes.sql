@@ -16,7 +16,8 @@ WITH RECURSIVE tiers AS ($plan_tiers), backlog AS (
            if(goes_through, new_plan_id, replay.plan_after),
            taken.price_monthly - held.price_monthly
     FROM replay
-    JOIN backlog ON backlog.subscription_id = replay.subscription_id AND backlog.turn = replay.turn + 1
+    JOIN backlog
+      ON backlog.subscription_id = replay.subscription_id AND backlog.turn = replay.turn + 1
     LEFT JOIN tiers AS held ON held.id = replay.plan_after
     LEFT JOIN tiers AS taken ON taken.id = new_plan_id
 )

@@ -11,7 +11,8 @@ WITH served AS (
     FROM served
     GROUP BY id, currency, amount, days, month
 ), shares AS (
-    SELECT *, to_date - lag(to_date, 1, 0) OVER (PARTITION BY id ORDER BY month) AS share FROM earned
+    SELECT *, to_date - lag(to_date, 1, 0) OVER (PARTITION BY id ORDER BY month) AS share
+    FROM earned
 ), monthly AS (
     SELECT currency, month, sum(if(is_first, amount, 0))::DECIMAL(18, 2) AS billed,
            sum(share)::DECIMAL(18, 2) AS recognized

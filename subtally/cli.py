@@ -32,16 +32,14 @@ log = logging.getLogger(__name__)
 EXIT_CHECK_FAILED = 1
 EXIT_CANNOT_RUN = 2
 
-_MODULES = (
-    *(metric_queries, billing_queries, ingest_queries, quality_queries, learning_queries),
-    *(setup, loads, billing, rebuild, summaries, scoring, publishing),
-    *(events, inbound, payments, settlement),
-)
+_REPORTS = (metric_queries, billing_queries, ingest_queries, quality_queries, learning_queries)
+_JOBS = (setup, loads, billing, rebuild, summaries, scoring, publishing)
+_STREAMS = (events, inbound, payments, settlement)
 
 # The public functions of those modules that start from a session.
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in _MODULES
+    for module in (*_REPORTS, *_JOBS, *_STREAMS)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__
     and not name.startswith("_")

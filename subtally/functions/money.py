@@ -44,7 +44,7 @@ def per_month(annual_amount: ColumnOrName) -> Column:
 
 
 def nearest_whole(numerator: ColumnOrName, denominator: ColumnOrName | int = 1) -> Column:
-    """The whole number nearest the quotient, halves going up; null unless the denominator is > 0."""
+    """The whole number nearest the quotient, halves going up; null for a denominator <= 0."""
     denominator = as_column(denominator)
     divisor = F.when(denominator > 0, denominator * 2)
     shifted = as_column(numerator) * 2 + denominator

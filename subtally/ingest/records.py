@@ -60,7 +60,7 @@ def was_sent(column: str) -> Column:
 
 
 def typed_columns(table: Table, as_of: datetime) -> list[Column]:
-    """The table's columns from ``fields``: omitted ones take their default, unreadable ones null."""
+    """The table's columns from ``fields``; the default if omitted, and null if unreadable."""
     fresh_id = derived_id("inbound record", "record_id")
     columns = []
     for field in table.fields:

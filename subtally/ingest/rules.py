@@ -48,7 +48,7 @@ def read_as(text: Column, column_type: str) -> Column:
 
 
 def misfit(rule: Column, text: Column) -> Column:
-    """'too_long', 'unreadable' or 'out_of_range' for text that its column cannot hold, else null."""
+    """'too_long', 'unreadable' or 'out_of_range' if its column cannot hold the text, else null."""
     problem = (
         F.when(text.isNull(), None)
         .when(F.length(text) > rule["max_length"], "too_long")
@@ -90,7 +90,9 @@ def record_defect(table_name: Column, fields: Column, is_partial: Column) -> Col
     rules = rules_by_table()[table_name]
     gravest = F.get(F.lit(list(FIELD_DEFECTS)), F.array_min(F.transform(rules, gravity)))
     return (
-        F.when(rules.isNull(), "unknown_table").when(fields.isNull(), "malformed").otherwise(gravest)
+        F.when(rules.isNull(), "unknown_table")
+        .when(fields.isNull(), "malformed")
+        .otherwise(gravest)
     )
 
 

@@ -7,7 +7,8 @@ WITH records AS (
     GROUP BY record_id
 )
 SELECT record_id,
-       if('id' IN omitted, sha256('inbound record|' || record_id)[:32]::UUID::VARCHAR, sent['id']) AS id,
+       if('id' IN omitted, sha256('inbound record|' || record_id)[:32]::UUID::VARCHAR, sent['id'])
+           AS id,
        sent['subscription_id'] AS subscription_id,
        sent['customer_id'] AS customer_id,
        sent['amount']::DECIMAL(10, 2) AS amount,

@@ -16,7 +16,7 @@ SELECT *,
            WHEN kind = 'json' AND NOT json_valid(value) THEN 'unreadable'
            WHEN kind = 'money' AND NOT regexp_full_match(value, '-?[0-9]+([.][0-9]+)?')
                THEN 'unreadable'
-           WHEN kind = 'money' AND coalesce(abs(TRY_CAST(value AS DECIMAL(38, 2))) >= 100000000, true)
+           WHEN kind = 'money' AND (abs(TRY_CAST(value AS DECIMAL(38, 2))) < 100000000) IS NOT TRUE
                THEN 'out_of_range'
            WHEN kind = 'int' AND NOT regexp_full_match(value, '-?[0-9]+') THEN 'unreadable'
            WHEN kind = 'int' AND TRY_CAST(value AS INTEGER) IS NULL THEN 'out_of_range'

@@ -65,7 +65,7 @@ def ranking_quality(scored: DataFrame, score: str, outcome: str) -> DataFrame:
     return per_score.agg(
         *named(
             cases=F.coalesce(cases, F.lit(0)),
-            auc=F.try_divide(F.try_divide(F.sum(hit * F.col("outranked")), F.sum(hit)), F.sum(miss)),
+            auc=F.try_divide(F.sum(hit * F.col("outranked")), F.sum(hit) * 1.0 * F.sum(miss)),
             mean_score=F.sum("sum") / cases,
             observed_share=F.sum(hit) / cases,
         )

@@ -45,7 +45,8 @@ def customer_segments(payments: DataFrame, as_of: datetime, segments: int = 5) -
     revenues = [centre[-1] for centre in best.clusterCenters()]
     by_revenue = sorted(range(len(revenues)), key=lambda cluster: -revenues[cluster])
     segment = (F.array_position(F.lit(by_revenue), F.col("prediction")) - 1).cast("int")
-    return best.transform(payers.select("*", point)).select(*payers.columns, segment.alias("segment"))
+    clustered = best.transform(payers.select("*", point))
+    return clustered.select(*payers.columns, segment.alias("segment"))
 
 
 def _standardised_point(payers: DataFrame) -> Column | None:

@@ -2,7 +2,8 @@ WITH observed AS (
     SELECT plan, 12 - date_diff('month', day, $as_of::DATE) AS x, mrr
     FROM $daily_mrr WHERE day(day) = 1 AND x >= 1
 ), lines AS (
-    SELECT plan, regr_intercept(coalesce(mrr, 0), x) AS base, regr_slope(coalesce(mrr, 0), x) AS slope
+    SELECT plan, regr_intercept(coalesce(mrr, 0), x) AS base,
+           regr_slope(coalesce(mrr, 0), x) AS slope
     FROM (SELECT DISTINCT plan, unnest(range(1, 13)) AS x FROM observed)
     LEFT JOIN observed USING (plan, x)
     GROUP BY plan

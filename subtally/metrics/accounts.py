@@ -22,7 +22,7 @@ def customer_overview(
     payments: DataFrame,
     events: DataFrame,
 ) -> DataFrame:
-    """One wide row per customer. Each table is reduced to a row per customer before it is joined."""
+    """One wide row per customer. Each table is reduced to a row per customer before the joins."""
     counts_as_active = is_active() & F.col("annual_value").isNotNull()
     held = (
         priced(subscriptions, plans, how="left")

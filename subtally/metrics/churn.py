@@ -103,7 +103,7 @@ def trial_conversion(
     payments: DataFrame,
     as_of: datetime,
 ) -> DataFrame:
-    """Finished trials per month and plan: how many outlived the trial, and how many of those paid."""
+    """Finished trials per month and plan: how many stayed on, and how many of those paid."""
     collected = succeeded(payments).select(F.col("invoice_id").alias("id")).distinct()
     paying = invoices.join(collected, "id").select(F.col("subscription_id").alias("id")).distinct()
     trials = with_plan(subscriptions.where(F.col("trial_ends_at") <= instant(as_of)), plans)

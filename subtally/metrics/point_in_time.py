@@ -38,7 +38,7 @@ def priced_segments(subscriptions: DataFrame, plans: DataFrame, events: DataFram
 
 
 def month_start_levels(segments: DataFrame, key: str) -> DataFrame:
-    """Per key, the count and annual ``value`` of priced segments at month starts where they change."""
+    """Per key, the count and annual ``value`` of priced segments, at each month they change."""
     opens, closes = first_month_from("valid_from"), first_month_from("valid_to")
     return interval_levels(segments, [key], opens, closes, value="annual_value")
 

@@ -250,7 +250,7 @@ def customer_spells(spark: SparkSession, source: str) -> DataFrame:
 
 
 def linked_accounts(spark: SparkSession, source: str) -> DataFrame:
-    """Accounts grouped into firms, so that a second registration is not taken for a new customer."""
+    """Accounts grouped into firms, so that registering again does not make a new customer."""
     books = Books.open(spark, source)
     return accounts.linked_accounts(books.customers, books.payments)
 

@@ -14,6 +14,8 @@ from subtally.metrics.pricing import with_plan
 from subtally.operators.joins import lookup
 from subtally.operators.ordered import GroupSum, OrderedGroups, RunningSum
 
+_CUBE_KEY = ("currency", "level", "month", "country", "plan")
+
 
 def has_succeeded() -> Column:
     """Whether a payment attempt brought money in."""
@@ -148,21 +150,20 @@ def revenue_cube(
     # A customer has one country, so distinct counts add up over countries. Only month and plan
     # need the cube at customer level; countries are totalled afterwards, on the small result.
     per_country = (
-        _with_totals(_with_totals(per_customer.withColumn("level", F.lit(0)), "month", 4), "plan", 1)
+        per_customer.withColumn("level", F.lit(0))
+        .transform(_with_totals, "month", 4)
+        .transform(_with_totals, "plan", 1)
         .groupBy(*_CUBE_KEY)
         .agg(*revenue_totals(), F.count_distinct("customer_id").alias("customers"))
     )
     return (
-        _with_totals(per_country, "country", 2)
+        per_country.transform(_with_totals, "country", 2)
         .groupBy(*_CUBE_KEY)
         .agg(*revenue_totals(), F.sum("customers").alias("customers"))
         .select(*_CUBE_KEY, "total_payments", "customers", "revenue")
     )
 
 
-_CUBE_KEY = ("currency", "level", "month", "country", "plan")
-
-
 def _with_totals(rows: DataFrame, column: str, level: int) -> DataFrame:
     """Each row twice: as it is, and with ``column`` totalled over."""
     is_total = F.col("_is_total")

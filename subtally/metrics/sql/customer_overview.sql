@@ -1,7 +1,7 @@
 WITH active AS ($active_subscriptions)
 SELECT id, country,
-       (SELECT date_trunc('month', min(started_at))::DATE FROM subscriptions WHERE customer_id = c.id)
-           AS cohort_month,
+       date_trunc('month', (SELECT min(started_at) FROM subscriptions WHERE customer_id = c.id))
+           ::DATE AS cohort_month,
        (SELECT count(*) FROM subscriptions WHERE customer_id = c.id) AS subscriptions,
        (SELECT count(*) FROM active WHERE customer_id = c.id) AS active_subscriptions,
        (

@@ -1,7 +1,7 @@
 WITH figures AS (
     SELECT coalesce(mrr, 0) AS mrr, coalesce(arr, 0) AS arr,
-           ((summary.arr * 1000)::HUGEINT // nullif(12 * active_subscriptions, 0) * 0.001)::DECIMAL(18, 2)
-               AS overall_arpu,
+           ((summary.arr * 1000)::HUGEINT // nullif(12 * active_subscriptions, 0) * 0.001)
+               ::DECIMAL(18, 2) AS overall_arpu,
            coalesce((SELECT churn_rate_pct FROM $monthly_churn ORDER BY month DESC LIMIT 1), 0)
                ::DECIMAL(18, 1) AS churn,
            floor(coalesce((SELECT nrr_pct FROM $cohort_nrr ORDER BY month DESC LIMIT 1), 100) + 0.5)

@@ -1,6 +1,6 @@
 WITH counted AS (
     SELECT month, new_subs,
-           (SELECT count(*) FROM subscriptions WHERE date_trunc('month', cancelled_at)::DATE = month)
+           (SELECT count(*) FROM subscriptions WHERE date_trunc('month', cancelled_at) = month)
                AS churned
     FROM (
         SELECT date_trunc('month', started_at)::DATE AS month, count(*) AS new_subs

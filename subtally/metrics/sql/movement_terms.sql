@@ -4,7 +4,8 @@ SELECT start_month AS month, 'new' AS kind, (annual_value * 1000)::HUGEINT AS te
 FROM book
 QUALIFY rank() OVER (PARTITION BY customer_id ORDER BY start_month) = 1
 UNION ALL
-SELECT cancel_month, 'churn', -(annual_value * 1000)::HUGEINT FROM book WHERE cancel_month IS NOT NULL
+SELECT cancel_month, 'churn', -(annual_value * 1000)::HUGEINT
+FROM book WHERE cancel_month IS NOT NULL
 UNION ALL
 SELECT date_trunc('month', occurred_at)::DATE, event_type,
        coalesce((taken.price_monthly - dropped.price_monthly) * 12000, 0)::HUGEINT

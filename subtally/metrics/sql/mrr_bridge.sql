@@ -1,6 +1,6 @@
 WITH calendar AS (
     SELECT unnest(
-               range(date_trunc('month', min(started_at)), date_trunc('month', $as_of), INTERVAL 1 MONTH)
+               range(date_trunc('month', min(started_at)), date_trunc('month', $as_of), '1 month')
            )::DATE AS month
     FROM subscriptions
 ), moves AS (

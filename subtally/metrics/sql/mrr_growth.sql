@@ -10,9 +10,10 @@ WITH curve AS (
 SELECT first_mrr, previous_mrr, latest_mrr,
        if(
            is_curve AND previous_mrr > 0,
-           ((latest_mrr - previous_mrr) * 100)::HUGEINT * 10000 // (previous_mrr * 100)::HUGEINT * 0.01,
+           ((latest_mrr - previous_mrr) * 100)::HUGEINT * 10000
+               // (previous_mrr * 100)::HUGEINT * 0.01,
            0
        )::DECIMAL(18, 1) AS mrr_growth_pct,
-       if(is_curve AND first_mrr > 0, floor(100 * (latest_mrr - first_mrr) / first_mrr + 0.5), 0)::BIGINT
-           AS total_growth_pct
+       if(is_curve AND first_mrr > 0, floor(100 * (latest_mrr - first_mrr) / first_mrr + 0.5), 0)
+           ::BIGINT AS total_growth_pct
 FROM bases

@@ -1,6 +1,7 @@
 WITH lives AS (
     SELECT plan, billing_cycle, coalesce(cancelled_at <= $as_of, false) AS is_over,
-           (epoch_us(if(is_over, cancelled_at, $as_of)) - epoch_us(started_at)) // 86400000000 AS days
+           (epoch_us(if(is_over, cancelled_at, $as_of)) - epoch_us(started_at)) // 86400000000
+               AS days
     FROM $subscription_values
     WHERE started_at <= $as_of AND coalesce(cancelled_at >= started_at, true)
 ), endings AS (

@@ -53,7 +53,8 @@ def publish_metrics(
 def _read_back(spark: SparkSession, target: str, report: str, schema: StructType) -> DataFrame:
     def cell(field: StructField) -> Column:
         value, nothing = F.col("record")[field.name], F.lit(None)
-        number, text = (value, nothing) if isinstance(field.dataType, NumericType) else (nothing, value)
+        is_number = isinstance(field.dataType, NumericType)
+        number, text = (value, nothing) if is_number else (nothing, value)
         return F.struct(
             *named(
                 field=F.lit(field.name),

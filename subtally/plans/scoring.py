@@ -92,7 +92,9 @@ def predict_retry_success(
     return _store(spark, target, Replace(RETRY_CHANCES, scores), backtest)
 
 
-def _store(spark: SparkSession, target: str | None, scores: Replace, backtest: Replace) -> DataFrame:
+def _store(
+    spark: SparkSession, target: str | None, scores: Replace, backtest: Replace
+) -> DataFrame:
     books = Books.open_target(spark, target).commit(scores, backtest)
     log.info("%s: %s", backtest.table.name, books.read(backtest.table).first().asDict())
     return books.read(scores.table)

@@ -25,7 +25,8 @@ WITH cancelled AS (
     FROM book
     UNION ALL SELECT 'invoices', status, period_start, amount FROM billed
     UNION ALL SELECT 'invoices', 'paid', period_start, amount FROM moved WHERE proration <> 0
-    UNION ALL SELECT 'payments', 'succeeded', paid_at::DATE, amount FROM billed WHERE paid_at IS NOT NULL
+    UNION ALL SELECT 'payments', 'succeeded', paid_at::DATE, amount
+              FROM billed WHERE paid_at IS NOT NULL
     UNION ALL SELECT 'customer_events', event_type, occurred_at::DATE, NULL FROM logged
     UNION ALL SELECT 'customer_events', 'reactivate', started_at::DATE, NULL FROM returned
     UNION ALL SELECT 'customer_events', event_type, changed_at::DATE, NULL FROM moved

@@ -9,7 +9,8 @@ WITH chosen AS (
     JOIN plans AS held ON held.id = old_plan_id
     JOIN plans AS taken ON taken.id = new_plan_id
     WHERE eligible
-    QUALIFY row_number() OVER (PARTITION BY subscription_id ORDER BY changed_at DESC, request_id DESC) = 1
+    WINDOW latest_first AS (PARTITION BY subscription_id ORDER BY changed_at DESC, request_id DESC)
+    QUALIFY row_number() OVER latest_first = 1
 )
 SELECT *,
        if(proration <> 0, abs(proration), NULL) AS amount,

@@ -26,7 +26,7 @@ Comparison = Callable[[Column, Column], Column]
 
 
 def check_metric_invariants(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
-    """Revenue is positive and consistent, all that is active is priced, and dearer plans earn more."""
+    """Revenue is positive and adds up, all that is active is priced, and Business beats Basic."""
     value = F.col("annual_value")
 
     def arpu_of(plan: str) -> Column:
@@ -111,7 +111,7 @@ def _checks(figures: DataFrame, **checks: tuple[Figure, Comparison, Figure]) ->
     """Turn one row of figures into a row per check."""
 
     def result(name: str, actual: Figure, holds: Comparison, expected: Figure) -> Column:
-        actual, expected = as_column(actual).cast(MONEY_TOTAL), as_column(expected).cast(MONEY_TOTAL)
+        actual, expected = (as_column(figure).cast(MONEY_TOTAL) for figure in (actual, expected))
         passed = F.coalesce(holds(actual, expected), F.lit(False))
         return F.struct(
             *named(check_name=F.lit(name), actual=actual, expected=expected, passed=passed)

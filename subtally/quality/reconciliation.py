@@ -98,7 +98,8 @@ def reconcile_prorations(events: DataFrame, plans: DataFrame, invoices: DataFram
             amount=F.abs(proration("occurred_at")),
         ),
     )
-    bills = not_void(invoices).select("customer_id", "period_start", money("amount").alias("amount"))
+    billed = money("amount").alias("amount")
+    bills = not_void(invoices).select("customer_id", "period_start", billed)
     expected = F.col("expected")
     return flag_matches(due, bills.distinct(), "is_billed").select(
         "event_id",

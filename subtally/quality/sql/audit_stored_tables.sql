@@ -13,11 +13,13 @@ WITH cells AS ($stored_cells), keys AS ($stored_keys), checked AS (
     UNION ALL
     SELECT table_name, column_name, 'unique',
            count(value) OVER (PARTITION BY table_name, column_name, value) > 1
-    FROM cells WHERE column_name IN ('id', 'email') OR (table_name = 'plans' AND column_name = 'name')
+    FROM cells
+    WHERE column_name IN ('id', 'email') OR (table_name = 'plans' AND column_name = 'name')
     UNION ALL
     SELECT table_name, column_name, 'foreign_key', value IS NOT NULL AND NOT EXISTS (
                FROM keys
-               WHERE keys.table_name = parent AND keys.column_name = 'id' AND keys.value = cells.value
+               WHERE keys.table_name = parent AND keys.column_name = 'id'
+                 AND keys.value = cells.value
            )
     FROM cells WHERE parent IS NOT NULL
 )

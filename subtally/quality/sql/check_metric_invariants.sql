@@ -3,7 +3,8 @@ WITH summary AS ($mrr_summary), per_plan AS ($arpu_by_plan), figures AS (
            (SELECT count(*) FROM subscriptions WHERE status = 'active') AS b
     FROM summary
     UNION ALL SELECT 'mrr_positive', mrr, '>', 0 FROM summary
-    UNION ALL SELECT 'arr_twelve_mrr', arr, '=', (SELECT sum(annual_value) FROM $active_subscriptions)
+    UNION ALL SELECT 'arr_twelve_mrr', arr, '=',
+                     (SELECT sum(annual_value) FROM $active_subscriptions)
               FROM summary
     UNION ALL SELECT 'arpu_positive',
                      ((arr * 1000)::HUGEINT // nullif(12 * active_subscriptions, 0) * 0.001)

@@ -1 +1,3 @@
-SELECT id, customer_id, status, started_at, cancelled_at FROM subscriptions WHERE cancelled_at > $as_of
+SELECT id, customer_id, status, started_at, cancelled_at
+FROM subscriptions
+WHERE cancelled_at > $as_of

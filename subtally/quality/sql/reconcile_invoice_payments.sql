@@ -10,7 +10,8 @@ SELECT * EXCLUDE (has_other_payer), (collected - amount)::DECIMAL(18, 2) AS diff
        CASE
            WHEN status IN ('void', 'unpaid') AND collected <> 0 THEN status || '_collected'
            WHEN status = 'paid' AND amount > 0 AND collected = 0 THEN 'paid_nothing'
-           WHEN status = 'paid' AND difference <> 0 THEN if(difference < 0, 'paid_short', 'paid_over')
+           WHEN status = 'paid' AND difference < 0 THEN 'paid_short'
+           WHEN status = 'paid' AND difference > 0 THEN 'paid_over'
            WHEN has_other_payer THEN 'wrong_customer'
        END AS finding
 FROM compared

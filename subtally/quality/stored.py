@@ -50,7 +50,7 @@ def audit_tables(stored: Mapping[str, DataFrame]) -> DataFrame:
         ]
         findings.append(_as_rows(rows, row_checks))
         for field in table.fields:
-            per_value = rows.dropna(subset=field.name).groupBy(F.col(field.name).alias("id")).count()
+            per_value = rows.select(F.col(field.name).alias("id")).dropna().groupBy("id").count()
             if field.unique:
                 repeated = per_value.where(F.col("count") > 1)
                 findings.append(repeated.agg(*_finding(table, field, "unique", F.sum("count"))))

@@ -176,7 +176,7 @@ class Books:
     def superseded_folders(self) -> list[str]:
         """The written folders that this version does not use, nor a job that is writing now."""
         files = Files(self.spark)
-        in_use = {path for table in self.tables.values() for path in (*table.folders, *table.upserts)}
+        in_use = {path for each in self.tables.values() for path in (*each.folders, *each.upserts)}
         folders = (
             f"{_OWN_FOLDER}{table}/{name}"
             for table in files.names(self._path(_OWN_FOLDER))

@@ -81,7 +81,7 @@ def stream_mrr_movement(
 
 
 def customer_state(events: DataFrame) -> DataFrame:
-    """Each customer's state from events, as a stream or a batch; the state per customer is fixed."""
+    """Each customer's state from a stream or batch of events, in one row however many they have."""
     kind = F.col("event_type")
     precedence = F.array_position(F.lit(HOLDING_EVENTS), kind).alias("precedence")
     last = F.max(F.struct("occurred_at", precedence, "id", kind, "new_plan_id"))

@@ -10,7 +10,7 @@ from subtally.session import set_if_unset
 from subtally.sources.books import Books, Change
 from subtally.sources.parquet import verify_schema
 
-# State per customer or event outgrows the heap, so it is kept on disk unless the user says otherwise.
+# State per customer or event outgrows the heap, so by default it is kept on disk.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -14,6 +14,7 @@ WITH priced AS (
            sum(was) FILTER (event_type = 'churn') AS churned_mrr
     FROM priced GROUP BY month
 )
-SELECT *, (new_mrr + reactivation_mrr + expansion_mrr - contraction_mrr - churned_mrr)::DECIMAL(18, 2)
+SELECT *,
+       (new_mrr + reactivation_mrr + expansion_mrr - contraction_mrr - churned_mrr)::DECIMAL(18, 2)
               AS net_new_mrr
 FROM (SELECT month, coalesce(COLUMNS('_mrr'), 0)::DECIMAL(18, 2) FROM sums)

@@ -1,4 +1,4 @@
-"""Small random books that are as awkward as the schema allows. All content is made up for the tests.
+"""Small random books, as awkward as the schema allows. All content is made up for the tests.
 
 Times fall on and right beside day, period and month bounds and often tie. One customer, one
 subscription and one invoice each hold about a third of the rows that point to their table. Keys
@@ -23,8 +23,8 @@ AMOUNTS = ["10.01", "10.01", "5.00", "5.01", "615.25", "0.00", "-10.01", "0.01",
 METADATA = [
     *(None, "", "null", "[]", "{}", '"reason"', '{"reason": ', '{"reason": "cut"} off'),
     *('{"reason": "voluntary"}', '{"reason": ""}', '{"reason": 7}', '{"reason": null}'),
-    *('{"Reason": "x"}', '{"a": {"reason": "nested"}}', '[{"reason": "listed"}]', "{'reason': 'x'}"),
-    *('{"proration": 605.24}', '{"proration": -0.005}', '{"proration": "0.01"}', '{"proration": 0}'),
+    *('{"Reason": "x"}', '{"a": {"reason": "deep"}}', '[{"reason": "x"}]', "{'reason': 'x'}"),
+    *('{"proration": 605.24}', '{"proration": -0.005}', '{"proration": "1"}', '{"proration": 0}'),
     *('{"proration": 1e30}', '{"proration": true}', '{"proration": 1.5e1, "reason": "ü\\n"}'),
 ]
 BROKEN_PAYLOADS = [None, "", " ", "[]", "null", "7", '{"id": "x"', '{"id": "x"} {}', "{'id': 'x'}"]
@@ -122,7 +122,9 @@ class _Maker(random.Random):
     def subscription(self) -> dict:
         start = self.moment()
         return {
-            "customer_id": self.choice([*[self.key("customers")] * 4, self.choice(self.ids["customers"])]),
+            "customer_id": self.choice(
+                [*[self.key("customers")] * 4, self.choice(self.ids["customers"])]
+            ),
             "plan_id": self.choice([self.key("plans"), *self.ids["plans"]]),
             "status": self.choice(schema.SUBSCRIPTION_STATUSES),
             "billing_cycle": self.choice(schema.BILLING_CYCLES),

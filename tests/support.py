@@ -59,7 +59,7 @@ def arrow_table(name: str, rows: list) -> pa.Table:
 
 
 def write_books(folder: Path, **rows_by_table: list) -> str:
-    """Write every table and feed, empty unless rows are given, as a folder that files can land in."""
+    """Write every table and feed as a folder that files can land in; empty unless given rows."""
     for name in TABLES:
         land_file(folder, name, rows_by_table.pop(name, []))
     assert not rows_by_table, f"no such tables: {list(rows_by_table)}"

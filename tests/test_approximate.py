@@ -60,7 +60,8 @@ def test_trailing_payers_and_any_other_span(spark, books, collected, tmp_path):
         by_day[payment["day"]].append(payment["customer_id"])
 
     def payers(last_day, days):
-        return [payer for back in range(days) for payer in by_day.get(last_day - timedelta(back), [])]
+        span = (last_day - timedelta(back) for back in range(days))
+        return [payer for day in span for payer in by_day.get(day, [])]
 
     estimates = records(approx_trailing_payers(spark, books, str(tmp_path)))
     assert len(estimates) == ((max(by_day) - min(by_day)).days + 1 if by_day else 0)
@@ -86,6 +87,7 @@ def test_revenue_quantiles(spark, books, collected):
     for row in estimates:
         revenues = sorted(groups[row["scope"], row["country"]].values())
         share, size = row["percentile"] / 100, len(revenues)
-        lowest, highest = max(math.floor((share - 0.005) * size), 1), math.ceil((share + 0.005) * size)
+        lowest = max(math.floor((share - 0.005) * size), 1)
+        highest = math.ceil((share + 0.005) * size)
         assert row["customers"] == size
         assert row["lifetime_revenue"] in revenues[lowest - 1 : highest]

@@ -21,7 +21,8 @@ def subscription(key, started_at, cancelled_at=None, *, plan="basic", cycle="mon
 
 def test_annual_revenue_loses_no_cent_to_twelfths(spark, books_with):
     rows = [subscription(n, "2025-01-01", cycle="annual") for n in range(1251)]
-    assert shown(metrics.mrr_summary(spark, books_with(subscriptions=rows)), "arr") == ["2489490.00"]
+    summary = metrics.mrr_summary(spark, books_with(subscriptions=rows))
+    assert shown(summary, "arr") == ["2489490.00"]
 
 
 def test_a_churn_rate_on_a_tie_rounds_up(spark, books_with):
@@ -98,7 +99,8 @@ def test_a_plan_change_belongs_to_the_newest_subscription(spark, books_with):
 
 def test_a_duplicate_charge_is_at_most_ten_minutes_late(spark, books_with):
     gaps = [timedelta(0), timedelta(seconds=600), timedelta(seconds=1200, microseconds=1)]
-    rows = [(n, "i", "c", 5, None, "succeeded", at("2025-01-01") + gap) for n, gap in enumerate(gaps)]
+    first = at("2025-01-01")
+    rows = [(n, "i", "c", 5, None, "succeeded", first + gap) for n, gap in enumerate(gaps)]
     repeats = quality.duplicate_charges(spark, books_with(payments=rows))
     assert shown(repeats, "id", "previous_id", "gap_seconds") == ["1 0 600"]
 

@@ -18,7 +18,8 @@ from subtally.functions.money import nearest_whole, ratio
 from tests.awkward_books import BROKEN_PAYLOADS, METADATA
 from tests.support import records
 
-AMOUNTS = st.decimals(min_value=-(10**9), max_value=10**9, places=2) | st.integers(-40, 40).map(Decimal)
+PRONE_TO_TIES = st.integers(-40, 40).map(Decimal)
+AMOUNTS = st.decimals(min_value=-(10**9), max_value=10**9, places=2) | PRONE_TO_TIES
 PAIRS = st.lists(st.tuples(AMOUNTS, AMOUNTS), min_size=1, max_size=200)
 FEW_LARGE_EXAMPLES = settings(max_examples=15, deadline=None, database=None)
 

@@ -4,13 +4,12 @@ import json
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from subtally.metrics.queries import mrr_summary
 from subtally.plans import billing, loads, rebuild, setup, summaries
 from subtally.plans.publishing import publish_metrics
 from subtally.quality.queries import audit_stored_tables, reconcile_prorations
-from subtally.schema import CUSTOMER_EVENTS, INVOICES, STORED_TABLES, SUBSCRIPTIONS
+from subtally.schema import INVOICES, STORED_TABLES
 from subtally.sources.books import Books
 from tests.support import (
     STANDARD_PLANS,
@@ -18,7 +17,6 @@ from tests.support import (
     at,
     inbound,
     land_file,
-    records,
     shown,
     write_books,
 )
@@ -27,7 +25,7 @@ ONE_CUSTOMER = {
     "plans": STANDARD_PLANS,
     "customers": [("c", "Acme", "acme@mail.example", None, "2025-01-01")],
     "subscriptions": [("s", "c", "basic", "active", "monthly", "2025-01-01")],
-    "invoices": [("i", "s", "c", 199, "ZAR", "void", "2025-01-01", "2025-01-31", None, "2025-01-01")],
+    "invoices": [("i", "s", "c", 199, "ZAR", "void", "2025-01-01", "2025-01-31")],
 }
 
 
@@ -76,7 +74,8 @@ def test_migration_creates_everything_once(spark, target):
     ]
     books = Books.open(spark, target)
     assert [rows.count() for rows in books.stored_tables().values()] == [3, 0, 0, 0, 0, 0]
-    assert_same_rows(setup.migrate_schema(spark, target).drop("inserted"), catalogue.drop("inserted"))
+    again = setup.migrate_schema(spark, target)
+    assert_same_rows(again.drop("inserted"), catalogue.drop("inserted"))
     assert Books.open(spark, target).version == books.version
 
 
@@ -109,7 +108,7 @@ def test_cancellations_are_written(spark, source_with, target):
     assert shown(written, "status", "cancelled_at") == ["cancelled 2025-05-01T00:00"]
 
 
-def test_a_reactivation_is_booked_once_even_if_the_customer_leaves_again(spark, source_with, target):
+def test_a_return_is_booked_once_even_if_the_customer_leaves_again(spark, source_with, target):
     source = source_with(
         subscriptions=[("s", "c", "basic", "cancelled", "monthly", "2025-01-01", "2025-02-01")],
         reactivation_requests=[(1, "c", "pro", "annual", "2025-04-01")] * 2,
@@ -138,7 +137,8 @@ def test_a_plan_change_too_recent_for_one_run_is_made_by_a_later_one(spark, sour
         'upgrade {"from":"Basic","to":"Pro","proration":150.00}',
         'downgrade {"from":"Pro","to":"Basic","proration":-290.00}',
     ]
-    assert sorted(shown(books.invoices.where("status = 'paid'"), "amount", "currency", "paid_at")) == [
+    prorations = books.invoices.where("status = 'paid'")
+    assert sorted(shown(prorations, "amount", "currency", "paid_at")) == [
         "150.00 ZAR 2025-03-17T00:00",
         "290.00 ZAR 2025-06-02T00:00",
     ]
@@ -149,7 +149,8 @@ def test_deleting_a_customer_takes_their_subscriptions_and_spares_the_blocked(sp
     books = source_with(erasure_requests=[(1, "c"), (2, "d")])
     land_file(books, "customers", [("d", "Dune", "dune@mail.example", None, "2025-01-01")])
     land_file(books, "subscriptions", [("t", "d", "pro", "active", "annual", "2025-01-01")])
-    assert sorted(shown(billing.delete_customers(spark, books, books))) == ["c blocked 0", "d deleted 1"]
+    outcomes = billing.delete_customers(spark, books, books)
+    assert sorted(shown(outcomes)) == ["c blocked 0", "d deleted 1"]
     left = Books.open(spark, books)
     assert shown(left.customers, "id") + shown(left.subscriptions, "id") == ["c", "s"]
 
@@ -173,9 +174,10 @@ def test_the_loader_takes_children_before_parents_and_quarantines_the_rest(spark
         f"4 duplicate {feed[3][3]}",
     ]
 
-    land_file(tmp_path, "inbound_records", [inbound(6, "subscriptions", customer_id="c", plan_id="p")])
+    latecomer = inbound(6, "subscriptions", customer_id="c", plan_id="p")
+    land_file(tmp_path, "inbound_records", [latecomer])
     outcomes = loads.load_inbound_records(spark, str(tmp_path), target).orderBy("record_id")
-    assert shown(outcomes, "outcome") == ["loaded", "orphan", "loaded", "duplicate", "loaded", "loaded"]
+    assert shown(outcomes, "outcome") == "loaded orphan loaded duplicate loaded loaded".split()
     assert Books.open(spark, target).subscriptions.count() == 2
 
 
@@ -208,7 +210,9 @@ def test_the_merge_says_why_a_record_had_no_effect(spark, source_with, target):
 
 def test_a_later_merge_lets_no_old_record_undo_newer_facts(spark, source_with, target):
     source = source_with(
-        inbound_records=[inbound(5, "subscriptions", "update", id="s", status="paused", plan_id="pro")],
+        inbound_records=[
+            inbound(5, "subscriptions", "update", id="s", status="paused", plan_id="pro")
+        ],
         cancel_requests=[(1, "s", "2025-06-01")],
     )
     loads.merge_subscription_changes(spark, source, target)
@@ -256,7 +260,7 @@ def test_a_refresh_writes_only_the_months_that_gain_and_counts_nothing_twice(
         return inbound(number, "payments", invoice_id="i", customer_id="c", amount="7", **fields)
 
     source = source_with(
-        payments=[(month, "i", "c", 100, None, "succeeded", f"2025-0{month}-09") for month in (1, 2)],
+        payments=[(n, "i", "c", 100, None, "succeeded", f"2025-0{n}-09") for n in (1, 2)],
         inbound_records=[late_payment(1, processed_at="2025-02-01T01:00:00+02:00")],
     )
     for _ in range(2):
@@ -300,4 +304,5 @@ def test_compacting_frees_a_clone_from_its_source(spark, source_with, target):
     setup.compact(spark, target)
     after = Books.open(spark, target)
     assert_same_books(after, before)
-    assert all(target in path for rows in after.stored_tables().values() for path in rows.inputFiles())
+    for rows in after.stored_tables().values():
+        assert all(target in path for path in rows.inputFiles())

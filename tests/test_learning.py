@@ -1,10 +1,8 @@
 """The models: accuracy on held-out months, freedom from hindsight, and behaviour on odd books."""
 
 from datetime import timedelta
-from pathlib import Path
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 
 from subtally.definitions import sql_definitions
@@ -50,7 +48,7 @@ def judged(scores, score, outcome):
 @pytest.fixture(scope="module")
 def books_without_the_future(medium_books, tmp_path_factory):
     """The sample books with everything after the backtest date struck out, and status scrambled."""
-    tables = {name: pq.read_table(Path(medium_books, f"{name}.parquet")).to_pylist() for name in TABLES}
+    tables = {name: records(run_sql(medium_books, f"FROM {name}")) for name in TABLES}
     for name, time in [
         ("subscriptions", "started_at"),
         ("payments", "processed_at"),
@@ -83,7 +81,8 @@ def test_retry_chances_rank_and_calibrate_the_held_out_months(spark, large_books
 def test_predicted_revenue_beats_repeating_the_past(spark, large_books, tmp_path):
     rows = scoring.predict_customer_revenue(spark, large_books, str(tmp_path)).dropna().toPandas()
     actual = rows.actual_revenue.astype(float)
-    errors = [(guess.astype(float) - actual).abs().mean() for guess in (rows.predicted_revenue, rows.past_revenue)]
+    guesses = rows.predicted_revenue, rows.past_revenue
+    errors = [(guess.astype(float) - actual).abs().mean() for guess in guesses]
     assert errors[0] <= 0.5 * errors[1]
     reported = Books.open(spark, tmp_path).read(scoring.PREDICTED_REVENUE_BACKTEST).first()
     assert list(reported) == pytest.approx([len(rows), *errors])
@@ -107,10 +106,10 @@ def test_a_backtest_scores_the_same_without_the_future(
 
 
 def test_a_retry_is_scored_the_same_without_later_payments(spark, medium_books, tmp_path):
-    payments = pq.read_table(Path(medium_books, "payments.parquet")).to_pylist()
-    cut_off = write_books(tmp_path, payments=[p for p in payments if p["processed_at"] < at("2025-09-01")])
+    payments = records(run_sql(medium_books, "FROM payments WHERE processed_at < '2025-09-01'"))
+    cut_off = write_books(tmp_path, payments=payments)
     whole, early = (
-        {row["invoice_id"]: row["probability"] for row in records(scoring.predict_retry_success(spark, books))}
+        dict(scoring.predict_retry_success(spark, books)["invoice_id", "probability"].collect())
         for books in (medium_books, cut_off)
     )
     assert len(early) > 50
@@ -126,7 +125,7 @@ def test_a_retry_is_scored_the_same_without_later_payments(spark, medium_books,
         (scoring.predict_retry_success, "probability", 1, "retry_cases"),
     ],
 )
-def test_exactly_the_right_cases_get_a_sound_score(spark, request, books, job, score, highest, cases):
+def test_just_the_right_cases_get_a_sound_score(spark, request, books, job, score, highest, cases):
     books = request.getfixturevalue(books)
     scores = job(spark, books)
     assert_same_rows(scores.drop(score), run_sql(books, sql_definitions()[cases]))
@@ -164,7 +163,8 @@ def test_segments_are_compact_and_numbered_by_revenue(spark, request, books):
 
 def test_segments_describe_each_payer_exactly(spark, awkward_books):
     segments = learning.customer_segments(spark, awkward_books)
-    assert_same_rows(segments.drop("segment"), run_sql(awkward_books, sql_definitions()["payer_measures"]))
+    expected = run_sql(awkward_books, sql_definitions()["payer_measures"])
+    assert_same_rows(segments.drop("segment"), expected)
     assert set(shown(segments, "segment")) <= set("01234")
 
 

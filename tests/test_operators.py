@@ -68,7 +68,8 @@ def test_scans_equal_plain_windows(spark, monkeypatch, lopsided, keys, max_group
 def test_no_task_gets_an_oversized_group_whole(spark, lopsided):
     separate_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": False}
     with settings(spark, {MAX_GROUP_ROWS_SETTING: 100, **separate_tasks}):
-        rows = OrderedGroups.of(lopsided, ["key"], ["time", "id"]).scan(n=ordered.RunningSum(1)).rows
+        groups = OrderedGroups.of(lopsided, ["key"], ["time", "id"])
+        rows = groups.scan(n=ordered.RunningSum(1)).rows
         placed = records(rows.withColumn("task", F.spark_partition_id()))
     tasks = [row["task"] for row in placed if row["key"] == 0]
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 2
@@ -99,10 +100,12 @@ def test_levels_equal_counting_at_every_point(frame):
         }
         for _ in range(60)
     ]
-    levels = member_levels(frame(intervals), [], "member", F.col("opens"), F.col("closes"), w="weight")
+    opens, closes = F.col("opens"), F.col("closes")
+    levels = member_levels(frame(intervals), [], "member", opens, closes, w="weight")
     for row in records(every_point(levels, [], 30)):
         point = row["point"]
-        open_now = [i for i in intervals if i["opens"] <= point and (i["closes"] is None or point < i["closes"])]
+        begun = [interval for interval in intervals if interval["opens"] <= point]
+        open_now = [each for each in begun if each["closes"] is None or point < each["closes"]]
         assert row["intervals"] == len(open_now)
         assert row["members"] == len({interval["member"] for interval in open_now})
         assert row["w"] == sum(interval["weight"] for interval in open_now)
@@ -156,7 +159,7 @@ def test_defaults_fill_absent_columns_but_not_nulls(spark):
 
 def test_insert_if_absent_keeps_existing_rows_and_adds_each_key_once(frame):
     target = frame([{"name": "a", "price": 1}])
-    offered = frame([{"name": "a", "price": 9}, {"name": "b", "price": 3}, {"name": "b", "price": 2}])
+    offered = frame([{"name": name, "price": price} for name, price in zip("abb", (9, 3, 2))])
     once = insert_if_absent(target, offered, "name")
     assert sorted(shown(once)) == ["a 1", "b 2"]
     assert_same_rows(insert_if_absent(once, offered, "name"), once)

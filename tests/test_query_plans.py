@@ -8,7 +8,7 @@ import pytest
 from subtally.cli import COMMANDS
 from tests.support import physical_plan, settings
 
-REPORTS = [name for name in COMMANDS if "target" not in inspect.signature(COMMANDS[name]).parameters]
+REPORTS = [name for name, f in COMMANDS.items() if "target" not in inspect.signature(f).parameters]
 
 # The reports that insist on a broadcast, and what bounds it.
 BOUNDED_BROADCASTS = {

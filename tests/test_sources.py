@@ -158,7 +158,8 @@ def test_an_extract_is_whole_whatever_its_ranges(
 
 
 def test_an_empty_database_table_extracts_to_no_rows(spark, database):
-    assert read_jdbc(spark, database, INVOICES, "paid_at", 4, name_in_database="no_invoices").isEmpty()
+    extracted = read_jdbc(spark, database, INVOICES, "paid_at", 4, name_in_database="no_invoices")
+    assert extracted.isEmpty()
 
 
 def test_a_whole_database_becomes_books(spark, awkward_books, database, tmp_path):

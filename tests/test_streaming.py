@@ -43,7 +43,8 @@ def test_shuffled_files_and_crashes_give_the_defined_result(spark, tmp_path, mon
     def crash_at(batch, after_commit):
         def crashing(books, written, progress):
             is_doomed = batch in progress.values()
-            committed = None if is_doomed and not after_commit else publish(books, written, progress)
+            is_written = after_commit or not is_doomed
+            committed = publish(books, written, progress) if is_written else None
             if is_doomed:
                 raise ConnectionError("crash staged by the test")
             return committed
@@ -66,7 +67,8 @@ def test_a_late_record_with_a_smaller_number_displaces_an_accepted_payment(spark
         inbound_streams.stream_ingest_payments(spark, source, target)
     books = Books.open(spark, target)
     assert shown(books.read(inbound_streams.INGESTED_PAYMENTS), "id", "amount") == ["p 2.00"]
-    assert shown(books.read(inbound_streams.PAYMENT_QUARANTINE), "record_id", "reason") == ["5 duplicate"]
+    quarantined = books.read(inbound_streams.PAYMENT_QUARANTINE)
+    assert shown(quarantined, "record_id", "reason") == ["5 duplicate"]
 
 
 def test_an_early_payment_waits_and_an_open_invoice_falls_overdue(spark, tmp_path):
