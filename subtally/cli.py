@@ -55,7 +55,10 @@ _HELP = {
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status, which is 1 if it reports a failed check."""
-    options = vars(_parser().parse_args(arguments))
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
+    if options.get("target") and options.get("as_of") is DEFAULT_AS_OF:
+        parser.error("a run that writes to a target must be given --as-of")
     function = COMMANDS[options.pop("command")]
     output, output_format, rows = options.pop("output"), options.pop("format"), options.pop("show")
     if "interval" in options:

@@ -22,7 +22,7 @@ from subtally.ingest.subscriptions import (
     reject_ineffective,
     subscription_records,
 )
-from subtally.operators.joins import stack
+from subtally.operators.joins import lookup, stack
 from subtally.schema import (
     BIGINT,
     INBOUND_RECORDS,
@@ -52,10 +52,9 @@ def load_inbound_records(
     """
     origin = Books.open(spark, source)
     books = origin.clone_into(target)
-    undecided = delivered_once(inserts(origin.read(INBOUND_RECORDS))).join(
-        books.read_or_empty(LOAD_OUTCOMES), "record_id", "left_anti"
-    )
-    records = stage(screened(undecided).sortWithinPartitions("table_name"))
+    offered, outcomes = inserts(origin.read(INBOUND_RECORDS)), books.read_or_empty(LOAD_OUTCOMES)
+    undecided = lookup(offered, outcomes.select("record_id"), "record_id", "left_anti")
+    records = stage(screened(delivered_once(undecided)).sortWithinPartitions("table_name"))
     stored = {name: books.read_or_empty(table) for name, table in STORED_TABLES.items()}
     verdicts = judge_inserts(records, stored, as_of)
 

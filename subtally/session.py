@@ -14,12 +14,24 @@ _PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Room for one sketch per day or per month and market before a task resorts to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # The rows of one key compress well, so by bytes a hot partition looks smaller than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
+
+# These can only be chosen before a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A stream runs the same plans for every batch; with Spark's 100 entries it recompiles them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every column expression doubles the calls needed to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str = "subtally") -> SparkSession:
     """Start or join a session. Master, memory and partitions come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
     return configure(builder.getOrCreate())
 
 

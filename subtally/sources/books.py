@@ -22,7 +22,7 @@ from subtally.operators.joins import lookup, stack
 from subtally.schema import Table
 from subtally.session import concurrently, configure, scratch_folder
 from subtally.sources.files import Files
-from subtally.sources.parquet import append_rows, conform, scan, verify_schema
+from subtally.sources.parquet import SchemaError, append_rows, conform, scan, verify_schema
 
 # Upserts are merged into a table when it is read. This many may pile up before they are folded.
 MAX_PENDING_UPSERTS = 8
@@ -89,10 +89,10 @@ class Books:
         """The latest version of the books in a folder. This pins the session to UTC."""
         files = Files(configure(spark))
         root = files.absolute(str(path))
-        commits = files.names(f"{root}/_commits")
-        if not commits:
+        last_commit = files.last_match(f"{root}/_commits/*.json")
+        if last_commit is None:
             return cls(spark, root)
-        latest = json.loads(files.read_bytes(f"{root}/_commits/{commits[-1]}"))
+        latest = json.loads(files.read_bytes(last_commit))
         tables = {name: TableFiles(**entry) for name, entry in latest["tables"].items()}
         return cls(spark, root, latest["version"], tables, latest["progress"])
 
@@ -157,6 +157,8 @@ class Books:
         No rows are copied: the clone points to these books' files, which must stay in place until
         it is compacted.
         """
+        if not Files(self.spark).exists(self.root):
+            raise SchemaError(f"There are no books at {self.root}")
         clone = Books.open_target(self.spark, target)
         missing = {
             table.name: self._resolved(self._files(table))

@@ -35,7 +35,8 @@ def verify_schema(spark: SparkSession, table: Table, path: str) -> None:
 @lru_cache(maxsize=256)
 def _column_types(spark: SparkSession, path: str, _modified_at: int) -> dict[str, str]:
     """Reading a footer takes a Spark job, so it is done again only when the path has changed."""
-    return dict(spark.read.parquet(path).dtypes)
+    # Timestamps that were written without a zone are read as UTC.
+    return {name: kind.removesuffix("_ntz") for name, kind in spark.read.parquet(path).dtypes}
 
 
 def scan(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from subtally.session import configure
+from subtally.session import STARTUP_SETTINGS, configure
 from tests.awkward_books import awkward_tables
 from tests.support import write_books
 
@@ -15,7 +15,7 @@ from tests.support import write_books
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")

@@ -67,11 +67,12 @@ def write_books(folder: Path, **rows_by_table: list) -> str:
 
 
 def land_file(folder: Path | str, name: str, rows: list) -> None:
-    """Add one more file to a table."""
+    """Add one more file to a table, whole, so that a running stream never sees half of it."""
     table_folder = Path(folder) / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
     number = len(list(table_folder.iterdir()))
-    pq.write_table(arrow_table(name, rows), table_folder / f"part-{number:04d}.parquet")
+    pq.write_table(arrow_table(name, rows), table_folder / ".landing")
+    (table_folder / ".landing").rename(table_folder / f"part-{number:04d}.parquet")
 
 
 def run_sql(folder: str, query: str) -> pa.Table:

@@ -55,3 +55,9 @@ def test_the_exit_status_shows_a_failed_check(books, capsys):
 def test_a_missing_table_is_reported_without_a_traceback(tmp_path, caplog):
     assert main(["mrr_summary", "--source", str(tmp_path)]) == EXIT_CANNOT_RUN
     assert "Table subscriptions is missing" in caplog.text
+
+
+def test_a_job_does_not_write_as_of_the_default_time(books, capsys):
+    with pytest.raises(SystemExit):
+        main(["billing_run", "--source", books, "--target", books])
+    assert "must be given --as-of" in capsys.readouterr().err

@@ -43,6 +43,13 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
         Books.open(spark, tmp_path).read(PLANS)
 
 
+def test_timestamps_without_a_zone_are_read_as_utc(spark, tmp_path):
+    customers = arrow_table("customers", [("c", "C", "c@mail.example", None, "2025-03-30 02:30")])
+    zoneless = customers["created_at"].cast(pa.timestamp("us"))
+    pq.write_table(customers.set_column(4, "created_at", zoneless), tmp_path / "customers.parquet")
+    assert shown(Books.open(spark, tmp_path).customers, "created_at") == ["2025-03-30T02:30"]
+
+
 def test_append_rows_creates_the_table_and_then_adds_to_it(spark, tally, tmp_path):
     for count in (1, 2):
         append_rows(tally({"a": count}), TALLY, f"{tmp_path}/tally.parquet")

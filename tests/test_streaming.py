@@ -1,6 +1,8 @@
 """A stream's result does not depend on order, batch sizes, restarts or crashes."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +12,7 @@ from subtally.definitions import sql_definitions
 from subtally.sources.books import Books
 from subtally.streaming import inbound as inbound_streams
 from subtally.streaming import settlement
+from subtally.streaming.events import stream_customer_state
 from subtally.streaming.runner import Pace
 from tests.awkward_books import awkward_tables
 from tests.support import assert_same_rows, at, inbound, land_file, run_sql, shown, write_books
@@ -84,3 +87,19 @@ def test_an_early_payment_waits_and_an_open_invoice_falls_overdue(spark, tmp_pat
     land_file(source, "invoices", [INVOICE])
     assert states("2025-01-04") == (["60.00 open"], 0)
     assert states("2025-01-13") == (["60.00 overdue"], 0)
+
+
+def test_a_stream_with_an_interval_picks_up_files_until_it_is_stopped(spark, tmp_path):
+    source = write_books(tmp_path, customer_events=[(1, "c", "signup", None, "pro", "2025-01-01")])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_customer_state, spark, source, pace=Pace(interval="1 second"))
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            land_file(source, "customer_events", [(2, "c", "churn", "pro", None, "2025-02-01")])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert shown(running.result(), "state", "churns") == ["churned 1"]
