@@ -21,7 +21,7 @@ from subtally.functions.dates import (
     plus_months,
 )
 from subtally.functions.money import money, percent, ratio
-from subtally.metrics.revenue import monthly_revenue, with_country
+from subtally.metrics.revenue import monthly_revenue
 from subtally.operators.intervals import (
     every_point,
     interval_levels,
@@ -78,7 +78,8 @@ def cohort_retention_matrix(
     subscriptions: DataFrame, customers: DataFrame, as_of: datetime
 ) -> DataFrame:
     """Retention of every cohort and country at every age up to the last complete month."""
-    members = with_country(first_starts(subscriptions), customers, how="left")
+    countries = customers.select(F.col("id").alias("customer_id"), "country")
+    members = first_starts(subscriptions).join(countries, "customer_id", "left")
     group = ["cohort", "country"]
     coverage = interval_levels(
         lookup(subscriptions, members, "customer_id"),

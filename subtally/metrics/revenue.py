@@ -53,10 +53,10 @@ def paying_customers(customers: DataFrame, payments: DataFrame) -> DataFrame:
     return customers.join(customer_revenue(payments).withColumnRenamed("customer_id", "id"), "id")
 
 
-def with_country(rows: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the country of each row's ``customer_id``, exactly as stored."""
+def with_country(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """The rows whose ``customer_id`` is known, with that customer's country exactly as stored."""
     countries = customers.select(F.col("id").alias("customer_id"), "country")
-    return lookup(rows, countries, "customer_id", how)
+    return lookup(rows, countries, "customer_id")
 
 
 def monthly_revenue(payments: DataFrame, *by: str) -> DataFrame:

@@ -16,7 +16,8 @@ def lookup(
     over many tasks. It only does the latter when the join has shuffles of its own, not when it
     shares one with an aggregation by the same key before or after it. Null-safe equality
     partitions differently from ``groupBy`` and so keeps them apart. It also makes null a key like
-    any other.
+    any other. Two lookups in a row on the same key would share a shuffle too, so join their tables
+    first.
     """
     keys = [on] if isinstance(on, str) else on
     renamed = {key: f"_lookup_{key}" for key in keys}

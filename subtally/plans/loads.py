@@ -31,8 +31,8 @@ from subtally.schema import (
     TEXT,
     plain_table,
 )
-from subtally.session import stage
-from subtally.sources.books import Append, Books, Replace, Upsert
+from subtally.session import stage, temporary_staging
+from subtally.sources.books import Append, Books, Change, Replace, Upsert
 
 LOAD_OUTCOMES = plain_table(
     "load_outcomes", ["record_id"], record_id=BIGINT, table_name=TEXT, outcome=TEXT
@@ -52,20 +52,9 @@ def load_inbound_records(
     """
     origin = Books.open(spark, source)
     books = origin.clone_into(target)
-    offered, outcomes = inserts(origin.read(INBOUND_RECORDS)), books.read_or_empty(LOAD_OUTCOMES)
-    undecided = lookup(offered, outcomes.select("record_id"), "record_id", "left_anti")
-    records = stage(screened(delivered_once(undecided)).sortWithinPartitions("table_name"))
-    stored = {name: books.read_or_empty(table) for name, table in STORED_TABLES.items()}
-    verdicts = judge_inserts(records, stored, as_of)
-
-    conflicts = stack(rejected(rows).select("record_id", "reason") for rows in verdicts.values())
-    decided = records.join(conflicts.withColumnRenamed("reason", "conflict"), "record_id", "left")
-    decided = decided.withColumn("reason", F.coalesce("reason", "conflict"))
-    return books.commit(
-        *(Append(STORED_TABLES[name], accepted(rows)) for name, rows in verdicts.items()),
-        Append(LOAD_QUARANTINE, rejected(decided)),
-        Append(LOAD_OUTCOMES, decided.withColumn("outcome", F.coalesce("reason", F.lit("loaded")))),
-    ).read(LOAD_OUTCOMES)
+    with temporary_staging(spark):
+        writes = _prepare_load(books, origin.read(INBOUND_RECORDS), as_of)
+        return books.commit(*writes).read(LOAD_OUTCOMES)
 
 
 def merge_subscription_changes(
@@ -90,3 +79,20 @@ def merge_subscription_changes(
         Upsert(MERGE_QUARANTINE, rejected(reject_ineffective(records, applied))),
     )
     return merged.drop("applied")
+
+
+def _prepare_load(books: Books, feed: DataFrame, as_of: datetime) -> list[Change]:
+    decided_before = books.read_or_empty(LOAD_OUTCOMES).select("record_id")
+    undecided = lookup(inserts(feed), decided_before, "record_id", "left_anti")
+    records = stage(screened(delivered_once(undecided)).sortWithinPartitions("table_name"))
+    stored = {name: books.read_or_empty(table) for name, table in STORED_TABLES.items()}
+    verdicts = judge_inserts(records, stored, as_of)
+
+    conflicts = stack(rejected(rows).select("record_id", "reason") for rows in verdicts.values())
+    decided = records.join(conflicts.withColumnRenamed("reason", "conflict"), "record_id", "left")
+    decided = decided.withColumn("reason", F.coalesce("reason", "conflict"))
+    return [
+        *(Append(STORED_TABLES[name], accepted(rows)) for name, rows in verdicts.items()),
+        Append(LOAD_QUARANTINE, rejected(decided)),
+        Append(LOAD_OUTCOMES, decided.withColumn("outcome", F.coalesce("reason", F.lit("loaded")))),
+    ]

@@ -4,6 +4,7 @@ Parquet enforces none of these rules. They are declared once here as data, and t
 loader and the audits all work from this declaration.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
 
@@ -61,12 +62,16 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def column_types(self) -> dict[str, str]:
+        return {field.name: field.type for field in self.fields}
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"`{field.name}` {field.type}" for field in self.fields)
 
 
-def plain_table(name: str, key: list[str], /, **column_types: str) -> Table:
+def plain_table(name: str, key: Sequence[str], /, **column_types: str) -> Table:
     """Declare a table that has types and a key but no write rules."""
     fields = (Field(column, kind, required=False) for column, kind in column_types.items())
     return Table(name, tuple(fields), tuple(key))

@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from subtally.sources.files import Files
+
 # Applied only where the session does not choose for itself.
 _PREFERRED_SETTINGS = {
     # Microsecond timestamps carry min/max statistics, so time filters skip row groups.
@@ -28,6 +32,8 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_staged_in_block: ContextVar[list[str]] = ContextVar("staged_in_block")
+
 
 def build_session(app_name: str = "subtally") -> SparkSession:
     """Start or join a session. Master, memory and partitions come from ``spark-submit``."""
@@ -67,16 +73,33 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession, "staged")
     rows.write.parquet(folder)
+    _staged_in_block.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_staging(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the folders that ``stage`` created in it, and only those."""
+    created: list[str] = []
+    token = _staged_in_block.set(created)
+    try:
+        yield
+    finally:
+        _staged_in_block.reset(token)
+        for folder in created:
+            Files(spark).remove_folder(folder)
+
+
 def concurrently(spark: SparkSession, action: Callable, items: Sequence) -> list:
     """Run a Spark action for each of a few items at once, so that none waits for idle executors."""
     if len(items) < 2:
         return [action(item) for item in items]
     with ThreadPoolExecutor(len(items)) as pool:
         # Each call is wrapped on its own: threads must not share one set of job properties.
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in started]
 
 

@@ -66,12 +66,15 @@ class Upsert(_Write):
 class TableFiles:
     """Where a table's rows are: ``linked`` and ``folders``, overridden in turn by ``upserts``.
 
-    ``linked`` is a plain Parquet table that something else wrote.
+    ``linked`` is a plain Parquet table that something else wrote. ``key`` and ``column_types`` are
+    noted by whatever wrote last, so that a reader needs to know no more than the table's name.
     """
 
     linked: str | None = None
     folders: Sequence[str] = ()
     upserts: Sequence[str] = ()
+    key: Sequence[str] = ()
+    column_types: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -129,6 +132,14 @@ class Books:
         """The six stored tables, or some of them, by name."""
         return {name: self.read(schema.STORED_TABLES[name]) for name in names}
 
+    def table_named(self, name: str) -> Table:
+        """The declaration of a stored table, or of any table that a job has written here."""
+        if name in schema.STORED_TABLES:
+            return schema.STORED_TABLES[name]
+        if name not in self.tables:
+            raise SchemaError(f"Table {name} is missing: jobs have written {sorted(self.tables)}")
+        return schema.plain_table(name, self.tables[name].key, **self.tables[name].column_types)
+
     def has(self, table: Table) -> bool:
         return table.name in self.tables or Files(self.spark).exists(self.plain_path(table))
 
@@ -169,11 +180,14 @@ class Books:
 
     def commit(self, *changes: Change, **progress: object) -> Books:
         """Write changes to different tables, make them visible at once, and return the result."""
-        names = [change.table.name for change in changes]
-        if len(set(names)) < len(names):
-            raise ValueError(f"A commit can change each table only once, but got {names}")
-        written = concurrently(self.spark, self._write, changes)
-        return self._publish(dict(zip(names, written)), progress)
+        tables = [change.table for change in changes]
+        if len({table.name for table in tables}) < len(tables):
+            raise ValueError("A commit can change each table only once.")
+        written = {
+            table.name: replace(files, key=table.key, column_types=table.column_types)
+            for table, files in zip(tables, concurrently(self.spark, self._write, changes))
+        }
+        return self._publish(written, progress)
 
     def superseded_folders(self) -> list[str]:
         """The written folders that this version does not use, nor a job that is writing now."""
@@ -199,7 +213,7 @@ class Books:
 
     def _resolved(self, files: TableFiles) -> TableFiles:
         folders, upserts = map(self._path, files.folders), map(self._path, files.upserts)
-        return TableFiles(files.linked, list(folders), list(upserts))
+        return replace(files, folders=list(folders), upserts=list(upserts))
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         return scan(self.spark, table, [self._path(folder) for folder in folders])

@@ -77,6 +77,10 @@ class Files:
                 raise FileExistsError(path) from error
             raise
 
+    def remove_folder(self, folder: str) -> None:
+        system, location = self._locate(folder)
+        system.delete(location, True)
+
     def _locate(self, path: str):
         location = self._api.Path(path)
         return location.getFileSystem(self._settings), location

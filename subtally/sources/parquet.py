@@ -42,8 +42,8 @@ def _column_types(spark: SparkSession, path: str, _modified_at: int) -> dict[str
 def scan(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
     """The rows under all the paths; an empty frame if there are none."""
     if not paths:
-        nulls = (F.lit(None).cast(field.type).alias(field.name) for field in table.fields)
-        return spark.range(0).select(*nulls).limit(0)
+        # The filter lets the optimizer see that there are no rows, and drop joins with them.
+        return spark.createDataFrame([], table.ddl).where(F.lit(False))
     return spark.read.schema(table.ddl).parquet(*paths).select(table.columns)
 
 

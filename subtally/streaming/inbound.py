@@ -27,7 +27,7 @@ from subtally.schema import (
     TEXT,
     plain_table,
 )
-from subtally.session import checkpoint, stage
+from subtally.session import stage
 from subtally.sources.books import Books, Change, Replace, Upsert
 from subtally.streaming.runner import Pace, read_stream, run_stream
 
@@ -35,7 +35,7 @@ from subtally.streaming.runner import Pace, read_stream, run_stream
 INGESTED_PAYMENTS = plain_table(
     "ingested_payments",
     ["id"],
-    **{field.name: field.type for field in PAYMENTS.fields},
+    **PAYMENTS.column_types,
     sent_id=TEXT,
     record_id=BIGINT,
     payload=TEXT,
@@ -137,7 +137,7 @@ def stream_live_mrr(
 def _recounted(entries: DataFrame, plans: DataFrame) -> list[Change]:
     """Add up ``subscriptions`` into new counts, and price those."""
     held = F.col("subscriptions")
-    counts = checkpoint(
+    counts = stage(
         entries.groupBy(*BOOK_COUNTS.key).agg(F.sum(held).alias("subscriptions")).where(held > 0)
     )
     value = per_month(F.sum(F.col("annual_value") * held))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from subtally.schema import Table
-from subtally.session import set_if_unset
+from subtally.session import set_if_unset, temporary_staging
 from subtally.sources.books import Books, Change
 from subtally.sources.parquet import verify_schema
 
@@ -61,7 +61,8 @@ def run_stream(
         books = Books.open(spark, target.root)
         committed = books.progress.get(note, -1)
         if number > committed:
-            books.commit(*changes_for(batch, books), **{note: number})
+            with temporary_staging(spark):
+                books.commit(*changes_for(batch, books), **{note: number})
         elif number == committed:
             # The batch still has to run, for Spark to bring its own state up to date.
             batch.write.format("noop").mode("append").save()

@@ -298,6 +298,14 @@ def test_publishing_again_replaces_each_report(spark, source_with, target):
     assert len(list(Path(target).glob("*/[!.]*"))) == 6
 
 
+def test_a_jobs_table_is_read_by_name_before_and_after_compacting(spark, small_books, target):
+    written = summaries.refresh_monthly_revenue(spark, small_books, target)
+    assert_same_rows(setup.read_table(spark, target, "monthly_revenue"), written)
+    assert f"monthly_revenue {written.count()}" in shown(setup.compact(spark, target))
+    assert not Books.open(spark, target).tables["monthly_revenue"].upserts
+    assert_same_rows(setup.read_table(spark, target, "monthly_revenue"), written)
+
+
 def test_compacting_frees_a_clone_from_its_source(spark, source_with, target):
     billing.billing_run(spark, source_with(), target)
     before = Books.open(spark, target)

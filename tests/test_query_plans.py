@@ -18,12 +18,37 @@ BOUNDED_BROADCASTS = {
 }
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_a_report_stays_in_the_jvm_and_needs_no_product_or_broadcast(spark, small_books, name):
+def nodes(plan):
+    yield plan
+    for position in range(plan.children().size()):
+        yield from nodes(plan.children().apply(position))
+
+
+@pytest.fixture(scope="module", params=REPORTS)
+def planned(request, spark, small_books):
+    """A report's name, and its plan as it would be if every table were too large to broadcast."""
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        plan = physical_plan(COMMANDS[name](spark, small_books))
-    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
-    assert ("BroadcastExchange" in plan) == (name in BOUNDED_BROADCASTS)
+        report = COMMANDS[request.param](spark, small_books)
+        return request.param, report._jdf.queryExecution().executedPlan()
+
+
+def test_a_report_stays_in_the_jvm_and_needs_no_product_or_broadcast(planned):
+    name, plan = planned
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan.toString())
+    assert ("BroadcastExchange" in plan.toString()) == (name in BOUNDED_BROADCASTS)
+
+
+def test_every_lookup_has_the_two_shuffles_that_spark_needs_to_split_a_hot_key(planned):
+    _, plan = planned
+    for node in nodes(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan):
+        if node.nodeName() == "SortMergeJoin" and "isnull" in node.leftKeys().toString():
+            inputs = [side.children().head().nodeName() for side in (node.left(), node.right())]
+            assert inputs == ["Exchange", "Exchange"], node.leftKeys().toString()
+
+
+def test_the_top_of_each_country_is_cut_before_the_shuffle(spark, small_books):
+    plan = physical_plan(COMMANDS["top_customers_by_country"](spark, small_books))
+    assert re.search("WindowGroupLimit .* Partial", plan)
 
 
 @pytest.mark.parametrize(

@@ -4,7 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from subtally.session import checkpoint, scratch_folder, stage
+from subtally.session import checkpoint, concurrently, scratch_folder, stage, temporary_staging
+from subtally.sources.files import Files
 
 
 def session_on(master: str, settings: dict[str, str]) -> SimpleNamespace:
@@ -33,3 +34,12 @@ def test_kept_rows_depend_on_files_and_not_on_executors(spark, keep):
     kept = keep(spark.range(100).selectExpr("reflect('java.lang.System', 'nanoTime') AS drawn"))
     assert sorted(kept.collect()) == sorted(kept.repartition(3).collect())
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached_before
+
+
+def test_temporary_staging_removes_only_what_was_staged_inside_it(spark):
+    before = stage(spark.range(1))
+    with temporary_staging(spark):
+        inside = concurrently(spark, stage, [spark.range(2), spark.range(3)])
+    frames = [before, *inside, stage(spark.range(4))]
+    still_there = [Files(spark).exists(rows.inputFiles()[0]) for rows in frames]
+    assert still_there == [True, False, False, True]
