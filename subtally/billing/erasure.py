@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from subtally.functions.columns import named
 from subtally.operators.joins import flag_matches, stack
+from subtally.operators.sieve import sieve
 
 
 def erasure_outcomes(
@@ -20,17 +21,17 @@ def erasure_outcomes(
     Deleting a customer takes their subscriptions along. It is blocked if an invoice, payment or
     event would be left pointing to the customer or to one of those subscriptions.
     """
-    billed = invoices.select(F.col("subscription_id").alias("id")).distinct()
-    held = flag_matches(subscriptions, billed, "blocks")
+    at_stake = sieve(subscriptions, requests, "customer_id")
+    billed = sieve(invoices.select(F.col("subscription_id").alias("id")), at_stake, "id")
+    held = flag_matches(at_stake, billed.distinct(), "blocks")
     yes = F.lit(True)
+    accounts = customers.select(*named(customer_id="id", exists=yes))
+    history = stack(rows.select("customer_id") for rows in (invoices, payments, events))
     evidence = stack(
         [
             requests.select("customer_id", yes.alias("requested")).dropna(),
-            customers.select(*named(customer_id="id", exists=yes)),
             held.select("customer_id", "blocks", yes.alias("is_subscription")),
-            invoices.select("customer_id", yes.alias("blocks")),
-            payments.select("customer_id", yes.alias("blocks")),
-            events.select("customer_id", yes.alias("blocks")),
+            sieve(stack([accounts, history.withColumn("blocks", yes)]), requests, "customer_id"),
         ]
     )
     outcome = (

@@ -12,6 +12,7 @@ from subtally.functions.ids import derived_id
 from subtally.functions.money import ratio
 from subtally.metrics.pricing import list_price_change, with_old_and_new_plan
 from subtally.operators.joins import lookup
+from subtally.operators.sieve import sieve
 from subtally.operators.state_machine import run_state_machine
 from subtally.operators.writes import apply_defaults, update_by_key
 from subtally.schema import CUSTOMER_EVENTS, INVOICES, MONEY
@@ -175,7 +176,8 @@ def _moves_onto(plans: DataFrame) -> DataFrame:
 def _with_subscription(requests: DataFrame, subscriptions: DataFrame, how: str) -> DataFrame:
     distinct = requests.select("request_id", "subscription_id", "new_plan_id", "changed_at")
     stored = subscriptions.withColumnsRenamed({"id": "subscription_id", "plan_id": "old_plan_id"})
-    return lookup(distinct.distinct(), stored, "subscription_id", how)
+    named_by_requests = sieve(stored, requests, "subscription_id")
+    return lookup(distinct.distinct(), named_by_requests, "subscription_id", how)
 
 
 def _is_timely(as_of: datetime) -> Column:

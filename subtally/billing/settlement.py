@@ -8,7 +8,7 @@ from subtally.functions.dates import month_of
 from subtally.functions.ids import derived_id
 from subtally.functions.money import money_sum, percent, ratio
 from subtally.metrics.revenue import has_succeeded, succeeded
-from subtally.operators.ordered import Latest, OrderedGroups, RunningSum
+from subtally.operators.ordered import First, OrderedGroups, RunningSum
 
 
 def settle_invoices(invoices: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -78,10 +78,10 @@ def retry_recovery(payments: DataFrame) -> DataFrame:
     )
     is_first = F.col("attempt") == 1
     opening = F.struct(month_of("processed_at").alias("month"), "payment_method", "status")
-    numbered = (
-        OrderedGroups.of(attempts, ["invoice_id"], ["processed_at", "id"])
-        .scan(attempt=RunningSum(1), successes=RunningSum(has_succeeded().cast("int")))
-        .scan(first=Latest(F.when(is_first, opening)))
+    numbered = OrderedGroups.of(attempts, ["invoice_id"], ["processed_at", "id"]).scan(
+        attempt=RunningSum(1),
+        successes=RunningSum(has_succeeded().cast("int")),
+        first=First(opening),
     )
     first_failed = F.col("first.status") == "failed"
     recovers = first_failed & has_succeeded() & (F.col("successes") == 1)

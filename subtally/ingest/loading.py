@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from subtally.functions.columns import named
 from subtally.ingest.records import accepted, reject, reject_orphans, typed_columns
-from subtally.operators.joins import lookup, mentioned_in, stack
+from subtally.operators.joins import lookup, stack
+from subtally.operators.sieve import sieve
 from subtally.schema import STORED_TABLES, Table
 from subtally.session import concurrently, stage
 
@@ -62,7 +63,7 @@ def _reject_duplicates(
     """A unique value belongs to its stored row, or else to the first sound record to claim it."""
     claimants = accepted(rows)
     for column in (field.name for field in table.fields if field.unique):
-        taken = mentioned_in(stored.select(column), offers, column)
+        taken = sieve(stored.select(column), offers, column)
         is_free = F.every(F.col("record_id").isNotNull())
         contested = (
             stack([taken, claimants.select(column, "record_id")])

@@ -14,7 +14,8 @@ from subtally.ingest.records import (
     screened,
     typed_columns,
 )
-from subtally.operators.joins import flag_matches, mentioned_in
+from subtally.operators.joins import flag_matches
+from subtally.operators.sieve import sieve
 from subtally.schema import PAYMENTS
 from subtally.session import stage
 
@@ -35,7 +36,7 @@ def offered_payments(
     raw = screened(delivered_once(inserts(feed, PAYMENTS)))
     typed = stage(raw.select(*columns, *typed_columns(PAYMENTS, as_of)))
     records = reject_orphans(typed, PAYMENTS, {"invoices": invoices, "customers": customers})
-    records = flag_matches(records, mentioned_in(payments.select("id"), typed, "id"), "_is_stored")
+    records = flag_matches(records, sieve(payments.select("id"), typed, "id"), "_is_stored")
     return reject(records, F.col("_is_stored"), "duplicate").drop("_is_stored")
 
 

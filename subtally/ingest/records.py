@@ -14,7 +14,8 @@ from subtally.functions.columns import evaluated_once
 from subtally.functions.ids import derived_id
 from subtally.functions.json_text import json_object
 from subtally.ingest.rules import read_as, record_defect
-from subtally.operators.joins import flag_matches, mentioned_in
+from subtally.operators.joins import flag_matches
+from subtally.operators.sieve import sieve
 from subtally.operators.writes import default_value
 from subtally.schema import BIGINT, TEXT, Table, plain_table
 
@@ -93,7 +94,7 @@ def reject_orphans(records: DataFrame, table: Table, parents: Mapping[str, DataF
     for field in table.fields:
         if field.parent:
             ids = parents[field.parent].select(F.col("id").alias(field.name))
-            checked = flag_matches(checked, mentioned_in(ids, records, field.name), "_is_known")
+            checked = flag_matches(checked, sieve(ids, records, field.name), "_is_known")
             dangles = F.col(field.name).isNotNull() & ~F.col("_is_known")
             checked = reject(checked, dangles, "orphan").drop("_is_known")
     return checked

@@ -12,6 +12,7 @@ from subtally.metrics.revenue import has_failed, has_succeeded
 from subtally.operators.components import connected_components
 from subtally.operators.joins import lookup
 from subtally.operators.ordered import EarlierMax, OrderedGroups, RunningSum
+from subtally.session import stage
 
 
 def customer_overview(
@@ -103,10 +104,9 @@ def linked_accounts(customers: DataFrame, payments: DataFrame) -> DataFrame:
     Accounts are linked by the same email, or the same name and country, ignoring case and outer
     spaces. Links chain, and a firm goes by its smallest account id.
     """
-    firms = connected_components(_account_links(customers)).toDF("id", "firm")
     accounts = (
         with_lifetime_revenue(customers.select("id", "created_at"), payments)
-        .join(firms, "id", "left")
+        .join(_firms(customers), "id", "left")
         .withColumn("group_id", F.coalesce("firm", "id"))
     )
     groups = accounts.groupBy("group_id").agg(
@@ -119,6 +119,21 @@ def linked_accounts(customers: DataFrame, payments: DataFrame) -> DataFrame:
     return lookup(accounts.select("id", "group_id"), groups, "group_id")
 
 
+def _firms(customers: DataFrame) -> DataFrame:
+    """The ``firm`` of each account that shares a trait with another.
+
+    The accounts that share a trait are one node from the start. Only those that share both traits,
+    and so bridge two nodes, enter the search for chains.
+    """
+    leaders = stage(
+        _account_links(customers)
+        .groupBy("id")
+        .agg(*named(node=F.min("first_id"), other_node=F.max("first_id")))
+    )
+    chained = lookup(leaders, connected_components(leaders.drop("id")), "node", "left")
+    return chained.select("id", F.coalesce("component", "node").alias("firm"))
+
+
 def _account_links(customers: DataFrame) -> DataFrame:
     """Link each account to the smallest one that shares a trait, rather than to all that do."""
     email, name, country = _comparable("email"), _comparable("name"), _comparable("country")

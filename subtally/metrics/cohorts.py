@@ -83,7 +83,7 @@ def cohort_retention_matrix(
     group = ["cohort", "country"]
     coverage = interval_levels(
         lookup(subscriptions, members, "customer_id"),
-        [*group, "customer_id"],
+        ["customer_id", *group],
         opens=_first_age_from("started_at"),
         closes=_first_age_from("cancelled_at"),
     )

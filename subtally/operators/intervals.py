@@ -74,7 +74,7 @@ def member_levels(
     **weights: ColumnOrName,
 ) -> DataFrame:
     """``interval_levels`` plus ``members``, the exact number of distinct ``member`` values."""
-    per_member = interval_levels(intervals, [*keys, member], opens, closes, **weights)
+    per_member = interval_levels(intervals, [member, *keys], opens, closes, **weights)
     changes = {name: level_change(name) for name in ("intervals", *weights)}
     return running_levels(per_member, keys, members=presence_change(), **changes)
 

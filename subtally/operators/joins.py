@@ -17,7 +17,7 @@ def lookup(
     shares one with an aggregation by the same key before or after it. Null-safe equality
     partitions differently from ``groupBy`` and so keeps them apart. It also makes null a key like
     any other. Two lookups in a row on the same key would share a shuffle too, so join their tables
-    first.
+    first. Of several keys name the most varied first, because Spark sorts fastest by that one.
     """
     keys = [on] if isinstance(on, str) else on
     renamed = {key: f"_lookup_{key}" for key in keys}
@@ -25,16 +25,6 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def mentioned_in(table: DataFrame, rows: DataFrame, on: str) -> DataFrame:
-    """The part of a large table, with one row per key, whose key occurs in ``rows``.
-
-    Spark cannot broadcast the side that an outer join keeps, so looking a small batch up in a large
-    table shuffles that table. Cut down like this first, it is only scanned. Pass ``rows`` that were
-    read from files, whose size Spark knows: it broadcasts their keys only if they are few.
-    """
-    return table.join(rows.select(on).distinct(), on, "left_semi")
-
-
 def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add a boolean that tells whether a row's key is among the given distinct ``keys``."""
     marked = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left")

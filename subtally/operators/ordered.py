@@ -26,6 +26,9 @@ DEFAULT_MAX_GROUP_ROWS = 200_000
 # With more oversized groups than this, all rows are sliced and no list of groups is kept.
 MAX_LISTED_GROUPS = 1_000
 
+# Group sizes are estimated from a share of the keys: this many of a group that is at the limit.
+_KEYS_COUNTED_AT_LIMIT = 200
+
 # Slices are hashed to tasks; several per task even out the collisions.
 _SLICES_PER_TASK = 4
 _SLICE = "_slice"
@@ -97,6 +100,22 @@ class EarlierMax(Running):
         return F.greatest(local, carried)
 
 
+class First(Running):
+    """A non-null value, such as a struct, from the group's first row."""
+
+    def within_slice(self, rows):
+        return F.first(self.value).over(_through_current(rows))
+
+    def summary(self, position):
+        return F.min_by(self.value, position)
+
+    def carried(self, summary, slices):
+        return F.first(summary).over(_through_current(slices))
+
+    def combine(self, local, carried):
+        return F.coalesce(carried, local)
+
+
 class Latest(Running):
     """The last non-null value through the current row."""
 
@@ -150,7 +169,7 @@ class OrderedGroups:
     ) -> OrderedGroups:
         """Group rows by ``keys``, or as one group if there are none. ``order`` must have no ties.
 
-        This counts the groups at once, and checkpoints the rows of the oversized ones.
+        This sizes the groups at once, and checkpoints the rows of the oversized ones.
         """
         oversized = _in_oversized_group(rows, keys)
         if oversized is None:
@@ -217,10 +236,12 @@ def _in_oversized_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     if not keys:
         return F.lit(True)
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    # Counting by hash keeps the shuffle narrow. A collision merely slices a small group too.
-    group = F.xxhash64(*keys)
-    sizes = rows.groupBy(group.alias("group")).count()
-    oversized = sizes.where(F.col("count") > limit).orderBy("group").take(MAX_LISTED_GROUPS + 1)
+    # An estimate by hash spares a shuffle of every key. If it errs, a group near the limit is
+    # sliced needlessly or left whole; all rows are processed either way.
+    group, share = F.xxhash64(*keys), min(_KEYS_COUNTED_AT_LIMIT / limit, 1.0)
+    counted = rows.select(*keys).sample(share, seed=0).groupBy(group.alias("group")).count()
+    too_large = counted.where(F.col("count") > limit * share)
+    oversized = too_large.orderBy("group").take(MAX_LISTED_GROUPS + 1)
     if len(oversized) > MAX_LISTED_GROUPS:
         return F.lit(True)
     return group.isin([row.group for row in oversized]) if oversized else None

@@ -13,7 +13,9 @@ from subtally.functions.columns import named
 from subtally.ingest.records import inserts, with_fields
 from subtally.ingest.rules import is_disallowed, misfit, rules_by_table
 from subtally.operators.joins import lookup, stack
-from subtally.schema import PARENT_TABLES, STORED_TABLES, Field
+from subtally.operators.sieve import sieve
+from subtally.schema import PARENT_TABLES, STORED_TABLES, Field, Table
+from subtally.session import stage
 
 _FIELD_KEY = ("record_id", "table_name", "column_name")
 
@@ -72,15 +74,17 @@ def check_type_bounds(feed: DataFrame) -> DataFrame:
 
 def check_unique(feed: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
     """The values of unique columns that stored rows and records hold more than once in all."""
-    offered = _sent_values(feed, lambda field: field.unique).select(*_FIELD_KEY, "value").distinct()
-    held = (
-        stored[name].select(
-            *named(table_name=F.lit(name), column_name=F.lit(field.name), value=field.name)
+    sent = _sent_values(feed, lambda field: field.unique)
+    offered = stage(sent.select(*_FIELD_KEY, "value").distinct())
+
+    def rivals(table: Table, field: Field) -> DataFrame:
+        values = stored[table.name].select(
+            *named(table_name=F.lit(table.name), column_name=F.lit(field.name), value=field.name)
         )
-        for name, table in STORED_TABLES.items()
-        for field in table.fields
-        if field.unique
-    )
+        # A table holds each key once, so only the keys on offer can come to occur twice.
+        return sieve(values, offered, "value") if field.name in table.key else values
+
+    held = (rivals(table, f) for table in STORED_TABLES.values() for f in table.fields if f.unique)
     is_stored = F.col("record_id").isNull()
     return (
         stack([offered, *held])
@@ -92,17 +96,15 @@ def check_unique(feed: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
 
 def check_foreign_keys(feed: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
     """The sent keys that match no stored row and no record, sound or not, of their parent table."""
-    offered_ids = _audited(feed.where(F.col("table_name").isin(PARENT_TABLES))).select(
-        *named(parent="table_name", value="fields.id")
-    )
-    stored_ids = (
-        stored[name].select(*named(parent=F.lit(name), value="id")) for name in PARENT_TABLES
-    )
-    pointers = _sent_values(feed, lambda field: field.parent).select(
-        *_FIELD_KEY, "value", "rule.parent"
+    sent = _sent_values(feed, lambda field: field.parent or field.name == "id")
+    keys = stage(sent.select(*_FIELD_KEY, "value", "rule.parent"))
+    pointers = keys.where(F.col("parent").isNotNull())
+    offered_ids = keys.where(F.col("parent").isNull()).select("value", *named(parent="table_name"))
+    stored_ids = stack(
+        stored[name].select(*named(value="id", parent=F.lit(name))) for name in PARENT_TABLES
     )
-    known = stack([offered_ids.distinct(), *stored_ids])
-    return lookup(pointers, known, ["parent", "value"], "left_anti").drop("parent").distinct()
+    known = stack([offered_ids.distinct(), sieve(stored_ids, pointers, "value")])
+    return lookup(pointers, known, ["value", "parent"], "left_anti").drop("parent").distinct()
 
 
 def _audited(feed: DataFrame) -> DataFrame:

@@ -42,24 +42,38 @@ def audit_tables(stored: Mapping[str, DataFrame]) -> DataFrame:
     """For every write rule of every column, the number of stored rows that break it."""
     findings = []
     for name, table in STORED_TABLES.items():
-        rows = stored[name]
         row_checks = [
-            F.struct(*_finding(table, field, rule, F.count_if(is_broken)))
+            _finding(table, field, rule, F.count_if(is_broken))
             for field in table.fields
             for rule, is_broken in _row_rules(field)
         ]
-        findings.append(_as_rows(rows, row_checks))
-        for field in table.fields:
-            per_value = rows.select(F.col(field.name).alias("id")).dropna().groupBy("id").count()
-            if field.unique:
-                repeated = per_value.where(F.col("count") > 1)
-                findings.append(repeated.agg(*_finding(table, field, "unique", F.sum("count"))))
-            if field.parent:
-                orphans = per_value.join(stored[field.parent].select("id"), "id", "left_anti")
-                findings.append(orphans.agg(*_finding(table, field, "foreign_key", F.sum("count"))))
+        findings.append(_as_rows(stored[name], row_checks))
+        findings.extend(_audit_key(stored, table, field) for field in table.fields if field.unique)
     return stack(findings)
 
 
+def _audit_key(stored: Mapping[str, DataFrame], table: Table, key: Field) -> DataFrame:
+    """Check a unique column and all the foreign keys that point to it, in one shuffle."""
+    pointers = {
+        f"{child.name}_{field.name}": (child, field)
+        for child in STORED_TABLES.values()
+        for field in child.fields
+        if field.parent == table.name and key.name in table.key
+    }
+    columns = {"holders": (table, key), **pointers}
+    mentions = stack(
+        stored[owner.name].select(*named(value=field.name, place=F.lit(place)))
+        for place, (owner, field) in enumerate(columns.values())
+    )
+    counts = (F.count_if(F.col("place") == place).alias(name) for place, name in enumerate(columns))
+    holders = F.col("holders")
+    checks = [_finding(table, key, "unique", F.sum(F.when(holders > 1, holders)))]
+    for name, (child, field) in pointers.items():
+        orphans = F.sum(F.when(holders == 0, F.col(name)))
+        checks.append(_finding(child, field, "foreign_key", orphans))
+    return _as_rows(mentions.dropna().groupBy("value").agg(*counts), checks)
+
+
 def _row_rules(field: Field) -> Iterator[tuple[str, Column]]:
     """The rules that a row can break on its own, each with the condition that breaks it."""
     value = F.col(field.name)
@@ -77,9 +91,9 @@ def _labels(table: Table, field: Field) -> list[Column]:
     return named(table_name=F.lit(table.name), column_name=F.lit(field.name))
 
 
-def _finding(table: Table, field: Field, rule: str, count: Column) -> list[Column]:
+def _finding(table: Table, field: Field, rule: str, count: Column) -> Column:
     violations = F.coalesce(count, F.lit(0))
-    return [*_labels(table, field), *named(rule=F.lit(rule), violations=violations)]
+    return F.struct(*_labels(table, field), *named(rule=F.lit(rule), violations=violations))
 
 
 def _as_rows(rows: DataFrame, aggregates: list[Column]) -> DataFrame:

@@ -9,6 +9,7 @@ that stops halfway leaves the books as they were.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -19,11 +20,14 @@ from pyspark.sql import functions as F
 
 from subtally import schema
 from subtally.operators.joins import lookup, stack
+from subtally.operators.sieve import sieve
 from subtally.schema import Table
 from subtally.session import concurrently, configure, scratch_folder
 from subtally.sources.files import Files
 from subtally.sources.parquet import SchemaError, append_rows, conform, scan, verify_schema
 
+log = logging.getLogger(__name__)
+
 # Upserts are merged into a table when it is read. This many may pile up before they are folded.
 MAX_PENDING_UPSERTS = 8
 
@@ -155,6 +159,13 @@ class Books:
         """Like ``read``, but a table that nothing has written yet has no rows."""
         return self._read(table, self._files_or_none(table))
 
+    def read_touched(self, table: Table, batch: DataFrame) -> DataFrame:
+        """The rows of ``read_or_empty`` that pass the ``sieve`` of a batch's keys.
+
+        They are picked out before pending upserts are merged in, so the rest is never shuffled.
+        """
+        return self._read(table, self._files_or_none(table), batch)
+
     def appended_since(self, earlier: Books, table: Table) -> DataFrame:
         """The rows appended to a table after an earlier version of the same books."""
         known = earlier._files(table).folders
@@ -218,7 +229,10 @@ class Books:
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         return scan(self.spark, table, [self._path(folder) for folder in folders])
 
-    def _read(self, table: Table, files: TableFiles) -> DataFrame:
+    def _read(self, table: Table, files: TableFiles, batch: DataFrame | None = None) -> DataFrame:
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if batch is None else sieve(rows, batch, table.key)
+
         parts = []
         if files.linked:
             verify_schema(self.spark, table, files.linked)
@@ -226,9 +240,9 @@ class Books:
         if files.folders or not parts:
             parts.append(self._scan(table, files.folders))
         if not files.upserts:
-            return stack(parts)
-        upserts = [self._scan(table, [folder]) for folder in files.upserts]
-        return _overridden(stack(parts), _latest(upserts, table), table)
+            return wanted(stack(parts))
+        upserts = [wanted(self._scan(table, [folder])) for folder in files.upserts]
+        return _overridden(wanted(stack(parts)), _latest(upserts, table), table)
 
     def _write(self, change: Change) -> TableFiles:
         if isinstance(change, Clear):
@@ -278,6 +292,7 @@ class Books:
             Files(self.spark).write_bytes(path, json.dumps(record, indent=2).encode())
         except FileExistsError as error:
             raise ConcurrentCommitError(f"{path} was written by another job") from error
+        log.info("%s: version %d changes %s", self.root, books.version, ", ".join(tables))
         return books
 
 

@@ -17,7 +17,7 @@ from subtally.ingest.subscriptions import (
     subscription_records,
 )
 from subtally.metrics.pricing import priced
-from subtally.operators.joins import mentioned_in, stack
+from subtally.operators.joins import stack
 from subtally.schema import (
     BIGINT,
     INBOUND_RECORDS,
@@ -78,7 +78,7 @@ def stream_ingest_payments(
             offered_payments(feed, stored.payments, stored.invoices, stored.customers, as_of)
         )
         newcomers = accepted(offered).select(INGESTED_PAYMENTS.columns)
-        holders = mentioned_in(books.read_or_empty(INGESTED_PAYMENTS), newcomers, "id")
+        holders = books.read_touched(INGESTED_PAYMENTS, newcomers)
         contenders = stack([holders.join(newcomers, "record_id", "left_anti"), newcomers])
         winners = stage(first_claims(contenders))
         losers = contenders.join(winners, "record_id", "left_anti").select(
@@ -114,9 +114,9 @@ def stream_live_mrr(
         stored = Books.open(spark, source)
         records = accepted(subscription_records(feed, stored.customers, stored.plans, as_of))
         arrived = stage(merge_changes(records))
-        known = mentioned_in(books.read_or_empty(SUBSCRIPTION_CHANGES), arrived, "id")
+        known = books.read_touched(SUBSCRIPTION_CHANGES, arrived)
         merged = merge_changes(stack([known, arrived]))
-        touched = mentioned_in(books.subscriptions, arrived, "id")
+        touched = books.read_touched(SUBSCRIPTIONS, arrived)
         entries = [
             books.read(BOOK_COUNTS),
             apply_changes(touched, known).withColumn("subscriptions", F.lit(-1)),

@@ -14,7 +14,7 @@ from subtally.functions.columns import named
 from subtally.functions.dates import DEFAULT_AS_OF, instant, plus_days
 from subtally.functions.money import money_sum
 from subtally.metrics.revenue import has_failed, has_succeeded
-from subtally.operators.joins import lookup, mentioned_in, stack
+from subtally.operators.joins import lookup, stack
 from subtally.schema import (
     BIGINT,
     INVOICES,
@@ -23,7 +23,6 @@ from subtally.schema import (
     PAYMENTS,
     TEXT,
     TIMESTAMP,
-    Table,
     plain_table,
 )
 from subtally.session import stage
@@ -94,13 +93,11 @@ def _settle(batch: DataFrame, books: Books, as_of: datetime) -> list[Change]:
     attempts = stack([books.read_or_empty(EARLY_PAYMENTS), arrivals.where(~is_invoice)]).select(
         EARLY_PAYMENTS.columns
     )
-
-    def attempted(table: Table) -> DataFrame:
-        return mentioned_in(books.read_or_empty(table), attempts, "invoice_id")
-
-    claims = stack([attempted(SETTLEMENTS), arrivals.where(is_invoice & is_claim)])
+    earlier_claims = books.read_touched(SETTLEMENTS, attempts)
+    earlier_no_claims = books.read_touched(NOTHING_TO_COLLECT, attempts)
+    claims = stack([earlier_claims, arrivals.where(is_invoice & is_claim)])
     no_claims = arrivals.where(is_invoice & ~is_claim).select("invoice_id")
-    invoices = stack([claims, no_claims, attempted(NOTHING_TO_COLLECT)]).select(
+    invoices = stack([claims, no_claims, earlier_no_claims]).select(
         "invoice_id", "deadline", F.lit(True).alias("has_invoice")
     )
     matched = stage(lookup(attempts, invoices, "invoice_id", "left"))
