@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subtally.billing import lifecycle, plan_changes, receivables, schedule, settlement
+from subtally.billing import dunning, lifecycle, plan_changes, receivables, schedule, settlement
 from subtally.functions.dates import DEFAULT_AS_OF
 from subtally.schema import PLAN_CHANGE_REQUESTS
 from subtally.sources.books import Books
@@ -42,6 +42,18 @@ def retry_recovery(spark: SparkSession, source: str) -> DataFrame:
     return settlement.retry_recovery(Books.open(spark, source).payments)
 
 
+def dunning_queue(spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The customers to chase for overdue invoices, and with which step."""
+    books = Books.open(spark, source)
+    return dunning.dunning_queue(books.invoices, books.payments, as_of)
+
+
+def collection_performance(spark: SparkSession, source: str) -> DataFrame:
+    """Refunds and days to payment, per month, currency and payment method."""
+    books = Books.open(spark, source)
+    return dunning.collection_performance(books.invoices, books.payments)
+
+
 def customer_ledger(spark: SparkSession, source: str) -> DataFrame:
     """Every customer's statement, with a running balance."""
     books = Books.open(spark, source)

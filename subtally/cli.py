@@ -13,6 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subtally import views
 from subtally.billing import queries as billing_queries
 from subtally.functions.dates import DEFAULT_AS_OF, in_utc
 from subtally.ingest import queries as ingest_queries
@@ -39,7 +40,7 @@ _STREAMS = (events, inbound, payments, settlement)
 # The public functions of those modules that start from a session.
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (*_REPORTS, *_JOBS, *_STREAMS)
+    for module in (*_REPORTS, *_JOBS, *_STREAMS, views)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__
     and not name.startswith("_")
@@ -49,6 +50,12 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
 _HELP = {
     "source": "folder with the books and feeds",
     "target": "folder to write to; where it may be left out, that makes a trial run",
+    "query": "a SELECT statement in Spark SQL",
+    "table": "name of the table",
+    "url": "JDBC URL of the database",
+    "ranges": "how many connections read each table",
+    "events_table": "name of the event log in the database",
+    "n": "how many rows make the top",
     "as_of": f"time of the run, in ISO format or 'now' (default {DEFAULT_AS_OF:%Y-%m-%d})",
 }
 

@@ -1,10 +1,11 @@
-"""Where the book is heading if the last twelve months go on as they were."""
+"""Where the book is heading if things go on as they were."""
 
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from subtally.billing.schedule import period_days, period_price
 from subtally.functions.columns import named
 from subtally.functions.dates import first_month_from, month_date, month_number_at
 from subtally.functions.money import per_month
@@ -108,6 +109,40 @@ def plan_mix_projection(
     )
 
 
+def expected_lifetime_value(
+    curve: DataFrame, plans: DataFrame, horizon_days: int = 730
+) -> DataFrame:
+    """How long a new subscription lasts within the horizon, and what it is billed, on average.
+
+    Both follow from ``survival_curve``, so subscriptions that are still running do not drag them
+    down. Periods are billed in advance: an ending saves only those that have not yet begun. Plans
+    and cycles on which nothing has ended have no curve, and so no row.
+    """
+    group = ["plan", "billing_cycle"]
+    by_tenure = Window.partitionBy(group).orderBy("tenure_days")
+    chance_of_ending = F.lag("survival", 1, 1.0).over(by_tenure) - F.col("survival")
+    horizon = F.lit(horizon_days)
+
+    def billed_within(days: Column) -> Column:
+        return F.greatest(F.ceil(days / period_days()), F.lit(1)) * period_price().cast("double")
+
+    def expected(at_horizon: Column, at_ending: Column) -> Column:
+        return F.max(at_horizon) - F.sum(F.col("chance") * (at_horizon - at_ending))
+
+    lifetime = F.least("tenure_days", horizon)
+    return (
+        curve.withColumn("chance", chance_of_ending)
+        .join(plans.withColumnRenamed("name", "plan"), "plan")
+        .groupBy(group)
+        .agg(
+            *named(
+                expected_days=expected(horizon, lifetime),
+                expected_billings=expected(billed_within(horizon), billed_within(lifetime)),
+            )
+        )
+    )
+
+
 def _a_month_later(mix: Column) -> Column:
     def arriving(_: Column, inflows: Column) -> Column:
         return F.aggregate(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subtally.functions.dates import DEFAULT_AS_OF
 from subtally.learning import anomalies, churn, projections, segments
+from subtally.metrics.churn import survival_curve
 from subtally.sources.books import Books
 
 
@@ -41,6 +42,15 @@ def plan_mix_projection(
     return projections.plan_mix_projection(books.subscriptions, books.plans, books.events, as_of)
 
 
+def expected_lifetime_value(
+    spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """What a new subscription on each plan and cycle can be expected to bill in two years."""
+    books = Books.open(spark, source)
+    curve = survival_curve(books.subscriptions, books.plans, as_of)
+    return projections.expected_lifetime_value(curve, books.plans)
+
+
 def billing_anomalies(spark: SparkSession, source: str) -> DataFrame:
     """Invoices and payments that are unusual for their account, the most unusual first."""
     books = Books.open(spark, source)

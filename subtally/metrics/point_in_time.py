@@ -18,7 +18,7 @@ from subtally.functions.dates import (
     month_date,
     month_number,
 )
-from subtally.functions.money import per_month, percent
+from subtally.functions.money import money, per_month, percent, ratio
 from subtally.metrics.plan_history import plan_segments
 from subtally.metrics.pricing import priced
 from subtally.operators.intervals import (
@@ -96,6 +96,26 @@ def mrr_bridge(
     )
 
 
+def gross_revenue_retention(bridge: DataFrame) -> DataFrame:
+    """From ``mrr_bridge``, the share of each month's opening revenue that was kept, gains aside.
+
+    ``quick_ratio`` is the revenue gained for each unit lost; null in a month without losses.
+    """
+    opening = F.col("opening_mrr")
+    gained = money(F.col("new_mrr") + F.col("reactivation_mrr") + F.col("expansion_mrr"))
+    lost = money(F.col("contraction_mrr") + F.col("churned_mrr"))
+    return bridge.select(
+        "month",
+        opening,
+        *named(
+            gained_mrr=gained,
+            lost_mrr=lost,
+            grr_pct=percent(opening - lost, opening, places=1),
+            quick_ratio=ratio(gained, lost),
+        ),
+    )
+
+
 def period_nrr(
     subscriptions: DataFrame, plans: DataFrame, events: DataFrame, as_of: datetime
 ) -> DataFrame:

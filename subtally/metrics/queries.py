@@ -218,6 +218,13 @@ def mrr_bridge(spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_OF
     return point_in_time.mrr_bridge(books.subscriptions, books.plans, books.events, as_of)
 
 
+def gross_revenue_retention(
+    spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Each month's revenue retention without expansion, and its gains set against its losses."""
+    return point_in_time.gross_revenue_retention(mrr_bridge(spark, source, as_of))
+
+
 def period_nrr(spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Net revenue retention from one month start to the next."""
     books = Books.open(spark, source)

@@ -27,6 +27,17 @@ def sieve(table: DataFrame, batch: DataFrame, on: str | Sequence[str]) -> DataFr
     Rows with the same key pass or fail together, and null is a key like any other. The larger the
     batch, the more other rows pass, until the join costs what it would have cost anyway.
     """
+    passed, _ = sieve_apart(table, batch, on)
+    return passed
+
+
+def sieve_apart(
+    table: DataFrame, batch: DataFrame, on: str | Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that pass the ``sieve``, and the rest, which the batch certainly does not touch.
+
+    To rewrite a table, revise the first and add the second as it is: two scans, but no shuffle.
+    """
     keys = [on] if isinstance(on, str) else on
     words = int(table.sparkSession.conf.get(SIEVE_WORDS_SETTING, str(DEFAULT_SIEVE_WORDS)))
     types = dict(table.dtypes)
@@ -34,9 +45,11 @@ def sieve(table: DataFrame, batch: DataFrame, on: str | Sequence[str]) -> DataFr
     wanted = batch.withColumns({key: F.col(key).try_cast(types[key]) for key in keys})
     hashed = F.xxhash64(*keys)
     word, bits = F.pmod(hashed, words), _bits(hashed)
-    bloom = wanted.groupBy(word.alias("_word")).agg(F.bitwise_not(F.bit_or(bits)).alias("_unset"))
+    bloom = F.broadcast(
+        wanted.groupBy(word.alias("_word")).agg(F.bitwise_not(F.bit_or(bits)).alias("_unset"))
+    )
     passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_unset")) == 0)
-    return table.join(F.broadcast(bloom), passes, "left_semi")
+    return table.join(bloom, passes, "left_semi"), table.join(bloom, passes, "left_anti")
 
 
 def _bits(hashed: Column) -> Column:

@@ -1,4 +1,4 @@
-"""What INSERT and UPDATE do in a database, as functions from a table to its next state."""
+"""What INSERT, UPDATE and DELETE do in a database, as functions from a table to its next state."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.functions.dates import instant
-from subtally.operators.joins import stack
+from subtally.operators.joins import lookup, stack
+from subtally.operators.sieve import sieve_apart
 from subtally.schema import Field, Generated, Table
 
 
@@ -54,12 +55,19 @@ def update_by_key(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     Both frames hold one row per key. Changes to keys that the target lacks do nothing.
     """
     columns = [column for column in changes.columns if column != key]
-    joined = target.join(changes.select(key, F.struct(*columns).alias("_new")), key, "left")
+    touched, untouched = sieve_apart(target, changes, key)
+    joined = touched.join(changes.select(key, F.struct(*columns).alias("_new")), key, "left")
     matched = F.col("_new").isNotNull()
     updated = joined.withColumns(
         {name: F.when(matched, F.col("_new")[name]).otherwise(F.col(name)) for name in columns}
     )
-    return updated.select(target.columns)
+    return untouched.unionByName(updated.drop("_new"))
+
+
+def delete_by_key(target: DataFrame, keys: DataFrame) -> DataFrame:
+    """Remove the rows that agree, in all its columns, with one of the distinct rows of ``keys``."""
+    touched, untouched = sieve_apart(target, keys, keys.columns)
+    return untouched.unionByName(lookup(touched, keys, keys.columns, "left_anti"))
 
 
 def added_totals(totals: DataFrame, additions: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -23,6 +23,7 @@ from subtally.ingest.subscriptions import (
     subscription_records,
 )
 from subtally.operators.joins import lookup, stack
+from subtally.operators.sieve import sieve_apart
 from subtally.schema import (
     BIGINT,
     INBOUND_RECORDS,
@@ -69,16 +70,17 @@ def merge_subscription_changes(
     books = origin.clone_into(target)
     feed = origin.read(INBOUND_RECORDS)
     records = stage(subscription_records(feed, books.customers, books.plans, as_of))
-    merged = stage(
-        merge_records(books.subscriptions, accepted(records), books.read_or_empty(APPLIED_CHANGES))
-    )
+    sound = accepted(records)
+    touched, untouched = sieve_apart(books.subscriptions, sound, "id")
+    merged = stage(merge_records(touched, sound, books.read_touched(APPLIED_CHANGES, sound)))
+    snapshot = stack([merged.drop("applied"), untouched]).fillna({"inserted": False, "updates": 0})
     applied = merged.where(F.col("applied").isNotNull()).select("applied.*")
     books.commit(
-        Replace(SUBSCRIPTIONS, merged),
+        Replace(SUBSCRIPTIONS, snapshot),
         Upsert(APPLIED_CHANGES, applied),
         Upsert(MERGE_QUARANTINE, rejected(reject_ineffective(records, applied))),
     )
-    return merged.drop("applied")
+    return snapshot
 
 
 def _prepare_load(books: Books, feed: DataFrame, as_of: datetime) -> list[Change]:

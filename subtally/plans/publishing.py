@@ -1,5 +1,7 @@
 """Publishing the dashboard's reports as files that any web server or reader can pick up."""
 
+import uuid
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,20 +38,30 @@ def publish_metrics(
         "nrr": served.nrr,
         "mrr-movement": served.movement,
     }
-    drafts = scratch_folder(spark, "drafts")
-    # A report has at most a row per month or plan, so one file holds it and keeps it in order.
-    concurrently(
-        spark, lambda name: export_json(reports[name].coalesce(1), f"{drafts}/{name}"), [*reports]
-    )
-
-    files, target = Files(spark), target or scratch_folder(spark, "published")
-    for name in reports:
-        parts = (f"{drafts}/{name}/{part}" for part in files.names(f"{drafts}/{name}"))
-        content = b"".join(map(files.read_bytes, parts))
-        files.write_bytes(f"{target}/{name}/{RECORDS_FILE}", content, replace=True)
+    target = target or scratch_folder(spark, "published")
+    _write_reports(spark, reports, target)
     return stack(_read_back(spark, target, name, rows.schema) for name, rows in reports.items())
 
 
+def _write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], target: str) -> None:
+    """Write each report to a hidden draft folder beside its file, then rename all into place."""
+    files, run = Files(spark), uuid.uuid4().hex
+    drafts = {name: f"{target}/{name}/_draft-{run}" for name in reports}
+
+    def write_draft(name: str) -> None:
+        # A report has at most a row per month or plan, so one file holds it and keeps it in order.
+        export_json(reports[name].coalesce(1), drafts[name])
+
+    try:
+        concurrently(spark, write_draft, [*reports])
+        for name, draft in drafts.items():
+            (part,) = files.names(draft)
+            files.move(f"{draft}/{part}", f"{target}/{name}/{RECORDS_FILE}", replace=True)
+    finally:
+        for draft in drafts.values():
+            files.remove_folder(draft)
+
+
 def _read_back(spark: SparkSession, target: str, report: str, schema: StructType) -> DataFrame:
     def cell(field: StructField) -> Column:
         value, nothing = F.col("record")[field.name], F.lit(None)

@@ -14,7 +14,12 @@ from subtally.billing import lifecycle, schedule, settlement
 from subtally.functions.columns import named
 from subtally.functions.dates import DEFAULT_AS_OF, in_utc, month_of
 from subtally.operators.joins import stack
-from subtally.plans.billing import DECIDED_PLAN_CHANGES, prepare_plan_changes, prepare_reactivations
+from subtally.plans.billing import (
+    DECIDED_PLAN_CHANGES,
+    prepare_cancellations,
+    prepare_plan_changes,
+    prepare_reactivations,
+)
 from subtally.schema import (
     CANCEL_REQUESTS,
     CUSTOMER_EVENTS,
@@ -27,7 +32,7 @@ from subtally.schema import (
     REACTIVATION_REQUESTS,
     SUBSCRIPTIONS,
 )
-from subtally.sources.books import Append, Books, Change, Clear, Replace
+from subtally.sources.books import Append, Books, Change, Clear
 
 # For each written table, the columns by which the summary sorts its rows into kinds and months.
 _SUMMARY_COLUMNS = (
@@ -72,10 +77,9 @@ def summarise_books(books: Books) -> DataFrame:
 
 
 def _cancel(origin: Books, books: Books, as_of: datetime) -> list[Change]:
-    requests = origin.read(CANCEL_REQUESTS)
-    subscriptions = lifecycle.apply_cancellations(origin.subscriptions, requests, as_of)
+    _, writes = prepare_cancellations(origin, origin.read(CANCEL_REQUESTS), as_of)
     emptied = (INVOICES, PAYMENTS, CUSTOMER_EVENTS, DECIDED_PLAN_CHANGES)
-    return [Replace(SUBSCRIPTIONS, subscriptions), *map(Clear, emptied)]
+    return [*writes, *map(Clear, emptied)]
 
 
 def _bill(origin: Books, books: Books, as_of: datetime) -> list[Change]:

@@ -14,7 +14,7 @@ from subtally.metrics.revenue import monthly_revenue
 from subtally.operators.writes import added_totals
 from subtally.schema import BIGINT, DATE, INBOUND_RECORDS, MONEY_TOTAL, TEXT, plain_table
 from subtally.session import checkpoint
-from subtally.sources.books import Append, Books, Replace, Upsert
+from subtally.sources.books import Append, Books, Clear, Replace, Upsert
 
 MONTHLY_REVENUE = plain_table(
     "monthly_revenue",
@@ -34,17 +34,12 @@ def refresh_monthly_revenue(
 ) -> DataFrame:
     """Add the feed's new payments to the stored monthly revenue, and return that table.
 
-    The first run summarises the stored payments. After that only the months that gain payments
-    are written, however old they are, and the ids counted are noted so that none counts twice.
-    A payment that is stored already is no longer new, so refresh before loading the feed.
+    The stored payments are summarised on the first run, and again whenever they have grown. Beyond
+    that only the months that gain payments are written, however old they are, and the ids counted
+    are noted so that none counts twice.
     """
     origin = Books.open(spark, source)
-    books = Books.open_target(spark, target)
-    if not books.has(MONTHLY_REVENUE):
-        nothing_added = named(added_payments=F.lit(0), added_revenue=F.lit(0))
-        summary = monthly_revenue(origin.payments).select("*", *nothing_added)
-        books = books.commit(Replace(MONTHLY_REVENUE, summary))
-
+    books = _summarising(Books.open_target(spark, target), origin.payments)
     offered = offered_payments(
         origin.read(INBOUND_RECORDS), origin.payments, origin.invoices, origin.customers, as_of
     )
@@ -67,3 +62,16 @@ def approx_trailing_payers(
     sketches = daily_payer_sketches(Books.open(spark, source).payments)
     books = Books.open_target(spark, target).commit(Replace(DAILY_PAYERS, sketches))
     return trailing_payers(books.read(DAILY_PAYERS))
+
+
+def _summarising(books: Books, payments: DataFrame) -> Books:
+    """The books with a monthly summary that covers all the stored payments."""
+    # Payments are only ever added, so their number tells whether the summary has seen them all.
+    stored = payments.count()
+    if books.progress.get("summarised_payments") == stored:
+        return books
+    nothing_added = named(added_payments=F.lit(0), added_revenue=F.lit(0))
+    summary = monthly_revenue(payments).select("*", *nothing_added)
+    return books.commit(
+        Replace(MONTHLY_REVENUE, summary), Clear(REFRESHED_PAYMENTS), summarised_payments=stored
+    )

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from subtally.billing.schedule import billing_schedule
 from subtally.functions.dates import DEFAULT_AS_OF
 from subtally.quality import assertions, feed, reconciliation, stored
 from subtally.schema import INBOUND_RECORDS, PARENT_TABLES
@@ -66,6 +67,21 @@ def future_cancellations(
     return reconciliation.future_cancellations(Books.open(spark, source).subscriptions, as_of)
 
 
+def reconcile_mrr(spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The subscriptions on which status and dates disagree, and the revenue that hangs on them."""
+    books = Books.open(spark, source)
+    return reconciliation.reconcile_mrr(books.subscriptions, books.plans, as_of)
+
+
+def reconcile_billing_periods(
+    spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Billing periods that were missed, voided or billed twice."""
+    books = Books.open(spark, source)
+    schedule = billing_schedule(books.subscriptions, books.plans, as_of)
+    return reconciliation.reconcile_billing_periods(schedule, books.invoices)
+
+
 def reconcile_invoice_payments(spark: SparkSession, source: str) -> DataFrame:
     """Invoices that disagree with the money received for them."""
     books = Books.open(spark, source)

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from subtally.billing.plan_changes import prorated_days, proration
 from subtally.billing.receivables import not_void
 from subtally.functions.columns import named, truncating_div
-from subtally.functions.dates import MICROS_PER_SECOND, instant, micros_between
+from subtally.functions.dates import MICROS_PER_SECOND, covers, instant, micros_between
 from subtally.functions.json_text import json_number_field
-from subtally.functions.money import money, money_sum
+from subtally.functions.money import money, money_sum, per_month
 from subtally.metrics.movement import PLAN_CHANGE_TYPES
-from subtally.metrics.pricing import is_active, with_old_and_new_plan
+from subtally.metrics.pricing import is_active, priced, with_old_and_new_plan
 from subtally.metrics.revenue import has_succeeded, succeeded
 from subtally.operators.joins import flag_matches, stack
 from subtally.operators.ordered import OrderedGroups, Previous
@@ -50,6 +50,62 @@ def future_cancellations(subscriptions: DataFrame, as_of: datetime) -> DataFrame
     )
 
 
+def reconcile_mrr(subscriptions: DataFrame, plans: DataFrame, as_of: datetime) -> DataFrame:
+    """Why recurring revenue by status differs from recurring revenue by dates, at current plans.
+
+    There is a row per status and ``timing`` at ``as_of``. A paused subscription that is running,
+    for one, counts by its dates but not by its status.
+    """
+    now = instant(as_of)
+    timing = (
+        F.when(covers(now), "running")
+        .when(F.col("started_at") > now, "not_started")
+        .otherwise("ended")
+    )
+    by_status = money_sum("annual_value", where=is_active())
+    by_dates = money_sum("annual_value", where=covers(now))
+    return (
+        priced(subscriptions, plans)
+        .groupBy("status", timing.alias("timing"))
+        .agg(
+            *named(
+                subscriptions=F.count("*"),
+                mrr_by_status=per_month(by_status),
+                mrr_by_dates=per_month(by_dates),
+                difference=per_month(by_dates - by_status),
+            )
+        )
+    )
+
+
+def reconcile_billing_periods(schedule: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The periods of a ``billing_schedule`` that do not have exactly one standing invoice.
+
+    The ``finding`` is 'missed' without any invoice, 'voided' with only void ones, which a billing
+    run does not replace, and 'billed_twice' with several that stand.
+    """
+    period = ["subscription_id", "period_start", "period_end"]
+    due = schedule.select(*period, F.col("amount").alias("price"))
+    stands, standing = F.col("status") != "void", F.col("invoices")
+    finding = (
+        F.when(standing > 1, "billed_twice").when(F.col("raised") > 0, "voided").otherwise("missed")
+    )
+    return (
+        stack([due, invoices.select(*period, "status", "amount")])
+        .groupBy(period)
+        .agg(
+            *named(
+                amount_due=F.max("price"),
+                raised=F.count("status"),
+                invoices=F.count_if(stands),
+                amount_billed=money_sum("amount", where=stands),
+            )
+        )
+        .where(F.col("amount_due").isNotNull() & (standing != 1))
+        .select(*period, "amount_due", "invoices", "amount_billed", finding.alias("finding"))
+    )
+
+
 def reconcile_invoice_payments(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     """The invoices whose status or customer is at odds with their payments, and how."""
     received = payments.groupBy("invoice_id").agg(

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtally import schema
-from subtally.operators.joins import lookup, stack
+from subtally.operators.joins import stack
 from subtally.operators.sieve import sieve
+from subtally.operators.writes import delete_by_key
 from subtally.schema import Table
 from subtally.session import concurrently, configure, scratch_folder
 from subtally.sources.files import Files
@@ -31,6 +32,9 @@ log = logging.getLogger(__name__)
 # Upserts are merged into a table when it is read. This many may pile up before they are folded.
 MAX_PENDING_UPSERTS = 8
 
+# The whole table is rewritten only once its pending upserts reach this share of its size.
+_REWRITE_SHARE = 0.25
+
 _OWN_FOLDER = "tables/"
 
 
@@ -144,6 +148,11 @@ class Books:
             raise SchemaError(f"Table {name} is missing: jobs have written {sorted(self.tables)}")
         return schema.plain_table(name, self.tables[name].key, **self.tables[name].column_types)
 
+    def present_tables(self) -> list[Table]:
+        """The stored tables that exist here, and all that jobs have written."""
+        declared = map(self.table_named, sorted({*schema.STORED_TABLES, *self.tables}))
+        return [table for table in declared if self.has(table)]
+
     def has(self, table: Table) -> bool:
         return table.name in self.tables or Files(self.spark).exists(self.plain_path(table))
 
@@ -164,7 +173,10 @@ class Books:
 
         They are picked out before pending upserts are merged in, so the rest is never shuffled.
         """
-        return self._read(table, self._files_or_none(table), batch)
+        if not self.has(table):
+            return self._scan(table, [])
+        layers = self._layers(table, self._files(table))
+        return _latest([sieve(rows, batch, table.key) for rows in layers], table)
 
     def appended_since(self, earlier: Books, table: Table) -> DataFrame:
         """The rows appended to a table after an earlier version of the same books."""
@@ -229,20 +241,19 @@ class Books:
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         return scan(self.spark, table, [self._path(folder) for folder in folders])
 
-    def _read(self, table: Table, files: TableFiles, batch: DataFrame | None = None) -> DataFrame:
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if batch is None else sieve(rows, batch, table.key)
-
-        parts = []
+    def _layers(self, table: Table, files: TableFiles) -> list[DataFrame]:
+        """The settled rows, followed by each pending upsert."""
+        settled = []
         if files.linked:
             verify_schema(self.spark, table, files.linked)
-            parts.append(self._scan(table, [files.linked]))
-        if files.folders or not parts:
-            parts.append(self._scan(table, files.folders))
-        if not files.upserts:
-            return wanted(stack(parts))
-        upserts = [wanted(self._scan(table, [folder])) for folder in files.upserts]
-        return _overridden(wanted(stack(parts)), _latest(upserts, table), table)
+            settled.append(self._scan(table, [files.linked]))
+        if files.folders or not settled:
+            settled.append(self._scan(table, files.folders))
+        return [stack(settled), *(self._scan(table, [folder]) for folder in files.upserts)]
+
+    def _read(self, table: Table, files: TableFiles) -> DataFrame:
+        settled, *upserts = self._layers(table, files)
+        return _overridden(settled, _latest(upserts, table), table) if upserts else settled
 
     def _write(self, change: Change) -> TableFiles:
         if isinstance(change, Clear):
@@ -258,13 +269,13 @@ class Books:
         return self._fold_upserts(table, files, conform(rows, table))
 
     def _fold_upserts(self, table: Table, files: TableFiles, rows: DataFrame) -> TableFiles:
-        """Merge pending upserts into one, and into the table once they near its size."""
-        latest = _latest([*(self._scan(table, [folder]) for folder in files.upserts), rows], table)
-        settled = [*files.folders, files.linked] if files.linked else files.folders
-        if self._size(files.upserts) * 4 < self._size(settled):
+        """Merge the pending upserts and these rows into one upsert, or into the table itself."""
+        settled, *upserts = self._layers(table, files)
+        latest = _latest([*upserts, rows], table)
+        settled_paths = [*files.folders, files.linked] if files.linked else files.folders
+        if self._size(files.upserts) < self._size(settled_paths) * _REWRITE_SHARE:
             return replace(files, upserts=[self._new_folder(table, latest)])
-        whole = _overridden(self._read(table, replace(files, upserts=())), latest, table)
-        return TableFiles(folders=[self._new_folder(table, whole)])
+        return TableFiles(folders=[self._new_folder(table, _overridden(settled, latest, table))])
 
     def _size(self, folders: Sequence[str]) -> int:
         files = Files(self.spark)
@@ -289,21 +300,21 @@ class Books:
         }
         path = f"{self.root}/_commits/{books.version:010d}.json"
         try:
-            Files(self.spark).write_bytes(path, json.dumps(record, indent=2).encode())
+            Files(self.spark).create(path, json.dumps(record, indent=2).encode())
         except FileExistsError as error:
             raise ConcurrentCommitError(f"{path} was written by another job") from error
         log.info("%s: version %d changes %s", self.root, books.version, ", ".join(tables))
         return books
 
 
-def _latest(upserts: Sequence[DataFrame], table: Table) -> DataFrame:
-    """Each key's row from the last of the upserts that has it."""
-    if len(upserts) == 1:
-        return upserts[0]
-    numbered = stack(rows.withColumn("_turn", F.lit(turn)) for turn, rows in enumerate(upserts))
+def _latest(layers: Sequence[DataFrame], table: Table) -> DataFrame:
+    """Each key's row from the last of the layers that has it."""
+    if len(layers) == 1:
+        return layers[0]
+    numbered = stack(rows.withColumn("_turn", F.lit(turn)) for turn, rows in enumerate(layers))
     newest = F.max_by(F.struct(*table.columns), "_turn").alias("_row")
     return numbered.groupBy(*table.key).agg(newest).select("_row.*")
 
 
 def _overridden(rows: DataFrame, upserts: DataFrame, table: Table) -> DataFrame:
-    return lookup(rows, upserts.select(*table.key), table.key, "left_anti").unionByName(upserts)
+    return delete_by_key(rows, upserts.select(*table.key)).unionByName(upserts)

@@ -54,10 +54,10 @@ class Files:
         finally:
             stream.close()
 
-    def write_bytes(self, path: str, content: bytes, *, replace: bool = False) -> None:
-        """Write a file under a hidden name and rename it, so that nobody reads half of it.
+    def create(self, path: str, content: bytes) -> None:
+        """Write a new file under a hidden name and rename it, so that nobody reads half of it.
 
-        Raises ``FileExistsError`` if the file is there already and ``replace`` is not set.
+        Raises ``FileExistsError`` if the file is there already.
         """
         system, location = self._locate(path)
         draft = self._api.Path(location.getParent(), f".draft-{uuid.uuid4().hex}")
@@ -66,12 +66,17 @@ class Files:
             stream.write(bytearray(content))
         finally:
             stream.close()
+        self.move(draft.toString(), path)
+
+    def move(self, file: str, path: str, *, replace: bool = False) -> None:
+        """Rename a file in one step. Unless ``replace`` is set, the new path must be free."""
+        system, location = self._locate(path)
         rename = self._api.Options.Rename
         mode = self._spark.sparkContext._gateway.new_array(rename, 1)
         mode[0] = rename.OVERWRITE if replace else rename.NONE
         context = self._api.FileContext.getFileContext(system.getUri(), self._settings)
         try:
-            context.rename(draft, location, mode)
+            context.rename(self._api.Path(file), location, mode)
         except Py4JJavaError as error:
             if not replace and system.exists(location):
                 raise FileExistsError(path) from error

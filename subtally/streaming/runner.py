@@ -18,6 +18,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Left to itself, Spark silently skips a file that was written a week before the newest it has seen.
+_ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -34,11 +37,11 @@ class Pace:
 def read_stream(books: Books, table: Table, pace: Pace) -> DataFrame:
     """Follow a table's Parquet file or folder under its declared schema."""
     verify_schema(books.spark, table, books.plain_path(table))
-    reader = books.spark.readStream.schema(table.ddl)
-    # The file source refuses the path of a single file, but accepts a pattern that matches it.
-    return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(
-        f"{books.root}/{{{table.name}}}.parquet"
+    reader = books.spark.readStream.schema(table.ddl).options(
+        maxFilesPerTrigger=pace.files_per_batch, maxFileAge=_ANY_FILE_AGE
     )
+    # The file source refuses the path of a single file, but accepts a pattern that matches it.
+    return reader.parquet(f"{books.root}/{{{table.name}}}.parquet")
 
 
 def run_stream(

@@ -10,8 +10,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subtally.billing.dunning import retry_deadline
 from subtally.functions.columns import named
-from subtally.functions.dates import DEFAULT_AS_OF, instant, plus_days
+from subtally.functions.dates import DEFAULT_AS_OF, instant
 from subtally.functions.money import money_sum
 from subtally.metrics.revenue import has_failed, has_succeeded
 from subtally.operators.joins import lookup, stack
@@ -29,9 +30,6 @@ from subtally.session import stage
 from subtally.sources.books import Books, Change, Replace, Upsert
 from subtally.streaming.runner import Pace, read_stream, run_stream
 
-# Collection is retried for this many days after an invoice is raised.
-RETRY_WINDOW_DAYS = 12
-
 SETTLEMENTS = plain_table(
     "invoice_settlements",
     ["invoice_id"],
@@ -62,10 +60,7 @@ def stream_invoice_settlement(
     """Keep each invoice's state: 'settled' within the retry window, 'overdue' or still 'open'."""
     origin = Books.open(spark, source)
     invoices = read_stream(origin, INVOICES, pace).select(
-        "customer_id",
-        "amount",
-        "status",
-        *named(invoice_id="id", deadline=plus_days("created_at", RETRY_WINDOW_DAYS)),
+        "customer_id", "amount", "status", *named(invoice_id="id", deadline=retry_deadline())
     )
     payments = read_stream(origin, PAYMENTS, pace).where(has_succeeded() | has_failed())
     return run_stream(
