@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtally.functions.columns import named
-from subtally.ingest.records import accepted, reject, reject_orphans, typed_columns
+from subtally.ingest.records import accepted, inserts, reject, reject_orphans, screened
 from subtally.operators.joins import lookup, stack
 from subtally.operators.sieve import sieve
 from subtally.schema import STORED_TABLES, Table
@@ -18,7 +18,7 @@ from subtally.session import concurrently, stage
 def judge_inserts(
     records: DataFrame, stored: Mapping[str, DataFrame], as_of: datetime
 ) -> dict[str, DataFrame]:
-    """Per table, its sound ``screened`` inserts as typed rows, orphans and duplicates rejected.
+    """Per table, its distinct inserts as typed rows, with a ``reason`` for those to be rejected.
 
     Parents are decided before their children, so a row may point to one that arrives later in the
     feed, but not to one that is rejected. The results are staged.
@@ -26,8 +26,8 @@ def judge_inserts(
     spark, parents, verdicts = records.sparkSession, dict(stored), {}
 
     def typed(table: Table) -> DataFrame:
-        offered = accepted(records).where(F.col("table_name") == table.name)
-        return stage(offered.select("record_id", "reason", *typed_columns(table, as_of)))
+        offered = screened(inserts(records, table), table, as_of)
+        return stage(offered.select("record_id", "table_name", "reason", *table.columns))
 
     offers = dict(zip(STORED_TABLES, concurrently(spark, typed, [*STORED_TABLES.values()])))
 

@@ -5,15 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subtally.ingest.records import (
-    QUARANTINE_COLUMNS,
-    delivered_once,
-    inserts,
-    reject,
-    reject_orphans,
-    screened,
-    typed_columns,
-)
+from subtally.ingest.records import delivered_once, inserts, reject, reject_orphans, screened
 from subtally.operators.joins import flag_matches
 from subtally.operators.sieve import sieve
 from subtally.schema import PAYMENTS
@@ -32,9 +24,8 @@ def offered_payments(
     ``sent_id`` is the id in the payload, and ``id`` the one to store. Records are not yet compared
     with one another; see ``first_claims``.
     """
-    columns = *QUARANTINE_COLUMNS, F.col("fields.id").alias("sent_id")
-    raw = screened(delivered_once(inserts(feed, PAYMENTS)))
-    typed = stage(raw.select(*columns, *typed_columns(PAYMENTS, as_of)))
+    offers = screened(delivered_once(inserts(feed, PAYMENTS)), PAYMENTS, as_of)
+    typed = stage(offers.withColumn("sent_id", F.col("fields.id")).drop("fields"))
     records = reject_orphans(typed, PAYMENTS, {"invoices": invoices, "customers": customers})
     records = flag_matches(records, sieve(payments.select("id"), typed, "id"), "_is_stored")
     return reject(records, F.col("_is_stored"), "duplicate").drop("_is_stored")

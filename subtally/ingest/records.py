@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from subtally.functions.columns import evaluated_once
 from subtally.functions.ids import derived_id
 from subtally.functions.json_text import json_object
-from subtally.ingest.rules import read_as, record_defect
+from subtally.ingest.rules import record_defect, sent_value, was_sent
 from subtally.operators.joins import flag_matches
 from subtally.operators.sieve import sieve
 from subtally.operators.writes import default_value
@@ -41,7 +41,7 @@ def inserts(feed: DataFrame, table: Table | None = None) -> DataFrame:
 
 def delivered_once(feed: DataFrame) -> DataFrame:
     """Records without their redeliveries, which are exact copies."""
-    return feed.select("record_id", "table_name", "op", "payload").distinct()
+    return feed.select("record_id", "table_name", "op", "payload").dropDuplicates(["record_id"])
 
 
 def with_fields(records: DataFrame) -> DataFrame:
@@ -49,15 +49,10 @@ def with_fields(records: DataFrame) -> DataFrame:
     return records.withColumn("fields", evaluated_once(json_object("payload")))
 
 
-def screened(records: DataFrame) -> DataFrame:
-    """Add ``fields``, and the ``reason`` for records that are faulty in themselves."""
-    defect = record_defect(F.col("table_name"), F.col("fields"), F.col("op") == "update")
-    return with_fields(records).withColumn("reason", evaluated_once(defect))
-
-
-def was_sent(column: str) -> Column:
-    """Whether the payload has the field, be it as an explicit null."""
-    return F.map_contains_key("fields", column)
+def screened(records: DataFrame, table: Table, as_of: datetime) -> DataFrame:
+    """Add ``fields``, the ``typed_columns`` and the ``reason`` of a record faulty in itself."""
+    typed = with_fields(records).select("*", *typed_columns(table, as_of))
+    return typed.withColumn("reason", record_defect(table))
 
 
 def typed_columns(table: Table, as_of: datetime) -> list[Column]:
@@ -65,7 +60,7 @@ def typed_columns(table: Table, as_of: datetime) -> list[Column]:
     fresh_id = derived_id("inbound record", "record_id")
     columns = []
     for field in table.fields:
-        value = read_as(F.col("fields")[field.name], field.type)
+        value = sent_value(field)
         if field.default is not None:
             omitted = default_value(field, as_of, fresh_id)
             value = F.when(was_sent(field.name), value).otherwise(omitted)

@@ -1,18 +1,18 @@
-"""The write rules, applied to the text fields of a payload.
+"""The write rules, as conditions on a record whose payload is in the map column ``fields``.
 
-The checks take a rule as a struct column and a value as text. One expression therefore serves
-every column of every table, and the loader and the audits cannot come to disagree.
+Each check is built from a field's declaration. The loader and the audits share them, and so cannot
+come to disagree.
 """
 
-import json
-from collections.abc import Callable
-from dataclasses import asdict
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from subtally.functions.json_text import is_json
-from subtally.schema import DATE, INT, MONEY, STORED_TABLES, TIMESTAMP, Field
+from subtally.schema import DATE, INT, MONEY, TIMESTAMP, Field, Table
 
 # How a value of each type must be written. A cast alone would accept much more.
 _DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
@@ -23,84 +23,72 @@ _WRITTEN_FORMS = {
     TIMESTAMP: _DAY + r"T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})",
 }
 
-# What can be wrong with a single field, gravest first.
-FIELD_DEFECTS = ("bad_value", "null_value", "bad_enum")
 
-_RULE_TYPE = """struct<
-    name: string, type: string, required: boolean, has_default: boolean, max_length: int,
-    allowed: array<string>, parent: string, unique: boolean, holds_json: boolean>"""
+def was_sent(column: str) -> Column:
+    """Whether the payload has the field, be it as an explicit null."""
+    return F.map_contains_key("fields", column)
 
 
-def rules_by_table(only: Callable[[Field], object] = lambda field: True) -> Column:
-    """A constant map from each stored table's name to the rules of its (selected) fields."""
-    rules = {
-        name: [_as_rule(field) for field in table.fields if only(field)]
-        for name, table in STORED_TABLES.items()
-    }
-    return F.from_json(F.lit(json.dumps(rules)), f"map<string, array<{_RULE_TYPE}>>")
+def sent_text(field: Field) -> Column:
+    """The field as it was sent; null if it was omitted or sent as null."""
+    return F.col("fields")[field.name]
 
 
-def read_as(text: Column, column_type: str) -> Column:
-    """Text as a value of the type; null if it is unreadable or out of range."""
-    if column_type not in _WRITTEN_FORMS:
-        return text
-    return F.when(_is_written_as(text, column_type), text.try_cast(column_type))
+def sent_value(field: Field) -> Column:
+    """The sent text as a value of the field's type; null if it is unreadable or out of range."""
+    if field.type not in _WRITTEN_FORMS:
+        return sent_text(field)
+    return F.when(_is_well_written(field), sent_text(field).try_cast(field.type))
 
 
-def misfit(rule: Column, text: Column) -> Column:
-    """'too_long', 'unreadable' or 'out_of_range' if its column cannot hold the text, else null."""
-    problem = (
-        F.when(text.isNull(), None)
-        .when(F.length(text) > rule["max_length"], "too_long")
-        .when(rule["holds_json"] & ~is_json(text), "unreadable")
-    )
-    for column_type in _WRITTEN_FORMS:
-        # A well-formed number that does not cast is too large; such a date does not exist.
-        beyond = "out_of_range" if column_type in (MONEY, INT) else "unreadable"
-        problem = problem.when(
-            rule["type"] == column_type,
-            F.when(~_is_written_as(text, column_type), "unreadable").when(
-                text.try_cast(column_type).isNull(), beyond
-            ),
-        )
-    return problem
+def can_misfit(field: Field) -> bool:
+    """Whether there is any text that the field cannot hold."""
+    return field.type in _WRITTEN_FORMS or field.holds_json or field.max_length is not None
+
+
+def misfit(field: Field, value: Column) -> Column:
+    """'too_long', 'unreadable' or 'out_of_range' if the field cannot hold its text, else null.
+
+    This is for fields that ``can_misfit``. ``value`` is what the text was read as.
+    """
+    text = sent_text(field)
+    if field.max_length is not None:
+        return F.when(F.length(text) > field.max_length, "too_long")
+    if field.holds_json:
+        return F.when(text.isNotNull() & ~is_json(text), "unreadable")
+    problem = F.lit("unreadable")
+    if field.type in (MONEY, INT):
+        # A well-written number that does not cast is too large; such a date does not exist.
+        problem = F.when(_is_well_written(field), "out_of_range").otherwise(problem)
+    return F.when(text.isNotNull() & value.isNull(), problem)
 
 
-def is_disallowed(rule: Column, text: Column) -> Column:
-    """Whether a value is outside its column's list. Null, not true, without a value or a list."""
-    return ~F.array_contains(rule["allowed"], text)
+def is_disallowed(field: Field) -> Column:
+    """Whether the text is missing from the field's list of values; null if there is no text."""
+    return ~sent_text(field).isin(*field.allowed)
 
 
-def record_defect(table_name: Column, fields: Column, is_partial: Column) -> Column:
+def record_defect(table: Table) -> Column:
     """The gravest thing wrong with a record in itself, without looking at other rows; else null.
 
-    A partial record, an update, may leave out any field. An insert may leave out those that are
-    optional or have a default.
+    The record also has the table's columns, typed and with defaults. An update may leave out any
+    field; an insert only those that are optional or have a default.
     """
-
-    def gravity(rule: Column) -> Column:
-        text = fields[rule["name"]]
-        is_excused = ~F.map_contains_key(fields, rule["name"]) & (is_partial | rule["has_default"])
-        return (
-            F.when(misfit(rule, text).isNotNull(), FIELD_DEFECTS.index("bad_value"))
-            .when(rule["required"] & text.isNull() & ~is_excused, FIELD_DEFECTS.index("null_value"))
-            .when(is_disallowed(rule, text), FIELD_DEFECTS.index("bad_enum"))
-        )
-
-    rules = rules_by_table()[table_name]
-    gravest = F.get(F.lit(list(FIELD_DEFECTS)), F.array_min(F.transform(rules, gravity)))
+    is_whole_row = F.col("op") != "update"
+    misfits = (misfit(f, F.col(f.name)).isNotNull() for f in table.fields if can_misfit(f))
+    required = (field.name for field in table.fields if field.required)
+    gaps = (F.col(name).isNull() & (is_whole_row | was_sent(name)) for name in required)
     return (
-        F.when(rules.isNull(), "unknown_table")
-        .when(fields.isNull(), "malformed")
-        .otherwise(gravest)
+        F.when(F.col("fields").isNull(), "malformed")
+        .when(_any(misfits), "bad_value")
+        .when(_any(gaps), "null_value")
+        .when(_any(is_disallowed(field) for field in table.fields if field.allowed), "bad_enum")
     )
 
 
-def _is_written_as(text: Column, column_type: str) -> Column:
-    return text.rlike(rf"\A{_WRITTEN_FORMS[column_type]}\z")
+def _is_well_written(field: Field) -> Column:
+    return sent_text(field).rlike(rf"\A{_WRITTEN_FORMS[field.type]}\z")
 
 
-def _as_rule(field: Field) -> dict[str, object]:
-    rule = asdict(field)
-    rule["has_default"] = rule.pop("default") is not None
-    return rule
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))

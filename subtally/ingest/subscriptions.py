@@ -17,9 +17,8 @@ from subtally.ingest.records import (
     reject,
     reject_orphans,
     screened,
-    typed_columns,
-    was_sent,
 )
+from subtally.ingest.rules import was_sent
 from subtally.operators.joins import lookup
 from subtally.schema import SUBSCRIPTIONS, TEXT, plain_table
 from subtally.session import stage
@@ -40,12 +39,13 @@ def subscription_records(
 ) -> DataFrame:
     """The feed's subscription records, each as a change of its own and with its ``reason``."""
     is_insert, is_update = F.col("op") == "insert", F.col("op") == "update"
-    records = screened(delivered_once(feed.where(F.col("table_name") == SUBSCRIPTIONS.name)))
+    addressed = feed.where(F.col("table_name") == SUBSCRIPTIONS.name)
+    records = screened(delivered_once(addressed), SUBSCRIPTIONS, as_of)
     records = reject(records, F.col("fields.id").isNull(), "missing_id")
     records = reject(records, ~is_insert & ~is_update, "unknown_op")
     records = records.select(
         *QUARANTINE_COLUMNS,
-        *typed_columns(SUBSCRIPTIONS, as_of),
+        *SUBSCRIPTIONS.columns,
         *((is_update & was_sent(column)).alias(f"sets_{column}") for column in _MUTABLE),
     )
     parents = {"customers": customers, "plans": plans}

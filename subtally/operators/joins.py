@@ -25,6 +25,12 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within the session's broadcast threshold."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add a boolean that tells whether a row's key is among the given distinct ``keys``."""
     marked = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left")

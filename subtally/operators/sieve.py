@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subtally.operators.joins import fits_broadcast
+
 # The most rows that a filter can have. By default it takes up to 40 MB and, for five million keys,
 # lets about one other row in seventy through. This affects speed only, never a result.
 SIEVE_WORDS_SETTING = "spark.subtally.sieveWords"
@@ -25,7 +27,8 @@ def sieve(table: DataFrame, batch: DataFrame, on: str | Sequence[str]) -> DataFr
     """Every row of ``table`` whose key occurs in ``batch``, and some others: join after it.
 
     Rows with the same key pass or fail together, and null is a key like any other. The larger the
-    batch, the more other rows pass, until the join costs what it would have cost anyway.
+    batch, the more other rows pass, until the join costs what it would have cost anyway. A table
+    that is small enough to broadcast passes whole.
     """
     passed, _ = sieve_apart(table, batch, on)
     return passed
@@ -38,6 +41,8 @@ def sieve_apart(
 
     To rewrite a table, revise the first and add the second as it is: two scans, but no shuffle.
     """
+    if fits_broadcast(table):
+        return table, table.where(F.lit(False))
     keys = [on] if isinstance(on, str) else on
     words = int(table.sparkSession.conf.get(SIEVE_WORDS_SETTING, str(DEFAULT_SIEVE_WORDS)))
     types = dict(table.dtypes)

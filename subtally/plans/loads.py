@@ -8,22 +8,15 @@ from pyspark.sql import functions as F
 
 from subtally.functions.dates import DEFAULT_AS_OF
 from subtally.ingest.loading import judge_inserts
-from subtally.ingest.records import (
-    accepted,
-    delivered_once,
-    inserts,
-    quarantine_table,
-    rejected,
-    screened,
-)
+from subtally.ingest.records import accepted, delivered_once, inserts, quarantine_table, rejected
 from subtally.ingest.subscriptions import (
     SUBSCRIPTION_CHANGES,
     merge_records,
     reject_ineffective,
     subscription_records,
 )
-from subtally.operators.joins import lookup, stack
-from subtally.operators.sieve import sieve_apart
+from subtally.operators.joins import stack
+from subtally.operators.sieve import sieve, sieve_apart
 from subtally.schema import (
     BIGINT,
     INBOUND_RECORDS,
@@ -84,17 +77,21 @@ def merge_subscription_changes(
 
 
 def _prepare_load(books: Books, feed: DataFrame, as_of: datetime) -> list[Change]:
-    decided_before = books.read_or_empty(LOAD_OUTCOMES).select("record_id")
-    undecided = lookup(inserts(feed), decided_before, "record_id", "left_anti")
-    records = stage(screened(delivered_once(undecided)).sortWithinPartitions("table_name"))
+    offered = inserts(feed)
+    decided_before = sieve(books.read_or_empty(LOAD_OUTCOMES), offered, "record_id")
+    undecided = delivered_once(offered).join(decided_before, "record_id", "left_anti")
+    records = stage(undecided.sortWithinPartitions("table_name"))
     stored = {name: books.read_or_empty(table) for name, table in STORED_TABLES.items()}
     verdicts = judge_inserts(records, stored, as_of)
 
-    conflicts = stack(rejected(rows).select("record_id", "reason") for rows in verdicts.values())
-    decided = records.join(conflicts.withColumnRenamed("reason", "conflict"), "record_id", "left")
-    decided = decided.withColumn("reason", F.coalesce("reason", "conflict"))
+    table_name = F.col("table_name")
+    misaddressed = records.where(table_name.isNull() | ~table_name.isin(*STORED_TABLES))
+    decided = stack(
+        rows.select("record_id", "table_name", "reason")
+        for rows in (misaddressed.withColumn("reason", F.lit("unknown_table")), *verdicts.values())
+    )
     return [
         *(Append(STORED_TABLES[name], accepted(rows)) for name, rows in verdicts.items()),
-        Append(LOAD_QUARANTINE, rejected(decided)),
+        Append(LOAD_QUARANTINE, rejected(decided).join(records.drop("table_name"), "record_id")),
         Append(LOAD_OUTCOMES, decided.withColumn("outcome", F.coalesce("reason", F.lit("loaded")))),
     ]

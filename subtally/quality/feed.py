@@ -6,26 +6,33 @@ whoever has to mend the feed. They cover inserts with a known table and a JSON o
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.functions.columns import named
 from subtally.ingest.records import inserts, with_fields
-from subtally.ingest.rules import is_disallowed, misfit, rules_by_table
+from subtally.ingest.rules import can_misfit, is_disallowed, misfit, sent_text, sent_value
 from subtally.operators.joins import lookup, stack
 from subtally.operators.sieve import sieve
-from subtally.schema import PARENT_TABLES, STORED_TABLES, Field, Table
+from subtally.schema import PARENT_TABLES, STORED_TABLES, TEXT, Field, Table
 from subtally.session import stage
 
 _FIELD_KEY = ("record_id", "table_name", "column_name")
 
+FieldFilter = Callable[[Field], object]
+PerField = Callable[[Field], Column]
+
 
 def check_not_null(feed: DataFrame) -> DataFrame:
     """Per required column, the records that send null or omit it although it has no default."""
-    fields = F.col("fields")
+
+    def requirement(field: Field) -> Column:
+        has_default = F.lit(field.default is not None)
+        return F.struct(*named(column_name=F.lit(field.name), has_default=has_default))
+
+    requirements = _per_field(lambda field: field.required, requirement)
+    names, fields = requirements["column_name"], F.col("fields")
     nulls = F.map_keys(F.map_filter(fields, lambda _, text: text.isNull()))
-    required = rules_by_table(lambda field: field.required)
-    names = required[F.col("table_name")]["name"]
     # Nearly all records have the same few gaps, so they are counted by pattern first.
     patterns = (
         _audited(feed)
@@ -39,14 +46,14 @@ def check_not_null(feed: DataFrame) -> DataFrame:
         .agg(F.count_distinct("record_id").alias("alike"))
     )
     tables = feed.sparkSession.range(1).select(
-        *named(table_name=F.explode(F.map_keys(required)), alike=F.lit(0))
+        *named(table_name=F.explode(F.lit([*STORED_TABLES])), alike=F.lit(0))
     )
-    name = F.col("rule.name")
-    is_missing = F.array_contains("omitted", name) & ~F.col("rule.has_default")
+    name = F.col("column_name")
+    is_missing = F.array_contains("omitted", name) & ~F.col("has_default")
     return (
         stack([patterns, tables])
-        .withColumn("rule", F.explode(required[F.col("table_name")]))
-        .groupBy("table_name", name.alias("column_name"))
+        .select("*", F.inline(requirements))
+        .groupBy("table_name", name)
         .agg(
             *named(
                 records=F.sum("alike"),
@@ -60,22 +67,20 @@ def check_not_null(feed: DataFrame) -> DataFrame:
 
 def check_enums(feed: DataFrame) -> DataFrame:
     """The sent values that are not on their column's list."""
-    values = _sent_values(feed, lambda field: field.allowed)
-    offending = values.where(is_disallowed(F.col("rule"), F.col("value")))
-    return offending.select(*_FIELD_KEY, "value").distinct()
+    values = _sent_values(feed, lambda field: field.allowed, is_disallowed=is_disallowed)
+    return values.where("is_disallowed").select(*_FIELD_KEY, "value").distinct()
 
 
 def check_type_bounds(feed: DataFrame) -> DataFrame:
     """The sent values that are too long, out of range or unreadable."""
-    problem = misfit(F.col("rule"), F.col("value"))
-    offending = _sent_values(feed, lambda field: not field.parent).where(problem.isNotNull())
-    return offending.select(*_FIELD_KEY, problem.alias("problem"), "value").distinct()
+    values = _sent_values(feed, can_misfit, problem=lambda field: misfit(field, sent_value(field)))
+    offending = values.where(F.col("problem").isNotNull())
+    return offending.select(*_FIELD_KEY, "problem", "value").distinct()
 
 
 def check_unique(feed: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
     """The values of unique columns that stored rows and records hold more than once in all."""
-    sent = _sent_values(feed, lambda field: field.unique)
-    offered = stage(sent.select(*_FIELD_KEY, "value").distinct())
+    offered = stage(_sent_values(feed, lambda field: field.unique).distinct())
 
     def rivals(table: Table, field: Field) -> DataFrame:
         values = stored[table.name].select(
@@ -96,8 +101,13 @@ def check_unique(feed: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
 
 def check_foreign_keys(feed: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
     """The sent keys that match no stored row and no record, sound or not, of their parent table."""
-    sent = _sent_values(feed, lambda field: field.parent or field.name == "id")
-    keys = stage(sent.select(*_FIELD_KEY, "value", "rule.parent"))
+    keys = stage(
+        _sent_values(
+            feed,
+            lambda field: field.parent or field.name == "id",
+            parent=lambda field: F.lit(field.parent).cast(TEXT),
+        )
+    )
     pointers = keys.where(F.col("parent").isNotNull())
     offered_ids = keys.where(F.col("parent").isNull()).select("value", *named(parent="table_name"))
     stored_ids = stack(
@@ -113,12 +123,21 @@ def _audited(feed: DataFrame) -> DataFrame:
     return with_fields(addressed).where(F.col("fields").isNotNull())
 
 
-def _sent_values(feed: DataFrame, only: Callable[[Field], object]) -> DataFrame:
-    """One row per record and selected column with a non-null ``value``, beside its ``rule``."""
-    return (
-        _audited(feed)
-        .withColumn("rule", F.explode(rules_by_table(only)[F.col("table_name")]))
-        .withColumn("column_name", F.col("rule.name"))
-        .withColumn("value", F.col("fields")[F.col("column_name")])
-        .where(F.col("value").isNotNull())
-    )
+def _sent_values(feed: DataFrame, only: FieldFilter, **notes: PerField) -> DataFrame:
+    """One row per record and selected field that has a ``value``, with any notes about it."""
+
+    def entry(field: Field) -> Column:
+        noted = {name: note(field) for name, note in notes.items()}
+        return F.struct(*named(column_name=F.lit(field.name), value=sent_text(field), **noted))
+
+    entries = _audited(feed).select("record_id", "table_name", F.inline(_per_field(only, entry)))
+    return entries.where(F.col("value").isNotNull())
+
+
+def _per_field(only: FieldFilter, entry: PerField) -> Column:
+    """An array with an entry for each selected field of the table that a record names."""
+    arrays = []
+    for name, table in STORED_TABLES.items():
+        if entries := [entry(field) for field in table.fields if only(field)]:
+            arrays.append(F.when(F.col("table_name") == name, F.array(*entries)))
+    return F.coalesce(*arrays)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtally import schema
-from subtally.operators.joins import stack
+from subtally.operators.joins import lookup, stack
 from subtally.operators.sieve import sieve
 from subtally.operators.writes import delete_by_key
 from subtally.schema import Table
@@ -169,14 +169,13 @@ class Books:
         return self._read(table, self._files_or_none(table))
 
     def read_touched(self, table: Table, batch: DataFrame) -> DataFrame:
-        """The rows of ``read_or_empty`` that pass the ``sieve`` of a batch's keys.
+        """The rows of ``read_or_empty`` whose key occurs in a batch.
 
-        They are picked out before pending upserts are merged in, so the rest is never shuffled.
+        They are sieved out before pending upserts are merged in, so the rest is never shuffled.
         """
-        if not self.has(table):
-            return self._scan(table, [])
-        layers = self._layers(table, self._files(table))
-        return _latest([sieve(rows, batch, table.key) for rows in layers], table)
+        layers = self._layers(table, self._files_or_none(table))
+        nearby = _latest([sieve(rows, batch, table.key) for rows in layers], table)
+        return lookup(nearby, batch.select(*table.key).distinct(), table.key, "left_semi")
 
     def appended_since(self, earlier: Books, table: Table) -> DataFrame:
         """The rows appended to a table after an earlier version of the same books."""

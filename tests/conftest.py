@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from subtally.session import STARTUP_SETTINGS, configure
 from tests.awkward_books import awkward_tables
-from tests.support import write_books
+from tests.support import AS_IF_LARGE, settings, write_books
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +27,18 @@ def spark(tmp_path_factory):
     return configure(session)
 
 
+@pytest.fixture
+def as_if_large(spark):
+    with settings(spark, AS_IF_LARGE):
+        yield
+
+
+@pytest.fixture(params=[{}, AS_IF_LARGE], ids=["small", "as if large"])
+def at_both_sizes(request, spark):
+    with settings(spark, request.param):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_data():
     """The folder that holds the sample books in three sizes."""

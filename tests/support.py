@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 
 from subtally import schema
 from subtally.functions.dates import in_utc
+from subtally.operators.ordered import MAX_GROUP_ROWS_SETTING
+from subtally.operators.sieve import SIEVE_WORDS_SETTING
 
 TABLES = {table.name: table for table in vars(schema).values() if isinstance(table, schema.Table)}
 
@@ -28,6 +30,11 @@ _TYPES = {
     schema.TIMESTAMP: (pa.timestamp("us", "UTC"), lambda text: at(text)),
 }
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
+
+# Makes small books take the paths of large ones: joins shuffle, groups are sliced and sieves leak.
+AS_IF_LARGE = {**NO_BROADCASTS, MAX_GROUP_ROWS_SETTING: 10, SIEVE_WORDS_SETTING: 2}
+
 STANDARD_PLANS = [
     ("basic", "Basic", 199, 1990, 3),
     ("pro", "Pro", 499, 4990, 10),
@@ -66,13 +73,13 @@ def write_books(folder: Path, **rows_by_table: list) -> str:
     return str(folder)
 
 
-def land_file(folder: Path | str, name: str, rows: list) -> None:
+def land_file(folder: Path | str, name: str, rows: list) -> Path:
     """Add one more file to a table, whole, so that a running stream never sees half of it."""
     table_folder = Path(folder) / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
     number = len(list(table_folder.iterdir()))
     pq.write_table(arrow_table(name, rows), table_folder / ".landing")
-    (table_folder / ".landing").rename(table_folder / f"part-{number:04d}.parquet")
+    return (table_folder / ".landing").rename(table_folder / f"part-{number:04d}.parquet")
 
 
 def run_sql(folder: str, query: str) -> pa.Table:

@@ -6,18 +6,13 @@ from datetime import date, timedelta
 
 import pytest
 
+from subtally.definitions import sql_definitions
 from subtally.metrics import queries as metrics
 from subtally.metrics.approximate import PERCENTILES, payers_between
 from subtally.plans.summaries import DAILY_PAYERS, approx_trailing_payers
 from subtally.sources.books import Books
 from tests.support import records, run_sql
 
-COLLECTED = """
-SELECT customer_id, amount, processed_at::DATE AS day, country, customers.id IS NOT NULL AS is_known
-FROM payments LEFT JOIN customers ON customers.id = customer_id
-WHERE status = 'succeeded'
-"""
-
 
 @pytest.fixture(params=["large_books", "awkward_books", "empty_books"])
 def books(request):
@@ -26,7 +21,7 @@ def books(request):
 
 @pytest.fixture
 def collected(books):
-    return records(run_sql(books, COLLECTED))
+    return records(run_sql(books, sql_definitions()["collected_payments"]))
 
 
 def assert_close(estimate: int, payers: list):

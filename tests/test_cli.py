@@ -61,3 +61,14 @@ def test_a_job_does_not_write_as_of_the_default_time(books, capsys):
     with pytest.raises(SystemExit):
         main(["billing_run", "--source", books, "--target", books])
     assert "must be given --as-of" in capsys.readouterr().err
+
+
+def test_sql_sees_the_tables_as_jobs_have_left_them(books, capsys):
+    main(["billing_run", "--source", books, "--target", books, "--as-of", "2025-07-01"])
+    query = """
+        SELECT plan, count(*), (SELECT count(*) FROM events)
+        FROM invoices JOIN active_subscriptions ON active_subscriptions.id = subscription_id
+        GROUP BY plan
+    """
+    assert main(["run_sql", "--source", books, "--query", query]) == 0
+    assert "|Pro|6|0|" in capsys.readouterr().out.replace(" ", "")

@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 
 from subtally.billing import queries as billing
+from subtally.learning import queries as learning
 from subtally.metrics import queries as metrics
 from subtally.quality import queries as quality
 from tests.support import STANDARD_PLANS, at, shown, write_books
@@ -19,6 +20,10 @@ def subscription(key, started_at, cancelled_at=None, *, plan="basic", cycle="mon
     return key, owner, plan, "active", cycle, started_at, cancelled_at
 
 
+def invoice(key, status, period_start, period_end="2025-12-31", *, owner="c"):
+    return key, "s", owner, 199, "ZAR", status, period_start, period_end, None, period_start
+
+
 def test_annual_revenue_loses_no_cent_to_twelfths(spark, books_with):
     rows = [subscription(n, "2025-01-01", cycle="annual") for n in range(1251)]
     summary = metrics.mrr_summary(spark, books_with(subscriptions=rows))
@@ -105,6 +110,70 @@ def test_a_duplicate_charge_is_at_most_ten_minutes_late(spark, books_with):
     assert shown(repeats, "id", "previous_id", "gap_seconds") == ["1 0 600"]
 
 
+def test_only_debts_that_status_and_payments_agree_on_are_chased(spark, books_with):
+    books = books_with(
+        invoices=[
+            invoice("part paid", "unpaid", "2025-11-20"),
+            invoice("paid, not booked", "unpaid", "2025-01-01"),
+            invoice("booked, no payment", "paid", "2025-01-01"),
+            invoice("just overdue", "unpaid", "2025-12-20", owner="d"),
+            invoice("still retried", "unpaid", "2025-12-21", owner="d"),
+        ],
+        payments=[
+            (1, "part paid", "c", 199, None, "failed", "2025-11-21"),
+            (2, "part paid", "c", 99, None, "succeeded", "2025-11-25"),
+            (3, "part paid", "c", 100, None, "succeeded", "2026-01-02"),
+            (4, "paid, not booked", "c", 199, None, "succeeded", "2025-01-02"),
+        ],
+    )
+    assert sorted(shown(billing.dunning_queue(spark, books))) == [
+        "c ZAR 1 100.00 30 1 2025-11-25T00:00 final_notice",
+        "d ZAR 1 199.00 0 0 None reminder",
+    ]
+
+
+def test_a_period_reissued_after_a_void_invoice_is_in_order(spark, books_with):
+    books = books_with(
+        subscriptions=[subscription("s", "2025-01-01", "2025-04-15")],
+        invoices=[
+            invoice(1, "void", "2025-01-01", "2025-01-31"),
+            invoice(2, "paid", "2025-01-01", "2025-01-31"),
+            invoice(3, "void", "2025-01-31", "2025-03-02"),
+            invoice(4, "paid", "2025-03-02", "2025-04-01"),
+            invoice(5, "unpaid", "2025-03-02", "2025-04-01"),
+            invoice("proration", "paid", "2025-04-01", "2025-04-30"),
+        ],
+    )
+    findings = quality.reconcile_billing_periods(spark, books)
+    assert sorted(shown(findings, "period_start", "amount_billed", "finding")) == [
+        "2025-01-31 0.00 voided",
+        "2025-03-02 398.00 billed_twice",
+        "2025-04-01 0.00 missed",
+    ]
+
+
+def test_a_young_subscription_does_not_shorten_the_expected_lifetime(spark, books_with):
+    rows = [
+        subscription("left after 45 days", "2023-01-01", "2023-02-15"),
+        subscription("stayed", "2023-01-01"),
+        subscription("ten days old", "2025-12-22"),
+    ]
+    expected = learning.expected_lifetime_value(spark, books_with(subscriptions=rows)).first()
+    assert expected.expected_days == (45 + 730) / 2
+    assert expected.expected_billings == (2 + 25) / 2 * 199
+
+
+def test_accounts_link_through_a_chain_of_emails_and_names(spark, books_with):
+    ids = [f"{n * 7 % 20:02d}" for n in range(20)]
+    rows = [
+        (key, f"Firm {n // 2}", f"{(n + 1) // 2}@mail.example" + " " * (n % 2), "ZA", "2025-01-01")
+        for n, key in enumerate(ids)
+    ]
+    rows.append(("abroad", "Firm 0", "abroad@mail.example", None, "2025-01-01"))
+    firms = metrics.linked_accounts(spark, books_with(customers=rows))
+    assert sorted(shown(firms, "group_id", "group_size")) == ["00 20"] * 20 + ["abroad 1"]
+
+
 def test_the_stored_table_audit_finds_each_kind_of_fault(spark, books_with):
     books = books_with(
         customers=[

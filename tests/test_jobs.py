@@ -3,10 +3,11 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from subtally.metrics.queries import mrr_summary
-from subtally.plans import billing, loads, rebuild, setup, summaries
+from subtally.plans import billing, loads, publishing, rebuild, setup, summaries
 from subtally.plans.publishing import publish_metrics
 from subtally.quality.queries import audit_stored_tables, reconcile_prorations
 from subtally.schema import INVOICES, STORED_TABLES
@@ -17,6 +18,7 @@ from tests.support import (
     at,
     inbound,
     land_file,
+    settings,
     shown,
     write_books,
 )
@@ -273,6 +275,38 @@ def test_a_refresh_writes_only_the_months_that_gain_and_counts_nothing_twice(
     assert rewritten == [["2025-01-01"], []]
 
 
+@pytest.mark.parametrize("refreshed_first", [True, False])
+def test_a_payment_that_is_also_loaded_counts_once(spark, source_with, target, refreshed_first):
+    source = source_with(payments=[("p", "i", "c", 100, None, "succeeded", "2026-01-01")])
+    summaries.refresh_monthly_revenue(spark, source, target)
+    offered = inbound(1, "payments", invoice_id="i", customer_id="c", amount="7")
+    land_file(source, "inbound_records", [offered])
+    if refreshed_first:
+        summaries.refresh_monthly_revenue(spark, source, target)
+    loads.load_inbound_records(spark, source, source)
+    refreshed = summaries.refresh_monthly_revenue(spark, source, target)
+    assert shown(refreshed, "total_payments", "revenue") == ["2 107.00"]
+
+
+def test_a_failed_publication_leaves_the_earlier_one(spark, source_with, target, monkeypatch):
+    def published():
+        return {path: path.read_bytes() for path in Path(target).rglob("*") if path.is_file()}
+
+    def export_or_fail(rows, folder, export=publishing.export_json):
+        export(rows, folder)
+        if "nrr_pct" in rows.columns:
+            raise ConnectionError("failure staged by the test")
+
+    source = source_with()
+    publish_metrics(spark, source, target)
+    earlier = published()
+    land_file(source, "subscriptions", [("t", "c", "pro", "active", "monthly", "2024-12-01")])
+    monkeypatch.setattr(publishing, "export_json", export_or_fail)
+    with pytest.raises(ConnectionError):
+        publish_metrics(spark, source, target)
+    assert published() == earlier
+
+
 def test_publishing_again_replaces_each_report(spark, source_with, target):
     def published(report):
         lines = Path(target, report, "records.json").read_text().splitlines()
@@ -314,3 +348,15 @@ def test_compacting_frees_a_clone_from_its_source(spark, source_with, target):
     assert_same_books(after, before)
     for rows in after.stored_tables().values():
         assert all(target in path for path in rows.inputFiles())
+
+
+def test_compacting_keeps_customers_together_and_splits_the_largest(spark, awkward_books, target):
+    Books.open(spark, awkward_books).clone_into(target, [INVOICES])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        setup.compact(spark, target)
+    files = sorted(Path(target).glob("tables/invoices/*/part-*"))
+    customers_by_file = [pq.read_table(file)["customer_id"].to_pylist() for file in files]
+    customers = [customer for in_file in customers_by_file for customer in in_file]
+    assert customers == sorted(customers)
+    reseller = max(customers, key=customers.count)
+    assert sum(reseller in in_file for in_file in customers_by_file) > 1

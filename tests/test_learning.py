@@ -22,20 +22,6 @@ from tests.support import (
 
 BACKTEST = at("2025-07-01")
 
-EARLY_CHURN_EXAMPLES = """
-SELECT billing_cycle = 'annual' AS annual, trial_ends_at IS NOT NULL AS trial,
-       price_monthly / 1000 AS price,
-       (
-           SELECT first(payments.status ORDER BY processed_at, payments.id) = 'failed'
-           FROM payments JOIN invoices ON invoices.id = invoice_id
-           WHERE subscription_id = subscriptions.id
-       ) IS TRUE AS first_failed,
-       1 AS intercept,
-       (cancelled_at <= started_at + INTERVAL 180 DAYS) IS TRUE AS label
-FROM subscriptions JOIN plans ON plans.id = plan_id
-WHERE started_at + INTERVAL 180 DAYS <= TIMESTAMPTZ '2026-01-01'
-"""
-
 
 def judged(scores, score, outcome):
     """The scores and outcomes of the judged rows, and their area under the ROC curve."""
@@ -135,7 +121,7 @@ def test_just_the_right_cases_get_a_sound_score(spark, request, books, job, scor
 @pytest.mark.parametrize("books", ["medium_books", "awkward_books"])
 def test_odds_ratios_equal_newtons_method_on_all_examples(spark, request, books):
     books = request.getfixturevalue(books)
-    examples = run_sql(books, EARLY_CHURN_EXAMPLES).to_pandas().astype(float)
+    examples = run_sql(books, sql_definitions()["early_churn_examples"]).to_pandas().astype(float)
     labels, design = examples.pop("label").to_numpy(), examples.to_numpy()
     penalty, weights = np.diag([1.0, 1, 1, 1, 0]), np.zeros(5)
     for _ in range(30):

@@ -13,9 +13,18 @@ from subtally.operators.components import connected_components
 from subtally.operators.intervals import every_point, member_levels
 from subtally.operators.joins import lookup
 from subtally.operators.ordered import MAX_GROUP_ROWS_SETTING, OrderedGroups
-from subtally.operators.writes import apply_defaults, insert_if_absent, update_by_key
+from subtally.operators.sieve import SIEVE_WORDS_SETTING, sieve, sieve_apart
+from subtally.operators.writes import apply_defaults, delete_by_key, insert_if_absent, update_by_key
 from subtally.schema import PAYMENTS
-from tests.support import assert_same_rows, at, physical_plan, records, settings, shown
+from tests.support import (
+    NO_BROADCASTS,
+    assert_same_rows,
+    at,
+    physical_plan,
+    records,
+    settings,
+    shown,
+)
 
 
 @pytest.fixture
@@ -47,6 +56,7 @@ def test_scans_equal_plain_windows(spark, monkeypatch, lopsided, keys, max_group
             "total": F.sum("value").over(window),
             "whole": F.sum("value").over(Window.partitionBy(*keys)),
             "peak": F.max("value").over(window.rowsBetween(Window.unboundedPreceding, -1)),
+            "first": F.first("id").over(window),
             "latest": F.last(rare, ignorenulls=True).over(window),
             "before": F.lag("id").over(window),
         }
@@ -59,6 +69,7 @@ def test_scans_equal_plain_windows(spark, monkeypatch, lopsided, keys, max_group
         total=ordered.RunningSum("value"),
         whole=ordered.GroupSum("value"),
         peak=ordered.EarlierMax("value"),
+        first=ordered.First("id"),
         latest=ordered.Latest(rare),
         before=ordered.Previous("id"),
     )
@@ -89,6 +100,24 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark, lopsi
         assert "skew=true" in physical_plan(result)
 
 
+@pytest.mark.parametrize(("words", "most_strays"), [(1, 20_000), (200, 500), (2**20, 0)])
+def test_a_sieve_keeps_every_wanted_row_and_as_few_others_as_its_size_allows(
+    spark, words, most_strays
+):
+    table = spark.range(20_000).select(F.nullifzero("id").alias("key"))
+    batch = table.where("key IS NULL OR key % 20 = 0").select(F.col("key").cast("int"))
+    with settings(spark, {**NO_BROADCASTS, SIEVE_WORDS_SETTING: words}):
+        passed, rest = map(shown, sieve_apart(table, batch.union(batch), "key"))
+    assert sorted(passed + rest) == sorted(shown(table))
+    assert set(shown(batch)) <= set(passed)
+    assert len(passed) - batch.count() <= most_strays
+
+
+def test_an_empty_batch_lets_nothing_through(spark, lopsided):
+    with settings(spark, NO_BROADCASTS):
+        assert sieve(lopsided, lopsided.where("value > 100"), ["key", "time"]).isEmpty()
+
+
 def test_levels_equal_counting_at_every_point(frame):
     dice = random.Random(3)
     intervals = [
@@ -165,7 +194,12 @@ def test_insert_if_absent_keeps_existing_rows_and_adds_each_key_once(frame):
     assert_same_rows(insert_if_absent(once, offered, "name"), once)
 
 
-def test_update_by_key_writes_nulls_and_ignores_unknown_keys(frame):
+def test_update_by_key_writes_nulls_and_ignores_unknown_keys(frame, at_both_sizes):
     target = frame([{"id": n, "plan": "old", "seats": n} for n in (1, 2, 3)])
     changes = frame([{"id": 1, "plan": "new"}, {"id": 2, "plan": None}, {"id": 9, "plan": "new"}])
     assert sorted(shown(update_by_key(target, changes, "id"))) == ["1 new 1", "2 None 2", "3 old 3"]
+
+
+def test_delete_by_key_removes_all_rows_of_a_key_and_no_others(frame, lopsided, at_both_sizes):
+    remaining = delete_by_key(lopsided, frame([{"key": 0}, {"key": None}, {"key": -1}]))
+    assert_same_rows(remaining, lopsided.where("key > 0"))

@@ -1,20 +1,25 @@
 """Properties of the physical plans that decide how the reports scale."""
 
-import inspect
 import re
 
 import pytest
 
 from subtally.cli import COMMANDS
-from tests.support import physical_plan, settings
+from tests.support import NO_BROADCASTS, physical_plan, settings
 
-REPORTS = [name for name, f in COMMANDS.items() if "target" not in inspect.signature(f).parameters]
+REPORTS = [name for name, function in COMMANDS.items() if function.__module__.endswith(".queries")]
 
 # The reports that insist on a broadcast, and what bounds it.
 BOUNDED_BROADCASTS = {
     "signup_cohorts": "one row per calendar month",
     "revenue_concentration": "one row per slice",
     "billing_anomalies": "one row per slice",
+    "apply_plan_changes": "the words of a sieve",
+    "check_foreign_keys": "the words of a sieve",
+    "check_unique": "the words of a sieve",
+    "classify_plan_changes": "the words of a sieve",
+    "dunning_queue": "the words of a sieve",
+    "prorate_plan_changes": "the words of a sieve",
 }
 
 
@@ -27,7 +32,7 @@ def nodes(plan):
 @pytest.fixture(scope="module", params=REPORTS)
 def planned(request, spark, small_books):
     """A report's name, and its plan as it would be if every table were too large to broadcast."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(spark, NO_BROADCASTS):
         report = COMMANDS[request.param](spark, small_books)
         return request.param, report._jdf.queryExecution().executedPlan()
 

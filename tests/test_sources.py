@@ -99,6 +99,16 @@ def test_upserts_behave_like_a_dict(spark, tally, tmp_path, monkeypatch, size):
         assert sorted(shown(books.read(TALLY))) == sorted(f"{k} {v}" for k, v in expected.items())
 
 
+def test_a_batch_reads_the_latest_row_of_just_its_keys(spark, tally, tmp_path, at_both_sizes):
+    books = Books.open(spark, tmp_path)
+    batch = tally({"1": 0, "2": 0, "3": 0, None: 0, "absent": 0})
+    assert shown(books.read_touched(TALLY, batch)) == []
+    for changes in (dict.fromkeys(map(str, range(500)), 0), {"2": 1, "3": 1}, {"3": 2, None: 2}):
+        books = books.commit(Upsert(TALLY, tally(changes)))
+    assert sorted(shown(books.read_touched(TALLY, batch))) == ["1 0", "2 1", "3 2", "None 2"]
+    assert shown(books.read(TALLY).selectExpr("count(*)", "sum(count)")) == ["501 5"]
+
+
 def test_only_folders_out_of_use_are_listed_as_superseded(spark, tally, tmp_path):
     old, kept = Append(TALLY, tally({"old": 1})), Append(OTHER, tally({"kept": 1}))
     Books.open(spark, tmp_path).commit(old, kept).commit(Replace(TALLY, tally({"new": 1})))

@@ -1,5 +1,6 @@
 """A stream's result does not depend on order, batch sizes, restarts or crashes."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -29,6 +30,7 @@ FOLLOWED_TABLES = {
 INVOICE = ("i", "s", "c", 100, "ZAR", "unpaid", "2025-01-01", "2025-01-31", None, "2025-01-01")
 
 
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", FOLLOWED_TABLES)
 def test_shuffled_files_and_crashes_give_the_defined_result(spark, tmp_path, monkeypatch, name):
     tables, dice = awkward_tables(seed=2), random.Random(0)
@@ -89,6 +91,16 @@ def test_an_early_payment_waits_and_an_open_invoice_falls_overdue(spark, tmp_pat
     assert states("2025-01-13") == (["60.00 overdue"], 0)
 
 
+def test_a_file_written_long_before_it_lands_still_counts(spark, tmp_path):
+    signup = (1, "c", "signup", None, "pro", "2025-01-01")
+    source, target = write_books(tmp_path, customer_events=[signup]), str(tmp_path / "target")
+    stream_customer_state(spark, source, target)
+    late = land_file(source, "customer_events", [(2, "c", "churn", "pro", None, "2025-02-01")])
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(late, (a_year_ago, a_year_ago))
+    assert shown(stream_customer_state(spark, source, target), "state") == ["churned"]
+
+
 def test_a_stream_with_an_interval_picks_up_files_until_it_is_stopped(spark, tmp_path):
     source = write_books(tmp_path, customer_events=[(1, "c", "signup", None, "pro", "2025-01-01")])
     with ThreadPoolExecutor(1) as pool:
