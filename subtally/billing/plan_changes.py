@@ -16,6 +16,7 @@ from subtally.operators.sieve import sieve
 from subtally.operators.state_machine import run_state_machine
 from subtally.operators.writes import apply_defaults, update_by_key
 from subtally.schema import CUSTOMER_EVENTS, INVOICES, MONEY
+from subtally.session import stage
 
 # A change must lie at least this many days after the start and before the time of the run.
 SETTLING_DAYS = 30
@@ -144,7 +145,7 @@ def replay_plan_changes(
         "changed_at",
         *named(initial="old_plan_id", target=F.when(_is_timely(as_of), F.col("new_plan_id"))),
     )
-    steps = lookup(steps, _moves_onto(plans), "target", "left").drop("target")
+    steps = lookup(stage(steps), _moves_onto(plans), "target", "left").drop("target")
     steps = steps.withColumn("moves", F.coalesce("moves", F.create_map()))
     replayed = run_state_machine(steps, "subscription_id", ["changed_at", "request_id"])
     replayed = replayed.withColumnsRenamed(

@@ -1,14 +1,17 @@
 """Collecting invoices: which are paid, and how much retries win back."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtally.functions.columns import named
-from subtally.functions.dates import month_of
+from subtally.functions.dates import instant, month_of
 from subtally.functions.ids import derived_id
 from subtally.functions.money import money_sum, percent, ratio
 from subtally.metrics.revenue import has_succeeded, succeeded
 from subtally.operators.ordered import First, OrderedGroups, RunningSum
+from subtally.operators.sieve import sieve
 
 
 def settle_invoices(invoices: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -37,6 +40,26 @@ def settle_invoices(invoices: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
+def newly_paid_invoices(invoices: DataFrame, payments: DataFrame, as_of: datetime) -> DataFrame:
+    """The unpaid invoices that the payments up to ``as_of`` cover, marked paid at the last of them.
+
+    Unlike in ``settle_invoices``, one instalment is not enough, so the rest can still be chased.
+    """
+    unpaid = invoices.where(F.col("status") == "unpaid")
+    so_far = succeeded(payments).where(F.col("processed_at") <= instant(as_of))
+    received = (
+        sieve(so_far, unpaid.withColumnRenamed("id", "invoice_id"), "invoice_id")
+        .groupBy(F.col("invoice_id").alias("id"))
+        .agg(*named(collected=F.sum("amount"), collected_at=F.max("processed_at")))
+    )
+    return (
+        unpaid.join(received, "id")
+        .where(F.col("collected") >= F.col("amount"))
+        .withColumns({"status": F.lit("paid"), "paid_at": F.col("collected_at")})
+        .select(invoices.columns)
+    )
+
+
 def settle_periods(periods: DataFrame, invoices: DataFrame, payments: DataFrame) -> DataFrame:
     """Add ``status`` and ``paid_at`` to a billing schedule, from the money that came in for it.
 

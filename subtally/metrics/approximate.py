@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from subtally.functions.columns import named
-from subtally.metrics.revenue import monthly_revenue, paying_customers, succeeded, with_country
+from subtally.functions.dates import month_of
+from subtally.metrics.revenue import paying_customers, succeeded, with_country
 from subtally.operators.intervals import every_point
 
 # 2^15 HyperLogLog registers: at most 32 KB a sketch, and a standard error under 0.6%.
@@ -23,9 +24,9 @@ def approx_paying_customers(payments: DataFrame, customers: DataFrame) -> DataFr
     The totals come from merging the sketches of the finest level, not from another pass.
     """
     cells = (
-        with_country(monthly_revenue(payments, "customer_id"), customers)
+        with_country(succeeded(payments).withColumn("month", month_of("processed_at")), customers)
         .groupBy("month", "country")
-        .agg(*named(payments=F.sum("total_payments"), payers=_payer_sketch()))
+        .agg(*named(payments=F.count("*"), payers=_payer_sketch()))
     )
     levels = F.lit(["month_country", "month", "country", "all"])
     return (

@@ -16,6 +16,7 @@ from subtally.metrics.pricing import is_active, priced, with_old_and_new_plan
 from subtally.metrics.revenue import has_succeeded, succeeded
 from subtally.operators.joins import flag_matches, stack
 from subtally.operators.ordered import OrderedGroups, Previous
+from subtally.operators.sieve import sieve
 from subtally.schema import MONEY_TOTAL
 
 
@@ -157,7 +158,7 @@ def reconcile_prorations(events: DataFrame, plans: DataFrame, invoices: DataFram
     billed = money("amount").alias("amount")
     bills = not_void(invoices).select("customer_id", "period_start", billed)
     expected = F.col("expected")
-    return flag_matches(due, bills.distinct(), "is_billed").select(
+    return flag_matches(due, sieve(bills, due, bills.columns).distinct(), "is_billed").select(
         "event_id",
         "customer_id",
         "days",

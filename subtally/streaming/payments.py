@@ -8,7 +8,7 @@ from subtally.functions.money import money_sum, percent, ratio
 from subtally.metrics.revenue import has_failed, monthly_revenue, succeeded, with_country
 from subtally.operators.writes import added_totals
 from subtally.schema import BIGINT, DATE, MONEY_TOTAL, PAYMENTS, TEXT, plain_table
-from subtally.sources.books import Books, Change, Upsert
+from subtally.sources.books import Books, Change, Replace, Upsert
 from subtally.streaming.runner import Pace, read_stream, run_stream
 
 COUNTRY_REVENUE = plain_table(
@@ -61,24 +61,38 @@ def stream_payment_failure_rate(
     """Keep the share of failing attempts per payment method, over a week that slides by day."""
     payments = read_stream(Books.open(spark, source), PAYMENTS, pace)
     return run_stream(
-        payment_failure_rate(payments),
+        daily_attempts(payments),
         Books.open_target(spark, target),
         FAILURE_RATES,
-        lambda changed, _: [Upsert(FAILURE_RATES, changed)],
+        lambda days, _: [Replace(FAILURE_RATES, weekly_failure_rate(days))],
         pace,
+        output_mode="complete",
     )
 
 
-def payment_failure_rate(payments: DataFrame) -> DataFrame:
-    """Attempts and failures per method in the seven days from each midnight, stream or batch."""
-    week = F.window("processed_at", "7 days", "1 day")
+def daily_attempts(payments: DataFrame) -> DataFrame:
+    """Attempts and failures per day and method, from a stream or a batch."""
+    return payments.groupBy(F.date_trunc("day", "processed_at").alias("day"), "payment_method").agg(
+        *named(
+            attempts=F.count("*"),
+            failed=F.count_if(has_failed()),
+            failed_amount=money_sum("amount", where=has_failed()),
+        )
+    )
+
+
+def weekly_failure_rate(days: DataFrame) -> DataFrame:
+    """``daily_attempts`` over the seven days from each midnight.
+
+    Sliding the window over days rather than payments spares copying every payment seven times.
+    """
     return (
-        payments.groupBy(week, "payment_method")
+        days.groupBy(F.window("day", "7 days", "1 day"), "payment_method")
         .agg(
             *named(
-                attempts=F.count("*"),
-                failed=F.count_if(has_failed()),
-                failed_amount=money_sum("amount", where=has_failed()),
+                attempts=F.sum("attempts"),
+                failed=F.sum("failed"),
+                failed_amount=money_sum("failed_amount"),
             )
         )
         .withColumn("window_start", F.to_date("window.start"))

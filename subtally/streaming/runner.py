@@ -50,6 +50,7 @@ def run_stream(
     result: Table,
     changes_for: Callable[[DataFrame, Books], Iterable[Change]],
     pace: Pace,
+    output_mode: str = "update",
 ) -> DataFrame:
     """Commit ``changes_for(batch, books)`` for every batch, and return ``result`` as written.
 
@@ -76,7 +77,7 @@ def run_stream(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
-        stream.writeStream.outputMode("update")
+        stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{target.root}/_streams/{result.name}")
         .trigger(**trigger)
         .foreachBatch(commit_batch)

@@ -1,4 +1,4 @@
-"""Cases in which a plausible shortcut would give another answer."""
+"""Cases in which a plausible shortcut would give another answer. All rows are made up."""
 
 from datetime import timedelta
 

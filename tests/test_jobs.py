@@ -50,6 +50,7 @@ def assert_same_books(books: Books, other: Books):
     "job",
     [
         billing.billing_run,
+        billing.settlement_run,
         billing.apply_cancellations,
         billing.apply_reactivations,
         billing.plan_change_run,
@@ -103,6 +104,22 @@ def test_billing_in_place_catches_up_as_time_passes(spark, source_with):
     assert Books.open(spark, books).invoices.count() == 4
 
 
+def test_an_issued_invoice_is_booked_as_paid_by_its_last_instalment(spark, source_with):
+    books = source_with()
+    (invoice,) = shown(billing.billing_run(spark, books, books, at("2025-02-01")), "id")
+    instalments = [(n, invoice, "c", "99.50", None, "succeeded", f"2025-02-0{n}") for n in (2, 9)]
+    land_file(books, "payments", instalments)
+    assert billing.settlement_run(spark, books, books, at("2025-02-05")).isEmpty()
+    billing.settlement_run(spark, books, books, at("2025-02-10"))
+    billing.billing_run(spark, books, books, at("2025-03-03"))
+    invoices = Books.open(spark, books).invoices.orderBy("period_start")
+    assert shown(invoices, "status", "paid_at") == [
+        "void None",
+        "paid 2025-02-09T00:00",
+        "unpaid None",
+    ]
+
+
 def test_cancellations_are_written(spark, source_with, target):
     source = source_with(cancel_requests=[(1, "s", "2025-06-01"), (2, "s", "2025-05-01")])
     billing.apply_cancellations(spark, source, target)

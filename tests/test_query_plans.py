@@ -20,6 +20,7 @@ BOUNDED_BROADCASTS = {
     "classify_plan_changes": "the words of a sieve",
     "dunning_queue": "the words of a sieve",
     "prorate_plan_changes": "the words of a sieve",
+    "reconcile_prorations": "the words of a sieve",
 }
 
 
