@@ -111,7 +111,7 @@ def _parser() -> argparse.ArgumentParser:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.annotation is Pace:
         command.add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'")
-        command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
+        command.add_argument("--files-per-batch", type=int, help="most files in one batch")
         return
     is_required = parameter.default is inspect.Parameter.empty
     command.add_argument(

@@ -87,9 +87,9 @@ def kpi_snapshot(
     """
     figures = side_by_side(
         with_overall_arpu(summary),
-        churn.agg(F.max_by("churn_rate_pct", "month").alias("churn_rate_pct")),
+        _in_latest_month(churn, "churn_rate_pct"),
         average_top_ltv(top),
-        nrr.agg(F.max_by("nrr_pct", "month").alias("nrr_pct")),
+        _in_latest_month(nrr, "nrr_pct"),
         _curve_points(curve),
     )
     churn_pct = F.coalesce("churn_rate_pct", F.lit(0)).cast(_ONE_PLACE)
@@ -153,6 +153,11 @@ def _graded(report: DataFrame, band: Column, **metrics: str) -> DataFrame:
     )
 
 
+def _in_latest_month(report: DataFrame, column: str) -> DataFrame:
+    # Under ``max``, unlike ``max_by``, Spark knows that it need not sort the report first.
+    return report.agg(F.max(F.struct("month", column))[column].alias(column))
+
+
 def _curve_points(curve: DataFrame) -> DataFrame:
     previous = F.lag("running_mrr").over(Window.orderBy("month"))
     return curve.withColumn("previous", previous).agg(

@@ -19,7 +19,7 @@ PLAN_CHANGE_TYPES = ("upgrade", "downgrade")
 
 def new_mrr(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """Per month, the value of all subscriptions that start in their customer's first month."""
-    return _in_monthly_terms(_new(subscriptions, plans))
+    return _in_monthly_terms(_summed(_new(priced(subscriptions, plans))))
 
 
 def plan_change_mrr(events: DataFrame, plans: DataFrame) -> DataFrame:
@@ -27,20 +27,19 @@ def plan_change_mrr(events: DataFrame, plans: DataFrame) -> DataFrame:
 
     Event labels are trusted, so a mislabelled change counts negatively.
     """
-    return _in_monthly_terms(_changed(events, plans))
+    return _in_monthly_terms(_summed(_changed(events, plans)))
 
 
 def churned_mrr(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """Per month, the value of the subscriptions cancelled in it."""
-    return _in_monthly_terms(_churned(subscriptions, plans))
+    return _in_monthly_terms(_summed(_churned(priced(subscriptions, plans))))
 
 
 def mrr_movement(subscriptions: DataFrame, plans: DataFrame, events: DataFrame) -> DataFrame:
     """The four components and their net, for each month in which any of them occurs."""
-    parts = [_new(subscriptions, plans), _changed(events, plans), _churned(subscriptions, plans)]
-    components = ("new_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr")
-    aligned = stack(parts).groupBy("month").agg(*(money_sum(c).alias(c) for c in components))
-    return _in_monthly_terms(aligned.withColumn("net_new_mrr", net_movement()))
+    book = priced(subscriptions, plans)
+    totals = _summed(stack([_new(book), _changed(events, plans), _churned(book)]))
+    return _in_monthly_terms(totals.withColumn("net_new_mrr", net_movement()))
 
 
 def net_movement() -> Column:
@@ -55,36 +54,33 @@ def _in_monthly_terms(annual: DataFrame) -> DataFrame:
     return annual.select("month", *amounts).orderBy("month")
 
 
-def _new(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
-    started = (
-        priced(subscriptions, plans)
-        .groupBy("customer_id", month_of("started_at").alias("month"))
+def _summed(terms: DataFrame) -> DataFrame:
+    components = (column for column in terms.columns if column != "month")
+    return terms.groupBy("month").agg(*(money_sum(column).alias(column) for column in components))
+
+
+def _new(book: DataFrame) -> DataFrame:
+    return (
+        book.groupBy("customer_id", month_of("started_at").alias("month"))
         .agg(money_sum("annual_value").alias("value"))
+        .groupBy("customer_id")
+        .agg(*named(month=F.min("month"), new_mrr=F.min_by("value", "month")))
+        .drop("customer_id")
     )
-    first_months = started.groupBy("customer_id").agg(
-        *named(month=F.min("month"), value=F.min_by("value", "month"))
-    )
-    return first_months.groupBy("month").agg(money_sum("value").alias("new_mrr"))
 
 
 def _changed(events: DataFrame, plans: DataFrame) -> DataFrame:
     changes = events.where(F.col("event_type").isin(*PLAN_CHANGE_TYPES))
     rise, is_upgrade = list_price_change() * 12, F.col("event_type") == "upgrade"
-    return (
-        with_old_and_new_plan(changes, plans)
-        .groupBy(month_of("occurred_at").alias("month"))
-        .agg(
-            *named(
-                expansion_mrr=money_sum(rise, where=is_upgrade),
-                contraction_mrr=money_sum(-rise, where=~is_upgrade),
-            )
+    return with_old_and_new_plan(changes, plans).select(
+        *named(
+            month=month_of("occurred_at"),
+            expansion_mrr=F.when(is_upgrade, rise),
+            contraction_mrr=F.when(~is_upgrade, -rise),
         )
     )
 
 
-def _churned(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
-    return (
-        priced(subscriptions.where(F.col("cancelled_at").isNotNull()), plans)
-        .groupBy(month_of("cancelled_at").alias("month"))
-        .agg(money_sum("annual_value").alias("churned_mrr"))
-    )
+def _churned(book: DataFrame) -> DataFrame:
+    cancelled = book.where(F.col("cancelled_at").isNotNull())
+    return cancelled.select(*named(month=month_of("cancelled_at"), churned_mrr="annual_value"))

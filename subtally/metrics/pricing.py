@@ -15,9 +15,10 @@ def with_plan(rows: DataFrame, plans: DataFrame, prefix: str = "", how: str = "i
 
     The new columns take the same prefix. An inner join leaves out rows with an unknown plan.
     """
-    catalogue = plans.drop("max_seats").withColumnsRenamed({"id": "plan_id", "name": "plan"})
-    prefixed = catalogue.toDF(*(prefix + column for column in catalogue.columns))
-    return lookup(rows, prefixed, f"{prefix}plan_id", how)
+    renamed = {"id": "plan_id", "name": "plan"}
+    columns = (column for column in plans.columns if column != "max_seats")
+    catalogue = plans.selectExpr([f"`{c}` AS `{prefix}{renamed.get(c, c)}`" for c in columns])
+    return lookup(rows, catalogue, f"{prefix}plan_id", how)
 
 
 def with_old_and_new_plan(rows: DataFrame, plans: DataFrame, how: str = "left") -> DataFrame:

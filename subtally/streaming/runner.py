@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from subtally.schema import Table
 from subtally.session import set_if_unset, temporary_staging
 from subtally.sources.books import Books, Change
-from subtally.sources.parquet import verify_schema
+from subtally.sources.parquet import SchemaError, verify_schema
 
 # State per customer or event outgrows the heap, so by default it is kept on disk.
 _STATE_SETTINGS = {
@@ -27,19 +27,25 @@ class Pace:
     """How a job takes its input.
 
     Without an ``interval``, such as "1 minute", it works through what has arrived and stops.
-    ``files_per_batch`` bounds the size of a batch; the remaining files follow in later ones.
+    ``files_per_batch`` bounds the size of a batch; the remaining files follow in later ones. Every
+    batch scans the tables that it updates, so a large backlog is cheapest without a bound.
     """
 
     interval: str | None = None
-    files_per_batch: int = 1_000
+    files_per_batch: int | None = None
 
 
 def read_stream(books: Books, table: Table, pace: Pace) -> DataFrame:
     """Follow a table's Parquet file or folder under its declared schema."""
+    if table.name in books.tables:
+        raise SchemaError(
+            f"Table {table.name} is kept by jobs, whose rows a stream would miss. "
+            "Follow the folder that its files land in."
+        )
     verify_schema(books.spark, table, books.plain_path(table))
-    reader = books.spark.readStream.schema(table.ddl).options(
-        maxFilesPerTrigger=pace.files_per_batch, maxFileAge=_ANY_FILE_AGE
-    )
+    reader = books.spark.readStream.schema(table.ddl).option("maxFileAge", _ANY_FILE_AGE)
+    if pace.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # The file source refuses the path of a single file, but accepts a pattern that matches it.
     return reader.parquet(f"{books.root}/{{{table.name}}}.parquet")
 

@@ -9,7 +9,11 @@ import pytest
 from subtally.metrics.queries import mrr_summary
 from subtally.plans import billing, loads, publishing, rebuild, setup, summaries
 from subtally.plans.publishing import publish_metrics
-from subtally.quality.queries import audit_stored_tables, reconcile_prorations
+from subtally.quality.queries import (
+    audit_stored_tables,
+    reconcile_billing_periods,
+    reconcile_prorations,
+)
 from subtally.schema import INVOICES, STORED_TABLES
 from subtally.sources.books import Books
 from tests.support import (
@@ -68,6 +72,26 @@ def test_a_job_keeps_the_write_rules_and_a_rerun_changes_nothing(spark, medium_b
     assert_same_books(Books.open(spark, target), once)
 
 
+def test_the_nightly_jobs_together_leave_sound_books_and_nothing_to_do(spark, small_books, target):
+    def run_night():
+        for job in (
+            loads.load_inbound_records,
+            loads.merge_subscription_changes,
+            billing.apply_cancellations,
+            billing.apply_reactivations,
+            billing.billing_run,
+            billing.plan_change_run,
+            billing.settlement_run,
+        ):
+            job(spark, small_books, target)
+        return Books.open(spark, target)
+
+    after_one_night = run_night()
+    assert shown(audit_stored_tables(spark, target).where("violations > 0")) == []
+    assert reconcile_billing_periods(spark, target).where("finding = 'missed'").isEmpty()
+    assert_same_books(run_night(), after_one_night)
+
+
 def test_migration_creates_everything_once(spark, target):
     catalogue = setup.migrate_schema(spark, target)
     assert sorted(shown(catalogue.drop("id"))) == [

@@ -10,7 +10,9 @@ from pyspark.errors import StreamingQueryException
 
 from subtally.cli import COMMANDS
 from subtally.definitions import sql_definitions
+from subtally.plans.billing import billing_run
 from subtally.sources.books import Books
+from subtally.sources.parquet import SchemaError
 from subtally.streaming import inbound as inbound_streams
 from subtally.streaming import settlement
 from subtally.streaming.events import stream_customer_state
@@ -101,6 +103,13 @@ def test_a_file_written_long_before_it_lands_still_counts(spark, tmp_path):
     assert shown(stream_customer_state(spark, source, target), "state") == ["churned"]
 
 
+def test_a_stream_refuses_a_table_whose_rows_it_would_miss(spark, tmp_path):
+    books = write_books(tmp_path)
+    billing_run(spark, books, books)
+    with pytest.raises(SchemaError, match="invoices is kept by jobs"):
+        settlement.stream_invoice_settlement(spark, books)
+
+
 def test_a_stream_with_an_interval_picks_up_files_until_it_is_stopped(spark, tmp_path):
     source = write_books(tmp_path, customer_events=[(1, "c", "signup", None, "pro", "2025-01-01")])
     with ThreadPoolExecutor(1) as pool:
