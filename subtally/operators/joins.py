@@ -6,20 +6,37 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subtally.operators.skew import SALT, find_hot_keys, salted, spark_splits_hot_keys
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join rows, of which any share may have the same key, to a table with one row per key.
 
-    Spark broadcasts the table if it measures it as small, and otherwise spreads an oversized key
-    over many tasks. It only does the latter when the join has shuffles of its own, not when it
-    shares one with an aggregation by the same key before or after it. Null-safe equality
-    partitions differently from ``groupBy`` and so keeps them apart. It also makes null a key like
-    any other. Two lookups in a row on the same key would share a shuffle too, so join their tables
-    first. Of several keys name the most varied first, because Spark sorts fastest by that one.
+    No task gets all the rows of a hot key. If Spark measures the table as small, it broadcasts it.
+    If not, adaptive execution splits the key; and in a session where it would not, the key is
+    salted here, at the price of one more pass over the rows.
+
+    Null is a key like any other. Of several keys name the most varied first, because Spark sorts
+    fastest by that one. Two lookups in a row on the same key would share a shuffle that cannot be
+    split, so join their tables first.
     """
     keys = [on] if isinstance(on, str) else on
+    is_taken_care_of = spark_splits_hot_keys(rows.sparkSession) or fits_broadcast(table)
+    hot = None if is_taken_care_of else find_hot_keys(rows, keys)
+    if hot is None:
+        return null_safe_join(rows, table, keys, how)
+    return null_safe_join(*salted(rows, table, keys, hot), [*keys, SALT], how).drop(SALT)
+
+
+def null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An equi-join in which null equals null.
+
+    Spark splits a hot key only if the join has shuffles of its own, not when it shares one with an
+    aggregation before or after it. Null-safe equality partitions differently from ``groupBy``, and
+    so keeps the two apart.
+    """
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())

@@ -16,19 +16,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from subtally.functions.columns import ColumnOrName, as_column
-from subtally.operators.joins import lookup
+from subtally.operators.joins import null_safe_join
+from subtally.operators.skew import find_hot_keys, shuffle_partitions
 from subtally.session import checkpoint
 
-# A group with more rows than this is sliced. It affects speed only, never a result.
-MAX_GROUP_ROWS_SETTING = "spark.subtally.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 200_000
-
-# With more oversized groups than this, all rows are sliced and no list of groups is kept.
-MAX_LISTED_GROUPS = 1_000
-
-# Group sizes are estimated from a share of the keys: this many of a group that is at the limit.
-_KEYS_COUNTED_AT_LIMIT = 200
-
 # Slices are hashed to tasks; several per task even out the collisions.
 _SLICES_PER_TASK = 4
 _SLICE = "_slice"
@@ -174,10 +165,8 @@ class OrderedGroups:
         oversized = _in_oversized_group(rows, keys)
         if oversized is None:
             return cls(rows, keys, order)
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        in_ranges = rows.where(oversized).repartitionByRange(
-            tasks * _SLICES_PER_TASK, *keys, *order
-        )
+        slices = shuffle_partitions(rows.sparkSession) * _SLICES_PER_TASK
+        in_ranges = rows.where(oversized).repartitionByRange(slices, *keys, *order)
         # Range bounds differ from run to run; the checkpoint fixes each row's slice for good.
         sliced = checkpoint(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
         whole = rows.where(~oversized).withColumn(_SLICE, F.lit(_UNSLICED))
@@ -200,7 +189,7 @@ class OrderedGroups:
             {name: function.within_slice(window) for name, function in functions.items()}
         )
         if is_sliced:
-            rows = lookup(rows, self._carried(functions), part, "left")
+            rows = null_safe_join(rows, self._carried(functions), part, "left")
             combined = {
                 name: function.combine(F.col(name), F.col("_carried")[name])
                 for name, function in functions.items()
@@ -235,16 +224,10 @@ def _in_oversized_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for every group too large for one task, or None if there is none."""
     if not keys:
         return F.lit(True)
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    # An estimate by hash spares a shuffle of every key. If it errs, a group near the limit is
-    # sliced needlessly or left whole; all rows are processed either way.
-    group, share = F.xxhash64(*keys), min(_KEYS_COUNTED_AT_LIMIT / limit, 1.0)
-    counted = rows.select(*keys).sample(share, seed=0).groupBy(group.alias("group")).count()
-    too_large = counted.where(F.col("count") > limit * share)
-    oversized = too_large.orderBy("group").take(MAX_LISTED_GROUPS + 1)
-    if len(oversized) > MAX_LISTED_GROUPS:
-        return F.lit(True)
-    return group.isin([row.group for row in oversized]) if oversized else None
+    hot = find_hot_keys(rows, keys)
+    if hot is None:
+        return None
+    return F.lit(True) if hot.has_more else hot.is_listed
 
 
 def _through_current(window: WindowSpec) -> WindowSpec:

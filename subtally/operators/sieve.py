@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.operators.joins import fits_broadcast
+from subtally.operators.skew import hashing_like
 
 # The most rows that a filter can have. By default it takes up to 40 MB and, for five million keys,
 # lets about one other row in seventy through. This affects speed only, never a result.
@@ -45,9 +46,7 @@ def sieve_apart(
         return table, table.where(F.lit(False))
     keys = [on] if isinstance(on, str) else on
     words = int(table.sparkSession.conf.get(SIEVE_WORDS_SETTING, str(DEFAULT_SIEVE_WORDS)))
-    types = dict(table.dtypes)
-    # Equal values of different types hash differently.
-    wanted = batch.withColumns({key: F.col(key).try_cast(types[key]) for key in keys})
+    wanted = hashing_like(batch, table, keys)
     hashed = F.xxhash64(*keys)
     word, bits = F.pmod(hashed, words), _bits(hashed)
     bloom = F.broadcast(

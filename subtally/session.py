@@ -20,12 +20,17 @@ _PREFERRED_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # The rows of one key compress well, so by bytes a hot partition looks smaller than it is.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    # One more shuffle is always cheaper than a task with a third of the rows.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 # These can only be chosen before a session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Without this, a shuffle of over 2,000 partitions hides its hot keys from adaptive execution.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
     # A stream runs the same plans for every batch; with Spark's 100 entries it recompiles them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression doubles the calls needed to build a plan.

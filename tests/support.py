@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 
 from subtally import schema
 from subtally.functions.dates import in_utc
-from subtally.operators.ordered import MAX_GROUP_ROWS_SETTING
 from subtally.operators.sieve import SIEVE_WORDS_SETTING
+from subtally.operators.skew import MAX_GROUP_ROWS_SETTING
 
 TABLES = {table.name: table for table in vars(schema).values() if isinstance(table, schema.Table)}
 

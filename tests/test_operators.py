@@ -1,6 +1,7 @@
 """The general operators, held against plain windows and brute force."""
 
 import random
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
@@ -8,14 +9,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from subtally.functions.columns import named
-from subtally.operators import ordered, state_machine
+from subtally.operators import ordered, skew, state_machine
 from subtally.operators.components import connected_components
 from subtally.operators.intervals import every_point, member_levels
-from subtally.operators.joins import lookup
-from subtally.operators.ordered import MAX_GROUP_ROWS_SETTING, OrderedGroups
+from subtally.operators.joins import lookup, null_safe_join
+from subtally.operators.ordered import OrderedGroups
 from subtally.operators.sieve import SIEVE_WORDS_SETTING, sieve, sieve_apart
+from subtally.operators.skew import MAX_GROUP_ROWS_SETTING
 from subtally.operators.writes import apply_defaults, delete_by_key, insert_if_absent, update_by_key
 from subtally.schema import PAYMENTS
+from subtally.session import STARTUP_SETTINGS
 from tests.support import (
     NO_BROADCASTS,
     assert_same_rows,
@@ -48,7 +51,7 @@ def lopsided(spark):
     ids=["whole groups", "sliced groups", "too many to list", "one group"],
 )
 def test_scans_equal_plain_windows(spark, monkeypatch, lopsided, keys, max_group_rows, max_listed):
-    monkeypatch.setattr(ordered, "MAX_LISTED_GROUPS", max_listed)
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", max_listed)
     rare, is_kept = F.when(F.col("id") % 400 == 7, F.col("value")), F.col("total") % 5 == 0
     window = Window.partitionBy(*keys).orderBy("time", "id")
     expected = lopsided.withColumns(
@@ -100,6 +103,31 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark, lopsi
         assert "skew=true" in physical_plan(result)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_lookup_salts_hot_keys_where_spark_would_not_split_them(spark, lopsided, how):
+    table = spark.range(0, 300, 2).select(*named(key=F.col("id").cast("int"), found="id"))
+    not_adaptive = {"spark.sql.adaptive.enabled": False, MAX_GROUP_ROWS_SETTING: 100}
+    with settings(spark, {**NO_BROADCASTS, **not_adaptive}):
+        placed = lookup(lopsided, table, "key", how).withColumn("task", F.spark_partition_id())
+        placed = placed.toArrow()
+    assert_same_rows(placed.drop_columns("task"), null_safe_join(lopsided, table, ["key"], how))
+    hot_key = None if how == "left_anti" else 0
+    assert len({row["task"] for row in records(placed) if row["key"] == hot_key}) > 1
+
+
+@pytest.mark.parametrize(
+    ("partitions", "started_with", "splits"),
+    [("2000", {}, True), ("2001", {}, False), ("2001", STARTUP_SETTINGS, True)],
+)
+def test_a_wide_shuffle_shows_its_hot_keys_only_if_told_to(partitions, started_with, splits):
+    chosen = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": partitions,
+    }
+    assert skew.spark_splits_hot_keys(SimpleNamespace(conf=chosen | started_with)) == splits
+
+
 @pytest.mark.parametrize(("words", "most_strays"), [(1, 20_000), (200, 500), (2**20, 0)])
 def test_a_sieve_keeps_every_wanted_row_and_as_few_others_as_its_size_allows(
     spark, words, most_strays

@@ -85,3 +85,11 @@ def test_a_result_is_rebuilt_the_same_after_executors_are_lost(spark, awkward_bo
     records(result)
     lose_all_executors(spark)
     assert_same_rows(result, run_sql(awkward_books, sql_definitions()[name]))
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", ["top_ltv", "cohort_retention", "revenue_cube", "plan_change_run"])
+def test_salted_joins_give_the_same_result(spark, awkward_books, name):
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        result = COMMANDS[name](spark, awkward_books)
+        assert_same_rows(result, run_sql(awkward_books, sql_definitions()[name]))
