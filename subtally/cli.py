@@ -8,8 +8,9 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +22,10 @@ from subtally.learning import queries as learning_queries
 from subtally.metrics import queries as metric_queries
 from subtally.plans import billing, loads, publishing, rebuild, scoring, setup, summaries
 from subtally.quality import queries as quality_queries
-from subtally.session import build_session, checkpoint
+from subtally.schema import SchemaError
+from subtally.session import build_session, checkpoint, temporary_staging
 from subtally.sources.books import ConcurrentCommitError
 from subtally.sources.json_records import export_json
-from subtally.sources.parquet import SchemaError
 from subtally.streaming import events, inbound, payments, settlement
 from subtally.streaming.runner import Pace
 
@@ -53,15 +54,18 @@ _HELP = {
     "query": "a SELECT statement in Spark SQL",
     "table": "name of the table",
     "url": "JDBC URL of the database",
+    "range_column": "date or timestamp column by which the table is divided",
     "ranges": "how many connections read each table",
     "events_table": "name of the event log in the database",
+    "first_day": "first day of the span, as YYYY-MM-DD",
+    "last_day": "last day of the span, as YYYY-MM-DD",
     "n": "how many rows make the top",
     "as_of": f"time of the run, in ISO format or 'now' (default {DEFAULT_AS_OF:%Y-%m-%d})",
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status, which is 1 if it reports a failed check."""
+    """Run one command. The exit status is 1 if it reports a failed check, and 2 if it fails."""
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     if options.get("target") and options.get("as_of") is DEFAULT_AS_OF:
@@ -73,12 +77,22 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("subtally").setLevel(logging.INFO)
 
+    spark = build_session()
     try:
-        result = function(build_session(), **options)
+        with temporary_staging(spark):
+            return _deliver(function(spark, **options), output, output_format, rows)
     except (SchemaError, ConcurrentCommitError) as error:
         log.error("%s", error)
-        return EXIT_CANNOT_RUN
+    except AnalysisException as error:
+        log.error("%s", error.getMessage())
+    except Exception:
+        # Left to Python, this would exit with 1 and pass for a failed check.
+        log.exception("%s failed", function.__name__)
+    return EXIT_CANNOT_RUN
 
+
+def _deliver(result: DataFrame, output: str | None, output_format: str, rows: int) -> int:
+    """Print or save a result, and return the exit status."""
     reports_checks = "passed" in result.columns
     if reports_checks:
         result = checkpoint(result)
@@ -113,10 +127,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'")
         command.add_argument("--files-per-batch", type=int, help="most files in one batch")
         return
+    readers = {datetime: _timestamp, date: date.fromisoformat, int: int}
     is_required = parameter.default is inspect.Parameter.empty
     command.add_argument(
         "--" + parameter.name.replace("_", "-"),
-        type={datetime: _timestamp, int: int}.get(parameter.annotation, str),
+        type=readers.get(parameter.annotation, str),
         required=is_required,
         default=None if is_required else parameter.default,
         help=_HELP.get(parameter.name),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subtally.functions.dates import DEFAULT_AS_OF
 from subtally.ingest.records import completed_inserts
-from subtally.schema import INBOUND_RECORDS, STORED_TABLES
+from subtally.schema import INBOUND_RECORDS, stored_table
 from subtally.sources.books import Books
 
 
@@ -15,4 +15,4 @@ def apply_defaults(
 ) -> DataFrame:
     """The inserts offered to one table, completed with its defaults as they would be stored."""
     feed = Books.open(spark, source).read(INBOUND_RECORDS)
-    return completed_inserts(feed, STORED_TABLES[table], as_of)
+    return completed_inserts(feed, stored_table(table), as_of)

@@ -1,6 +1,6 @@
 """The jobs that keep small summaries of the payments table, so that readers need not scan it."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from subtally.functions.columns import named
 from subtally.functions.dates import DEFAULT_AS_OF
 from subtally.ingest.payments import first_claims, offered_payments
 from subtally.ingest.records import accepted
-from subtally.metrics.approximate import daily_payer_sketches, trailing_payers
+from subtally.metrics.approximate import daily_payer_sketches, payers_between, trailing_payers
 from subtally.metrics.revenue import monthly_revenue
 from subtally.operators.writes import added_totals
 from subtally.schema import BIGINT, DATE, INBOUND_RECORDS, MONEY_TOTAL, TEXT, plain_table
@@ -64,6 +64,13 @@ def approx_trailing_payers(
     return trailing_payers(books.read(DAILY_PAYERS))
 
 
+def approx_payers_between(
+    spark: SparkSession, target: str, first_day: date, last_day: date
+) -> DataFrame:
+    """Estimate the payers of any span of days from the stored sketches, reading no payments."""
+    return payers_between(Books.open(spark, target).read(DAILY_PAYERS), first_day, last_day)
+
+
 def _summarising(books: Books, payments: DataFrame) -> Books:
     """The books with a monthly summary that covers all the stored payments."""
     # Payments are only ever added, so their number tells whether the summary has seen them all.

@@ -27,6 +27,10 @@ PAYMENT_STATUSES = ("succeeded", "failed", "refunded")
 EVENT_TYPES = ("signup", "upgrade", "downgrade", "churn", "reactivate", "trial_start", "trial_end")
 
 
+class SchemaError(Exception):
+    """A table is missing, or does not have its declared columns and types."""
+
+
 class Generated(Enum):
     """Defaults that are worked out when a row is written."""
 
@@ -217,3 +221,10 @@ INBOUND_RECORDS = plain_table(
     payload=TEXT,
     issued_at=TIMESTAMP,
 )
+
+
+def stored_table(name: str) -> Table:
+    """The declaration of one of the six stored tables, for a name that a user gave."""
+    if name not in STORED_TABLES:
+        raise SchemaError(f"Table {name} is not one of {', '.join(STORED_TABLES)}")
+    return STORED_TABLES[name]

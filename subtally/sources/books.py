@@ -22,10 +22,10 @@ from subtally import schema
 from subtally.operators.joins import lookup, stack
 from subtally.operators.sieve import sieve
 from subtally.operators.writes import delete_by_key
-from subtally.schema import Table
+from subtally.schema import SchemaError, Table
 from subtally.session import concurrently, configure, scratch_folder
 from subtally.sources.files import Files
-from subtally.sources.parquet import SchemaError, append_rows, conform, scan, verify_schema
+from subtally.sources.parquet import append_rows, scan, verify_schema
 
 log = logging.getLogger(__name__)
 
@@ -257,20 +257,20 @@ class Books:
     def _write(self, change: Change) -> TableFiles:
         if isinstance(change, Clear):
             return TableFiles()
-        table, rows = change.table, change.rows
+        table = change.table
+        folder = self._new_folder(table, change.rows)
         if isinstance(change, Replace) or not self.has(table):
-            return TableFiles(folders=[self._new_folder(table, rows)])
+            return TableFiles(folders=[folder])
         files = self._files(table)
         if isinstance(change, Append):
-            return replace(files, folders=[*files.folders, self._new_folder(table, rows)])
-        if len(files.upserts) < MAX_PENDING_UPSERTS:
-            return replace(files, upserts=[*files.upserts, self._new_folder(table, rows)])
-        return self._fold_upserts(table, files, conform(rows, table))
+            return replace(files, folders=[*files.folders, folder])
+        files = replace(files, upserts=[*files.upserts, folder])
+        return self._folded(table, files) if len(files.upserts) > MAX_PENDING_UPSERTS else files
 
-    def _fold_upserts(self, table: Table, files: TableFiles, rows: DataFrame) -> TableFiles:
-        """Merge the pending upserts and these rows into one upsert, or into the table itself."""
+    def _folded(self, table: Table, files: TableFiles) -> TableFiles:
+        """Merge the pending upserts into one, or into the table itself."""
         settled, *upserts = self._layers(table, files)
-        latest = _latest([*upserts, rows], table)
+        latest = _latest(upserts, table)
         settled_paths = [*files.folders, files.linked] if files.linked else files.folders
         if self._size(files.upserts) < self._size(settled_paths) * _REWRITE_SHARE:
             return replace(files, upserts=[self._new_folder(table, latest)])

@@ -6,14 +6,10 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subtally.schema import Table
+from subtally.schema import SchemaError, Table
 from subtally.sources.files import Files
 
 
-class SchemaError(Exception):
-    """A table is missing, or does not have its declared columns and types."""
-
-
 def verify_schema(spark: SparkSession, table: Table, path: str) -> None:
     """Raise ``SchemaError`` unless the files at ``path`` hold the table's columns and types.
 

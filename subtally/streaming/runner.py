@@ -5,10 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from subtally.schema import Table
+from subtally.schema import SchemaError, Table
 from subtally.session import set_if_unset, temporary_staging
 from subtally.sources.books import Books, Change
-from subtally.sources.parquet import SchemaError, verify_schema
+from subtally.sources.parquet import verify_schema
 
 # State per customer or event outgrows the heap, so by default it is kept on disk.
 _STATE_SETTINGS = {

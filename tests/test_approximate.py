@@ -8,9 +8,8 @@ import pytest
 
 from subtally.definitions import sql_definitions
 from subtally.metrics import queries as metrics
-from subtally.metrics.approximate import PERCENTILES, payers_between
-from subtally.plans.summaries import DAILY_PAYERS, approx_trailing_payers
-from subtally.sources.books import Books
+from subtally.metrics.approximate import PERCENTILES
+from subtally.plans.summaries import approx_payers_between, approx_trailing_payers
 from tests.support import records, run_sql
 
 
@@ -65,8 +64,7 @@ def test_trailing_payers_and_any_other_span(spark, books, collected, tmp_path):
         assert_close(row["payers_30d"], payers(row["day"], 30))
         assert_close(row["payers_365d"], payers(row["day"], 365))
 
-    sketches = Books.open(spark, tmp_path).read(DAILY_PAYERS)
-    quarter = payers_between(sketches, date(2025, 1, 1), date(2025, 3, 31)).first()
+    quarter = approx_payers_between(spark, tmp_path, date(2025, 1, 1), date(2025, 3, 31)).first()
     assert quarter.payments == len(payers(date(2025, 3, 31), 90))
     assert_close(quarter.payers, payers(date(2025, 3, 31), 90))
 

@@ -72,3 +72,9 @@ def test_sql_sees_the_tables_as_jobs_have_left_them(books, capsys):
     """
     assert main(["run_sql", "--source", books, "--query", query]) == 0
     assert "|Pro|6|0|" in capsys.readouterr().out.replace(" ", "")
+
+
+@pytest.mark.parametrize("query", ["SELECT mistake FROM plans", "SELECT raise_error('mistake')"])
+def test_a_failed_run_does_not_look_like_a_failed_check(books, caplog, query):
+    assert main(["run_sql", "--source", books, "--query", query]) == EXIT_CANNOT_RUN
+    assert "mistake" in caplog.text

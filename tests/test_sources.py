@@ -10,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from subtally.plans.setup import import_database, superseded_folders
-from subtally.schema import BIGINT, INVOICES, PLANS, TEXT, plain_table
+from subtally.schema import BIGINT, INVOICES, PLANS, TEXT, SchemaError, plain_table
 from subtally.sources import books as store
 from subtally.sources.books import Append, Books, Clear, ConcurrentCommitError, Replace, Upsert
 from subtally.sources.jdbc import read_jdbc
 from subtally.sources.json_records import export_json
-from subtally.sources.parquet import SchemaError, append_rows
+from subtally.sources.parquet import append_rows
 from tests.support import STANDARD_PLANS, arrow_table, assert_same_rows, at, shown, write_books
 
 TALLY = plain_table("tally", ["name"], name=TEXT, count=BIGINT)

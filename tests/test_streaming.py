@@ -11,8 +11,9 @@ from pyspark.errors import StreamingQueryException
 from subtally.cli import COMMANDS
 from subtally.definitions import sql_definitions
 from subtally.plans.billing import billing_run
+from subtally.schema import SchemaError
+from subtally.sources import books as store
 from subtally.sources.books import Books
-from subtally.sources.parquet import SchemaError
 from subtally.streaming import inbound as inbound_streams
 from subtally.streaming import settlement
 from subtally.streaming.events import stream_customer_state
@@ -41,6 +42,7 @@ def test_shuffled_files_and_crashes_give_the_defined_result(spark, tmp_path, mon
         dice.shuffle(rows)
     source, target = write_books(tmp_path / "source", **tables), str(tmp_path / "target")
     publish = Books._publish
+    monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 1)
 
     def land_and_run(part):
         for table, rows in arriving.items():
