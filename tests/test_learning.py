@@ -190,6 +190,26 @@ def test_anomalies_are_one_offs_and_not_habits(spark, tmp_path):
     ]
 
 
+def test_a_wrong_amount_outranks_a_wrong_date_and_each_is_shown_in_its_own_unit(spark, tmp_path):
+    def invoice(key, amount=499, period_end="2025-01-31", created_at="2025-01-01"):
+        return key, key, key, amount, "ZAR", "paid", "2025-01-01", period_end, None, created_at
+
+    invoices = [
+        *map(invoice, range(20)),
+        invoice("late", created_at="2025-05-01"),
+        invoice("reversed", period_end="2024-12-02"),
+        invoice("hundredfold", amount=49_999),
+    ]
+    held = [(key, key, "pro", "active", "monthly", "2025-01-01") for key, *_ in invoices]
+    books = write_books(tmp_path, plans=STANDARD_PLANS, subscriptions=held, invoices=invoices)
+    ranked = learning.billing_anomalies(spark, books).orderBy("position")
+    assert shown(ranked, "id", "signal", "observed", "usual") == [
+        "hundredfold size 100.0 1.0",
+        "late timing 120.0 0.0",
+        "reversed period -30.0 30.0",
+    ]
+
+
 def test_anomaly_scores_stay_finite_on_awkward_books(spark, awkward_books):
     rows = learning.billing_anomalies(spark, awkward_books).orderBy("position").toPandas()
     assert list(rows.position) == list(range(1, len(rows) + 1))
