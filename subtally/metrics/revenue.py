@@ -54,9 +54,12 @@ def paying_customers(customers: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def with_country(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """The rows whose ``customer_id`` is known, with that customer's country exactly as stored."""
+    """The rows whose ``customer_id`` is known, with that customer's country exactly as stored.
+
+    Pass sums such as ``monthly_revenue``, of which even the largest customer has only a few.
+    """
     countries = customers.select(F.col("id").alias("customer_id"), "country")
-    return lookup(rows, countries, "customer_id")
+    return rows.join(countries, "customer_id")
 
 
 def monthly_revenue(payments: DataFrame, *by: str) -> DataFrame:
@@ -148,13 +151,16 @@ def revenue_cube(
     )
 
     # A customer has one country, so distinct counts add up over countries. Only month and plan
-    # need the cube at customer level; countries are totalled afterwards, on the small result.
+    # need the cube at customer level, which takes no shuffle after the join by customer.
+    # Countries are totalled afterwards, on the small result.
     per_country = (
         per_customer.withColumn("level", F.lit(0))
         .transform(_with_totals, "month", 4)
         .transform(_with_totals, "plan", 1)
+        .groupBy("customer_id", *_CUBE_KEY)
+        .agg(*revenue_totals())
         .groupBy(*_CUBE_KEY)
-        .agg(*revenue_totals(), F.count_distinct("customer_id").alias("customers"))
+        .agg(*revenue_totals(), F.count("*").alias("customers"))
     )
     return (
         per_country.transform(_with_totals, "country", 2)

@@ -50,7 +50,8 @@ def salted(
     """Both sides of a lookup with ``SALT`` as a further key.
 
     A hot key's rows are salted by the partition that they are in, which a retried task finds the
-    same, and its one row in the table is repeated for every salt.
+    same, and its one row in the table is repeated for every salt. The key thus stays as widely
+    spread as it was, and no wider.
     """
     salts = F.when(hot.is_listed, shuffle_partitions(rows.sparkSession)).otherwise(1)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))

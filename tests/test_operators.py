@@ -107,8 +107,9 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark, lopsi
 def test_lookup_salts_hot_keys_where_spark_would_not_split_them(spark, lopsided, how):
     table = spark.range(0, 300, 2).select(*named(key=F.col("id").cast("int"), found="id"))
     not_adaptive = {"spark.sql.adaptive.enabled": False, MAX_GROUP_ROWS_SETTING: 100}
+    scattered = lopsided.repartition(6, "id")
     with settings(spark, {**NO_BROADCASTS, **not_adaptive}):
-        placed = lookup(lopsided, table, "key", how).withColumn("task", F.spark_partition_id())
+        placed = lookup(scattered, table, "key", how).withColumn("task", F.spark_partition_id())
         placed = placed.toArrow()
     assert_same_rows(placed.drop_columns("task"), null_safe_join(lopsided, table, ["key"], how))
     hot_key = None if how == "left_anti" else 0

@@ -1,5 +1,6 @@
 """What a cluster would notice: how many rows a job shuffles, and whether it survives losses."""
 
+import shutil
 from contextlib import contextmanager
 
 import pytest
@@ -16,6 +17,7 @@ from tests.support import (
     records,
     run_sql,
     settings,
+    write_books,
 )
 
 
@@ -26,9 +28,12 @@ def shuffled_rows(spark):
     first_job = context.dagScheduler().numTotalJobs()
     yield counts
     context.listenerBus().waitUntilEmpty()
+    tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
     for job in range(first_job, context.dagScheduler().numTotalJobs()):
-        for stage in spark.sparkContext.statusTracker().getJobInfo(job).stageIds:
-            counts.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+        # In a long session Spark soon forgets skipped stages. Those that ran must all be there.
+        stages = list(filter(tracker.getStageInfo, tracker.getJobInfo(job).stageIds))
+        assert len(stages) >= store.job(job).numCompletedStages()
+        counts.extend(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
 
 def lose_all_executors(spark):
@@ -69,6 +74,20 @@ def test_a_short_feed_shuffles_no_stored_table(spark, large_books_with_short_fee
     assert 0 < max(per_stage) < smallest_large_table / 4
 
 
+def test_a_later_batch_shuffles_only_the_settlements_that_it_touches(spark, large_books, tmp_path):
+    source, target = write_books(tmp_path / "source"), str(tmp_path / "target")
+    shutil.copy(f"{large_books}/invoices.parquet", f"{source}/invoices.parquet")
+    follow = COMMANDS["stream_invoice_settlement"]
+    invoices = follow(spark, source, target).count()
+    payments = records(run_sql(large_books, "FROM payments LIMIT 200"))
+    with settings(spark, NO_BROADCASTS), shuffled_rows(spark) as per_stage:
+        for batch in (payments[:100], payments[100:]):
+            land_file(source, "payments", batch)
+            settlements = follow(spark, source, target).toArrow()
+    assert 0 < max(per_stage) < invoices / 100
+    assert_same_rows(settlements, run_sql(source, sql_definitions()["stream_invoice_settlement"]))
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "name",
