@@ -32,7 +32,7 @@ class _Layout:
         return f"<ul>{items}</ul>" if item.startswith("<li") else items
 
     def menu(self) -> str:
-        return self.box(self.links(), "nav", "menu breadcrumb main-nav share related plain")
+        return self.box(self.links(), "nav nav div", "menu breadcrumb main-nav share related plain")
 
     def notice(self) -> str:
         content = self.random.choice(["{}", "<p>{}</p>"]).format(self.prose(40))

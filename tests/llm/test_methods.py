@@ -131,7 +131,8 @@ def test_sampling_favours_quality_and_ignores_partitioning(spark):
         ('{"auth": "Zk81-qPw7x!", "user": "Zk81-qPw7x!"}', ["Zk81-qPw7x!"]),
         ("db:\n  passphrase: Zk81-qPw7x\n", ["Zk81-qPw7x"]),
         ('password_file = "/etc/x/y1.txt"; pwd = "<your password>"; pwd = read_it()', []),
-        ("The secret: extraordinary-things happen. password == 'Zk81-qPw7x'", []),
+        ("The pass: extraordinary-things happen. password == 'Zk81-qPw7x'", []),
+        ("The secret: extraordinary-things happen.", ["secret: extraordinary-things"]),
     ],
 )
 def test_literals_are_judged_by_the_names_they_reach(text, literals):
