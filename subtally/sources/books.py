@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +33,6 @@ log = logging.getLogger(__name__)
 # Upserts are merged into a table when it is read. This many may pile up before they are folded.
 MAX_PENDING_UPSERTS = 8
 
-# The whole table is rewritten only once its pending upserts reach this share of its size.
-_REWRITE_SHARE = 0.25
-
 _OWN_FOLDER = "tables/"
 
 
@@ -74,11 +72,14 @@ class Upsert(_Write):
 class TableFiles:
     """Where a table's rows are: ``linked`` and ``folders``, overridden in turn by ``upserts``.
 
-    ``linked`` is a plain Parquet table that something else wrote. ``key`` and ``column_types`` are
-    noted by whatever wrote last, so that a reader needs to know no more than the table's name.
+    ``linked`` is a plain Parquet table in which something else lands files. Once a job has
+    rewritten the table, ``absorbed`` names the files that the rewrite covers; the others are still
+    read. ``key`` and ``column_types`` are noted by whatever wrote last, so that a reader needs to
+    know no more than the table's name.
     """
 
     linked: str | None = None
+    absorbed: Sequence[str] | None = None
     folders: Sequence[str] = ()
     upserts: Sequence[str] = ()
     key: Sequence[str] = ()
@@ -240,12 +241,32 @@ class Books:
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         return scan(self.spark, table, [self._path(folder) for folder in folders])
 
+    @cached_property
+    def _linked_scans(self) -> dict[tuple[str, str], DataFrame]:
+        return {}
+
+    def _linked_rows(self, table: Table, path: str) -> DataFrame:
+        """Listed once per version, so that a rewrite absorbs exactly the files that it read."""
+        if (path, table.ddl) not in self._linked_scans:
+            verify_schema(self.spark, table, path)
+            self._linked_scans.setdefault((path, table.ddl), self._scan(table, [path]))
+        return self._linked_scans[path, table.ddl]
+
+    def _landed(self, table: Table, path: str) -> set[str]:
+        """The files of a linked table, each as what follows ``path`` in its name."""
+        if not Files(self.spark).names(path):
+            return set()
+        base = Files(self.spark).without_scheme(path)
+        uris = self._linked_rows(table, path).inputFiles()
+        return {unquote(urlsplit(uri).path).removeprefix(base) for uri in uris}
+
     def _layers(self, table: Table, files: TableFiles) -> list[DataFrame]:
         """The settled rows, followed by each pending upsert."""
         settled = []
-        if files.linked:
-            verify_schema(self.spark, table, files.linked)
-            settled.append(self._scan(table, [files.linked]))
+        if files.linked and files.absorbed is None:
+            settled.append(self._linked_rows(table, files.linked))
+        elif files.linked and (fresh := self._landed(table, files.linked) - {*files.absorbed}):
+            settled.append(self._scan(table, [files.linked + name for name in sorted(fresh)]))
         if files.folders or not settled:
             settled.append(self._scan(table, files.folders))
         return [stack(settled), *(self._scan(table, [folder]) for folder in files.upserts)]
@@ -255,30 +276,24 @@ class Books:
         return _overridden(settled, _latest(upserts, table), table) if upserts else settled
 
     def _write(self, change: Change) -> TableFiles:
+        table, files = change.table, self._files_or_none(change.table)
         if isinstance(change, Clear):
-            return TableFiles()
-        table = change.table
+            return self._rewritten(table, [])
         folder = self._new_folder(table, change.rows)
         if isinstance(change, Replace) or not self.has(table):
-            return TableFiles(folders=[folder])
-        files = self._files(table)
+            return self._rewritten(table, [folder])
         if isinstance(change, Append):
             return replace(files, folders=[*files.folders, folder])
-        files = replace(files, upserts=[*files.upserts, folder])
-        return self._folded(table, files) if len(files.upserts) > MAX_PENDING_UPSERTS else files
-
-    def _folded(self, table: Table, files: TableFiles) -> TableFiles:
-        """Merge the pending upserts into one, or into the table itself."""
-        settled, *upserts = self._layers(table, files)
-        latest = _latest(upserts, table)
-        settled_paths = [*files.folders, files.linked] if files.linked else files.folders
-        if self._size(files.upserts) < self._size(settled_paths) * _REWRITE_SHARE:
-            return replace(files, upserts=[self._new_folder(table, latest)])
-        return TableFiles(folders=[self._new_folder(table, _overridden(settled, latest, table))])
-
-    def _size(self, folders: Sequence[str]) -> int:
-        files = Files(self.spark)
-        return sum(files.size(self._path(folder)) for folder in folders)
+        upserts = [*files.upserts, folder]
+        if len(upserts) > MAX_PENDING_UPSERTS:
+            latest = _latest([self._scan(table, [each]) for each in upserts], table)
+            upserts = [self._new_folder(table, latest)]
+        return replace(files, upserts=upserts)
+
+    def _rewritten(self, table: Table, folders: Sequence[str]) -> TableFiles:
+        """A table of these folders and of whatever lands from now on."""
+        linked = self._files(table).linked or self.plain_path(table)
+        return TableFiles(linked, sorted(self._landed(table, linked)), folders)
 
     def _new_folder(self, table: Table, rows: DataFrame) -> str:
         folder = f"{_OWN_FOLDER}{table.name}/{self.version + 1:010d}-{uuid.uuid4().hex}"

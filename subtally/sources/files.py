@@ -28,10 +28,8 @@ class Files:
         system, location = self._locate(path)
         return system.getFileStatus(location).getModificationTime()
 
-    def size(self, path: str) -> int:
-        """The bytes in a file or under a folder."""
-        system, location = self._locate(path)
-        return system.getContentSummary(location).getLength()
+    def without_scheme(self, path: str) -> str:
+        return self._api.Path(path).toUri().getPath()
 
     def names(self, folder: str) -> list[str]:
         """The sorted entries of a folder, without hidden ones; none if it does not exist."""

@@ -86,7 +86,7 @@ def test_the_second_of_two_racing_commits_is_refused(spark, tally, tmp_path):
     assert shown(Books.open(spark, tmp_path).read(TALLY)) == ["first 1"]
 
 
-@pytest.mark.parametrize("size", [3, 30_000], ids=["folded into the table", "folded together"])
+@pytest.mark.parametrize("size", [3, 30_000], ids=["small table", "large table"])
 def test_upserts_behave_like_a_dict(spark, tally, tmp_path, monkeypatch, size):
     monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 2)
     books, expected = Books.open(spark, tmp_path), {}
