@@ -11,10 +11,12 @@ from subtally.ingest.payments import first_claims, offered_payments
 from subtally.ingest.records import accepted
 from subtally.metrics.approximate import daily_payer_sketches, payers_between, trailing_payers
 from subtally.metrics.revenue import monthly_revenue
-from subtally.operators.writes import added_totals
-from subtally.schema import BIGINT, DATE, INBOUND_RECORDS, MONEY_TOTAL, TEXT, plain_table
-from subtally.session import checkpoint
-from subtally.sources.books import Append, Books, Clear, Replace, Upsert
+from subtally.operators.joins import stack
+from subtally.operators.sieve import sieve
+from subtally.schema import BIGINT, DATE, INBOUND_RECORDS, MONEY_TOTAL, PAYMENTS, plain_table
+from subtally.session import checkpoint, stage
+from subtally.sources.books import Books, Change, Replace, Upsert
+from subtally.sources.parquet import conform
 
 MONTHLY_REVENUE = plain_table(
     "monthly_revenue",
@@ -25,7 +27,12 @@ MONTHLY_REVENUE = plain_table(
     added_payments=BIGINT,
     added_revenue=MONEY_TOTAL,
 )
-REFRESHED_PAYMENTS = plain_table("refreshed_payments", ["id"], id=TEXT)
+REFRESHED_PAYMENTS = plain_table(
+    "refreshed_payments",
+    ["id"],
+    record_id=BIGINT,
+    **{name: PAYMENTS.column_types[name] for name in ("id", "amount", "status", "processed_at")},
+)
 DAILY_PAYERS = plain_table("daily_payers", ["day"], day=DATE, payments=BIGINT, payers="binary")
 
 
@@ -34,24 +41,35 @@ def refresh_monthly_revenue(
 ) -> DataFrame:
     """Add the feed's new payments to the stored monthly revenue, and return that table.
 
-    The stored payments are summarised on the first run, and again whenever they have grown. Beyond
-    that only the months that gain payments are written, however old they are, and the ids counted
-    are noted so that none counts twice.
+    Accepted payments are remembered with their record, so they outlast the feed that brought
+    them. A smaller record displaces them, and so does the same payment once it is stored. Stored
+    payments are summed anew, since any of them may have been refunded; only the months whose
+    figures change are written, however old they are.
     """
-    origin = Books.open(spark, source)
-    books = _summarising(Books.open_target(spark, target), origin.payments)
+    origin, books = Books.open(spark, source), Books.open_target(spark, target)
+    stored = checkpoint(
+        monthly_revenue(origin.payments).select(
+            "*", *named(added_payments=F.lit(0), added_revenue=F.lit(0))
+        )
+    )
+    if not books.has(MONTHLY_REVENUE):
+        books = books.commit(Replace(MONTHLY_REVENUE, stored))
+
     offered = offered_payments(
         origin.read(INBOUND_RECORDS), origin.payments, origin.invoices, origin.customers, as_of
     )
-    claims = accepted(offered).select("id", "record_id", "amount", "status", "processed_at")
-    new = checkpoint(
-        first_claims(claims).join(books.read_or_empty(REFRESHED_PAYMENTS), "id", "left_anti")
-    )
+    remembered = books.read_or_empty(REFRESHED_PAYMENTS).where(F.col("record_id").isNotNull())
+    claims = stage(first_claims(conform(accepted(offered), REFRESHED_PAYMENTS).union(remembered)))
+    new = claims.join(sieve(origin.payments.select("id"), claims, "id"), "id", "left_anti")
     gains = monthly_revenue(new).select(
         "*", *named(added_payments="total_payments", added_revenue="revenue")
     )
-    restated = added_totals(books.read(MONTHLY_REVENUE), gains, MONTHLY_REVENUE.key)
-    books = books.commit(Upsert(MONTHLY_REVENUE, restated), Append(REFRESHED_PAYMENTS, new))
+    sums = (F.sum(column).alias(column) for column in MONTHLY_REVENUE.columns[1:])
+    totals = checkpoint(conform(stack([stored, gains]).groupBy("month").agg(*sums), MONTHLY_REVENUE))
+    books = books.commit(
+        _restatement(books.read(MONTHLY_REVENUE), totals),
+        Upsert(REFRESHED_PAYMENTS, claims.subtract(remembered)),
+    )
     return books.read(MONTHLY_REVENUE).orderBy("month")
 
 
@@ -71,14 +89,8 @@ def approx_payers_between(
     return payers_between(Books.open(spark, target).read(DAILY_PAYERS), first_day, last_day)
 
 
-def _summarising(books: Books, payments: DataFrame) -> Books:
-    """The books with a monthly summary that covers all the stored payments."""
-    # Payments are only ever added, so their number tells whether the summary has seen them all.
-    stored = payments.count()
-    if books.progress.get("summarised_payments") == stored:
-        return books
-    nothing_added = named(added_payments=F.lit(0), added_revenue=F.lit(0))
-    summary = monthly_revenue(payments).select("*", *nothing_added)
-    return books.commit(
-        Replace(MONTHLY_REVENUE, summary), Clear(REFRESHED_PAYMENTS), summarised_payments=stored
-    )
+def _restatement(before: DataFrame, after: DataFrame) -> Change:
+    """Write the months that differ, or all of them if one has lost its last payment."""
+    if before.join(after, "month", "left_anti").isEmpty():
+        return Upsert(MONTHLY_REVENUE, after.subtract(before))
+    return Replace(MONTHLY_REVENUE, after)
