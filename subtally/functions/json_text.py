@@ -38,19 +38,24 @@ def _field(text: ColumnOrName, field: str, json_types: str, as_type: str) -> Col
         has_type = F.schema_of_variant(fields[field]).rlike(f"^({json_types})")
         return F.when(has_type, F.try_variant_get(fields[field], "$", as_type))
 
-    return _parse(text, f"struct<`{field}`:variant>", typed)
+    return _parse(text, f"struct<`{field}`:variant>", typed, field)
 
 
-def _parse(text: ColumnOrName, as_type: str, then: Callable[[Column], Column]) -> Column:
+def _parse(
+    text: ColumnOrName, as_type: str, then: Callable[[Column], Column], field: str = "end"
+) -> Column:
     """``then`` of the text's one JSON value, parsed a single time; null if there is no such value.
 
     Spark stops at the end of the first value and would accept '{} junk'. Put into an array ahead
-    of a null, the text has to be read to its end.
+    of its own digest, which it cannot contain, the text has to be read to its end. The digest is
+    sent as ``field`` of an object, so that it can be read as ``as_type``.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+    digest = F.md5(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{field}":"'), digest, F.lit('"}]'))
     parsed = F.from_json(wrapped, f"array<{as_type}>", _STANDARD_JSON)
 
     def unwrapped(pair: Column) -> Column:
-        return F.when((F.array_size(pair) == 2) & F.get(pair, 1).isNull(), then(F.get(pair, 0)))
+        is_whole = (F.array_size(pair) == 2) & F.get(pair, 1).cast("string").contains(digest)
+        return F.when(is_whole, then(F.get(pair, 0)))
 
     return F.get(F.transform(F.array(parsed), unwrapped), 0)

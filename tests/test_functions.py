@@ -57,6 +57,7 @@ def test_json_is_read_strictly(spark):
     # Texts corrupted on purpose, among sound ones.
     texts = [text for text in METADATA + BROKEN_PAYLOADS if text is not None]
     texts += ["1,2", "1]", "1,2]", '{},{}] "', "01", '{"a": 1,}', ' {"a": 1, "a": 2} ', '"\t"']
+    texts += [text + end for text in texts for end in (",null]", ",null] junk", ',{"end":""}]')]
     parsed = spark.createDataFrame(pa.table({"text": texts})).select(
         "text", *named(valid=is_json("text"), is_object=json_object("text").isNotNull())
     )
