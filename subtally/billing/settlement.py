@@ -10,6 +10,7 @@ from subtally.functions.dates import instant, month_of
 from subtally.functions.ids import derived_id
 from subtally.functions.money import money_sum, percent, ratio
 from subtally.metrics.revenue import has_succeeded, succeeded
+from subtally.operators.joins import lookup
 from subtally.operators.ordered import First, OrderedGroups, RunningSum
 from subtally.operators.sieve import sieve
 
@@ -41,21 +42,30 @@ def settle_invoices(invoices: DataFrame, attempts: DataFrame) -> DataFrame:
 
 
 def newly_paid_invoices(invoices: DataFrame, payments: DataFrame, as_of: datetime) -> DataFrame:
-    """The unpaid invoices that the payments up to ``as_of`` cover, marked paid at the last of them.
+    """The unpaid invoices that the payments up to ``as_of`` cover, marked paid.
 
-    Unlike in ``settle_invoices``, one instalment is not enough, so the rest can still be chased.
+    An invoice is paid when its payments first reach its amount; one that asks for nothing, when it
+    is issued. Unlike in ``settle_invoices``, one instalment is not enough, so the rest can still be
+    chased.
     """
     unpaid = invoices.where(F.col("status") == "unpaid")
     so_far = succeeded(payments).where(F.col("processed_at") <= instant(as_of))
+    due = unpaid.select(*named(invoice_id="id", due="amount"))
+    relevant = sieve(so_far.select("invoice_id", "id", "amount", "processed_at"), due, "invoice_id")
+    running = OrderedGroups.of(relevant, ["invoice_id"], ["processed_at", "id"]).scan(
+        reached=RunningSum("amount")
+    )
+    covered_at = F.min(F.when(F.col("reached") >= F.col("due"), F.col("processed_at")))
     received = (
-        sieve(so_far, unpaid.withColumnRenamed("id", "invoice_id"), "invoice_id")
+        lookup(running.rows, due, "invoice_id")
         .groupBy(F.col("invoice_id").alias("id"))
-        .agg(*named(collected=F.sum("amount"), collected_at=F.max("processed_at")))
+        .agg(*named(collected=F.sum("amount"), covered_at=covered_at))
     )
+    paid_at = F.when(F.col("amount") <= 0, F.col("created_at")).otherwise(F.col("covered_at"))
     return (
-        unpaid.join(received, "id")
-        .where(F.col("collected") >= F.col("amount"))
-        .withColumns({"status": F.lit("paid"), "paid_at": F.col("collected_at")})
+        unpaid.join(received, "id", "left")
+        .where((F.coalesce("collected", F.lit(0)) >= F.col("amount")) & (paid_at <= instant(as_of)))
+        .withColumns({"status": F.lit("paid"), "paid_at": paid_at})
         .select(invoices.columns)
     )
 
