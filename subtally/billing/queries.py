@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from subtally.billing import dunning, lifecycle, plan_changes, receivables, schedule, settlement
+from subtally.billing.pending import pending_plan_changes
 from subtally.functions.dates import DEFAULT_AS_OF
 from subtally.schema import PLAN_CHANGE_REQUESTS
 from subtally.sources.books import Books
@@ -96,7 +97,7 @@ def prorate_plan_changes(
     spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """A preview of the invoices that the pending plan changes would raise."""
-    changes = plan_changes.plan_changes(*_plan_change_inputs(spark, source), as_of)
+    changes = _next_plan_changes(Books.open(spark, source), as_of)
     return plan_changes.prorate_plan_changes(changes, as_of)
 
 
@@ -104,9 +105,8 @@ def apply_plan_changes(
     spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """A preview of the subscriptions table after the pending plan changes."""
-    subscriptions, plans, requests = _plan_change_inputs(spark, source)
-    changes = plan_changes.plan_changes(subscriptions, plans, requests, as_of)
-    return plan_changes.apply_plan_changes(subscriptions, changes)
+    books = Books.open(spark, source)
+    return plan_changes.apply_plan_changes(books.subscriptions, _next_plan_changes(books, as_of))
 
 
 def replay_plan_changes(
@@ -119,3 +119,8 @@ def replay_plan_changes(
 def _plan_change_inputs(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     books = Books.open(spark, source)
     return books.subscriptions, books.plans, books.read(PLAN_CHANGE_REQUESTS)
+
+
+def _next_plan_changes(books: Books, as_of: datetime) -> DataFrame:
+    pending = pending_plan_changes(books, books.read(PLAN_CHANGE_REQUESTS), as_of)
+    return plan_changes.plan_changes(books.subscriptions, books.plans, pending, as_of)

@@ -17,6 +17,7 @@ from subtally.ingest.subscriptions import (
 )
 from subtally.operators.joins import stack
 from subtally.operators.sieve import sieve, sieve_apart
+from subtally.operators.writes import delete_by_key
 from subtally.schema import (
     BIGINT,
     INBOUND_RECORDS,
@@ -57,7 +58,7 @@ def merge_subscription_changes(
     """Merge the feed's subscription inserts and partial updates into a new snapshot.
 
     Returns every subscription with ``inserted`` and its number of ``updates``. Records that are
-    faulty or match nothing go to the quarantine.
+    faulty or match nothing go to the quarantine, and leave it once they take effect.
     """
     origin = Books.open(spark, source)
     books = origin.clone_into(target)
@@ -68,10 +69,13 @@ def merge_subscription_changes(
     merged = stage(merge_records(touched, sound, books.read_touched(APPLIED_CHANGES, sound)))
     snapshot = stack([merged.drop("applied"), untouched]).fillna({"inserted": False, "updates": 0})
     applied = merged.where(F.col("applied").isNotNull()).select("applied.*")
+    judged = records.select("record_id").distinct()
+    still_held = delete_by_key(books.read_or_empty(MERGE_QUARANTINE), judged)
+    refused = rejected(reject_ineffective(records, applied)).select(MERGE_QUARANTINE.columns)
     books.commit(
         Replace(SUBSCRIPTIONS, snapshot),
         Upsert(APPLIED_CHANGES, applied),
-        Upsert(MERGE_QUARANTINE, rejected(reject_ineffective(records, applied))),
+        Replace(MERGE_QUARANTINE, stack([still_held, refused])),
     )
     return snapshot
 
