@@ -4,6 +4,7 @@ A fitted model is returned as a column expression, so scoring is a plain project
 compiles together with the feature logic.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -14,6 +15,11 @@ from pyspark.sql import functions as F
 from subtally.functions.columns import ColumnOrName, as_column, named
 from subtally.session import checkpoint
 
+log = logging.getLogger(__name__)
+
+# A fit stops at its tolerance long before this; one that does not is reported.
+MAX_SOLVER_PASSES = 100
+
 # A slight ridge penalty keeps a fit solvable when features are constant or move together.
 _RIDGE = 1e-3
 
@@ -37,8 +43,12 @@ def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str)
     if positive in (0, total):
         return F.lit((positive + 1) / (total + 2))
     # Reweighted least squares needs a handful of passes where gradient methods need dozens.
-    solver = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-3, maxIter=10)
-    return 1 / (1 + F.exp(-_linear_term(solver.fit(training), features)))
+    model = GeneralizedLinearRegression(
+        family="binomial", regParam=_RIDGE, tol=1e-3, maxIter=MAX_SOLVER_PASSES
+    ).fit(training)
+    if model.summary.numIterations >= MAX_SOLVER_PASSES:
+        log.warning("The model of %s did not converge in %d passes.", outcome, MAX_SOLVER_PASSES)
+    return 1 / (1 + F.exp(-_linear_term(model, features)))
 
 
 def fit_amount(examples: DataFrame, features: Sequence[str], amount: str, weight: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from subtally.billing.schedule import period_days, period_price
 from subtally.functions.columns import named
-from subtally.functions.dates import first_month_from, month_date, month_number_at
+from subtally.functions.dates import first_month_from, instant, month_date, month_number_at
 from subtally.functions.money import per_month
 from subtally.metrics.point_in_time import month_start_levels, priced_segments
 from subtally.metrics.pricing import with_plan
@@ -110,35 +110,42 @@ def plan_mix_projection(
 
 
 def expected_lifetime_value(
-    curve: DataFrame, plans: DataFrame, horizon_days: int = 730
+    subscriptions: DataFrame, plans: DataFrame, as_of: datetime, horizon_days: int = 730
 ) -> DataFrame:
-    """How long a new subscription lasts within the horizon, and what it is billed, on average.
+    """The days that a new subscription begins within the horizon, and its bills, on average.
 
-    Both follow from ``survival_curve``, so subscriptions that are still running do not drag them
-    down. Periods are billed in advance: an ending saves only those that have not yet begun. Plans
-    and cycles on which nothing has ended have no curve, and so no row.
+    Both are Kaplan-Meier estimates, so subscriptions that are still running do not drag them down.
+    Periods are billed in advance: an ending saves only those that have not yet begun. Beyond
+    ``observed_days`` nothing is known, and no further ending is assumed.
     """
-    group = ["plan", "billing_cycle"]
+    group, horizon = ["plan", "billing_cycle"], F.lit(horizon_days)
+    seen_until = F.least("cancelled_at", instant(as_of))
+    has_ended = F.col("cancelled_at") <= instant(as_of)
+    age = (F.unix_micros(seen_until) - F.unix_micros("started_at")) / 86_400e6
+    tenure = F.when(has_ended, F.ceil(age)).otherwise(F.floor(age)).alias("tenure_days")
     by_tenure = Window.partitionBy(group).orderBy("tenure_days")
-    chance_of_ending = F.lag("survival", 1, 1.0).over(by_tenure) - F.col("survival")
-    horizon = F.lit(horizon_days)
+    at_risk = F.sum("seen").over(by_tenure.rowsBetween(0, Window.unboundedFollowing))
+    lasted = F.product(1 - F.col("hazard")).over(by_tenure.rowsBetween(Window.unboundedPreceding, -1))
+    endings = (
+        with_plan(subscriptions.where(F.col("started_at") <= seen_until), plans)
+        .groupBy(*group, period_price().cast("double").alias("price"), tenure)
+        .agg(*named(seen=F.count("*"), ended=F.count_if(has_ended)))
+        .withColumn("hazard", F.col("ended") / at_risk)
+        .withColumn("chance", F.col("hazard") * F.coalesce(lasted, F.lit(1.0)))
+    )
 
     def billed_within(days: Column) -> Column:
-        return F.greatest(F.ceil(days / period_days()), F.lit(1)) * period_price().cast("double")
+        return F.ceil(days / period_days()) * F.col("price")
 
     def expected(at_horizon: Column, at_ending: Column) -> Column:
         return F.max(at_horizon) - F.sum(F.col("chance") * (at_horizon - at_ending))
 
     lifetime = F.least("tenure_days", horizon)
-    return (
-        curve.withColumn("chance", chance_of_ending)
-        .join(plans.withColumnRenamed("name", "plan"), "plan")
-        .groupBy(group)
-        .agg(
-            *named(
-                expected_days=expected(horizon, lifetime),
-                expected_billings=expected(billed_within(horizon), billed_within(lifetime)),
-            )
+    return endings.groupBy(group).agg(
+        *named(
+            expected_days=expected(horizon, lifetime),
+            expected_billings=expected(billed_within(horizon), billed_within(lifetime)),
+            observed_days=F.max(lifetime),
         )
     )
 

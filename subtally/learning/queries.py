@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subtally.functions.dates import DEFAULT_AS_OF
 from subtally.learning import anomalies, churn, projections, segments
-from subtally.metrics.churn import survival_curve
 from subtally.sources.books import Books
 
 
@@ -47,8 +46,7 @@ def expected_lifetime_value(
 ) -> DataFrame:
     """What a new subscription on each plan and cycle can be expected to bill in two years."""
     books = Books.open(spark, source)
-    curve = survival_curve(books.subscriptions, books.plans, as_of)
-    return projections.expected_lifetime_value(curve, books.plans)
+    return projections.expected_lifetime_value(books.subscriptions, books.plans, as_of)
 
 
 def billing_anomalies(spark: SparkSession, source: str) -> DataFrame:
