@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subtally.session import stage
+
 # A key with more rows than this is hot. It affects speed only, never a result.
 MAX_GROUP_ROWS_SETTING = "spark.subtally.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000
@@ -36,12 +38,16 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     An estimate by hash spares a shuffle of every key. If it errs, a key near the limit is spread
     needlessly or left in one task. All rows are processed either way.
     """
+    by_size = _hot_hashes(rows, keys).orderBy(F.desc("count"))
+    hot = [row.key for row in by_size.take(MAX_LISTED_KEYS + 1)]
+    return HotKeys(F.xxhash64(*keys).isin(hot), len(hot) > MAX_LISTED_KEYS) if hot else None
+
+
+def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
     key, share = F.xxhash64(*keys), min(_ROWS_COUNTED_AT_LIMIT / limit, 1.0)
     counted = rows.select(*keys).sample(share, seed=0).groupBy(key.alias("key")).count()
-    by_size = counted.where(F.col("count") > limit * share).orderBy(F.desc("count"))
-    hot = [row.key for row in by_size.take(MAX_LISTED_KEYS + 1)]
-    return HotKeys(key.isin(hot), len(hot) > MAX_LISTED_KEYS) if hot else None
+    return counted.where(F.col("count") > limit * share)
 
 
 def salted(
@@ -51,13 +57,21 @@ def salted(
 
     A hot key's rows are salted by the partition that they are in, which a retried task finds the
     same, and its one row in the table is repeated for every salt. The key thus stays as widely
-    spread as it was, and no wider.
+    spread as it was, and no wider. If there are too many hot keys to list, they are kept in a
+    table, which has at most one row for every task's worth of rows.
     """
-    salts = F.when(hot.is_listed, shuffle_partitions(rows.sparkSession)).otherwise(1)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    is_hot = hot.is_listed
+    if hot.has_more:
+        is_hot = F.xxhash64(*keys).isin(stage(_hot_hashes(rows, keys).select("key").toDF("_hot")))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+        return side.withColumn("_salts", salts).withColumn(SALT, salt).drop("_salts")
+
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     return (
-        rows.withColumn(SALT, F.spark_partition_id() % salts),
-        hashing_like(table, rows, keys).withColumn(SALT, every_salt),
+        with_salt(rows, F.spark_partition_id() % F.col("_salts")),
+        with_salt(hashing_like(table, rows, keys), every_salt),
     )
 
 

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from subtally.functions.columns import named
 from subtally.functions.money import money_sum, percent, ratio
 from subtally.metrics.revenue import has_failed, monthly_revenue, succeeded, with_country
+from subtally.operators.sieve import sieve
 from subtally.operators.writes import added_totals
 from subtally.schema import BIGINT, DATE, MONEY_TOTAL, PAYMENTS, TEXT, plain_table
+from subtally.session import stage
 from subtally.sources.books import Books, Change, Replace, Upsert
 from subtally.streaming.runner import Pace, read_stream, run_stream
 
@@ -40,8 +42,10 @@ def stream_revenue_by_country(
 
     def changes_for(payments: DataFrame, books: Books) -> list[Change]:
         # Summed per customer before the join, which a stream-static join would not allow.
-        per_customer = monthly_revenue(payments, "customer_id")
-        additions = with_country(per_customer, Books.open(spark, source).customers)
+        per_customer = stage(monthly_revenue(payments, "customer_id"))
+        payers = per_customer.select(F.col("customer_id").alias("id"))
+        customers = sieve(Books.open(spark, source).customers, payers, "id")
+        additions = with_country(per_customer, customers)
         totals = added_totals(
             books.read_or_empty(COUNTRY_REVENUE).drop("avg_payment"),
             additions.withColumnRenamed("revenue", "total_revenue"),

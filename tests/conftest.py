@@ -42,6 +42,8 @@ def at_both_sizes(request, spark):
 @pytest.fixture(scope="session")
 def sample_data():
     """The folder that holds the sample books in three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
