@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.llm.batches import whole_row
-from subtally.llm.words import WORD_PATTERN
 from subtally.session import stage
 
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -44,7 +43,9 @@ def plan_mixture(
     slices = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12)
     weight = F.greatest(text_quality() if quality is None else quality, F.lit(1e-12))
-    words = F.regexp_count(F.col("text").cast("string"), F.lit(WORD_PATTERN))
+    # Splitting at a single character needs no regular expression per word.
+    spaced = F.regexp_replace(F.col("text").cast("string"), r"[\x09-\x0D]", " ")
+    words = F.array_size(F.array_remove(F.split(spaced, " "), ""))
     keyed = docs.select(
         F.struct(*carry).alias("carried"),
         "doc_id",
@@ -54,7 +55,7 @@ def plan_mixture(
     )
     # Slices of the key's range cut a source, however large, into cells that are summed apart.
     key_slice = F.floor((1 - 1 / (1 + F.col("key"))) * slices).alias("slice")
-    keyed = keyed.withColumn("cell", F.struct("source", key_slice)).drop("source")
+    keyed = stage(keyed).withColumn("cell", F.struct("source", key_slice)).drop("source")
     cells = stage(keyed.groupBy("cell").agg(F.sum("size").alias("cell_size")))
 
     targets = _source_targets(cells, weights, budget, max_epochs)
