@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.llm.batches import MEGABYTE, map_texts
-from subtally.llm.words import covered, encode_words, owners
+from subtally.llm.words import WHITE_SPACE, covered, encode_words, owners
 
-_WHITE_SPACE, _SYMBOLS = b" \t\n\v\f\r", b"#*$%&|<>"
+_SYMBOLS = b"#*$%&|<>"
 _FIELDS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "n_covered long, longest_repeat long"
@@ -60,7 +60,7 @@ def maximal_repeats(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _surface_counts(text: bytes) -> tuple[int, int, int]:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return (
-        len(text.translate(None, _WHITE_SPACE).decode(errors="replace")),
+        len(text.translate(None, WHITE_SPACE).decode(errors="replace")),
         len(text) - len(text.translate(None, _SYMBOLS)),
         len(lines) - len(set(lines)),
     )

@@ -4,17 +4,24 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = b" \t\n\v\f\r"
 
+_IN_WORD = bytes(byte not in WHITE_SPACE for byte in range(256))
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 
 
 def encode_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Every word's index in the vocabulary, each text's number of words, and the vocabulary."""
-    split = [pa.array(text.split(), pa.binary()) for text in texts]
-    encoded = pa.concat_arrays(split).dictionary_encode()
-    sizes = np.fromiter(map(len, split), np.int64, len(split))
+    joined = b" ".join([b"", *texts, b""])
+    in_word = np.frombuffer(joined.translate(_IN_WORD), bool)
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    starts, bounds = edges[::2], np.zeros(len(edges) // 2 + 1, np.int32)
+    np.cumsum(edges[1::2] - starts, out=bounds[1:])
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(joined.translate(None, WHITE_SPACE))]
+    encoded = pa.Array.from_buffers(pa.binary(), len(starts), buffers).dictionary_encode()
+    text_ends = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    sizes = np.diff(np.searchsorted(starts, text_ends))
     return encoded.indices.to_numpy().astype(np.int64), sizes, encoded.dictionary
 
 
