@@ -19,6 +19,8 @@ def within_edits(left: np.ndarray, right: np.ndarray, limit: int) -> bool:
         return False
     if np.count_nonzero(left != right[:rows]) + goal <= limit:
         return True
+    if columns - _common_symbols(left, right) > limit:
+        return False
     left, right = np.append(left, -1), np.append(right, -2)
     centre = limit + 1
     furthest = np.full(2 * centre + 1, -columns - 2)
@@ -37,6 +39,14 @@ def within_edits(left: np.ndarray, right: np.ndarray, limit: int) -> bool:
     return False
 
 
+def _common_symbols(left: np.ndarray, right: np.ndarray) -> int:
+    """The size of the multiset intersection: no alignment has more matches."""
+    left, right = np.sort(left), np.sort(right)
+    occurrence = np.arange(len(left)) - left.searchsorted(left)
+    available = right.searchsorted(left, "right") - right.searchsorted(left)
+    return np.count_nonzero(occurrence < available)
+
+
 def _follow_matches(left, right, reach: np.ndarray, diagonals: np.ndarray) -> None:
     """Advance each diagonal to its next mismatch; the sequences end in different sentinels."""
     moving = np.flatnonzero(left[reach] == right[reach + diagonals])

@@ -17,6 +17,7 @@ from subtally.llm.batches import map_texts, row_key, utf8, whole_row
 from subtally.llm.words import hash_windows, hash_words
 from subtally.operators.components import connected_components
 from subtally.operators.joins import lookup
+from subtally.operators.skew import shuffle_partitions
 from subtally.session import stage
 
 _SIGNATURE_BYTES = 128
@@ -165,7 +166,9 @@ def _aligned(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame
 
     # Many pairs share their ``other``. Its words are fetched first, as their repeats compress well.
     both = lookup(lookup(pairs, words.toDF("other", "other_words"), "other"), words, "node")
-    return stage(both.mapInArrow(verify, "node long, other long"))
+    # An alignment costs far more than its bytes suggest, so the pairs must not be coalesced.
+    dealt = both.repartition(shuffle_partitions(pairs.sparkSession), "node", "other")
+    return stage(dealt.mapInArrow(verify, "node long, other long"))
 
 
 def _pairs_between_classes(members: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
