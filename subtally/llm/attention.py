@@ -30,7 +30,7 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
 
 
 def _forward(weights: Weights, windows: np.ndarray, skip: int) -> tuple:
-    """Unnormalised probabilities after each place from ``skip`` on, and the steps to them."""
+    """The odds after each place from ``skip`` on, before the bias, and the steps to them."""
     embedded = weights["token"].take(windows, axis=0) + weights["place"]
     queries = _times(embedded[:, skip:], weights["query_key"])
     attention = _exponentiate(queries @ embedded.swapaxes(1, 2))
@@ -40,9 +40,8 @@ def _forward(weights: Weights, windows: np.ndarray, skip: int) -> tuple:
     attended = embedded[:, skip:] + _times(gathered, weights["value"])
     hidden = np.maximum(_times(attended, weights["expand"]), 0)
     state = attended + _times(hidden, weights["contract"])
-    logits = _times(state, weights["output"])
-    logits += weights["bias"]
-    return _exponentiate(logits), (embedded, queries, attention, gathered, attended, hidden, state)
+    odds = _exponentiate(_times(state, weights["output"]))
+    return odds, (embedded, queries, attention, gathered, attended, hidden, state)
 
 
 def log10_probabilities(
@@ -50,7 +49,9 @@ def log10_probabilities(
 ) -> np.ndarray:
     """Of ``targets``, which follow the last places of the windows; earlier places are context."""
     odds, _ = _forward(weights, windows, windows.shape[1] - targets.shape[1])
-    return np.log10(np.take_along_axis(odds, targets[..., None], 2) / _row_sums(odds))[..., 0]
+    odds, prior, wanted = odds.reshape(targets.size, -1), np.exp(weights["bias"]), targets.ravel()
+    chosen = odds.take(np.arange(0, odds.size, len(prior)) + wanted) * prior[wanted]
+    return np.log10(chosen / (odds @ prior)).reshape(targets.shape)
 
 
 def gradients(
@@ -60,6 +61,7 @@ def gradients(
     odds, (embedded, queries, attention, gathered, attended, hidden, state) = _forward(
         weights, windows, 0
     )
+    odds *= np.exp(weights["bias"])
     d_logits = odds / _row_sums(odds)
     d_logits[(*np.indices(targets.shape), targets)] -= 1
     d_logits *= (counts / max(counts.sum(), 1)).astype(odds.dtype)[..., None]

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -65,7 +65,10 @@ def map_texts(
     text: str = "text",
     limit: int = MEGABYTE,
 ) -> DataFrame:
-    """One row per input row: ``carry``, then the columns that ``compute`` makes of the texts."""
+    """One row per input row: ``carry``, then the columns that ``compute`` makes of the texts.
+
+    ``text`` names a string or binary column; either way ``compute`` gets bytes.
+    """
     carried = rows.select(*carry).schema
     packed = rows.select(F.struct(*carry).alias("carried"), utf8(text))
 
@@ -74,15 +77,3 @@ def map_texts(
 
     schema = StructType([*carried, *StructType.fromDDL(fields)])
     return map_pieces(packed, columns, schema, limit)
-
-
-def in_blocks(rows: DataFrame, block_bytes: int) -> GroupedData:
-    """Group rows by a hash of ``doc_id`` and ``text`` into blocks of about ``block_bytes``.
-
-    A block asks the rest of the corpus about each of its distinct keys once, so even a key that
-    is in every document has only one row per block. Copies of a text scatter over the blocks.
-    """
-    total = rows.agg(F.sum(F.octet_length("text").cast("long") + 16)).first()[0] or 0
-    blocks = max(total // block_bytes + 1, rows.sparkSession.sparkContext.defaultParallelism)
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")
-    return rows.withColumn("block", block).groupBy("block")

@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.llm import attention
-from subtally.llm.batches import MEGABYTE, map_pieces, map_texts, utf8
-from subtally.llm.words import encode_words, offsets, owners, ranges
+from subtally.llm.batches import MEGABYTE, map_pieces, map_texts
+from subtally.llm.words import encode_words, offsets, owners, per_group, ranges
 from subtally.session import stage
 
-_WINDOWS_AT_ONCE = 64
+_WINDOWS_AT_ONCE = 128
 _PIECE_BYTES = 8 * MEGABYTE
+_SCORES = "n_subwords long, score double"
 
 
 class Subwords:
@@ -36,6 +37,7 @@ class Subwords:
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
         self._ranks, self._encoding, self._opens_word = file.read_bytes(), None, None
         self.end = len(self._ranks.splitlines())
+        self.dtype = np.dtype("<u2" if self.end < 1 << 16 else "<u4")
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end``, and how many each text has."""
@@ -50,6 +52,11 @@ class Subwords:
         lengths = np.diff(starts, append=len(ids))[slots]
         return ids[ranges(starts[slots], lengths)], np.add.reduceat(lengths, offsets(sizes + 1))
 
+    def unpack(self, tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """What ``encode`` gave, from the ``tokens`` that ``tokenize`` stores."""
+        sizes = np.array([len(packed) for packed in tokens]) // self.dtype.itemsize
+        return np.frombuffer(b"".join(tokens), self.dtype), sizes
+
     def _load(self) -> None:
         lines = map(bytes.split, self._ranks.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
@@ -63,6 +70,21 @@ class Subwords:
         return {**self.__dict__, "_encoding": None}
 
 
+def tokenize(
+    docs: DataFrame, subwords: Subwords, carry: Sequence[str | Column] = ("doc_id",)
+) -> DataFrame:
+    """Return ``carry`` and ``tokens``, the packed ids of the whole text, for every row.
+
+    A null or empty text is just the end mark. Stored once, it serves both training and scoring.
+    """
+
+    def pack(texts):
+        ids, sizes = subwords.encode(texts)
+        return [[own.tobytes() for own in per_group(ids.astype(subwords.dtype), sizes)]]
+
+    return map_texts(docs, pack, "tokens binary", carry, limit=_PIECE_BYTES)
+
+
 def _windows(ids: np.ndarray, sizes: np.ndarray, end: int, context: int, stride: int) -> tuple:
     """Overlapping rows of ``context + 1`` ids whose last ``stride`` cover each id exactly once.
 
@@ -90,23 +112,30 @@ class LanguageModel:
 
     def score(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of subwords and its log10 probability, the end mark included."""
+        return self.score_ids(*self.subwords.encode(texts))
+
+    def score_ids(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``score`` for texts that are already split into subwords."""
         context = len(self.weights["place"])
         stride = context - context // 4
-        ids, sizes = self.subwords.encode(texts)
         rows, owner, lengths = _windows(ids, sizes, self.subwords.end, context, stride)
         logs = np.empty((len(rows), stride), np.float32)
         for start in range(0, len(rows), _WINDOWS_AT_ONCE):
             batch = rows[start : start + _WINDOWS_AT_ONCE]
-            logs[start : start + len(batch)] = attention.log10_probabilities(
-                self.weights, self.input_of[batch[:, :-1]], self.class_of[batch[:, -stride:]]
-            )
+            windows = self.input_of.take(batch[:, :-1]), self.class_of.take(batch[:, -stride:])
+            logs[start : start + len(batch)] = attention.log10_probabilities(self.weights, *windows)
         logs *= np.arange(stride) < lengths[:, None]
-        in_class = np.add.reduceat(self.log_share[ids], offsets(sizes))
+        in_class = np.add.reduceat(self.log_share.take(ids), offsets(sizes))
         return sizes, np.bincount(owner, logs.sum(axis=1)) + in_class
 
 
-def train_language_model(
-    docs: DataFrame,
+def train_language_model(docs: DataFrame, subwords: Subwords, **options) -> LanguageModel:
+    """``train_on_tokens`` for documents that have not been tokenized."""
+    return train_on_tokens(tokenize(docs, subwords), subwords, **options)
+
+
+def train_on_tokens(
+    tokenized: DataFrame,
     subwords: Subwords,
     context: int = 16,
     width: int = 16,
@@ -122,15 +151,15 @@ def train_language_model(
     ``embeddings`` most frequent subwords have their own input vector and the rest share their
     class's. Without documents the model is untrained but valid.
     """
-    texts = docs.select(utf8())
-    total = texts.agg(F.sum(F.octet_length("text").cast("long") + 1)).first()[0] or 1
-    # Subwords average well under eight bytes, so this share holds more windows than are wanted.
-    share = min(1.0, 8 * context * max_windows / total)
+    texts = tokenized.select(F.col("tokens").alias("text"))
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    # This share holds twice as many windows as are wanted, which leaves room for repeats.
+    share = min(1.0, 2 * subwords.dtype.itemsize * context * max_windows / total)
     random = np.random.default_rng(seed)
     factors = random.integers(1 << 63, size=context + 1, dtype=np.uint64) * 2 + 1
 
     def survey(piece):
-        ids, sizes = subwords.encode(piece["text"].to_pylist())
+        ids, sizes = subwords.unpack(piece["text"].to_pylist())
         rows = _windows(ids, sizes, subwords.end, context, context)[0]
         drawn = rows[(rows.astype(np.uint64) @ factors) / 2.0**64 <= share]
         counts = np.bincount(ids)
@@ -138,7 +167,7 @@ def train_language_model(
         return [seen], [counts[seen]], [[row.astype("<i4").tobytes() for row in drawn]]
 
     fields = "ids array<long>, counts array<long>, windows array<binary>"
-    surveyed = stage(map_pieces(texts, survey, fields, _PIECE_BYTES))
+    surveyed = stage(map_pieces(texts, survey, fields, 2 * MEGABYTE))
     counts = np.full(subwords.end + 1, 0.01)
     totals = surveyed.select(F.inline(F.arrays_zip("ids", "counts"))).groupBy("ids").sum("counts")
     for subword, count in totals.collect():
@@ -178,4 +207,15 @@ def score_texts(
     Rows are scored on their own, whole, whatever their id. A null or empty text is just the end
     mark. Other columns are ignored.
     """
-    return map_texts(docs, model.score, "n_subwords long, score double", carry, limit=_PIECE_BYTES)
+    return map_texts(docs, model.score, _SCORES, carry, limit=_PIECE_BYTES)
+
+
+def score_tokens(
+    tokenized: DataFrame, model: LanguageModel, carry: Sequence[str | Column] = ("doc_id",)
+) -> DataFrame:
+    """``score_texts`` for the output of ``tokenize``."""
+
+    def score(tokens):
+        return model.score_ids(*model.subwords.unpack(tokens))
+
+    return map_texts(tokenized, score, _SCORES, carry, "tokens")

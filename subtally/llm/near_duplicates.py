@@ -1,10 +1,12 @@
 """Near-duplicate classes by Order MinHash (Marcais et al., 2019) and banded alignment.
 
-Texts that share a sketch fall into a bucket. Each is first aligned with the bucket's first text,
-which settles a group of copies in linear work. Buckets that still hold several classes are then
-searched completely, in tiles of bounded size, for links between those classes.
+Texts that share a sketch fall into a bucket. Each is first aligned with the bucket's shortest text,
+the one with the least besides what they all share, which settles a group of copies in linear work.
+Buckets that still hold several classes are then searched completely, in tiles of bounded size, for
+links between those classes.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,13 +16,15 @@ from pyspark.sql import functions as F
 
 from subtally.llm.alignment import within_edits
 from subtally.llm.batches import map_texts, row_key, utf8, whole_row
-from subtally.llm.words import hash_windows, hash_words
+from subtally.llm.words import hash_windows, hash_words, per_group, scrambled
 from subtally.operators.components import connected_components
 from subtally.operators.joins import lookup
 from subtally.operators.skew import shuffle_partitions
 from subtally.session import stage
 
 _SIGNATURE_BYTES = 128
+_PARITY_BITS = 2_048
+_PAIRS_AT_ONCE = 1 << 12
 _HASHES_AT_ONCE = 1 << 20
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -42,36 +46,63 @@ class OrderMinHash:
     seed: int = 0
 
 
-def _labelled_shingles(text: bytes, width: int) -> np.ndarray:
-    """A hash of each shingle together with the number of times that it came before."""
-    words = hash_words(text.split() or [b""])
+def _labelled(hashes: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of each item together with the number of times that it came before."""
+    order, places = np.argsort(hashes, kind="stable"), np.arange(len(hashes), dtype=np.uint64)
+    opens = np.diff(hashes[order], prepend=hashes[:1]) != 0
+    labelled = hashes.copy()
+    labelled[order] += (places - np.maximum.accumulate(places * opens)) * _MIXER
+    return scrambled(labelled).astype(np.uint32)
+
+
+def _labelled_shingles(words: np.ndarray, width: int) -> np.ndarray:
+    words = words if len(words) else np.zeros(1, np.uint64)
     width = min(width, len(words))
-    places = np.arange(len(words) - width + 1)
-    shingles = hash_windows(words, places, width)
-    order = np.argsort(shingles, kind="stable")
-    opens = np.append(True, np.diff(shingles[order]) != 0)
-    shingles[order] += (places - np.maximum.accumulate(places * opens)).astype(np.uint64)
-    return ((shingles ^ shingles >> 31) * _MIXER >> 32).astype(np.uint32)
-
-
-def _sketch(text: bytes, method: OrderMinHash, multipliers: np.ndarray) -> tuple:
-    """The text's buckets, and one byte each of plain MinHashes that estimate shingle overlap."""
-    shingles = _labelled_shingles(text, method.shingle)
-    count, step = min(method.minima, len(shingles)), max(1, _HASHES_AT_ONCE // len(shingles))
-
-    def per_permutation(factors, reduce):
-        parts = (factors[i : i + step, None] * shingles for i in range(0, len(factors), step))
-        return np.concatenate([reduce(hashes) for hashes in parts])
-
-    least = per_permutation(
-        multipliers[: method.sketches],
-        lambda hashes: np.sort(np.argpartition(hashes, count - 1)[:, :count]),
-    )
+    return _labelled(hash_windows(words, np.arange(len(words) - width + 1), width))
+
+
+def _per_permutation(shingles: np.ndarray, factors: np.ndarray, reduce: Callable) -> np.ndarray:
+    step = max(1, _HASHES_AT_ONCE // len(shingles))
+    parts = (factors[i : i + step, None] * shingles for i in range(0, len(factors), step))
+    return np.concatenate([reduce(hashes) for hashes in parts])
+
+
+def _multipliers(method: OrderMinHash) -> list[np.ndarray]:
+    """Odd factors, each a permutation of 32-bit hashes: those for sketches and for signatures."""
+    count = method.sketches + _SIGNATURE_BYTES
+    factors = np.random.default_rng(method.seed).integers(1 << 32, size=count, dtype=np.uint32)
+    return np.split(factors | 1, [method.sketches])
+
+
+def _sketches(texts: list[bytes], method: OrderMinHash) -> list:
+    """Each text's number of words, and its buckets."""
+    (hashes, sizes), factors = hash_words(texts), _multipliers(method)[0]
+    chosen = np.zeros((len(texts), method.sketches, method.minima), np.uint64)
+    for row, words in zip(chosen, per_group(hashes, sizes)):
+        shingles = _labelled_shingles(words, method.shingle)
+        count = min(method.minima, len(shingles))
+        least = _per_permutation(shingles, factors, lambda h: h.argpartition(count - 1)[:, :count])
+        row[:, :count] = shingles[np.sort(least)]
     buckets = np.arange(method.sketches, dtype=np.uint64) << 32
-    for chosen in shingles[least].T:
-        buckets = (buckets ^ buckets >> 29 ^ chosen) * _MIXER
-    minima = per_permutation(multipliers[method.sketches :], lambda hashes: hashes.min(axis=1))
-    return buckets.view(np.int64), (minima * _MIXER >> 56).astype(np.uint8).tobytes()
+    for place in range(method.minima):
+        buckets = scrambled(buckets ^ chosen[..., place])
+    return [sizes, list(buckets.view(np.int64))]
+
+
+def _profiles(texts: list[bytes], method: OrderMinHash) -> Iterator[tuple[bytes, bytes, bytes]]:
+    """Each text's word ids, and two summaries from which pairs can be ruled out.
+
+    The signature is one byte each of plain MinHashes, and estimates shingle overlap. In the
+    parities every occurrence of a word flips one bit, so two texts differ in at least as many
+    words as bits.
+    """
+    factors = _multipliers(method)[1]
+    for words in per_group(*hash_words(texts)):
+        shingles = _labelled_shingles(words, method.shingle)
+        minima = _per_permutation(shingles, factors, lambda hashes: hashes.min(axis=1))
+        flips = np.bincount(_labelled(words) % _PARITY_BITS, minlength=_PARITY_BITS)
+        signature = (minima * _MIXER >> 56).astype(np.uint8)
+        yield words.astype("<u4").tobytes(), signature.tobytes(), np.packbits(flips & 1).tobytes()
 
 
 def _digest() -> Column:
@@ -86,17 +117,9 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
     shorter than a shingle is one shingle. Null, empty and blank texts form one class. Other
     columns are ignored.
     """
-    random = np.random.default_rng(method.seed)
-    multipliers = random.integers(1 << 32, size=method.sketches + _SIGNATURE_BYTES, dtype=np.uint32)
-    rows = stage(
-        map_texts(
-            docs,
-            lambda texts: zip(*(_sketch(text, method, multipliers | 1) for text in texts)),
-            "buckets array<long>, signature binary",
-            ["doc_id", row_key(), _digest()],
-        )
-    )
-    distinct = rows.select("digest", "buckets", "signature").dropDuplicates(["digest"])
+    fields, carry = "n_words long, buckets array<long>", ["doc_id", row_key(), _digest()]
+    rows = stage(map_texts(docs, lambda texts: _sketches(texts, method), fields, carry))
+    distinct = rows.select("digest", "n_words", "buckets").distinct()
     texts = stage(distinct.withColumn("node", F.monotonically_increasing_id()))
     nodes = _with_component(texts.select("digest", "node"), _link_texts(docs, texts, method))
 
@@ -131,27 +154,30 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _link_texts(docs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """The component of each distinct text that is linked to a smaller one."""
-    entries = texts.select("node", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("n"))
-    members = stage(lookup(entries, stage(buckets.where("n > 1").drop("n")), "bucket"))
+    # Shortest first, and among equals by content, so that partitioning makes no difference.
+    rank = F.shiftleft("n_words", 32) + F.shiftrightunsigned(F.xxhash64("digest"), 32)
+    entries = texts.select("node", rank.alias("rank"), F.explode("buckets").alias("bucket"))
+    centre = F.min_by("node", "rank").alias("other")
+    buckets = entries.groupBy("bucket").agg(centre, F.count("*").alias("n"))
+    members = stage(lookup(entries.drop("rank"), stage(buckets.where("n > 1").drop("n")), "bucket"))
 
     involved = texts.select("digest", "node").join(members, "node", "left_semi")
     wanted = lookup(docs.select(_digest(), utf8()), stage(involved), "digest")
-    words = stage(map_texts(wanted, _word_ids, "words binary", ["node"]).dropDuplicates(["node"]))
+    fields = "words binary, signature binary, parities binary"
+    profiles = map_texts(wanted, lambda texts: zip(*_profiles(texts, method)), fields, ["node"])
+    profiles = stage(profiles.dropDuplicates(["node"]))
+    words = profiles.select("node", "words")
 
     stars = members.select("node", "other").where("node != other").distinct()
     components = connected_components(_aligned(stars, words, method.similarity))
-    between = _pairs_between_classes(_with_component(members, components), texts, method)
-    untried = stage(between.distinct().join(stars, ["node", "other"], "left_anti"))
+    between = _pairs_between_classes(_with_component(members, components), profiles, method)
+    tried = stars.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
+    untried = stage(between.distinct().join(tried, ["node", "other"], "left_anti"))
     if untried.isEmpty():
         return components
     return connected_components(components.union(_aligned(untried, words, method.similarity)))
 
 
-def _word_ids(texts: list[bytes]) -> list:
-    return [[hash_words(text.split()).astype("<u4").tobytes() for text in texts]]
-
-
 def _aligned(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
     """The pairs of ``node`` and ``other`` whose edit similarity is high enough."""
 
@@ -171,8 +197,10 @@ def _aligned(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame
     return stage(dealt.mapInArrow(verify, "node long, other long"))
 
 
-def _pairs_between_classes(members: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Pairs from one bucket but two classes whose signatures allow the required similarity.
+def _pairs_between_classes(
+    members: DataFrame, profiles: DataFrame, method: OrderMinHash
+) -> DataFrame:
+    """Pairs from one bucket but two classes whose profiles allow the required similarity.
 
     Such a pair has a text from outside the bucket's largest class, so only those outsiders are
     held against everyone. Both sides are cut into tiles, and each pair of tiles is one group.
@@ -190,14 +218,16 @@ def _pairs_between_classes(members: DataFrame, texts: DataFrame, method: OrderMi
         .where("probe_tiles > 0")
     )
     unsettled = lookup(members, stage(mixed), "bucket")
-    unsettled = stage(lookup(unsettled, texts.select("node", "signature"), "node"))
+    summaries = profiles.withColumn("n_words", F.expr("octet_length(words) div 4")).drop("words")
+    unsettled = stage(lookup(unsettled, summaries, "node"))
+    described = "node", "component", "n_words", "signature", "parities"
 
     def tiled(rows: DataFrame, own: str, opposite: str, is_probe: bool) -> DataFrame:
         return rows.select(
             "bucket",
             F.pmod(F.xxhash64("node"), F.col(f"{own}s")).alias(own),
             F.explode(F.sequence(F.lit(0), F.col(f"{opposite}s") - 1)).alias(opposite),
-            F.struct("node", "component", "signature", F.lit(is_probe).alias("is_probe")).alias("text"),
+            F.struct(*described, F.lit(is_probe).alias("is_probe")).alias("text"),
         )
 
     probes = tiled(unsettled.where("component != largest"), "probe_tile", "tile", True)
@@ -206,26 +236,40 @@ def _pairs_between_classes(members: DataFrame, texts: DataFrame, method: OrderMi
         .groupBy("bucket", "tile", "probe_tile")
         .agg(F.collect_list("text").alias("texts"))
     )
-    # Four standard errors below the threshold.
-    error = (method.similarity * (1 - method.similarity) / _SIGNATURE_BYTES) ** 0.5
-    least_equal = (method.similarity - 4 * error) * _SIGNATURE_BYTES
 
     def screen(batches):
         for batch in batches:
             for tile in batch["texts"]:
-                if len(pairs := _screen_tile(tile.values, least_equal)):
+                if len(pairs := _screen_tile(tile.values, method.similarity)):
                     yield pairs
 
     return tiles.select("texts").mapInArrow(screen, "node long, other long")
 
 
-def _screen_tile(texts: pa.StructArray, least_equal: float) -> pa.RecordBatch:
-    nodes, components, signatures, is_probe = (
+def _screen_tile(texts: pa.StructArray, similarity: float) -> pa.RecordBatch:
+    nodes, components, sizes, signatures, parities, is_probe = (
         column.to_numpy(zero_copy_only=False) for column in texts.flatten()
     )
     signatures = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(nodes), -1)
-    equal = (signatures[is_probe, None] == signatures[~is_probe]).sum(axis=2, dtype=np.uint8)
-    is_apart = components[is_probe, None] != components[~is_probe]
-    probe, partner = np.nonzero((equal >= least_equal) & is_apart)
-    ends = nodes[is_probe][probe], nodes[~is_probe][partner]
+    parities = np.frombuffer(b"".join(parities), np.uint64).reshape(len(nodes), -1)
+    # Four standard errors below the threshold.
+    error = (similarity * (1 - similarity) / _SIGNATURE_BYTES) ** 0.5
+    least_equal = (similarity - 4 * error) * _SIGNATURE_BYTES
+
+    def most_edits(pairs):
+        return (1 - similarity) * sizes[pairs].max(axis=0) + 1e-9
+
+    def gap(pairs):
+        return abs(sizes[pairs[0]] - sizes[pairs[1]])
+
+    def plausible(pairs):
+        pairs = pairs[:, gap(pairs) <= most_edits(pairs)]
+        # An edit mends two differing words at most, and only one if it evens the lengths.
+        differing = np.bitwise_count(parities[pairs[0]] ^ parities[pairs[1]]).sum(1, np.int64)
+        pairs = pairs[:, differing + gap(pairs) <= 2 * most_edits(pairs)]
+        return pairs[:, (signatures[pairs[0]] == signatures[pairs[1]]).sum(axis=1) >= least_equal]
+
+    apart = np.array(np.nonzero(is_probe[:, None] & ~is_probe & (components[:, None] != components)))
+    batches = np.array_split(apart, apart.shape[1] // _PAIRS_AT_ONCE + 1, axis=1)
+    ends = nodes[np.hstack([plausible(pairs) for pairs in batches])]
     return pa.record_batch({"node": np.maximum(*ends), "other": np.minimum(*ends)})

@@ -59,9 +59,11 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     """Every document's log10 probability by word counts and by attention, with fold 1 held out."""
     docs, held_out = read_table(spark, source, "documents"), in_fold(1)
     baseline = unigram_scores(docs, ~held_out).dropDuplicates(["row_key"])
-    model = language_model.train_language_model(docs.where(~held_out), language_model.Subwords())
-    carry = ["doc_id", row_key(), held_out.alias("held_out")]
-    scores = lookup(stage(language_model.score_texts(docs, model, carry)), baseline, "row_key")
+    subwords, carry = language_model.Subwords(), ["doc_id", row_key(), held_out.alias("held_out")]
+    tokens = stage(language_model.tokenize(docs, subwords, carry))
+    model = language_model.train_on_tokens(tokens.where("NOT held_out"), subwords)
+    scores = language_model.score_tokens(tokens, model, ["doc_id", "row_key", "held_out"])
+    scores = lookup(stage(scores), baseline, "row_key")
     counts = "n_tokens", "n_known", "train_tokens"
     return scores.select("doc_id", "held_out", *counts, "base_score", "score", "n_subwords")
 

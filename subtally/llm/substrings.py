@@ -8,15 +8,17 @@ then extended to the full windows around them. Documents are never paired with e
 
 from collections.abc import Sequence
 from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subtally.llm.batches import MEGABYTE, in_blocks, utf8
-from subtally.llm.words import covered, hash_windows, hash_words, offsets, ranges
+from subtally.llm.batches import MEGABYTE, utf8
+from subtally.llm.blocks import QUESTIONS, answered, in_blocks
+from subtally.llm.words import covered, hash_windows, hash_words, per_group, ranges
 
 # A perfect difference set modulo 31: every residue is the difference of two of its members.
 PERIOD, COVER = 31, (0, 1, 3, 8, 12, 18)
@@ -24,33 +26,35 @@ PERIOD, COVER = 31, (0, 1, 3, 8, 12, 18)
 _LAST_ID = np.iinfo(np.int64).max
 
 
+class _Windows(NamedTuple):
+    """Where windows start, their indexes into ``hashes``, and the ids that have each hash."""
+
+    starts: np.ndarray
+    slots: np.ndarray
+    hashes: np.ndarray
+    first_id: np.ndarray
+    last_id: np.ndarray
+
+
 class _Block:
     """The words of a block's documents laid end to end, in the order of their ids."""
 
     def __init__(self, rows: pa.Table):
         self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.texts = self.rows["text"].to_pylist()
-        hashed = [hash_words(text.split()) for text in self.texts]
-        self.hashes, self.sizes = np.concatenate(hashed), np.array([len(h) for h in hashed])
+        self.hashes, self.sizes = hash_words(self.texts)
         self.ids = np.repeat(self.rows["doc_id"].fill_null(_LAST_ID).to_numpy(), self.sizes)
         self.positions = ranges(0, self.sizes)
         self.words_left = np.repeat(self.sizes, self.sizes) - self.positions
 
-    def distinct(self, may_start: np.ndarray, width: int) -> tuple:
-        """The starts of whole windows, each one's slot, and a table with one row per slot."""
+    def windows(self, may_start: np.ndarray, width: int) -> _Windows:
+        """The runs of ``width`` words, within one document, from the marked positions."""
         starts = np.flatnonzero(may_start & (self.words_left >= width))
-        slots, hashes = pd.factorize(hash_windows(self.hashes, starts, width).view(np.int64))
+        slots, hashes = pd.factorize(hash_windows(self.hashes, starts, width))
         first, last = np.full(len(hashes), _LAST_ID), np.full(len(hashes), -_LAST_ID - 1)
         np.minimum.at(first, slots, self.ids[starts])
         np.maximum.at(last, slots, self.ids[starts])
-        columns = {
-            "hash": hashes,
-            "block": np.full(len(hashes), self.rows["block"][0].as_py(), np.int32),
-            "slot": np.arange(len(hashes), dtype=np.int32),
-            "first_id": first,
-            "is_shared": first != last,
-        }
-        return starts, slots, pa.table(columns)
+        return _Windows(starts, slots, hashes, first, last)
 
 
 def remove_repeated_passages(
@@ -70,59 +74,51 @@ def remove_repeated_passages(
     if period > window or len({(a - b) % period for a in cover for b in cover}) != period:
         raise ValueError("Need a difference cover whose period is at most the window.")
     anchor_width = window - period + 1
+    blocks, shards = in_blocks(docs.select(F.col("doc_id").cast("long"), utf8()), block_bytes)
 
-    def anchors(block: _Block):
-        return block.distinct(np.isin(block.positions % period, cover), anchor_width)
+    def anchors(block: _Block) -> _Windows:
+        is_on_cover = np.isin(np.arange(period), cover)
+        return block.windows(is_on_cover[block.positions % period], anchor_width)
 
-    def extensions(block: _Block, shared: pa.Table):
-        starts, slots, _ = anchors(block)
-        found = starts[np.isin(slots, shared["slot"].to_numpy())]
-        reach = np.minimum(period - 1, block.positions[found])
-        return block.distinct(covered(found - reach, found + 1, len(block.hashes)), window)
+    def extensions(block: _Block, holders: pa.Table) -> _Windows:
+        own = anchors(block)
+        shared = own.starts[(shards.read(own.hashes, holders) > 1)[own.slots]]
+        reach = np.minimum(period - 1, block.positions[shared])
+        return block.windows(covered(shared - reach, shared + 1, len(block.hashes)), window)
 
     def list_anchors(rows):
-        return anchors(_Block(rows))[2].drop_columns("first_id")
+        own = anchors(_Block(rows))
+        # All that matters is whether one document holds an anchor or several do.
+        return shards.ask(rows, own.hashes, 1 + (own.first_id != own.last_id))
 
-    def list_extensions(rows, shared):
-        return extensions(_Block(rows), shared)[2].drop_columns("is_shared")
+    def list_extensions(rows, holders):
+        own = extensions(_Block(rows), holders)
+        return shards.ask(rows, own.hashes, own.first_id)
 
     def rewrite(rows, answers):
         block, is_anchor = _Block(rows), answers["is_anchor"].to_numpy()
-        starts, slots, windows = extensions(block, answers.filter(is_anchor))
-        seen_elsewhere = np.isin(slots, answers["slot"].to_numpy()[~is_anchor])
-        seen_here = block.ids[starts] > windows["first_id"].to_numpy()[slots]
-        repeats = starts[seen_elsewhere | seen_here]
+        own = extensions(block, answers.filter(is_anchor))
+        earliest = shards.read(own.hashes, answers.filter(~is_anchor))
+        repeats = own.starts[block.ids[own.starts] > earliest[own.slots]]
         return _without(block, covered(repeats, repeats + window, len(block.hashes)))
 
-    blocks = in_blocks(docs.select(F.col("doc_id").cast("long"), utf8()), block_bytes)
-    same_hash = Window.partitionBy("hash")
-    shared_anchors = (
-        blocks.applyInArrow(list_anchors, "hash long, block int, slot int, is_shared boolean")
-        .withColumn("blocks", F.count("*").over(same_hash))
-        .where(F.col("is_shared") | (F.col("blocks") > 1))
-        .select("block", "slot", F.lit(True).alias("is_anchor"))
-    )
-    later_windows = (
-        blocks.cogroup(shared_anchors.groupBy("block"))
-        .applyInArrow(list_extensions, "hash long, block int, slot int, first_id long")
-        .withColumn("earliest_id", F.min("first_id").over(same_hash))
-        .where(F.col("earliest_id") < F.col("first_id"))
-        .select("block", "slot", F.lit(False).alias("is_anchor"))
-    )
-    answers = shared_anchors.unionByName(later_windows).groupBy("block")
+    holders = answered(blocks.applyInArrow(list_anchors, QUESTIONS), np.add, 0)
+    extended = blocks.cogroup(holders.groupBy("block")).applyInArrow(list_extensions, QUESTIONS)
+    earliest_ids = answered(extended, np.minimum, _LAST_ID).withColumn("is_anchor", F.lit(False))
+    answers = holders.withColumn("is_anchor", F.lit(True)).union(earliest_ids).groupBy("block")
     fields = "doc_id long, n_words long, n_removed long, text binary"
     rewritten = blocks.cogroup(answers).applyInArrow(rewrite, fields)
     return rewritten.withColumn("text", F.col("text").cast("string"))
 
 
 def _without(block: _Block, is_removed: np.ndarray) -> pa.Table:
-    masks = np.split(is_removed, offsets(block.sizes)[1:])
-    kept = (compress(text.split(), (~mask).tolist()) for text, mask in zip(block.texts, masks))
+    masks = per_group(is_removed, block.sizes)
+    kept = (compress(text.split(), (~mask).tobytes()) for text, mask in zip(block.texts, masks))
     return pa.table(
         {
             "doc_id": block.rows["doc_id"],
             "n_words": block.sizes,
-            "n_removed": [int(mask.sum()) for mask in masks],
+            "n_removed": [np.count_nonzero(mask) for mask in masks],
             "text": pa.array(map(b" ".join, kept), pa.binary()),
         }
     )

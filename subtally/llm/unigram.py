@@ -1,52 +1,45 @@
 """A smoothed word unigram model over the whole corpus: the baseline for language-model scores."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtally.llm.batches import MEGABYTE, in_blocks, row_key, utf8
-from subtally.llm.words import encode_words, hash_words, owners
+from subtally.llm.batches import MEGABYTE, row_key, utf8
+from subtally.llm.blocks import QUESTIONS, Shards, answered, in_blocks
+from subtally.llm.words import hash_words, offsets
 from subtally.session import stage
 
-# Stands for the end of a text; no word contains a space.
-_END = b" "
+# The hash that stands for the end of a text.
+_END = 0
+_SUMS = "row_key binary, is_training boolean, n_tokens long, n_known long, log_counts double"
 
 
-def _tokens(rows: pa.Table) -> tuple:
-    """A block's rows in a fixed order, each token's slot and row, and the word in each slot."""
-    rows = rows.sort_by("row_key")
-    ids, sizes, words = encode_words([text.lower() for text in rows["text"].to_pylist()])
-    return rows, np.insert(ids, np.cumsum(sizes), len(words)), owners(sizes + 1), words
+class _Tokens:
+    """A block's rows in a fixed order, its distinct words, and each token's index among them."""
 
-
-def _count_words(rows):
-    rows, slots, owner, words = _tokens(rows)
-    size = len(words) + 1
-    return pa.table(
-        {
-            "word": hash_words([*words.to_pylist(), _END]).view(np.int64),
-            "block": np.full(size, rows["block"][0].as_py(), np.int32),
-            "slot": np.arange(size, dtype=np.int32),
-            "count": np.bincount(slots[rows["is_training"].to_numpy()[owner]], minlength=size),
-        }
-    )
+    def __init__(self, rows: pa.Table):
+        self.rows = rows.sort_by("row_key")
+        hashes, sizes = hash_words([text.lower() for text in self.rows["text"].to_pylist()])
+        self.slots, self.words = pd.factorize(np.insert(hashes, np.cumsum(sizes), _END))
+        self.sizes = sizes + 1
+        is_training = np.repeat(self.rows["is_training"].to_numpy(), self.sizes)
+        self.counts = np.bincount(self.slots[is_training], minlength=len(self.words))
 
 
-def _sum_log_counts(rows, known):
-    rows, slots, owner, words = _tokens(rows)
-    counts = np.zeros(len(words) + 1)
-    counts[known["slot"].to_numpy()] = known["total"].to_numpy()
-    # Each distinct word is credited to one row of one block, so that the credits add up to V.
-    credited = np.zeros(len(rows), np.int64)
-    credited[0] = known["is_first"].to_numpy().sum()
+def _sum_log_counts(tokens: _Tokens, shards: Shards, answers: pa.Table) -> pa.Table:
+    totals, starts = shards.read(tokens.words, answers), offsets(tokens.sizes)
+    # The blocks' shares of a training word add up to 1, and so all their shares to V.
+    credited = np.zeros(len(starts))
+    credited[0] = (tokens.counts / np.maximum(totals, 1)).sum()
     return pa.table(
         {
-            "row_key": rows["row_key"],
-            "is_training": rows["is_training"],
-            "n_tokens": np.bincount(owner),
-            "n_known": np.bincount(owner[counts[slots] > 0], minlength=len(rows)),
-            "log_counts": np.bincount(owner, np.log10(counts + 0.5)[slots]),
+            "row_key": tokens.rows["row_key"],
+            "is_training": tokens.rows["is_training"],
+            "n_tokens": tokens.sizes,
+            "n_known": np.add.reduceat((totals > 0)[tokens.slots], starts, dtype=np.int64),
+            "log_counts": np.add.reduceat(np.log10(totals + 0.5)[tokens.slots], starts),
             "credited": credited,
         }
     )
@@ -63,25 +56,19 @@ def unigram_scores(
     vocabulary stays distributed, whatever its size.
     """
     trains = F.coalesce(is_training, F.lit(False)).alias("is_training")
-    blocks = in_blocks(docs.select("doc_id", row_key(), trains, utf8()), block_bytes)
-    same_word = Window.partitionBy("word")
-    known = (
-        blocks.applyInArrow(_count_words, "word long, block int, slot int, count long")
-        .select(
-            "block",
-            "slot",
-            F.sum("count").over(same_word).alias("total"),
-            (F.col("block") == F.min("block").over(same_word)).alias("is_first"),
-        )
-        .where("total > 0")
-    )
-    fields = (
-        "row_key binary, is_training boolean, n_tokens long, n_known long, log_counts double, "
-        "credited long"
-    )
-    sums = stage(blocks.cogroup(known.groupBy("block")).applyInArrow(_sum_log_counts, fields))
+    blocks, shards = in_blocks(docs.select("doc_id", row_key(), trains, utf8()), block_bytes)
+
+    def count_words(rows):
+        tokens = _Tokens(rows)
+        return shards.ask(rows, tokens.words, tokens.counts)
+
+    def score(rows, answers):
+        return _sum_log_counts(_Tokens(rows), shards, answers)
+
+    counts = answered(blocks.applyInArrow(count_words, QUESTIONS), np.add, 0).groupBy("block")
+    sums = stage(blocks.cogroup(counts).applyInArrow(score, f"{_SUMS}, credited double"))
     totals = sums.agg(F.sum(F.when(F.col("is_training"), F.col("n_tokens"))), F.sum("credited"))
-    tokens, distinct = (total or 0 for total in totals.first())
+    tokens, distinct = (round(total or 0) for total in totals.first())
     log_mass = F.log10(F.lit(tokens + 0.5 * (distinct + 1)))
     return sums.select(
         "row_key",

@@ -9,24 +9,54 @@ WHITE_SPACE = b" \t\n\v\f\r"
 _IN_WORD = bytes(byte not in WHITE_SPACE for byte in range(256))
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_LONG_WORD = 32
 
 
-def encode_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Every word's index in the vocabulary, each text's number of words, and the vocabulary."""
-    joined = b" ".join([b"", *texts, b""])
+def _split(texts: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts joined and padded, each word's start and length, and the words per text."""
+    joined = b" ".join([b"", *texts, b" " * 7])
     in_word = np.frombuffer(joined.translate(_IN_WORD), bool)
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
-    starts, bounds = edges[::2], np.zeros(len(edges) // 2 + 1, np.int32)
-    np.cumsum(edges[1::2] - starts, out=bounds[1:])
+    starts, text_starts = edges[::2] + 1, np.cumsum([1, *(len(text) + 1 for text in texts)])
+    return joined, starts, edges[1::2] - edges[::2], np.diff(np.searchsorted(starts, text_starts))
+
+
+def encode_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Every word's index in the vocabulary, each text's number of words, and the vocabulary."""
+    joined, _, lengths, sizes = _split(texts)
+    bounds = np.zeros(len(lengths) + 1, np.int32)
+    np.cumsum(lengths, out=bounds[1:])
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(joined.translate(None, WHITE_SPACE))]
-    encoded = pa.Array.from_buffers(pa.binary(), len(starts), buffers).dictionary_encode()
-    text_ends = np.cumsum([0, *(len(text) + 1 for text in texts)])
-    sizes = np.diff(np.searchsorted(starts, text_ends))
+    encoded = pa.Array.from_buffers(pa.binary(), len(lengths), buffers).dictionary_encode()
     return encoded.indices.to_numpy().astype(np.int64), sizes, encoded.dictionary
 
 
-def hash_words(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every whole word, and each text's number of words.
+
+    All words are read together, eight bytes a step; the few long ones are hashed one by one.
+    """
+    joined, starts, lengths, sizes = _split(texts)
+    eight_from = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+    hashes, unread = lengths.view(np.uint64) * _BASE, slice(None)
+    for done in range(0, _LONG_WORD, 8):
+        mask = _LOW_BYTES.take(lengths[unread] - done, mode="clip")
+        hashes[unread] = scrambled(hashes[unread] + (eight_from[starts[unread] + done] & mask))
+        unread = np.flatnonzero(lengths > done + 8)
+    for word in unread.tolist():
+        hashes[word] = xxh3_64_intdigest(joined[starts[word] : starts[word] + lengths[word]])
+    return hashes, sizes
+
+
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finaliser, in place: one-to-one, and every bit affects every other."""
+    values ^= values >> 30
+    values *= 0xBF58476D1CE4E5B9
+    values ^= values >> 27
+    values *= 0x94D049BB133111EB
+    values ^= values >> 31
+    return values
 
 
 def hash_windows(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
@@ -47,6 +77,12 @@ def offsets(sizes: np.ndarray) -> np.ndarray:
     return np.cumsum(sizes) - sizes
 
 
+def per_group(items: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """For groups laid end to end, the items of each."""
+    ends = np.cumsum(sizes).tolist()
+    return [items[start:end] for start, end in zip([0, *ends], ends)]
+
+
 def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     """The concatenation of ``arange(start, start + size)`` for every start and size."""
     return np.arange(sizes.sum()) + np.repeat(starts - offsets(sizes), sizes)
