@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from subtally.llm.alignment import within_edits
 from subtally.llm.batches import map_texts, row_key, utf8, whole_row
+from subtally.llm.forests import contracted_components
 from subtally.llm.words import hash_windows, hash_words, per_group, scrambled
-from subtally.operators.components import connected_components
 from subtally.operators.joins import lookup
 from subtally.operators.skew import shuffle_partitions
 from subtally.session import stage
@@ -169,13 +169,13 @@ def _link_texts(docs: DataFrame, texts: DataFrame, method: OrderMinHash) -> Data
     words = profiles.select("node", "words")
 
     stars = members.select("node", "other").where("node != other").distinct()
-    components = connected_components(_aligned(stars, words, method.similarity))
+    components = contracted_components(_aligned(stars, words, method.similarity))
     between = _pairs_between_classes(_with_component(members, components), profiles, method)
     tried = stars.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
     untried = stage(between.distinct().join(tried, ["node", "other"], "left_anti"))
     if untried.isEmpty():
         return components
-    return connected_components(components.union(_aligned(untried, words, method.similarity)))
+    return contracted_components(components.union(_aligned(untried, words, method.similarity)))
 
 
 def _aligned(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
