@@ -18,6 +18,7 @@ from subtally.llm.batches import MEGABYTE, map_pieces, row_key, runs, utf8, whol
 from subtally.llm.words import encode_words, offsets, owners, ranges
 from subtally.operators.joins import lookup
 from subtally.session import scratch_folder, stage
+from subtally.sources.files import Files
 
 # Lowers A-Z and turns every other ASCII character but letters and digits into a space.
 _NORMALISE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -188,6 +189,16 @@ def contamination(index: DataFrame, benchmark: DataFrame, **options) -> DataFram
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows in which no window of the benchmark occurs, with all their columns."""
-    hit = stage(search_index(build_index(docs), benchmark, **options).select("row_key").distinct())
+    """The rows in which no window of the benchmark occurs, with all their columns.
+
+    The index made for this one search is larger than the corpus, and is removed straight away.
+    """
+    spark = docs.sparkSession
+    folder = scratch_folder(spark, "postings")
+    try:
+        write_index(docs, folder)
+        matches = search_index(read_index(spark, folder), benchmark, **options)
+    finally:
+        Files(spark).remove_folder(folder)
+    hit = stage(matches.select("row_key").distinct())
     return lookup(docs.select(whole_row(), row_key()), hit, "row_key", "left_anti").select("row.*")
