@@ -101,10 +101,10 @@ class Books:
         """The latest version of the books in a folder. This pins the session to UTC."""
         files = Files(configure(spark))
         root = files.absolute(str(path))
-        last_commit = files.last_match(f"{root}/_commits/*.json")
-        if last_commit is None:
+        version = _last_version(files, root)
+        if version == 0:
             return cls(spark, root)
-        latest = json.loads(files.read_bytes(last_commit))
+        latest = json.loads(files.read_bytes(_commit_path(root, version)))
         tables = {name: TableFiles(**entry) for name, entry in latest["tables"].items()}
         return cls(spark, root, latest["version"], tables, latest["progress"])
 
@@ -312,7 +312,7 @@ class Books:
             "tables": {name: asdict(files) for name, files in books.tables.items()},
             "progress": books.progress,
         }
-        path = f"{self.root}/_commits/{books.version:010d}.json"
+        path = _commit_path(self.root, books.version)
         try:
             Files(self.spark).create(path, json.dumps(record, indent=2).encode())
         except FileExistsError as error:
@@ -321,6 +321,22 @@ class Books:
         return books
 
 
+def _commit_path(root: str, version: int) -> str:
+    return f"{root}/_commits/{version:010d}.json"
+
+
+def _last_version(files: Files, root: str) -> int:
+    """Commits are numbered without gaps, so doubling and halving finds the last with no listing."""
+    present, absent = 0, 1
+    while files.exists(_commit_path(root, absent)):
+        present, absent = absent, 2 * absent
+    while absent - present > 1:
+        middle = (present + absent) // 2
+        is_there = files.exists(_commit_path(root, middle))
+        present, absent = (middle, absent) if is_there else (present, middle)
+    return present
+
+
 def _latest(layers: Sequence[DataFrame], table: Table) -> DataFrame:
     """Each key's row from the last of the layers that has it."""
     if len(layers) == 1:

@@ -38,12 +38,6 @@ class Files:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The greatest path that matches a pattern, if any does."""
-        system, location = self._locate(pattern)
-        matches = system.globStatus(location)
-        return matches[len(matches) - 1].getPath().toString() if matches else None
-
     def read_bytes(self, path: str) -> bytes:
         system, location = self._locate(path)
         stream = system.open(location)
