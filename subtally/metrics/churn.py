@@ -10,7 +10,7 @@ from subtally.functions.dates import instant, month_of, whole_days_between
 from subtally.functions.json_text import json_string_field
 from subtally.functions.money import money, money_sum, percent
 from subtally.metrics.movement import PLAN_CHANGE_TYPES
-from subtally.metrics.pricing import with_old_and_new_plan, with_plan
+from subtally.metrics.pricing import held, with_old_and_new_plan, with_plan
 from subtally.metrics.revenue import succeeded
 from subtally.operators.joins import flag_matches
 
@@ -21,11 +21,12 @@ def monthly_churn(subscriptions: DataFrame) -> DataFrame:
     The rate can exceed 100. ``opening_base_churn`` divides by the customers at risk instead.
     """
     months = F.array(month_of("started_at"), month_of("cancelled_at"))
-    is_start = F.col("end") == 0
+    started, ended = (F.sum(F.when(F.col("end") == n, F.col("held")).otherwise(0)) for n in (0, 1))
+    ends = F.posexplode(months).alias("end", "month")
     return (
-        subscriptions.select(F.posexplode(months).alias("end", "month"))
+        subscriptions.select(ends, held(subscriptions).alias("held"))
         .groupBy("month")
-        .agg(*named(new_subs=F.count_if(is_start), churned=F.count_if(~is_start)))
+        .agg(*named(new_subs=started, churned=ended))
         .where(F.col("new_subs") > 0)
         .withColumn("churn_rate_pct", percent("churned", "new_subs", places=2))
         .orderBy("month")

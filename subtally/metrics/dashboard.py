@@ -5,6 +5,7 @@ The inputs have one row per month at most, so the unpartitioned windows here sta
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,8 +15,10 @@ from subtally.functions.money import money, nearest_whole, percent
 from subtally.metrics.churn import monthly_churn
 from subtally.metrics.ltv import average_top_ltv, customer_ltv, top_ltv
 from subtally.metrics.movement import mrr_movement, net_movement
+from subtally.metrics.pricing import tallied
 from subtally.metrics.recurring import arpu_by_plan, cohort_nrr, mrr_summary, with_overall_arpu
 from subtally.operators.joins import side_by_side, stack
+from subtally.session import stage
 from subtally.sources.books import Books
 
 # The dashboard's thresholds, in percent.
@@ -37,13 +40,18 @@ class ServedReports:
     books: Books
     as_of: datetime
 
+    @cached_property
+    def tally(self) -> DataFrame:
+        """The one scan of subscriptions that serves every figure which needs no customers."""
+        return stage(tallied(self.books.subscriptions))
+
     @property
     def summary(self) -> DataFrame:
-        return mrr_summary(self.books.subscriptions, self.books.plans)
+        return mrr_summary(self.tally, self.books.plans)
 
     @property
     def churn(self) -> DataFrame:
-        return monthly_churn(self.books.subscriptions)
+        return monthly_churn(self.tally)
 
     @property
     def top(self) -> DataFrame:
@@ -53,15 +61,16 @@ class ServedReports:
 
     @property
     def arpu(self) -> DataFrame:
-        return arpu_by_plan(self.books.subscriptions, self.books.plans)
+        return arpu_by_plan(self.tally, self.books.plans)
 
     @property
     def nrr(self) -> DataFrame:
-        return cohort_nrr(self.books.subscriptions, self.books.plans)
+        return cohort_nrr(self.tally, self.books.plans)
 
     @property
     def movement(self) -> DataFrame:
-        return mrr_movement(self.books.subscriptions, self.books.plans, self.books.events)
+        books = self.books
+        return mrr_movement(books.subscriptions, books.plans, books.events, self.tally)
 
 
 def running_mrr(movement: DataFrame) -> DataFrame:

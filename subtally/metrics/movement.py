@@ -35,10 +35,16 @@ def churned_mrr(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     return _in_monthly_terms(_summed(_churned(priced(subscriptions, plans))))
 
 
-def mrr_movement(subscriptions: DataFrame, plans: DataFrame, events: DataFrame) -> DataFrame:
-    """The four components and their net, for each month in which any of them occurs."""
+def mrr_movement(
+    subscriptions: DataFrame, plans: DataFrame, events: DataFrame, tally: DataFrame | None = None
+) -> DataFrame:
+    """The four components and their net, for each month in which any of them occurs.
+
+    Given the ``tallied`` subscriptions, it takes churn from them and saves a scan.
+    """
     book = priced(subscriptions, plans)
-    totals = _summed(stack([_new(book), _changed(events, plans), _churned(book)]))
+    churned = _churned(book if tally is None else priced(tally, plans))
+    totals = _summed(stack([_new(book), _changed(events, plans), churned]))
     return _in_monthly_terms(totals.withColumn("net_new_mrr", net_movement()))
 
 

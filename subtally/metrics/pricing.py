@@ -9,6 +9,9 @@ from subtally.functions.money import ratio
 from subtally.operators.joins import lookup
 from subtally.schema import MONEY_TOTAL
 
+# In a tallied book, the number of subscriptions that a row stands for.
+TALLY = "_tally"
+
 
 def with_plan(rows: DataFrame, plans: DataFrame, prefix: str = "", how: str = "inner") -> DataFrame:
     """Add the name (as ``plan``) and the prices of the plan in ``<prefix>plan_id``.
@@ -36,13 +39,28 @@ def is_active() -> Column:
     return F.col("status") == "active"
 
 
+def tallied(subscriptions: DataFrame) -> DataFrame:
+    """One row per plan, cycle, status and months of start and end, with its ``TALLY``.
+
+    Monthly reports that ignore customers give the same figures from it as from the whole table.
+    """
+    months = (F.date_trunc("month", end).alias(end) for end in ("started_at", "cancelled_at"))
+    alike = subscriptions.groupBy("plan_id", "billing_cycle", "status", *months)
+    return alike.agg(F.count("*").alias(TALLY))
+
+
+def held(subscriptions: DataFrame) -> Column:
+    """How many subscriptions each row stands for: 1, unless the book is ``tallied``."""
+    return F.col(TALLY) if TALLY in subscriptions.columns else F.lit(1)
+
+
 def priced(subscriptions: DataFrame, plans: DataFrame, how: str = "inner") -> DataFrame:
     """Subscriptions ``with_plan`` and ``annual_value``, which is exactly twelve monthly values."""
     annual_value = F.when(F.col("billing_cycle") == "annual", F.col("price_annual")).otherwise(
         F.col("price_monthly") * 12
     )
     return with_plan(subscriptions, plans, how=how).withColumn(
-        "annual_value", annual_value.cast(MONEY_TOTAL)
+        "annual_value", (annual_value * held(subscriptions)).cast(MONEY_TOTAL)
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from subtally.functions.columns import named
 from subtally.functions.dates import month_of
 from subtally.functions.money import money, money_sum, per_month, percent, ratio
-from subtally.metrics.pricing import is_active, priced
+from subtally.metrics.pricing import held, is_active, priced
 from subtally.schema import MONEY_TOTAL
 
 DAYS_PER_MONTH = 30
@@ -19,7 +19,7 @@ def mrr_summary(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
         *named(
             mrr=per_month(annual_total),
             arr=annual_total.cast(MONEY_TOTAL),
-            active_subscriptions=F.count("*"),
+            active_subscriptions=F.zeroifnull(F.sum(held(subscriptions))),
         )
     )
 
@@ -37,7 +37,7 @@ def arpu_by_plan(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     per_plan = (
         priced(subscriptions.where(is_active()), plans)
         .groupBy("plan")
-        .agg(*named(arr=F.sum("annual_value"), active_subscriptions=F.count("*")))
+        .agg(*named(arr=F.sum("annual_value"), active_subscriptions=F.sum(held(subscriptions))))
     )
     overall = per_plan.agg(
         *named(

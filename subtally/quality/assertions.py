@@ -24,6 +24,8 @@ from subtally.schema import MONEY_TOTAL
 Figure = ColumnOrName | int
 Comparison = Callable[[Column, Column], Column]
 
+_STATUS_CHECKS = {"payment_statuses": ("stated", eq, "total"), "some_succeeded": ("good", gt, 0)}
+
 
 def check_metric_invariants(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """Revenue is positive and adds up, all that is active is priced, and Business beats Basic."""
@@ -53,19 +55,25 @@ def check_metric_invariants(subscriptions: DataFrame, plans: DataFrame) -> DataF
 
 def reconcile_payment_statuses(payments: DataFrame) -> DataFrame:
     """Every payment has a status, and some have succeeded."""
-    counts = payments.agg(
-        *named(total=F.count("*"), stated=F.count("status"), good=F.count_if(has_succeeded()))
-    )
-    return _checks(counts, payment_statuses=("stated", eq, "total"), some_succeeded=("good", gt, 0))
+    return _checks(payments.agg(*_status_counts(F.count("*"))), **_STATUS_CHECKS)
 
 
-def check_payments_have_invoices(payments: DataFrame, invoices: DataFrame) -> DataFrame:
-    """No payment points to an invoice that does not exist."""
-    per_invoice = payments.groupBy(F.col("invoice_id").alias("id")).count()
-    strays = per_invoice.join(invoices.select("id"), "id", "left_anti").agg(
-        F.coalesce(F.sum("count"), F.lit(0)).alias("strays")
+def check_payments(payments: DataFrame, invoices: DataFrame) -> DataFrame:
+    """``reconcile_payment_statuses``, and from the same scan that every payment has an invoice."""
+    attempts = payments.select("status", *named(id="invoice_id", is_payment=F.lit(True)))
+    per_invoice = (
+        stack([attempts, invoices.select("id")])
+        .groupBy("id")
+        .agg(*_status_counts(F.count("is_payment")), F.count("*").alias("rows"))
+        .withColumn("strays", F.when(F.col("rows") == F.col("total"), F.col("total")))
     )
-    return _checks(strays, payments_have_invoices=("strays", eq, 0))
+    counts = "total", "stated", "good", "strays"
+    figures = per_invoice.agg(*(F.zeroifnull(F.sum(count)).alias(count) for count in counts))
+    return _checks(figures, **_STATUS_CHECKS, payments_have_invoices=("strays", eq, 0))
+
+
+def _status_counts(total: Column) -> list[Column]:
+    return named(total=total, stated=F.count("status"), good=F.count_if(has_succeeded()))
 
 
 def check_lifecycle(subscriptions: DataFrame, events: DataFrame, as_of: datetime) -> DataFrame:
@@ -101,8 +109,7 @@ def data_test_suite(
         [
             check_metric_invariants(subscriptions, plans),
             check_lifecycle(subscriptions, events, as_of),
-            reconcile_payment_statuses(payments),
-            check_payments_have_invoices(payments, invoices),
+            check_payments(payments, invoices),
         ]
     )
 

@@ -72,6 +72,15 @@ def test_filters_and_columns_reach_the_scan(spark, small_books, name, pushed_fil
     assert re.findall(r"(\w+):", scan.partition("ReadSchema: ")[2]) == columns
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "scans"),
+    [("kpi_snapshot", "subscriptions", 2), ("data_test_suite", "payments", 1)],
+)
+def test_reports_on_one_table_share_their_scans(spark, small_books, name, table, scans):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        assert physical_plan(COMMANDS[name](spark, small_books)).count(f"/{table}.parquet") == scans
+
+
 @pytest.mark.parametrize("name", ["apply_defaults", "check_enums", "check_not_null"])
 def test_a_payload_is_parsed_once(spark, small_books, name):
     assert physical_plan(COMMANDS[name](spark, small_books)).count("from_json") == 1
