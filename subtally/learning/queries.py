@@ -49,9 +49,11 @@ def expected_lifetime_value(
     return projections.expected_lifetime_value(books.subscriptions, books.plans, as_of)
 
 
-def billing_anomalies(spark: SparkSession, source: str) -> DataFrame:
+def billing_anomalies(
+    spark: SparkSession, source: str, threshold: float = anomalies.REVIEW_THRESHOLD
+) -> DataFrame:
     """Invoices and payments that are unusual for their account, the most unusual first."""
     books = Books.open(spark, source)
     return anomalies.billing_anomalies(
-        books.invoices, books.payments, books.subscriptions, books.plans
+        books.invoices, books.payments, books.subscriptions, books.plans, threshold
     )
