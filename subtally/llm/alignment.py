@@ -1,7 +1,10 @@
-"""Edit distance inside a band, by Ukkonen's furthest-reaching diagonals."""
+"""Edit distance inside a band: by Ukkonen's diagonals for one pair, row by row for many."""
 
 import numpy as np
 
+from subtally.llm.words import offsets
+
+_FEW_PAIRS = 32
 _FEW_DIAGONALS, _STRIDE = 4, 512
 
 
@@ -39,6 +42,38 @@ def within_edits(left: np.ndarray, right: np.ndarray, limit: int) -> bool:
     return False
 
 
+def pairs_within_edits(
+    symbols: np.ndarray, sizes: np.ndarray, pairs: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
+    """``within_edits`` for two rows of indexes into sequences that are laid end to end.
+
+    The bands of all pairs advance together, so pairs of like length share the cost of each step.
+    """
+    starts = offsets(sizes)
+    if len(limits) < _FEW_PAIRS:
+        sides = ([symbols[starts[i] : starts[i] + sizes[i]] for i in side] for side in pairs)
+        return np.fromiter(map(within_edits, *sides, limits.tolist()), bool, len(limits))
+    short, long = np.where(sizes[pairs[0]] <= sizes[pairs[1]], pairs, pairs[::-1])
+    rows, goal, width = sizes[short], sizes[long] - sizes[short], int(limits.max()) + 1
+    lowest = -(np.maximum(limits - goal, 0) // 2)
+    steps = np.arange(rows.max() + width)[:, None]
+    padded = np.append(symbols, symbols.dtype.type(0))
+    left = padded.take(starts[short] + steps, mode="clip")
+    right = padded.take(starts[long] + lowest + steps, mode="clip")
+    columns = lowest + steps[:width]
+    band = np.where(columns < 0, width, columns).astype(np.min_scalar_type(2 * len(steps)))
+    passed = np.zeros(len(limits), bool)
+    for row in range(rows.max() + 1):
+        ending = np.flatnonzero((rows == row) & (goal <= limits))
+        passed[ending] = band[(goal - lowest)[ending], ending] <= limits[ending]
+        deleted = band[1:] + 1
+        band += left[row] != right[row : row + width]
+        np.minimum(band[:-1], deleted, out=band[:-1])
+        for inserted in (1 << power for power in range((width - 1).bit_length())):
+            np.minimum(band[inserted:], band[:-inserted] + inserted, out=band[inserted:])
+    return passed
+
+
 def _common_symbols(left: np.ndarray, right: np.ndarray) -> int:
     """The size of the multiset intersection: no alignment has more matches."""
     left, right = np.sort(left), np.sort(right)

@@ -21,12 +21,19 @@ def contracted_components(links: DataFrame, block_links: int = 100_000) -> DataF
     return connected_components(blocks.applyInArrow(_as_stars, "node long, other long"))
 
 
-def _as_stars(links):
-    nodes, ends = np.unique([links["node"].to_numpy(), links["other"].to_numpy()], return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+def smallest_connected(ends: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` nodes, the smallest that the links, two rows of ends, connect it to."""
+    root = np.arange(size)
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while (root != root[root]).any():
             root = root[root]
         ends = root[ends]
-    return pa.table({"node": nodes, "other": nodes[root]})
+    return root
+
+
+def _as_stars(links):
+    ends = np.array([links["node"].to_numpy(), links["other"].to_numpy()])
+    nodes = np.unique(ends)
+    roots = smallest_connected(nodes.searchsorted(ends), len(nodes))
+    return pa.table({"node": nodes, "other": nodes[roots]})

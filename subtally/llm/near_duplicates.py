@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtally.llm.alignment import within_edits
-from subtally.llm.batches import map_texts, row_key, utf8, whole_row
-from subtally.llm.forests import contracted_components
+from subtally.llm.alignment import pairs_within_edits, within_edits
+from subtally.llm.batches import map_texts, row_key, runs, utf8, whole_row
+from subtally.llm.forests import contracted_components, smallest_connected
 from subtally.llm.words import hash_windows, hash_words, per_group, scrambled
 from subtally.operators.joins import lookup
 from subtally.operators.skew import shuffle_partitions
@@ -24,7 +24,9 @@ from subtally.session import stage
 
 _SIGNATURE_BYTES = 128
 _PARITY_BITS = 2_048
-_PAIRS_AT_ONCE = 1 << 12
+_PAIRS_AT_ONCE, _WORDS_AT_ONCE = 1 << 12, 1 << 18
+# A text takes one more place in a tile for every so many words.
+_WORDS_PER_PLACE = 1_000
 _HASHES_AT_ONCE = 1 << 20
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -156,7 +158,7 @@ def _link_texts(docs: DataFrame, texts: DataFrame, method: OrderMinHash) -> Data
     """The component of each distinct text that is linked to a smaller one."""
     # Shortest first, and among equals by content, so that partitioning makes no difference.
     rank = F.shiftleft("n_words", 32) + F.shiftrightunsigned(F.xxhash64("digest"), 32)
-    entries = texts.select("node", rank.alias("rank"), F.explode("buckets").alias("bucket"))
+    entries = texts.select("node", "n_words", rank.alias("rank"), F.explode("buckets").alias("bucket"))
     centre = F.min_by("node", "rank").alias("other")
     buckets = entries.groupBy("bucket").agg(centre, F.count("*").alias("n"))
     members = stage(lookup(entries.drop("rank"), stage(buckets.where("n > 1").drop("n")), "bucket"))
@@ -170,12 +172,8 @@ def _link_texts(docs: DataFrame, texts: DataFrame, method: OrderMinHash) -> Data
 
     stars = members.select("node", "other").where("node != other").distinct()
     components = contracted_components(_aligned(stars, words, method.similarity))
-    between = _pairs_between_classes(_with_component(members, components), profiles, method)
-    tried = stars.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
-    untried = stage(between.distinct().join(tried, ["node", "other"], "left_anti"))
-    if untried.isEmpty():
-        return components
-    return contracted_components(components.union(_aligned(untried, words, method.similarity)))
+    bridges = stage(_links_between_classes(_with_component(members, components), profiles, method))
+    return components if bridges.isEmpty() else contracted_components(components.union(bridges))
 
 
 def _aligned(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
@@ -197,18 +195,19 @@ def _aligned(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame
     return stage(dealt.mapInArrow(verify, "node long, other long"))
 
 
-def _pairs_between_classes(
+def _links_between_classes(
     members: DataFrame, profiles: DataFrame, method: OrderMinHash
 ) -> DataFrame:
-    """Pairs from one bucket but two classes whose profiles allow the required similarity.
+    """Enough links between classes to connect all that have similar texts in one bucket.
 
     Such a pair has a text from outside the bucket's largest class, so only those outsiders are
     held against everyone. Both sides are cut into tiles, and each pair of tiles is one group.
     """
-    members = stage(members.select("bucket", "node", "component"))
+    places = (F.floor(F.col("n_words") / _WORDS_PER_PLACE) + 1).alias("places")
+    members = stage(members.select("bucket", "node", "component", places))
     mixed = (
         members.groupBy("bucket", "component")
-        .count()
+        .agg(F.sum("places").alias("count"))
         .groupBy("bucket")
         .agg(
             F.max(F.struct("count", "component"))["component"].alias("largest"),
@@ -218,9 +217,9 @@ def _pairs_between_classes(
         .where("probe_tiles > 0")
     )
     unsettled = lookup(members, stage(mixed), "bucket")
-    summaries = profiles.withColumn("n_words", F.expr("octet_length(words) div 4")).drop("words")
-    unsettled = stage(lookup(unsettled, summaries, "node"))
-    described = "node", "component", "n_words", "signature", "parities"
+    is_outsider = F.col("component") != F.col("largest")
+    unsettled = stage(lookup(unsettled, profiles, "node").withColumn("is_outsider", is_outsider))
+    described = "component", "words", "signature", "parities", "is_outsider"
 
     def tiled(rows: DataFrame, own: str, opposite: str, is_probe: bool) -> DataFrame:
         return rows.select(
@@ -230,34 +229,36 @@ def _pairs_between_classes(
             F.struct(*described, F.lit(is_probe).alias("is_probe")).alias("text"),
         )
 
-    probes = tiled(unsettled.where("component != largest"), "probe_tile", "tile", True)
+    probes = tiled(unsettled.where("is_outsider"), "probe_tile", "tile", True)
     tiles = (
         probes.unionByName(tiled(unsettled, "tile", "probe_tile", False))
         .groupBy("bucket", "tile", "probe_tile")
         .agg(F.collect_list("text").alias("texts"))
     )
 
-    def screen(batches):
+    def search(batches):
         for batch in batches:
             for tile in batch["texts"]:
-                if len(pairs := _screen_tile(tile.values, method.similarity)):
-                    yield pairs
+                if len(links := _search_tile(tile.values, method.similarity)):
+                    yield links
 
-    return tiles.select("texts").mapInArrow(screen, "node long, other long")
+    return tiles.select("texts").mapInArrow(search, "node long, other long")
 
 
-def _screen_tile(texts: pa.StructArray, similarity: float) -> pa.RecordBatch:
-    nodes, components, sizes, signatures, parities, is_probe = (
+def _search_tile(texts: pa.StructArray, similarity: float) -> pa.RecordBatch:
+    """Align the pairs that their profiles do not rule out; at most one link per class leaves."""
+    components, words, signatures, parities, is_outsider, is_probe = (
         column.to_numpy(zero_copy_only=False) for column in texts.flatten()
     )
-    signatures = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(nodes), -1)
-    parities = np.frombuffer(b"".join(parities), np.uint64).reshape(len(nodes), -1)
+    sizes, words = np.array([len(own) // 4 for own in words]), np.frombuffer(b"".join(words), "<u4")
+    signatures = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(sizes), -1)
+    parities = np.frombuffer(b"".join(parities), np.uint64).reshape(len(sizes), -1)
     # Four standard errors below the threshold.
     error = (similarity * (1 - similarity) / _SIGNATURE_BYTES) ** 0.5
     least_equal = (similarity - 4 * error) * _SIGNATURE_BYTES
 
     def most_edits(pairs):
-        return (1 - similarity) * sizes[pairs].max(axis=0) + 1e-9
+        return ((1 - similarity) * sizes[pairs].max(axis=0) + 1e-9).astype(np.int64)
 
     def gap(pairs):
         return abs(sizes[pairs[0]] - sizes[pairs[1]])
@@ -269,7 +270,19 @@ def _screen_tile(texts: pa.StructArray, similarity: float) -> pa.RecordBatch:
         pairs = pairs[:, differing + gap(pairs) <= 2 * most_edits(pairs)]
         return pairs[:, (signatures[pairs[0]] == signatures[pairs[1]]).sum(axis=1) >= least_equal]
 
-    apart = np.array(np.nonzero(is_probe[:, None] & ~is_probe & (components[:, None] != components)))
+    # Two outsiders meet twice, once with each as the probe.
+    meets = is_probe[:, None] & ~is_probe & ((components[:, None] > components) | ~is_outsider)
+    apart = np.array(np.nonzero(meets))
     batches = np.array_split(apart, apart.shape[1] // _PAIRS_AT_ONCE + 1, axis=1)
-    ends = nodes[np.hstack([plausible(pairs) for pairs in batches])]
-    return pa.record_batch({"node": np.maximum(*ends), "other": np.minimum(*ends)})
+    candidates = np.hstack([plausible(pairs) for pairs in batches])
+    candidates = candidates[:, np.argsort(sizes[candidates].max(axis=0))]
+
+    classes, class_of = np.unique(components, return_inverse=True)
+    root = np.arange(len(classes))
+    for run in runs(sizes[candidates].max(axis=0) + 1, _WORDS_AT_ONCE):
+        pairs = candidates[:, run]
+        pairs = pairs[:, np.not_equal(*root[class_of[pairs]])]
+        linked = pairs[:, pairs_within_edits(words, sizes, pairs, most_edits(pairs))]
+        root = smallest_connected(root[class_of[linked]], len(classes))[root]
+    is_merged = classes[root] != classes
+    return pa.record_batch({"node": classes[is_merged], "other": classes[root][is_merged]})

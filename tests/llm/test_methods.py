@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from subtally.llm import attention, decontamination, language_model, toxicity, warc
-from subtally.llm.alignment import within_edits
+from subtally.llm.alignment import pairs_within_edits, within_edits
+from subtally.llm.forests import contracted_components
 from subtally.llm.main_text import choose_elements, main_texts, train_extractor
 from subtally.llm.mixing import plan_mixture
 from subtally.llm.near_duplicates import OrderMinHash, near_duplicate_classes
@@ -19,6 +20,7 @@ from subtally.llm.page_layouts import annotated_layouts
 from subtally.llm.repetition import judge_repetition, suffix_array
 from subtally.llm.secret_scan import secret_spans
 from subtally.llm.substrings import remove_repeated_passages
+from subtally.llm.words import hash_words
 from tests.llm.corpus import bag, edited, prose
 
 SEQUENCES = st.lists(st.integers(0, 2), max_size=30)
@@ -45,6 +47,30 @@ def test_banded_alignment_agrees_with_the_full_table(left, right, margin):
     assert within_edits(np.array(left, "u4"), np.array(right, "u4"), limit) == (distance <= limit)
 
 
+@settings(deadline=None)
+@given(st.lists(SEQUENCES, min_size=5, max_size=8), st.integers(-1, 1))
+def test_aligning_many_pairs_at_once_agrees_with_the_full_table(sequences, margin):
+    pairs = np.indices([len(sequences)] * 2).reshape(2, -1)
+    distances = np.array([edit_distance(sequences[i], sequences[j]) for i, j in pairs.T])
+    limits = np.maximum(distances + margin, 0)
+    symbols, sizes = np.array(sum(sequences, []), "u4"), np.array([len(s) for s in sequences])
+    assert (pairs_within_edits(symbols, sizes, pairs, limits) == (distances <= limits)).all()
+
+
+def test_word_hashes_depend_on_every_byte_and_not_on_the_neighbours():
+    words = [b"\0" * before + b"x" + b"\0" * after for before in range(40) for after in range(40)]
+    hashes, sizes = hash_words([b" ".join(words), b"", b"\t\n".join(reversed(words))])
+    forward, backward = np.split(hashes, 2)
+    assert sizes.tolist() == [1_600, 0, 1_600] and len(set(forward)) == 1_600
+    assert (forward == backward[::-1]).all()
+
+
+def test_chains_that_cross_blocks_of_links_stay_whole(spark):
+    links = spark.range(1, 12, numPartitions=1).where("id != 6").selectExpr("id", "id - 1")
+    expected = Counter((node, node // 6 * 6) for node in range(12) if node % 6)
+    assert bag(contracted_components(links, block_links=4), "*") == expected
+
+
 @settings(deadline=None)
 @given(SEQUENCES)
 def test_suffix_array_agrees_with_sorting(symbols):
