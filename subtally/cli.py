@@ -127,7 +127,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'")
         command.add_argument("--files-per-batch", type=int, help="most files in one batch")
         return
-    readers = {datetime: _timestamp, date: date.fromisoformat, int: int, float: float}
+    readers = {date: date.fromisoformat, int: int, float: float}
+    readers |= dict.fromkeys((datetime, datetime | None), _timestamp)
     is_required = parameter.default is inspect.Parameter.empty
     command.add_argument(
         "--" + parameter.name.replace("_", "-"),

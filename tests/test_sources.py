@@ -184,3 +184,18 @@ def test_a_whole_database_becomes_books(spark, awkward_books, database, tmp_path
     imported = Books.open(spark, tmp_path).stored_tables()
     for name, rows in Books.open(spark, awkward_books).stored_tables().items():
         assert_same_rows(imported[name], rows)
+
+
+def test_later_imports_fetch_only_recent_rows_and_may_overlap(spark, awkward_books, database, tmp_path):
+    for since in ("2025-03-01", "2025-09-01"):
+        import_database(spark, database, str(tmp_path), ranges=2, since=at(since))
+    payments = Books.open(spark, awkward_books).payments
+    recent = payments.where("processed_at >= '2025-03-01'")
+    assert 0 < recent.count() < payments.count()
+    assert_same_rows(Books.open(spark, tmp_path).payments, recent)
+
+
+def test_the_latest_commit_is_found_whatever_its_number(spark, tmp_path):
+    for turn in range(1, 19):
+        Books.open(spark, tmp_path).commit(turn=turn)
+        assert Books.open(spark, tmp_path).progress == {"turn": turn}
