@@ -22,7 +22,6 @@ from subtally.operators.joins import lookup
 from subtally.operators.skew import shuffle_partitions
 from subtally.session import stage
 
-_SIGNATURE_BYTES = 128
 _PARITY_BITS = 2_048
 _PAIRS_AT_ONCE, _WORDS_AT_ONCE = 1 << 12, 1 << 18
 # A text takes one more place in a tile for every so many words.
@@ -69,16 +68,15 @@ def _per_permutation(shingles: np.ndarray, factors: np.ndarray, reduce: Callable
     return np.concatenate([reduce(hashes) for hashes in parts])
 
 
-def _multipliers(method: OrderMinHash) -> list[np.ndarray]:
-    """Odd factors, each a permutation of 32-bit hashes: those for sketches and for signatures."""
-    count = method.sketches + _SIGNATURE_BYTES
-    factors = np.random.default_rng(method.seed).integers(1 << 32, size=count, dtype=np.uint32)
-    return np.split(factors | 1, [method.sketches])
+def _multipliers(method: OrderMinHash) -> np.ndarray:
+    """An odd factor for each sketch, which is a permutation of 32-bit hashes."""
+    random = np.random.default_rng(method.seed)
+    return random.integers(1 << 32, size=method.sketches, dtype=np.uint32) | 1
 
 
 def _sketches(texts: list[bytes], method: OrderMinHash) -> list:
     """Each text's number of words, and its buckets."""
-    (hashes, sizes), factors = hash_words(texts), _multipliers(method)[0]
+    (hashes, sizes), factors = hash_words(texts), _multipliers(method)
     chosen = np.zeros((len(texts), method.sketches, method.minima), np.uint64)
     for row, words in zip(chosen, per_group(hashes, sizes)):
         shingles = _labelled_shingles(words, method.shingle)
@@ -91,20 +89,14 @@ def _sketches(texts: list[bytes], method: OrderMinHash) -> list:
     return [sizes, list(buckets.view(np.int64))]
 
 
-def _profiles(texts: list[bytes], method: OrderMinHash) -> Iterator[tuple[bytes, bytes, bytes]]:
-    """Each text's word ids, and two summaries from which pairs can be ruled out.
+def _profiles(texts: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+    """Each text's word ids, and parities from which pairs can be ruled out for certain.
 
-    The signature is one byte each of plain MinHashes, and estimates shingle overlap. In the
-    parities every occurrence of a word flips one bit, so two texts differ in at least as many
-    words as bits.
+    Every occurrence of a word flips one bit, so two texts differ in at least as many words as bits.
     """
-    factors = _multipliers(method)[1]
     for words in per_group(*hash_words(texts)):
-        shingles = _labelled_shingles(words, method.shingle)
-        minima = _per_permutation(shingles, factors, lambda hashes: hashes.min(axis=1))
         flips = np.bincount(_labelled(words) % _PARITY_BITS, minlength=_PARITY_BITS)
-        signature = (minima * _MIXER >> 56).astype(np.uint8)
-        yield words.astype("<u4").tobytes(), signature.tobytes(), np.packbits(flips & 1).tobytes()
+        yield words.astype("<u4").tobytes(), np.packbits(flips & 1).tobytes()
 
 
 def _digest() -> Column:
@@ -165,8 +157,8 @@ def _link_texts(docs: DataFrame, texts: DataFrame, method: OrderMinHash) -> Data
 
     involved = texts.select("digest", "node").join(members, "node", "left_semi")
     wanted = lookup(docs.select(_digest(), utf8()), stage(involved), "digest")
-    fields = "words binary, signature binary, parities binary"
-    profiles = map_texts(wanted, lambda texts: zip(*_profiles(texts, method)), fields, ["node"])
+    fields = "words binary, parities binary"
+    profiles = map_texts(wanted, lambda texts: zip(*_profiles(texts)), fields, ["node"])
     profiles = stage(profiles.dropDuplicates(["node"]))
     words = profiles.select("node", "words")
 
@@ -219,7 +211,7 @@ def _links_between_classes(
     unsettled = lookup(members, stage(mixed), "bucket")
     is_outsider = F.col("component") != F.col("largest")
     unsettled = stage(lookup(unsettled, profiles, "node").withColumn("is_outsider", is_outsider))
-    described = "component", "words", "signature", "parities", "is_outsider"
+    described = "component", "words", "parities", "is_outsider"
 
     def tiled(rows: DataFrame, own: str, opposite: str, is_probe: bool) -> DataFrame:
         return rows.select(
@@ -247,15 +239,11 @@ def _links_between_classes(
 
 def _search_tile(texts: pa.StructArray, similarity: float) -> pa.RecordBatch:
     """Align the pairs that their profiles do not rule out; at most one link per class leaves."""
-    components, words, signatures, parities, is_outsider, is_probe = (
+    components, words, parities, is_outsider, is_probe = (
         column.to_numpy(zero_copy_only=False) for column in texts.flatten()
     )
     sizes, words = np.array([len(own) // 4 for own in words]), np.frombuffer(b"".join(words), "<u4")
-    signatures = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(sizes), -1)
     parities = np.frombuffer(b"".join(parities), np.uint64).reshape(len(sizes), -1)
-    # Four standard errors below the threshold.
-    error = (similarity * (1 - similarity) / _SIGNATURE_BYTES) ** 0.5
-    least_equal = (similarity - 4 * error) * _SIGNATURE_BYTES
 
     def most_edits(pairs):
         return ((1 - similarity) * sizes[pairs].max(axis=0) + 1e-9).astype(np.int64)
@@ -267,8 +255,7 @@ def _search_tile(texts: pa.StructArray, similarity: float) -> pa.RecordBatch:
         pairs = pairs[:, gap(pairs) <= most_edits(pairs)]
         # An edit mends two differing words at most, and only one if it evens the lengths.
         differing = np.bitwise_count(parities[pairs[0]] ^ parities[pairs[1]]).sum(1, np.int64)
-        pairs = pairs[:, differing + gap(pairs) <= 2 * most_edits(pairs)]
-        return pairs[:, (signatures[pairs[0]] == signatures[pairs[1]]).sum(axis=1) >= least_equal]
+        return pairs[:, differing + gap(pairs) <= 2 * most_edits(pairs)]
 
     # Two outsiders meet twice, once with each as the probe.
     meets = is_probe[:, None] & ~is_probe & ((components[:, None] > components) | ~is_outsider)

@@ -133,6 +133,16 @@ def test_classes_match_all_pairs_when_buckets_are_crowded(spark):
     assert bag(classes, "doc_id", "class_id") == expected
 
 
+def test_scattered_edits_are_linked_beside_a_shorter_text_on_the_same_template(spark):
+    common = prose(0, 100)
+    texts = [f"{common} {prose(i, 40)}" for i in range(1, 13)]
+    texts += [f"{common} {edited(prose(i, 40), 5)}" for i in range(1, 13)]
+    # The bare template is the shortest text of the one bucket, and is similar to none of the others.
+    method = OrderMinHash(shingle=5, minima=1, sketches=1, tile=8, seed=2)
+    classes = near_duplicate_classes(numbered(spark, [*texts, common]), method)
+    assert bag(classes, "doc_id", "class_id") == Counter([*((i, i % 12) for i in range(24)), (24, 24)])
+
+
 def test_proximity_search_allows_an_inserted_word(spark):
     index = decontamination.build_index(numbered(spark, ["x a b c d", "a b x c d", "a b x x x c d"]))
     items = numbered(spark, ["A b, c d", "never seen"], "item_id")
