@@ -6,7 +6,7 @@ Buckets that still hold several classes are then searched completely, in tiles o
 links between those classes.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,14 +34,16 @@ _MIXER = np.uint64(0xBF58476D1CE4E5B9)
 class OrderMinHash:
     """Each of ``sketches`` keeps the ``minima`` least runs of ``shingle`` words, in text order.
 
-    Two texts are linked if 1 - word edits / longer length is at least ``similarity``. With the
-    defaults, texts whose shingles have a Jaccard index of 0.8 and keep their order share a sketch
-    with a probability above 0.9999; at 0.6 it is 0.96.
+    Two texts are linked if 1 - word edits / longer length is at least ``similarity``, and they
+    share a sketch. The defaults are sized for a similarity of 0.8: an edit spoils two word pairs
+    at most, which leaves a Jaccard index of 3/7 or more. Such texts share a sketch with a
+    probability of about 0.99, and of over 0.9999 at a similarity of 0.85. Word pairs that repeat
+    within a text lower these odds. A lower ``similarity`` needs more sketches.
     """
 
-    shingle: int = 5
-    minima: int = 4
-    sketches: int = 24
+    shingle: int = 2
+    minima: int = 3
+    sketches: int = 64
     similarity: float = 0.8
     tile: int = 512
     seed: int = 0
@@ -57,15 +59,22 @@ def _labelled(hashes: np.ndarray) -> np.ndarray:
 
 
 def _labelled_shingles(words: np.ndarray, width: int) -> np.ndarray:
-    words = words if len(words) else np.zeros(1, np.uint64)
-    width = min(width, len(words))
+    """Both ends are padded, or one edit could spoil most shingles of a short text."""
+    padding = np.zeros(width - 1, np.uint64)
+    words = np.concatenate([padding, words if len(words) else np.zeros(1, np.uint64), padding])
     return _labelled(hash_windows(words, np.arange(len(words) - width + 1), width))
 
 
-def _per_permutation(shingles: np.ndarray, factors: np.ndarray, reduce: Callable) -> np.ndarray:
+def _least_places(shingles: np.ndarray, factors: np.ndarray, count: int) -> np.ndarray:
+    """Under each permutation, where the ``count`` least shingles stand, in text order."""
+    places = np.empty((len(factors), count), np.int64)
     step = max(1, _HASHES_AT_ONCE // len(shingles))
-    parts = (factors[i : i + step, None] * shingles for i in range(0, len(factors), step))
-    return np.concatenate([reduce(hashes) for hashes in parts])
+    for start in range(0, len(factors), step):
+        hashes = factors[start : start + step, None] * shingles
+        for least in places[start : start + step].T:
+            least[:] = hashes.argmin(axis=1)
+            hashes[np.arange(len(hashes)), least] = 0xFFFFFFFF
+    return np.sort(places)
 
 
 def _multipliers(method: OrderMinHash) -> np.ndarray:
@@ -81,11 +90,13 @@ def _sketches(texts: list[bytes], method: OrderMinHash) -> list:
     for row, words in zip(chosen, per_group(hashes, sizes)):
         shingles = _labelled_shingles(words, method.shingle)
         count = min(method.minima, len(shingles))
-        least = _per_permutation(shingles, factors, lambda h: h.argpartition(count - 1)[:, :count])
-        row[:, :count] = shingles[np.sort(least)]
-    buckets = np.arange(method.sketches, dtype=np.uint64) << 32
+        row[:, :count] = shingles[_least_places(shingles, factors, count)]
+    numbers = np.arange(method.sketches, dtype=np.uint64)
+    buckets = numbers << 32
     for place in range(method.minima):
         buckets = scrambled(buckets ^ chosen[..., place])
+    # The low bits name the sketch, so a bucket has the same place in the lists of all its texts.
+    buckets = buckets << (method.sketches - 1).bit_length() | numbers
     return [sizes, list(buckets.view(np.int64))]
 
 
@@ -107,9 +118,8 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
     """Return ``doc_id``, ``row_key``, ``class_id`` and ``is_representative`` for every row.
 
     A class is connected by links, and named after its smallest id; null ids come last. Rows that
-    tie for that id are told apart by their text, and repeated rows get the same answer. A text
-    shorter than a shingle is one shingle. Null, empty and blank texts form one class. Other
-    columns are ignored.
+    tie for that id are told apart by their text, and repeated rows get the same answer. Null,
+    empty and blank texts form one class. Other columns are ignored.
     """
     fields, carry = "n_words long, buckets array<long>", ["doc_id", row_key(), _digest()]
     rows = stage(map_texts(docs, lambda texts: _sketches(texts, method), fields, carry))
@@ -155,10 +165,10 @@ def _link_texts(docs: DataFrame, texts: DataFrame, method: OrderMinHash) -> Data
     buckets = entries.groupBy("bucket").agg(centre, F.count("*").alias("n"))
     members = stage(lookup(entries.drop("rank"), stage(buckets.where("n > 1").drop("n")), "bucket"))
 
-    involved = texts.select("digest", "node").join(members, "node", "left_semi")
+    involved = texts.select("digest", "node", "buckets").join(members, "node", "left_semi")
     wanted = lookup(docs.select(_digest(), utf8()), stage(involved), "digest")
-    fields = "words binary, parities binary"
-    profiles = map_texts(wanted, lambda texts: zip(*_profiles(texts)), fields, ["node"])
+    fields, carry = "words binary, parities binary", ["node", "buckets"]
+    profiles = map_texts(wanted, lambda texts: zip(*_profiles(texts)), fields, carry)
     profiles = stage(profiles.dropDuplicates(["node"]))
     words = profiles.select("node", "words")
 
@@ -211,7 +221,8 @@ def _links_between_classes(
     unsettled = lookup(members, stage(mixed), "bucket")
     is_outsider = F.col("component") != F.col("largest")
     unsettled = stage(lookup(unsettled, profiles, "node").withColumn("is_outsider", is_outsider))
-    described = "component", "words", "parities", "is_outsider"
+    earlier = F.expr("slice(buckets, 1, array_position(buckets, bucket) - 1) AS earlier")
+    described = earlier, "component", "words", "parities", "is_outsider"
 
     def tiled(rows: DataFrame, own: str, opposite: str, is_probe: bool) -> DataFrame:
         return rows.select(
@@ -238,10 +249,15 @@ def _links_between_classes(
 
 
 def _search_tile(texts: pa.StructArray, similarity: float) -> pa.RecordBatch:
-    """Align the pairs that their profiles do not rule out; at most one link per class leaves."""
+    """Align the pairs that their profiles do not rule out; at most one link per class leaves.
+
+    A pair that shares several buckets is aligned in the first of them.
+    """
+    earlier, *columns = texts.flatten()
     components, words, parities, is_outsider, is_probe = (
-        column.to_numpy(zero_copy_only=False) for column in texts.flatten()
+        column.to_numpy(zero_copy_only=False) for column in columns
     )
+    earlier = earlier.flatten().to_numpy().reshape(len(texts), -1)
     sizes, words = np.array([len(own) // 4 for own in words]), np.frombuffer(b"".join(words), "<u4")
     parities = np.frombuffer(b"".join(parities), np.uint64).reshape(len(sizes), -1)
 
@@ -255,7 +271,8 @@ def _search_tile(texts: pa.StructArray, similarity: float) -> pa.RecordBatch:
         pairs = pairs[:, gap(pairs) <= most_edits(pairs)]
         # An edit mends two differing words at most, and only one if it evens the lengths.
         differing = np.bitwise_count(parities[pairs[0]] ^ parities[pairs[1]]).sum(1, np.int64)
-        return pairs[:, differing + gap(pairs) <= 2 * most_edits(pairs)]
+        pairs = pairs[:, differing + gap(pairs) <= 2 * most_edits(pairs)]
+        return pairs[:, (earlier[pairs[0]] != earlier[pairs[1]]).all(axis=1)]
 
     # Two outsiders meet twice, once with each as the probe.
     meets = is_probe[:, None] & ~is_probe & ((components[:, None] > components) | ~is_outsider)

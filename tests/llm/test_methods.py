@@ -143,6 +143,17 @@ def test_scattered_edits_are_linked_beside_a_shorter_text_on_the_same_template(s
     assert bag(classes, "doc_id", "class_id") == Counter([*((i, i % 12) for i in range(24)), (24, 24)])
 
 
+def test_default_sketches_find_copies_down_to_the_threshold(spark):
+    cases = [(length, every) for length in (5, 20, 200, 1_000) for every in (4, 5, 7, 10, 20)]
+    originals = [prose(i, length) for i, (length, _) in enumerate(cases)]
+    copies = [edited(text, every) for text, (_, every) in zip(originals, cases)]
+    expected = Counter((i, i) for i in range(len(cases)))
+    for i, (length, every) in enumerate(cases):
+        expected[len(cases) + i, i if 5 * (length // every) <= length else len(cases) + i] += 1
+    classes = near_duplicate_classes(numbered(spark, originals + copies))
+    assert bag(classes, "doc_id", "class_id") == expected
+
+
 def test_proximity_search_allows_an_inserted_word(spark):
     index = decontamination.build_index(numbered(spark, ["x a b c d", "a b x c d", "a b x x x c d"]))
     items = numbered(spark, ["A b, c d", "never seen"], "item_id")
