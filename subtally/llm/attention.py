@@ -32,7 +32,8 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
 def _forward(weights: Weights, windows: np.ndarray, skip: int) -> tuple:
     """The odds after each place from ``skip`` on, before the bias, and the steps to them."""
     embedded = weights["token"].take(windows, axis=0) + weights["place"]
-    queries = _times(embedded[:, skip:], weights["query_key"])
+    # Unscaled scores saturate early in training, after which attention stops learning.
+    queries = _times(embedded[:, skip:], weights["query_key"] / embedded.shape[-1] ** 0.5)
     attention = _exponentiate(queries @ embedded.swapaxes(1, 2))
     attention *= np.tri(windows.shape[1], dtype=attention.dtype)[skip:]
     attention /= _row_sums(attention)
@@ -71,11 +72,13 @@ def gradients(
     d_gathered = _times(d_attended, weights["value"].T)
     d_attention = d_gathered @ embedded.swapaxes(1, 2)
     d_scores = attention * (d_attention - _row_sums(d_attention * attention))
-    d_queries = d_scores @ embedded
+    d_queries = d_scores @ embedded / embedded.shape[-1] ** 0.5
     d_embedded = d_attended + _times(d_queries, weights["query_key"].T)
     d_embedded += attention.swapaxes(1, 2) @ d_gathered + d_scores.swapaxes(1, 2) @ queries
-    d_token = np.zeros_like(weights["token"])
-    np.add.at(d_token, windows, d_embedded)
+    d_token, width = np.zeros_like(weights["token"]), embedded.shape[-1]
+    # numpy scatters much faster along one axis than along two.
+    cells = windows[..., None] * width + np.arange(width)
+    np.add.at(d_token.reshape(-1), cells.ravel(), d_embedded.ravel())
     layers = {
         "output": (state, d_logits),
         "contract": (hidden, d_state),
@@ -87,21 +90,45 @@ def gradients(
     return result | {"token": d_token, "place": d_embedded.sum(0), "bias": d_logits.sum((0, 1))}
 
 
+def flattened(weights: Weights) -> np.ndarray:
+    """All values in one new vector, in the order of their names."""
+    return np.concatenate([weights[name].ravel() for name in sorted(weights)])
+
+
+def shaped(vector: np.ndarray, like: Weights) -> Weights:
+    """The inverse of ``flattened``, as views of the vector."""
+    names = sorted(like)
+    parts = np.split(vector, np.cumsum([like[name].size for name in names[:-1]]))
+    return {name: part.reshape(like[name].shape) for name, part in zip(names, parts)}
+
+
 def fit(
     weights: Weights,
     examples: tuple[np.ndarray, np.ndarray, np.ndarray],
-    steps: int,
+    least_steps: int,
     random: np.random.Generator,
+    progress: tuple[float, float] = (0, 1),
     batch: int = 48,
     rate: float = 0.02,
-) -> None:
-    """Run Adam with a falling rate on random batches of windows, targets and counts, in place."""
-    mean = {name: np.zeros_like(values) for name, values in weights.items()}
-    square = {name: np.zeros_like(values) for name, values in weights.items()}
-    for step in range(1, steps + 1):
-        chosen = random.integers(len(examples[0]), size=batch)
-        size = rate * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        for name, slope in gradients(weights, *(part[chosen] for part in examples)).items():
-            mean[name] += 0.1 * (slope - mean[name])
-            square[name] += 0.01 * (slope * slope - square[name])
-            weights[name] -= size * mean[name] / (np.sqrt(square[name]) + 1e-8)
+) -> Weights:
+    """The weights after Adam has gone through all windows, targets and counts in random order.
+
+    Whole passes are repeated until they make ``least_steps``. The rate falls to zero in the course
+    of training, of which this call is the part ``progress``.
+    """
+    size = len(examples[0])
+    per_pass = -(-size // batch)
+    orders = (random.permutation(size) for _ in range(max(1, -(-least_steps // per_pass))))
+    batches = [chosen for order in orders for chosen in np.array_split(order, per_pass)]
+    rates = rate * (1 - np.linspace(*progress, len(batches), endpoint=False))
+    vector = flattened(weights)
+    weights, mean, square = shaped(vector, weights), np.zeros_like(vector), np.zeros_like(vector)
+    for step, (chosen, current) in enumerate(zip(batches, rates.tolist()), 1):
+        slope = flattened(gradients(weights, *(part[chosen] for part in examples)))
+        # The moments of unused inputs would decay into subnormal numbers, which are slow.
+        slope += 1e-16
+        mean += 0.1 * (slope - mean)
+        square += 0.01 * (slope * slope - square)
+        unbiased = current * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        vector -= unbiased * mean / (np.sqrt(square) + 1e-8)
+    return weights

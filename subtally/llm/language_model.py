@@ -8,10 +8,11 @@ to themselves. This is a proper distribution over all ids at a small part of a f
 import base64
 import os
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from subtally.session import stage
 
 _WINDOWS_AT_ONCE = 128
 _PIECE_BYTES = 8 * MEGABYTE
+_WEIGHT_SLICES = 16
 _SCORES = "n_subwords long, score double"
 
 
@@ -102,13 +104,17 @@ def _windows(ids: np.ndarray, sizes: np.ndarray, end: int, context: int, stride:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The network, and for each subword its embedding row, its class and its share of that."""
+    """The network, and for each subword its embedding row, its class and its share of that.
+
+    ``n_trained`` is the number of subwords, end marks included, that the network has learned from.
+    """
 
     subwords: Subwords
     weights: attention.Weights
     input_of: np.ndarray
     class_of: np.ndarray
     log_share: np.ndarray
+    n_trained: int = 0
 
     def score(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of subwords and its log10 probability, the end mark included."""
@@ -142,52 +148,97 @@ def train_on_tokens(
     classes: int = 64,
     embeddings: int = 2_048,
     steps: int = 1_500,
-    max_windows: int = 100_000,
+    shard_bytes: int = 2 * MEGABYTE,
     seed: int = 0,
 ) -> LanguageModel:
-    """Count the subwords of all documents, and fit the network to windows drawn from all of them.
+    """Count the subwords of all documents, and fit the network to every window of all of them.
 
-    The network sees at most ``max_windows`` distinct windows, those with the smallest hashes. The
-    ``embeddings`` most frequent subwords have their own input vector and the rest share their
-    class's. Without documents the model is untrained but valid.
+    Documents are dealt by id and content into shards of about ``shard_bytes``, so partitioning
+    makes no difference. Shards are trained on side by side, in waves that double in size, and each
+    wave starts from the mean weights of the one before. A corpus too small for ``steps`` steps in
+    a row is gone through repeatedly. The ``embeddings`` most frequent subwords have their own input
+    vector and the rest share their class's. Without documents the model is untrained but valid.
     """
-    texts = tokenized.select(F.col("tokens").alias("text"))
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    # This share holds twice as many windows as are wanted, which leaves room for repeats.
-    share = min(1.0, 2 * subwords.dtype.itemsize * context * max_windows / total)
-    random = np.random.default_rng(seed)
-    factors = random.integers(1 << 63, size=context + 1, dtype=np.uint64) * 2 + 1
 
-    def survey(piece):
-        ids, sizes = subwords.unpack(piece["text"].to_pylist())
-        rows = _windows(ids, sizes, subwords.end, context, context)[0]
-        drawn = rows[(rows.astype(np.uint64) @ factors) / 2.0**64 <= share]
-        counts = np.bincount(ids)
+    def tally(piece):
+        counts = np.bincount(subwords.unpack(piece["text"].to_pylist())[0])
         seen = np.flatnonzero(counts)
-        return [seen], [counts[seen]], [[row.astype("<i4").tobytes() for row in drawn]]
+        return seen, counts[seen]
 
-    fields = "ids array<long>, counts array<long>, windows array<binary>"
-    surveyed = stage(map_pieces(texts, survey, fields, 2 * MEGABYTE))
-    counts = np.full(subwords.end + 1, 0.01)
-    totals = surveyed.select(F.inline(F.arrays_zip("ids", "counts"))).groupBy("ids").sum("counts")
-    for subword, count in totals.collect():
+    texts = tokenized.select(F.col("tokens").alias("text"))
+    tallies = map_pieces(texts, tally, "id long, count long", _PIECE_BYTES)
+    counts, total = np.full(subwords.end + 1, 0.01), 0
+    for subword, count in tallies.groupBy("id").sum("count").collect():
         counts[subword] += count
-    drawn = surveyed.select(F.explode("windows").alias("ids")).distinct()
-    sample = drawn.orderBy(F.xxhash64("ids"), "ids").limit(max_windows).toArrow()["ids"]
-    rows = np.frombuffer(b"".join(sample.to_pylist()), "<i4").reshape(-1, context + 1)
+        total += count
 
     by_frequency = np.argsort(-counts, kind="stable")
     rank = np.argsort(by_frequency)
     class_of = _frequency_classes(counts[by_frequency], classes)[rank]
     input_of = np.where(rank < embeddings, rank, embeddings + class_of)
     mass = np.bincount(class_of, counts)
+    random = np.random.default_rng(seed)
     weights = attention.initial_weights(embeddings + len(mass), len(mass), context, width, random)
     weights["bias"] += np.log(mass / mass.sum())
-    if len(rows):
-        is_padding = (rows[:, :-1] == subwords.end) & (np.arange(context) > 0)
-        examples = input_of[rows[:, :-1]], class_of[rows[:, 1:]], ~is_padding
-        attention.fit(weights, examples, steps, random)
-    return LanguageModel(subwords, weights, input_of, class_of, np.log10(counts / mass[class_of]))
+    model = LanguageModel(subwords, weights, input_of, class_of, np.log10(counts / mass[class_of]))
+
+    shards = -(-total * subwords.dtype.itemsize // shard_bytes)
+    identity = F.xxhash64(*(name for name in ("doc_id", "tokens") if name in tokenized.columns))
+    dealt = tokenized.select("tokens", F.pmod(identity, F.lit(shards)).cast("int").alias("shard"))
+    waves = shards.bit_length()
+    for wave in range(waves):
+        first, end = shards >> (waves - wave), shards >> (waves - wave - 1)
+        # A shard costs far more than its bytes suggest, so each gets a task of its own.
+        due = dealt.where(F.col("shard").between(first, end - 1))
+        due = due.repartitionById(end - first, "shard")
+        model = _fit_wave(due, model, -(-steps // waves), (wave / waves, (wave + 1) / waves), seed)
+    return model
+
+
+def _fit_wave(
+    shards: DataFrame, model: LanguageModel, steps: int, progress: tuple[float, float], seed: int
+) -> LanguageModel:
+    """Fit a copy of the network to each partition, and average them by their numbers of subwords.
+
+    Tasks do the averaging too, slice by slice, so only one set of weights is collected.
+    """
+    end, context = model.subwords.end, len(model.weights["place"])
+
+    def fit(batches):
+        if not (batches := [batch for batch in batches if len(batch)]):
+            return
+        tokens = sorted(packed for batch in batches for packed in batch["tokens"].to_pylist())
+        rows, _, lengths = _windows(*model.subwords.unpack(tokens), end, context, context)
+        is_text = np.arange(context) < lengths[:, None]
+        examples = model.input_of[rows[:, :-1]], model.class_of[rows[:, 1:]], is_text
+        shard = batches[0]["shard"][0].as_py()
+        random = np.random.default_rng([seed, shard])
+        weights = attention.fit(model.weights, examples, steps, random, progress)
+        slices = np.array_split(attention.flattened(weights), _WEIGHT_SLICES)
+        yield pa.record_batch(
+            {
+                "slice": np.arange(_WEIGHT_SLICES),
+                "shard": np.full(_WEIGHT_SLICES, shard),
+                "n": np.full(_WEIGHT_SLICES, is_text.sum()),
+                "values": pa.array(slices, pa.list_(pa.float32())),
+            }
+        )
+
+    fitted = shards.mapInArrow(fit, "slice long, shard long, n long, values array<float>")
+    means = fitted.groupBy("slice").applyInArrow(_mean, "slice long, n long, values array<float>")
+    means = means.toArrow().sort_by("slice")
+    if not len(means):
+        return model
+    weights = attention.shaped(np.concatenate(means["values"].to_numpy()), model.weights)
+    return replace(model, weights=weights, n_trained=model.n_trained + means["n"][0].as_py())
+
+
+def _mean(copies):
+    copies = copies.sort_by("shard")
+    sizes = copies["n"].to_numpy()
+    mean = np.average(np.stack(copies["values"].to_numpy()), axis=0, weights=sizes)
+    values = [mean.astype(np.float32)]
+    return pa.table({"slice": copies["slice"][:1], "n": [sizes.sum()], "values": values})
 
 
 def _frequency_classes(falling_counts: np.ndarray, classes: int) -> np.ndarray:

@@ -212,6 +212,26 @@ def test_the_model_uses_distant_context_and_scores_texts_apart(spark):
     assert scores == pytest.approx([model.score([one])[1][0] for one in held_out], rel=1e-4)
 
 
+def test_training_goes_through_the_whole_corpus_however_few_steps_are_asked_for(spark):
+    texts = ["red and the cat " * 200 + "blue " * (i % 16) for i in range(200)]
+    subwords = language_model.Subwords()
+    model = language_model.train_language_model(numbered(spark, texts), subwords, steps=1)
+    in_order, reordered = model.score([b"red and the cat " * 20, b"cat the and red " * 20])[1]
+    assert in_order > reordered + 40
+    assert model.n_trained == subwords.encode([text.encode() for text in texts])[1].sum()
+
+
+def test_shards_cover_every_subword_and_ignore_partitioning(spark):
+    texts, subwords = ["", *(prose(i, 10 * i) for i in range(30))], language_model.Subwords()
+    docs, options = numbered(spark, texts), {"steps": 1, "shard_bytes": 8_000}
+    one, other = (
+        language_model.train_language_model(docs.repartition(n), subwords, **options) for n in (1, 3)
+    )
+    sizes, scores = one.score([text.encode() for text in texts])
+    assert one.n_trained == sizes.sum() > options["shard_bytes"]
+    assert (scores == other.score([text.encode() for text in texts])[1]).all()
+
+
 def test_decoding_never_keeps_a_child_of_a_dropped_element():
     kept = choose_elements([0, 0, 1, 0, 3], [0, -5, 2, -1, 3])
     assert kept == [True, False, False, True, True]
