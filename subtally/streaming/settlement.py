@@ -83,36 +83,59 @@ def _moved_to(books: Books, as_of: datetime) -> Books:
 
 
 def _settle(batch: DataFrame, books: Books, as_of: datetime) -> list[Change]:
-    arrivals, is_invoice = stage(batch), F.col("deadline").isNotNull()
+    arrivals, kind = stage(_with_kind(batch), partition_by="kind"), F.col("kind")
+    attempts = stack(
+        [books.read_or_empty(EARLY_PAYMENTS), arrivals.where(kind == "attempt")]
+    ).select(EARLY_PAYMENTS.columns)
+    invoices = stack([_earlier_invoices(books, attempts), arrivals.where(kind != "attempt")])
+    matched = stage(_match(attempts, invoices), partition_by="kind")
+    claims = _with_attempts(invoices.where(kind == "claim"), matched.where(kind == "in_time"))
+    return [
+        Upsert(SETTLEMENTS, claims.withColumn("state", _state(as_of))),
+        Upsert(NOTHING_TO_COLLECT, arrivals.where(kind == "no_claim")),
+        Replace(EARLY_PAYMENTS, matched.where(kind == "early")),
+    ]
+
+
+def _with_kind(batch: DataFrame) -> DataFrame:
+    """Mark each row as an 'attempt', a 'claim' or a 'no_claim'. Only claims keep a deadline."""
     is_claim = (F.col("amount") > 0) & (F.col("status") != "void")
-    attempts = stack([books.read_or_empty(EARLY_PAYMENTS), arrivals.where(~is_invoice)]).select(
-        EARLY_PAYMENTS.columns
+    kind = (
+        F.when(F.col("deadline").isNull(), "attempt")
+        .when(is_claim, "claim")
+        .when(~is_claim, "no_claim")
+    )
+    return batch.withColumns({"deadline": F.when(is_claim, F.col("deadline")), "kind": kind})
+
+
+def _earlier_invoices(books: Books, attempts: DataFrame) -> DataFrame:
+    """The invoices of earlier batches that the attempts are for, with their ``kind``."""
+    earlier = stack(
+        books.read_touched(table, attempts).withColumn("kind", F.lit(kind))
+        for table, kind in [(SETTLEMENTS, "claim"), (NOTHING_TO_COLLECT, "no_claim")]
     )
-    earlier_claims = books.read_touched(SETTLEMENTS, attempts)
-    earlier_no_claims = books.read_touched(NOTHING_TO_COLLECT, attempts)
-    claims = stack([earlier_claims, arrivals.where(is_invoice & is_claim)])
-    no_claims = arrivals.where(is_invoice & ~is_claim).select("invoice_id")
-    invoices = stack([claims, no_claims, earlier_no_claims]).select(
-        "invoice_id", "deadline", F.lit(True).alias("has_invoice")
+    # Two joins need these rows, and each would scan all stored settlements to find them.
+    return stage(earlier) if books.has(SETTLEMENTS) else earlier
+
+
+def _match(attempts: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The attempts that are 'in_time' for a claim, and the 'early' ones without an invoice."""
+    deadlines = invoices.select("invoice_id", "deadline", F.lit(True).alias("has_invoice"))
+    is_in_time = F.col("processed_at") <= F.col("deadline")
+    kind = F.when(F.col("has_invoice").isNull(), "early").when(is_in_time, "in_time")
+    return (
+        lookup(attempts, deadlines, "invoice_id", "left")
+        .select(*attempts.columns, kind.alias("kind"))
+        .where(F.col("kind").isNotNull())
     )
-    matched = stage(lookup(attempts, invoices, "invoice_id", "left"))
-    return [
-        Upsert(SETTLEMENTS, _with_attempts(claims, matched).withColumn("state", _state(as_of))),
-        Upsert(NOTHING_TO_COLLECT, no_claims),
-        Replace(EARLY_PAYMENTS, matched.where(F.col("has_invoice").isNull())),
-    ]
 
 
-def _with_attempts(claims: DataFrame, attempts: DataFrame) -> DataFrame:
+def _with_attempts(claims: DataFrame, in_time: DataFrame) -> DataFrame:
     """Add the attempts that were made in time to their invoices' figures."""
-    gains = (
-        attempts.where(F.col("processed_at") <= F.col("deadline"))
-        .groupBy("invoice_id")
-        .agg(
-            *named(
-                newly_collected=money_sum("amount", where=has_succeeded()),
-                newly_failed=F.count_if(has_failed()),
-            )
+    gains = in_time.groupBy("invoice_id").agg(
+        *named(
+            newly_collected=money_sum("amount", where=has_succeeded()),
+            newly_failed=F.count_if(has_failed()),
         )
     )
     return (

@@ -22,8 +22,8 @@ from tests.support import (
 
 
 @contextmanager
-def shuffled_rows(spark):
-    """Give a list that, after the block, holds the rows shuffled by each stage that ran in it."""
+def stage_counts(spark, count_of):
+    """Give a list that, after the block, holds a count for each stage that ran in it."""
     context, counts = spark.sparkContext._jsc.sc(), []
     first_job = context.dagScheduler().numTotalJobs()
     yield counts
@@ -33,7 +33,15 @@ def shuffled_rows(spark):
         # In a long session Spark soon forgets skipped stages. Those that ran must all be there.
         stages = list(filter(tracker.getStageInfo, tracker.getJobInfo(job).stageIds))
         assert len(stages) >= store.job(job).numCompletedStages()
-        counts.extend(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+        counts.extend(count_of(store.lastStageAttempt(stage)) for stage in stages)
+
+
+def shuffled_rows(spark):
+    return stage_counts(spark, lambda stage: stage.shuffleWriteRecords())
+
+
+def scanned_rows(spark):
+    return stage_counts(spark, lambda stage: stage.inputRecords())
 
 
 def lose_all_executors(spark):
@@ -88,6 +96,28 @@ def test_a_later_batch_shuffles_only_the_settlements_that_it_touches(spark, larg
     assert_same_rows(settlements, run_sql(source, sql_definitions()["stream_invoice_settlement"]))
 
 
+def test_settlement_reads_a_row_on_arrival_and_once_for_each_join(spark, medium_books):
+    books = Books.open(spark, medium_books)
+    arrived = books.invoices.count() + books.payments.count()
+    with settings(spark, NO_BROADCASTS), scanned_rows(spark) as per_stage:
+        COMMANDS["stream_invoice_settlement"](spark, medium_books)
+    assert arrived <= sum(per_stage) <= 3 * arrived
+
+
+def test_a_later_batch_scans_the_stored_settlements_once(spark, medium_books, tmp_path):
+    source, target = write_books(tmp_path / "source"), str(tmp_path / "target")
+    shutil.copy(f"{medium_books}/invoices.parquet", f"{source}/invoices.parquet")
+    follow = COMMANDS["stream_invoice_settlement"]
+    stored = follow(spark, source, target).count()
+    with settings(spark, NO_BROADCASTS):
+        with scanned_rows(spark) as without_batch:
+            follow(spark, source, target)
+        land_file(source, "payments", records(run_sql(medium_books, "FROM payments LIMIT 20")))
+        with scanned_rows(spark) as with_batch:
+            follow(spark, source, target)
+    assert 0 < sum(with_batch) - sum(without_batch) < 1.5 * stored
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "name",

@@ -95,6 +95,47 @@ def test_an_early_payment_waits_and_an_open_invoice_falls_overdue(spark, tmp_pat
     assert states("2025-01-13") == (["60.00 overdue"], 0)
 
 
+@pytest.mark.usefixtures("at_both_sizes")
+def test_settlement_of_rows_that_break_the_write_rules(spark, tmp_path):
+    def invoice(key, amount=100, status="unpaid", created_at="2025-01-01"):
+        return key, "s", "c", amount, "ZAR", status, None, None, None, created_at
+
+    def payment(key, amount=30, status="succeeded", processed_at="2025-01-02"):
+        return "p", key, "c", amount, None, status, processed_at
+
+    # Made up for the test: ids are null or repeated, and required values are missing.
+    invoices = [
+        *map(invoice, [None, "twice", "twice", "also void", "plain"]),
+        invoice("also void", status="void"),
+        invoice("free", amount=0),
+        invoice("unpriced", amount=None),
+        invoice("undated", created_at=None),
+    ]
+    payments = [
+        *map(payment, [None, "twice", "also void", "free", "unpriced", "unknown", "unknown"]),
+        payment("plain", amount=None),
+        payment("plain", processed_at=None),
+        payment("plain", processed_at="2025-01-13 00:00:00.000001"),
+        payment("plain", status="failed", processed_at="2025-01-13"),
+    ]
+    source = write_books(tmp_path / "source", invoices=invoices, payments=payments)
+    target = str(tmp_path / "target")
+    settlement.stream_invoice_settlement(spark, source, target)
+    land_file(source, "payments", [payment(key, 1) for key in (None, "twice", "also void", "free")])
+    table = settlement.stream_invoice_settlement(spark, source, target)
+    assert sorted(shown(table, "invoice_id", "collected", "failed_attempts")) == [
+        "None 0.00 0",
+        "also void 31.00 0",
+        "plain 0.00 1",
+        "twice 62.00 0",
+        "twice 62.00 0",
+    ]
+    books = Books.open(spark, target)
+    assert sorted(shown(books.read(settlement.NOTHING_TO_COLLECT))) == ["also void", "free"]
+    waiting = shown(books.read(settlement.EARLY_PAYMENTS), "invoice_id")
+    assert sorted(waiting) == ["undated", "unknown", "unknown", "unpriced"]
+
+
 def test_a_file_written_long_before_it_lands_still_counts(spark, tmp_path):
     signup = (1, "c", "signup", None, "pro", "2025-01-01")
     source, target = write_books(tmp_path, customer_events=[signup]), str(tmp_path / "target")
