@@ -56,6 +56,36 @@ def test_negative_halves_round_differently_in_the_two_growth_figures(spark, book
     assert shown(growth) == ["200.00 200.00 195.00 -2.5 -2"]
 
 
+@pytest.mark.usefixtures("at_both_sizes")
+def test_the_cube_follows_null_repeated_and_unknown_ids(spark, books_with):
+    def payment(key, payer, amount, processed_at="2025-01-31 23:59:59.999999"):
+        return "p", key, payer, amount, None, "succeeded", processed_at
+
+    plans = [("s", "basic"), (None, "pro"), ("two", "basic"), ("two", "pro"), ("lost", "gone")]
+    owners = [("i", "s"), (None, None), ("j", "two"), ("k", "lost"), ("l", "gone")]
+    books = books_with(
+        customers=[("c", "", "", "ZA"), ("d", "", "", None), (None, "", "", "US")],
+        subscriptions=[subscription(key, "2025-01-01", plan=plan) for key, plan in plans],
+        invoices=[(key, owner, "c", 199, "zar") for key, owner in owners],
+        payments=[
+            payment("i", "c", 1),
+            payment("i", "c", None),
+            payment("i", "d", 2, "2025-02-01"),
+            payment(None, "c", 4, None),
+            payment("j", "c", 8),
+            *(payment(key, "c", 100) for key in ("k", "l", "gone")),
+            *(payment("i", payer, 100) for payer in (None, "gone")),
+        ],
+    )
+    assert sorted(shown(metrics.revenue_cube(spark, books).where("level IN (0, 7)"))) == [
+        "ZAR 0 2025-01-01 ZA Basic 3 1 9.00",
+        "ZAR 0 2025-01-01 ZA Pro 1 1 8.00",
+        "ZAR 0 2025-02-01 None Basic 1 1 2.00",
+        "ZAR 0 None ZA Pro 1 1 4.00",
+        "ZAR 7 None None None 6 2 23.00",
+    ]
+
+
 def test_a_period_that_begins_at_the_cancellation_is_not_billed(spark, books_with):
     rows = [
         subscription("none", "2025-01-01 08:00", "2025-01-01 08:00"),

@@ -30,6 +30,16 @@ def nodes(plan):
         yield from nodes(plan.children().apply(position))
 
 
+def shuffled_columns(result):
+    """For each shuffle in a frame's plan, the names and types of the columns that it carries."""
+    plan = result._jdf.queryExecution().executedPlan().initialPlan()
+    return [
+        {field.name(): field.dataType().typeName() for field in node.schema().fields()}
+        for node in nodes(plan)
+        if node.nodeName() == "Exchange"
+    ]
+
+
 @pytest.fixture(scope="module", params=REPORTS)
 def planned(request, spark, small_books):
     """A report's name, and its plan as it would be if every table were too large to broadcast."""
@@ -57,6 +67,13 @@ def test_the_top_of_each_country_is_cut_before_the_shuffle(spark, small_books):
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 
+def test_the_cube_shuffles_single_payments_once_and_without_their_times(spark, small_books):
+    with settings(spark, NO_BROADCASTS):
+        shuffles = shuffled_columns(COMMANDS["revenue_cube"](spark, small_books))
+    assert sum("amount" in columns for columns in shuffles) == 1
+    assert not any("timestamp" in columns.values() for columns in shuffles)
+
+
 @pytest.mark.parametrize(
     ("name", "pushed_filter", "columns"),
     [
