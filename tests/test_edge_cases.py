@@ -7,6 +7,7 @@ import pytest
 from subtally.billing import queries as billing
 from subtally.learning import queries as learning
 from subtally.metrics import queries as metrics
+from subtally.plans.billing import billing_run
 from subtally.quality import queries as quality
 from tests.support import STANDARD_PLANS, at, shown, write_books
 
@@ -100,6 +101,44 @@ def test_a_period_that_begins_at_the_cancellation_is_not_billed(spark, books_wit
     ]
 
 
+@pytest.mark.usefixtures("at_both_sizes")
+def test_only_an_invoice_with_the_same_id_and_bounds_covers_a_period(spark, books_with):
+    monthly = [None, "twice", "twice", "void", "shifted", "undated", "new", "both"]
+    subscriptions = [
+        *(subscription(key, "2025-01-01", "2025-01-02") for key in monthly),
+        subscription("both", "2025-01-01", "2025-01-02", cycle="annual"),
+        subscription("no cycle", "2025-01-01", "2025-01-02", cycle=None),
+        subscription("gap", "2025-01-01", "2025-03-15"),
+        subscription("no start", None),
+    ]
+    covered = [None, "void", "gap", "gap", "no cycle", "unknown"]
+    stored = [
+        *((key, "2025-01-01", "2025-01-31") for key in covered),
+        ("gap", "2025-03-02", "2025-04-01"),
+        ("both", "2025-01-01", "2026-01-01"),
+        ("twice", "2025-01-31", "2025-01-01"),
+        ("shifted", "2024-12-02", "2025-01-01"),
+        ("shifted", "2024-12-31", "2025-01-30"),
+        ("shifted", "2025-01-02", "2025-02-01"),
+        ("shifted", "2025-01-01", "2025-01-30"),
+        ("undated", None, "2025-01-31"),
+        ("undated", "2025-01-01", None),
+    ]
+    invoices = [("i", key, "c", 199, "ZAR", "void", start, end) for key, start, end in stored]
+    issued = billing_run(spark, books_with(subscriptions=subscriptions, invoices=invoices))
+    assert sorted(shown(issued, "subscription_id", "period_start", "period_end", "amount")) == [
+        "None 2025-01-01 2025-01-31 199.00",
+        "both 2025-01-01 2025-01-31 199.00",
+        "gap 2025-01-31 2025-03-02 199.00",
+        "new 2025-01-01 2025-01-31 199.00",
+        "no cycle 2025-01-01 2026-01-01 1990.00",
+        "shifted 2025-01-01 2025-01-31 199.00",
+        "twice 2025-01-01 2025-01-31 199.00",
+        "twice 2025-01-01 2025-01-31 199.00",
+        "undated 2025-01-01 2025-01-31 199.00",
+    ]
+
+
 def test_prorated_days_wrap_at_the_thirtieth(spark, books_with):
     events = [(day, "c", "upgrade", "basic", "pro", f"2025-03-{day}") for day in (29, 30, 31)]
     prorations = quality.reconcile_prorations(spark, books_with(customer_events=events))

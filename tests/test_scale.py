@@ -11,8 +11,10 @@ from subtally.schema import STORED_TABLES
 from subtally.sources.books import Books
 from tests.support import (
     NO_BROADCASTS,
+    STANDARD_PLANS,
     TABLES,
     assert_same_rows,
+    at,
     land_file,
     records,
     run_sql,
@@ -82,6 +84,18 @@ def test_a_short_feed_shuffles_no_stored_table(spark, large_books_with_short_fee
     assert 0 < max(per_stage) < smallest_large_table / 4
 
 
+def test_billing_shuffles_only_the_periods_that_it_issues(spark, tmp_path):
+    # Made up for the test: every subscription has all but the last of its 49 periods billed.
+    subscriptions = [(n, "c", "basic", "active", "monthly", "2022-01-01") for n in range(20)]
+    books = write_books(tmp_path, plans=STANDARD_PLANS, subscriptions=subscriptions)
+    bill = COMMANDS["billing_run"]
+    assert bill(spark, books, books, at("2025-12-01")).count() == 48 * len(subscriptions)
+    with settings(spark, NO_BROADCASTS), shuffled_rows(spark) as per_stage:
+        issued = bill(spark, books, books)
+    assert issued.count() == len(subscriptions)
+    assert 0 < max(per_stage) < 48 * len(subscriptions) / 4
+
+
 def test_a_later_batch_shuffles_only_the_settlements_that_it_touches(spark, large_books, tmp_path):
     source, target = write_books(tmp_path / "source"), str(tmp_path / "target")
     shutil.copy(f"{large_books}/invoices.parquet", f"{source}/invoices.parquet")
